@@ -1,0 +1,54 @@
+"""Reading a folder of Parquet files in which compaction has replaced some.
+
+Each compaction adds a numbered generation below ``_compacted``: its large files, and a note naming
+the files they replace. Both appear by one rename, so a reader sees every row exactly once.
+"""
+
+from __future__ import annotations
+
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from ballotry.session import local_frame
+from ballotry.storage.folders import Folder, Versions
+
+_GENERATIONS = "_compacted/generations"
+
+
+def generations(folder: Folder) -> Versions:
+    return Versions(folder / _GENERATIONS)
+
+
+def is_compacted(name: str) -> bool:
+    """Whether the file of this relative name was written by a compaction."""
+    return name.startswith(_GENERATIONS)
+
+
+def relative_name(folder: Folder, file_uri: str) -> str:
+    """The path of a file below the absolute ``folder``, so that notes stay true if the table is moved."""
+    return unquote(urlsplit(file_uri).path).removeprefix(urlsplit(folder.path).path + "/")
+
+
+def replaced_files(folder: Folder, through: int | None = None) -> set[str]:
+    """The files that readers no longer use, relative to ``folder``."""
+    versions = generations(folder)
+    last = versions.folder.highest_number() if through is None else through
+    return {name for number in range(last + 1) for name in versions.note(number)["replaces"]}
+
+
+def read_live_files(folder: Folder, schema: StructType, through: int | None = None) -> DataFrame:
+    """The rows of all files below ``folder`` as of the generation ``through``, by default the newest."""
+    spark = folder.spark
+    if not folder.exists():
+        return local_frame(spark, [], schema)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
+    compacted = generations(folder).folder
+    last = compacted.highest_number() if through is None else through
+    everything = reader.parquet(folder.path, *[(compacted / number).path for number in range(last + 1)])
+    if last < 0:
+        return everything
+    root = folder.absolute()
+    live = {relative_name(root, uri) for uri in everything.inputFiles()} - replaced_files(folder, last)
+    return reader.parquet(*[(root / name).path for name in sorted(live)])
