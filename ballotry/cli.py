@@ -1,0 +1,183 @@
+"""The command line: ``python -m ballotry --help``."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ballotry.ingest.backfill import backfill_voters
+from ballotry.ingest.candidates import DEFAULT_CANDIDATES, top_up
+from ballotry.ingest.publishing import Publisher
+from ballotry.maintenance.compaction import DEFAULT_FILE_BYTES, compact_closed_days
+from ballotry.maintenance.repair import cast_missing_votes
+from ballotry.plans.catalog import all_plans
+from ballotry.schemas import CANDIDATES, REPLY, STORE_TABLES, VOTERS, VOTES
+from ballotry.session import build_session
+from ballotry.sources.landing import LandingArea
+from ballotry.sources.tables import table_path
+from ballotry.sources.topics import FolderTopic, KafkaTopic, Topic
+from ballotry.storage.database import DatabaseStore
+from ballotry.storage.folders import Folder
+from ballotry.storage.store import ParquetStore, Store
+from ballotry.storage.tables import Batch
+from ballotry.streaming.runner import DEFAULT_INTERVAL, UNTIL_CAUGHT_UP
+from ballotry.streaming.voting import DEFAULT_RUN_ID, start_voting
+from ballotry.workflow import DailyWorkflow
+
+# Connection properties come from the environment, to keep them out of process listings.
+_JDBC_VARIABLES = {"user": "BALLOTRY_DB_USER", "password": "BALLOTRY_DB_PASSWORD", "driver": "BALLOTRY_DB_CLASS"}
+
+Arguments = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ballotry").setLevel(logging.INFO)
+    args.command(build_session("ballotry"), args)
+
+
+def _create_store(spark: SparkSession, args: Arguments) -> None:
+    """Create the database and its three tables if absent."""
+    _store(spark, args).create()
+
+
+def _top_up(spark: SparkSession, args: Arguments) -> None:
+    """Fill the candidates table up from replies."""
+    outcome = top_up(_store(spark, args), _replies(spark, args), args.candidates)
+    print(f"Added {len(outcome.added)} candidates; {outcome.shortfall} still missing")
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish one date's successful replies to the topic."""
+    replies = _replies(spark, args).where(F.col("run_date") == args.date)
+    publisher = Publisher(spark, _topic(spark, args), f"{args.work}/receipts")
+    print(f"{publisher.publish_replies(replies, Batch.of_date('replies', args.date)).count()} messages published")
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Stream the topic into voters and votes."""
+    start_voting(
+        _topic(spark, args).stream(),
+        _store(spark, args),
+        f"{args.work}/quarantine",
+        f"{args.work}/checkpoint",
+        UNTIL_CAUGHT_UP if args.until_caught_up else args.interval,
+        draw=args.draw,
+        seed=args.seed,
+        run_id=args.run_id,
+    ).awaitTermination()
+
+
+def _daily_run(spark: SparkSession, args: Arguments) -> None:
+    """Create, top up, publish and stream for every date that is not finished."""
+    workflow = DailyWorkflow(spark, _store(spark, args), _topic(spark, args), args.work, args.candidates)
+    workflow.catch_up(_replies(spark, args))
+    workflow.history().orderBy(F.desc("run_date")).show()
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Load voters from landed JSON lines, bypassing the topic."""
+    backfill_voters(LandingArea(spark, args.replies), _store(spark, args), f"{args.work}/backfill-quarantine", args.date)
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Append a vote for every stored adult who has none."""
+    store = _store(spark, args)
+    cast_missing_votes(store.read(VOTERS), store.read(CANDIDATES), store)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small vote files of a Parquet store's finished days."""
+    days = compact_closed_days(Folder(spark, args.store) / VOTES.name, args.file_bytes)
+    print(f"Compacted {len(days)} days")
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Copy the store's three tables into a new data folder, for the plans."""
+    store = _store(spark, args)
+    for table in STORE_TABLES:
+        store.read(table).write.parquet(table_path(args.data, table.name))
+
+
+def _plans(_spark: SparkSession, _args: Arguments) -> None:
+    """List the plans."""
+    for name, plan in all_plans().items():
+        print(f"{name}: {plan.__doc__}")
+
+
+def _run(spark: SparkSession, args: Arguments) -> None:
+    """Run a plan on a folder of tables."""
+    result = all_plans()[args.plan](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _store(spark: SparkSession, args: Arguments) -> Store:
+    if not args.store.startswith("jdbc:"):
+        return ParquetStore(spark, args.database, args.store)
+    properties = {name: os.environ[variable] for name, variable in _JDBC_VARIABLES.items() if variable in os.environ}
+    return DatabaseStore(spark, args.store, args.database, properties)
+
+
+def _topic(spark: SparkSession, args: Arguments) -> Topic:
+    if args.kafka:
+        return KafkaTopic(spark, args.kafka, args.topic, args.partitions)
+    return FolderTopic(spark, args.topic_folder, args.topic, args.partitions)
+
+
+def _replies(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.replies.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(REPLY).parquet(args.replies)
+    return LandingArea(spark, args.replies).read()
+
+
+def _parser() -> argparse.ArgumentParser:
+    store, topic, replies, work, size, data = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    store.add_argument("--store", required=True, help="the folder of a Parquet store, or a JDBC URL")
+    store.add_argument("--database", default="election")
+    topic.add_argument("--topic", default="voter_signups")
+    topic.add_argument("--partitions", type=int, default=2)
+    place = topic.add_mutually_exclusive_group(required=True)
+    place.add_argument("--kafka", metavar="SERVERS")
+    place.add_argument("--topic-folder")
+    replies.add_argument("--replies", required=True, help="a landing area of JSON lines, or a *.parquet table")
+    work.add_argument("--work", required=True, help="the folder for checkpoint, receipts and quarantine")
+    size.add_argument("--candidates", type=int, default=DEFAULT_CANDIDATES)
+    data.add_argument("--data", required=True, help="a folder of <table>.parquet")
+
+    parser = argparse.ArgumentParser(prog="ballotry", description="Voter sign-ups, votes and reports as Spark jobs.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=list(parents), help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        return added
+
+    add("create-store", _create_store, store)
+    add("top-up", _top_up, store, replies, size)
+    add("publish", _publish, topic, replies, work).add_argument("--date", type=date.fromisoformat, required=True)
+    stream = add("stream", _stream, store, topic, work)
+    stream.add_argument("--interval", default=DEFAULT_INTERVAL)
+    stream.add_argument("--until-caught-up", action="store_true", help="stop when the topic is consumed")
+    stream.add_argument("--draw", choices=["per_batch", "per_voter"], default="per_batch")
+    stream.add_argument("--seed", type=int, help="makes the draws repeatable")
+    stream.add_argument("--run-id", default=DEFAULT_RUN_ID)
+    add("daily-run", _daily_run, store, topic, replies, work, size)
+    add("backfill", _backfill, store, replies, work).add_argument("--date", type=date.fromisoformat, action="append")
+    add("repair", _repair, store)
+    add("compact", _compact, store).add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
+    add("export", _export, store, data)
+    add("plans", _plans)
+    run = add("run", _run, data)
+    run.add_argument("plan", choices=all_plans(), metavar="PLAN")
+    run.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
+    return parser

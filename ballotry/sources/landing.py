@@ -34,7 +34,7 @@ class LandingArea:
         for name in draft.names():
             (draft / name).move_to(self.folder / name)
 
-    def read(self, run_date: date) -> DataFrame:
-        """One date's replies. A line that is no reply means a damaged file, and fails the job."""
-        reader = self.spark.read.schema(REPLY).options(basePath=self.folder.path, mode="FAILFAST")
-        return reader.json((self.folder / f"{_PREFIX}{run_date}").path)
+    def read(self, run_date: date | None = None) -> DataFrame:
+        """The replies of one date or of all. A line that is no reply means a damaged file, and fails the job."""
+        folder = self.folder if run_date is None else self.folder / f"{_PREFIX}{run_date}"
+        return self.spark.read.schema(REPLY).options(basePath=self.folder.path, mode="FAILFAST").json(folder.path)

@@ -32,8 +32,6 @@ DAILY_RUN = record(
     total_votes=LONG,
 )
 
-_RUN_ID = "daily"
-
 
 class DailyWorkflow:
     """Call :meth:`catch_up` from any scheduler, as often as you like.
@@ -73,11 +71,10 @@ class DailyWorkflow:
         before = self._sizes_at_first_attempt(day)
         top_up(self._store, replies, self._candidates)
         publisher = Publisher(self._spark, self._topic, (self._work / "receipts").path)
-        published = publisher.publish_replies(replies, Batch.of_date(_RUN_ID, day)).count()
+        published = publisher.publish_replies(replies, Batch.of_date("replies", day)).count()
         if published:
             quarantine, checkpoint = (self._work / "quarantine").path, (self._work / "checkpoint").path
-            messages = self._topic.stream()
-            start_voting(messages, self._store, quarantine, checkpoint, UNTIL_CAUGHT_UP, run_id=_RUN_ID).awaitTermination()
+            start_voting(self._topic.stream(), self._store, quarantine, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
         after = self._table_sizes()
         added = {f"{name}_added": after[name] - before[name] for name in after}
         outcome = {"replies": reply_count, "published": published, **added, "total_votes": after["votes"]}

@@ -14,6 +14,7 @@ from ballotry.plans.sql import equivalent_sql, with_shared_relations
 from ballotry.schemas import CANDIDATE, MESSAGE, REPLY, VOTE, VOTER
 from ballotry.session import local_frame
 from ballotry.sources.tables import TABLE_SCHEMAS
+from ballotry.sources.topics import stream_files
 
 START = datetime(2025, 3, 15)
 
@@ -128,6 +129,27 @@ def write_tables(folder, **rows_by_table):
     return str(folder)
 
 
+class Inbox:
+    """A folder that a test adds files to and a job streams from."""
+
+    def __init__(self, spark, path, schema):
+        self._spark, self._schema, self.path = spark, schema, path
+        path.mkdir()
+
+    def add(self, *rows):
+        write_rows(self.path / f"{len(list(self.path.iterdir()))}.parquet", rows, self._schema)
+
+    def stream(self):
+        return stream_files(self._spark, str(self.path), self._schema)
+
+
+def forget_last_commit(checkpoint):
+    """Leave a test's checkpoint as a crash does that comes after a batch's writes and before its commit."""
+    last = max(int(path.name) for path in (checkpoint / "commits").iterdir() if path.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+
+
 def _sorted(rows):
     def comparable(value):
         return (value is not None, round(value, 6) if isinstance(value, float) else value)
