@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from ballotry.functions.draws import lot
 from ballotry.functions.persons import is_of_voting_age
-from ballotry.operators.lookup import lookup_join
+from ballotry.operators.lookup import dimension_join, lookup_join
 from ballotry.operators.ranking import top_rows
-from ballotry.reports.electorate import candidate_ids, first_ballots, for_known_candidates, voter_profiles
+from ballotry.reports.electorate import (
+    candidate_ids,
+    first_ballots,
+    for_known_candidates,
+    join_by_voter,
+    voter_profiles,
+)
 from ballotry.schemas import VOTE
 from ballotry.storage.scratch import materialize
 
@@ -23,7 +29,7 @@ def ledger(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFr
     ballots = first_ballots(for_known_candidates(votes, candidates))
     counted = ballots.select("voter_id", F.struct("candidate_id", "voting_time").alias("counted"))
     adult = F.coalesce(is_of_voting_age(F.col("age")), F.lit(False)).alias("adult")
-    standings = voter_profiles(voters, "age").select("voter_id", adult).join(counted, "voter_id", "left")
+    standings = join_by_voter(voter_profiles(voters, "age").select("voter_id", adult), counted, "left")
     known = candidate_ids(candidates).withColumn("known", F.lit(True))
     verdict = (
         F.when(F.col("adult").isNull(), "unknown_voter")
@@ -34,8 +40,7 @@ def ledger(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFr
         .otherwise("counted")
     )
     return (
-        lookup_join(votes, standings, ["voter_id"])
-        .join(known, "candidate_id", "left")
+        dimension_join(lookup_join(votes, standings, ["voter_id"]), known, ["candidate_id"])
         .groupBy(*VOTE.names, verdict.alias("verdict"))
         .agg(F.count("*").alias("copies"))
         .select(*VOTE.names, "copies", "verdict")
@@ -54,7 +59,7 @@ def write_ledger(rulings: DataFrame, path: str) -> DataFrame:
 
 def sample_for_recount(votes: DataFrame, voters: DataFrame, per_state: int = 50, seed: str = "recount") -> DataFrame:
     """A repeatable sample of the registered voters' ballots in each state, weighted to stand for all of them."""
-    ballots = materialize(first_ballots(votes).join(voter_profiles(voters, "state"), "voter_id"), "ballots")
+    ballots = materialize(join_by_voter(first_ballots(votes), voter_profiles(voters, "state")), "ballots")
     sample = top_rows(ballots, ["state"], [lot(F.col("voter_id"), seed), "voter_id"], per_state, place="draw_no")
     sizes = ballots.groupBy(F.col("state").alias("of_state")).agg(F.count("*").alias("ballots"))
     weight = F.col("ballots") / F.least("ballots", F.lit(per_state))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotry.audits.integrity import rows_per_voter
+from ballotry.functions.shares import place, share
 from ballotry.operators.components import connected_components
 from ballotry.operators.lookup import lookup_join
 from ballotry.operators.ranking import top_rows
 from ballotry.operators.similarity import similar_pairs
+from ballotry.reports.electorate import candidate_ids, counted_ballots
 from ballotry.storage.scratch import materialize
 
 # An email or phone that more ids hold is a placeholder, such as a row of zeros, and links nobody.
@@ -35,10 +38,9 @@ def person_clusters(voters: DataFrame, votes: DataFrame, max_holders: int = MAX_
 
     A cluster is named by its lowest id; ``voting_ids`` above 1 means that one human voted under several.
     """
-    components = connected_components(_contact_links(voters, max_holders)).toDF("voter_id", "component")
-    sightings = voters.select(F.col("id").alias("voter_id"), F.lit(0).alias("voted")).union(votes.select("voter_id", F.lit(1)))
-    registered = sightings.groupBy("voter_id").agg(F.min("voted").alias("vote_only"), F.max("voted").alias("voted"))
-    ids = materialize(registered.where("vote_only = 0").drop("vote_only").join(components, "voter_id", "left"), "ids")
+    voted = (F.col("vote_rows") > 0).cast("int").alias("voted")
+    registered = rows_per_voter(voters, votes).where(F.col("voter_rows") > 0).select("voter_id", voted)
+    ids = materialize(registered.join(_linked_ids(voters, max_holders), "voter_id", "left"), "ids")
 
     linked = ids.where(F.col("component").isNotNull())
     clusters = linked.groupBy("component").agg(
@@ -49,6 +51,35 @@ def person_clusters(voters: DataFrame, votes: DataFrame, max_holders: int = MAX_
     return together.select("voter_id", "cluster_id", "cluster_size", "voting_ids").union(alone)
 
 
+def tally_by_person(
+    votes: DataFrame, voters: DataFrame, candidates: DataFrame, max_holders: int = MAX_HOLDERS
+) -> DataFrame:
+    """The certified result beside the result if each of the :func:`person_clusters` had one ballot, its earliest.
+
+    ``surplus`` is what a candidate owes to humans who voted under several ids. Share and place follow ``persons``.
+    """
+    ballots = counted_ballots(votes, voters, candidates).join(_linked_ids(voters, max_holders), "voter_id", "left")
+    choices = ballots.groupBy(F.coalesce("component", "voter_id").alias("person"), "candidate_id").agg(
+        F.count("*").alias("ballots"), F.min("voting_time").alias("earliest")
+    )
+    # However large a cluster is, it now has one row per candidate.
+    comes_first = F.row_number().over(Window.partitionBy("person").orderBy("earliest", "candidate_id")) == 1
+    counts = (
+        choices.withColumn("comes_first", comes_first)
+        .groupBy("candidate_id")
+        .agg(F.sum("ballots").alias("ballots"), F.count_if("comes_first").alias("persons"))
+    )
+    result = candidate_ids(candidates).join(counts, "candidate_id", "left").fillna(0)
+    return result.withColumns(
+        {"surplus": F.col("ballots") - F.col("persons"), "share_pct": share("persons"), "place": place("persons")}
+    )
+
+
+def _linked_ids(voters: DataFrame, max_holders: int) -> DataFrame:
+    """Each ``voter_id`` that shares a contact, with the id that names its ``component``."""
+    return connected_components(_contact_links(voters, max_holders)).toDF("voter_id", "component")
+
+
 def _contact_links(voters: DataFrame, max_holders: int) -> DataFrame:
     """Link each holder of a contact to its lowest holder, which connects them all without forming pairs."""
     contacts = F.array(*[F.concat(F.lit(f"{kind}:"), value) for kind, value in normalised_contacts().items()])
@@ -56,5 +87,5 @@ def _contact_links(voters: DataFrame, max_holders: int) -> DataFrame:
     # One holder more than allowed proves a placeholder, so its other holders need not be shuffled.
     enough = top_rows(holders, ["contact"], ["id"], count=max_holders + 1)
     per_contact = Window.partitionBy("contact")
-    links = enough.select("id", F.min("id").over(per_contact).alias("lowest"), F.count("*").over(per_contact).alias("n"))
-    return links.where(F.col("n") <= max_holders).select("id", "lowest")
+    links = enough.withColumns({"lowest": F.min("id").over(per_contact), "holders": F.count("*").over(per_contact)})
+    return links.where(F.col("holders") <= max_holders).select("id", "lowest")

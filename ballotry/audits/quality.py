@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotry.functions.persons import is_of_voting_age
-from ballotry.functions.times import leading_date
+from ballotry.functions.times import full_years, leading_date
 from ballotry.ingest.signups import MESSAGE_MARKS, flatten_persons, message_text
 from ballotry.schemas import ORIGIN, TEXT, VOTER, record
 from ballotry.session import local_frame
@@ -24,7 +24,8 @@ def separate_incomplete_voters(voters: DataFrame, clean_path: str, quarantine_pa
     """
     found, declared = set(voters.dtypes), {(field.name, field.dataType.simpleString()) for field in VOTER}
     if found != declared:
-        raise SchemaMismatchError(f"voters lacks {sorted(declared - found)} and has undeclared {sorted(found - declared)}")
+        lacking, undeclared = sorted(declared - found), sorted(found - declared)
+        raise SchemaMismatchError(f"voters lacks {lacking} and has undeclared {undeclared}")
     null_columns = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in VOTER.names])
     checked, passed = voters.withColumn("null_columns", null_columns), F.col("null_columns") == ""
     clean = write_table(voters.dropna(), clean_path)
@@ -39,7 +40,8 @@ def separate_incomplete_voters(voters: DataFrame, clean_path: str, quarantine_pa
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Gaps, variety, greatest length and commonest value of every column, taken as text, in one scan."""
-    cells = table.select(*[F.col(name).cast("string") for name in table.columns]).unpivot([], None, "column_name", "value")
+    as_text = table.select(*[F.col(name).cast("string") for name in table.columns])
+    cells = as_text.unpivot([], None, "column_name", "value")
     value, rows = F.col("value"), F.col("rows")
     frequencies = cells.groupBy("column_name", value).agg(F.count("*").alias("rows"))
     commonest = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("rank"), value, rows)))
@@ -52,7 +54,8 @@ def column_profile(table: DataFrame) -> DataFrame:
         commonest["rows"].alias("top_rows"),
     )
     names = local_frame(table.sparkSession, [{"column_name": name} for name in table.columns], record(column_name=TEXT))
-    return names.join(profiles, "column_name", "left").fillna(0, ["null_rows", "empty_rows", "distinct_values", "top_rows"])
+    counts = ["null_rows", "empty_rows", "distinct_values", "top_rows"]
+    return names.join(profiles, "column_name", "left").fillna(0, counts)
 
 
 def age_contradictions(messages: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def age_contradictions(messages: DataFrame) -> DataFrame:
             *ORIGIN.names,
             F.col("id").alias("voter_id"),
             F.col("age").alias("stated_age"),
-            _full_years(F.col("born"), F.col("today")).alias("computed_age"),
+            full_years(F.col("born"), F.col("today")).alias("computed_age"),
         )
     )
     stated, computed = F.col("stated_age"), F.col("computed_age")
@@ -76,8 +79,3 @@ def age_contradictions(messages: DataFrame) -> DataFrame:
         .otherwise("wrongly_refused")
     )
     return ages.where(~stated.eqNullSafe(computed)).withColumn("finding", finding)
-
-
-def _full_years(born: Column, today: Column) -> Column:
-    before_birthday = F.month(today) * 100 + F.day(today) < F.month(born) * 100 + F.day(born)
-    return F.year(today) - F.year(born) - before_birthday.cast("int")

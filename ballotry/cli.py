@@ -19,9 +19,10 @@ from ballotry.maintenance.repair import cast_missing_votes
 from ballotry.plans.catalog import all_plans
 from ballotry.schemas import CANDIDATES, REPLY, STORE_TABLES, VOTERS, VOTES
 from ballotry.session import build_session
+from ballotry.sources.kafka import KafkaTopic
 from ballotry.sources.landing import LandingArea
 from ballotry.sources.tables import table_path
-from ballotry.sources.topics import FolderTopic, KafkaTopic, Topic
+from ballotry.sources.topics import FolderTopic, Topic
 from ballotry.storage.database import DatabaseStore
 from ballotry.storage.folders import Folder
 from ballotry.storage.store import ParquetStore, Store

@@ -52,3 +52,9 @@ def in_utc(instant: Column) -> Column:
 def leading_date(text: Column) -> Column:
     """The date with which ``text`` begins, if that is a real date written YYYY-MM-DD."""
     return F.regexp_extract(text, r"^(?!0000)\d{4}-\d\d-\d\d", 0).try_cast("date")
+
+
+def full_years(born: Column, today: Column) -> Column:
+    """The age on the date ``today``. Somebody born on 29 February turns older on 1 March of other years."""
+    before_birthday = F.month(today) * 100 + F.day(today) < F.month(born) * 100 + F.day(born)
+    return F.year(today) - F.year(born) - before_birthday.cast("int")

@@ -15,7 +15,8 @@ _ARCHIVED_PATHS = [path for path in leaves(PERSON) if path.removeprefix("login."
 
 def flat_archive(messages: DataFrame) -> DataFrame:
     """One typed row per person, of any age, with every declared field as a column named after its path."""
-    documents = messages.select(*MESSAGE_MARKS, decode_document(message_text(), _ARCHIVED_PATHS, with_info=True).alias("document"))
+    document = decode_document(message_text(), _ARCHIVED_PATHS, with_info=True)
+    documents = messages.select(*MESSAGE_MARKS, document.alias("document"))
     # From a plain explode Spark would infer a filter that parses each document again.
     persons = documents.select(
         *MESSAGE_MARKS, "document.info", F.posexplode_outer("document.results").alias("person_index", "person")

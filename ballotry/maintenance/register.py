@@ -10,8 +10,9 @@ from ballotry.operators.lookup import lookup_join
 from ballotry.operators.ordered import following, ordered_groups, position, previous, running_min
 from ballotry.operators.ranking import top_rows
 from ballotry.reports.electorate import TRAITS
-from ballotry.schemas import ORIGIN, TEXT, VOTER, record
+from ballotry.schemas import ORIGIN, TEXT, VOTER, VOTERS, record
 from ballotry.storage.scratch import materialize
+from ballotry.storage.store import conform
 from ballotry.storage.tables import VersionedTable
 
 _MESSAGE_ORDER = ("msg_time", *ORIGIN.names)
@@ -40,7 +41,8 @@ def register_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def copy_into_register(voters: DataFrame, register: VersionedTable) -> None:
-    register.write(voters.withColumn("merge_action", F.lit("kept")))
+    """Make ``voters`` the register's next version. A row without an id or a name fails the job."""
+    register.write(conform(voters, VOTERS).withColumn("merge_action", F.lit("kept")))
 
 
 def merge_signups(messages: DataFrame, register: VersionedTable) -> None:
@@ -49,7 +51,8 @@ def merge_signups(messages: DataFrame, register: VersionedTable) -> None:
     The outcome is the register's next version, so a merge that fails leaves the present one as it is.
     """
     before = register.current()
-    stored = before.read().select(*VOTER.names)
+    # No id is null. Saying so makes both uses of the join below alike, and Spark shuffles the register once.
+    stored = before.read().select(*VOTER.names).where(F.col("id").isNotNull())
     newest = top_rows(eligible_voters(messages), ["id"], [F.desc(name) for name in _MESSAGE_ORDER])
     incoming = materialize(newest.select("id", F.struct(*_DETAILS).alias("incoming")), "incoming")
 
@@ -68,7 +71,11 @@ def address_history(messages: DataFrame) -> DataFrame:
     # The last sighting of a version knows when the next begins, and how many sightings came so far.
     last_sightings = (
         ordered_groups(materialize(sightings, "sightings"), ["voter_id"], _MESSAGE_ORDER)
-        .scan(so_far=position(), first_time=running_min(F.col("msg_time")), next=following(F.struct("address", "msg_time")))
+        .scan(
+            so_far=position(),
+            first_time=running_min(F.col("msg_time")),
+            next=following(F.struct("address", "msg_time")),
+        )
         .where(~F.col("next.address").eqNullSafe(F.col("address")))
         .scan(version_no=position(), before=previous(F.struct("so_far", F.col("next.msg_time").alias("valid_to"))))
         .rows()

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotry.operators.grains import aggregate_at_grains
-from ballotry.reports.electorate import TRAITS, first_ballots, voter_profiles
+from ballotry.reports.electorate import TRAITS, first_ballots, join_by_voter, voter_profiles
 from ballotry.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -39,10 +39,11 @@ def predict_choices(votes: DataFrame, voters: DataFrame) -> DataFrame:
     """
     labels = first_ballots(votes).select("voter_id", F.col("candidate_id").alias("actual_id"))
     held_out = F.substring(F.md5("voter_id"), 1, 1).isin(*_HELD_OUT_DIGITS)
-    people = voter_profiles(voters, *TRAITS).join(labels, "voter_id", "left").withColumn("held_out", held_out)
+    people = join_by_voter(voter_profiles(voters, *TRAITS), labels, "left").withColumn("held_out", held_out)
     people = materialize(people, "people").withColumn("tokens", _tokens())
-    cells = materialize(people.where("NOT held_out AND actual_id IS NOT NULL").groupBy("tokens", "actual_id").count(), "cells")
-    return _fit_and_apply(cells, people).select("voter_id", "state", "held_out", "actual_id", "predicted_id", "confidence")
+    training = people.where("NOT held_out AND actual_id IS NOT NULL")
+    scored = _fit_and_apply(materialize(training.groupBy("tokens", "actual_id").count(), "cells"), people)
+    return scored.select("voter_id", "state", "held_out", "actual_id", "predicted_id", "confidence")
 
 
 def held_out_accuracy(predictions: DataFrame) -> Accuracy:
@@ -56,15 +57,15 @@ def held_out_accuracy(predictions: DataFrame) -> Accuracy:
         F.count_if(F.col("held_out") & hit).alias("hits"),
     )
     # A state without training voters is guessed like the whole electorate.
-    preferences = counts.selectExpr(
-        "*",
-        "first(actual_id) OVER (ORDER BY grain DESC, trained DESC, actual_id) AS overall",
-        "first(if(trained > 0, actual_id, NULL)) OVER (PARTITION BY grain, state ORDER BY trained DESC, actual_id) AS own",
-    )
-    guessed = F.when(F.col("actual_id") == F.coalesce("own", "overall"), F.col("tested")).otherwise(0)
-    tested, hits, guesses = preferences.where("grain = 'state'").agg(F.sum("tested"), F.sum("hits"), F.sum(guessed)).first()
+    commonest_first = F.desc("trained"), "actual_id"
+    overall = F.first("actual_id").over(Window.orderBy(F.col("grain") != "total", *commonest_first))
+    in_state = Window.partitionBy("grain", "state").orderBy(*commonest_first)
+    own = F.first(F.when(F.col("trained") > 0, F.col("actual_id"))).over(in_state)
+    states = counts.withColumn("guess", F.coalesce(own, overall)).where(F.col("grain") == "state")
+    guessed = F.when(F.col("actual_id") == F.col("guess"), F.col("tested")).otherwise(0)
+    tested, hits, guesses = states.agg(F.sum("tested"), F.sum("hits"), F.sum(guessed)).first()
     accuracy = Accuracy(tested, hits / tested, guesses / tested) if tested else Accuracy(0, None, None)
-    log.info("Held-out accuracy on %d voters: model %s, baseline %s", accuracy.voters, accuracy.model, accuracy.baseline)
+    log.info("Held-out accuracy on %d voters: model %s, baseline %s", *astuple(accuracy))
     return accuracy
 
 
@@ -83,7 +84,12 @@ def _fit_and_apply(cells: DataFrame, people: DataFrame) -> DataFrame:
     indexer = StringIndexer(inputCol="actual_id", outputCol="label", stringOrderType="alphabetAsc").fit(cells)
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="features").fit(cells)
     regression = LogisticRegression(
-        family="multinomial", weightCol="count", regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=40, tol=1e-5
+        family="multinomial",
+        weightCol="count",
+        regParam=_PRIOR_PRECISION / size,
+        standardization=False,
+        maxIter=40,
+        tol=1e-5,
     )
     model = regression.fit(vectorizer.transform(indexer.transform(cells)))
     scored = model.transform(vectorizer.transform(people)).withColumn("chances", vector_to_array(F.col("probability")))

@@ -2,37 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotry.functions.shares import share, total
-from ballotry.reports.electorate import first_ballots, voter_profiles
+from ballotry.operators.lookup import dimension_join
+from ballotry.reports.electorate import first_ballots, join_by_voter, voter_profiles
+from ballotry.storage.scratch import materialize, materialize_and_count
+
+# Up to this many cells are raked without a shuffle per step. Clean traits make a few thousand.
+FEW_CELLS = 50_000
 
 _MARGINS = ("state", "gender", "band")
 _BAND_LIMITS = (30, 45, 60)
 
 
-def projected_result(votes: DataFrame, voters: DataFrame, sweeps: int = 10) -> DataFrame:
+def projected_result(votes: DataFrame, voters: DataFrame, sweeps: int = 10, few_cells: int = FEW_CELLS) -> DataFrame:
     """Each candidate's ballots, weighted to match the register's states, genders and age bands.
 
     A sweep rescales the weights by each trait in turn. Voters with the same traits share a weight, so the
-    sweeps run on one row per combination of traits and candidate, however large the register is.
+    sweeps run on one cell per combination of traits and candidate, however large the register is.
     """
     band = sum((F.col("age") >= limit).cast("int") for limit in _BAND_LIMITS).alias("band")
-    cells = (
-        voter_profiles(voters, "age", "state", "gender")
-        .join(first_ballots(votes), "voter_id", "left")
-        .groupBy("state", "gender", band, "candidate_id")
-        .agg(F.count("*").alias("profiles"))
-        .repartition(1)
-    )
-    weight = F.when(F.col("candidate_id").isNotNull(), F.col("profiles").cast("double"))
-    cells = cells.withColumns({"weight": weight, **{f"{trait}_size": total("profiles", trait) for trait in _MARGINS}})
-    for trait in _MARGINS * sweeps:
-        cells = cells.withColumn("weight", F.expr(f"weight * {trait}_size / sum(weight) OVER (PARTITION BY {trait})"))
+    profiles = join_by_voter(voter_profiles(voters, "age", "state", "gender"), first_ballots(votes), "left")
+    counts = profiles.groupBy("state", "gender", band, "candidate_id").agg(F.count("*").alias("profiles"))
+    has_voted = F.col("candidate_id").isNotNull()
+    weighted = counts.withColumn("weight", F.when(has_voted, F.col("profiles").cast("double")))
+    cells, cell_count = materialize_and_count(weighted, "cells")
+    rake = _rake_by_windows if cell_count <= few_cells else _rake_by_joins
     result = (
-        cells.where(F.col("candidate_id").isNotNull())
+        rake(cells, _MARGINS * sweeps)
+        .where(has_voted)
         .groupBy("candidate_id")
         .agg(F.sum("profiles").alias("ballots"), F.sum("weight").alias("projected_votes"))
     )
     return result.withColumn("projected_pct", share("projected_votes"))
+
+
+def _rake_by_windows(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
+    cells = cells.coalesce(1).withColumns({f"{trait}_size": total("profiles", trait) for trait in _MARGINS})
+    for trait in steps:
+        cells = cells.withColumn("weight", F.expr(f"weight * {trait}_size / sum(weight) OVER (PARTITION BY {trait})"))
+    return cells
+
+
+def _rake_by_joins(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
+    for trait in steps:
+        # Inside a struct, a null is a join key like any other.
+        keyed = cells.withColumn("margin", F.struct(trait))
+        factors = keyed.groupBy("margin").agg((F.sum("profiles") / F.sum("weight")).alias("factor"))
+        scaled = dimension_join(keyed, factors, ["margin"]).withColumn("weight", F.col("weight") * F.col("factor"))
+        cells = materialize(scaled.select(*cells.columns), "cells")
+    return cells

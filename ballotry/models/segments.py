@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotry.reports.electorate import first_ballots, voter_profiles
+from ballotry.reports.electorate import first_ballots, join_by_voter, voter_profiles
 from ballotry.storage.scratch import materialize
 
 _MAX_STARTS = 20
@@ -19,7 +19,7 @@ def city_segments(votes: DataFrame, voters: DataFrame, segments: int = 4, min_ba
     No segment is empty, and there are fewer only if there are fewer different results.
     ``distance`` is Euclidean, from a city to the mean of its segment.
     """
-    ballots = first_ballots(votes).join(voter_profiles(voters, "state", "city").dropna(), "voter_id")
+    ballots = join_by_voter(first_ballots(votes), voter_profiles(voters, "state", "city").dropna())
     counts = materialize(ballots.groupBy("state", "city", "candidate_id").count(), "city-ballots")
     segmented = _assign_segments(materialize(_points(counts, min_ballots), "city-points"), segments)
 

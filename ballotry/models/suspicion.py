@@ -13,6 +13,7 @@ from ballotry.audits.duplicates import normalised_contacts
 from ballotry.functions.shares import total
 from ballotry.functions.times import epoch_seconds, leading_date
 from ballotry.operators.lookup import lookup_join
+from ballotry.reports.electorate import join_by_voter
 from ballotry.schemas import VOTER
 from ballotry.storage.scratch import materialize
 
@@ -24,7 +25,7 @@ def suspicion_scores(voters: DataFrame, votes: DataFrame) -> DataFrame:
         (F.min(F.xxhash64("candidate_id")) != F.max(F.xxhash64("candidate_id"))).alias("switched"),
         (epoch_seconds(F.max("voting_time")) - epoch_seconds(F.min("voting_time"))).alias("voting_seconds"),
     )
-    facts = _signup_facts(voters).join(_contact_sharing(voters), "voter_id", "left").join(behaviour, "voter_id", "left")
+    facts = join_by_voter(join_by_voter(_signup_facts(voters), _contact_sharing(voters), "left"), behaviour, "left")
     facts = facts.fillna({"vote_count": 0, "switched": False, "voting_seconds": 0, "sharing_ids": 1})
     bins = {
         "signups": _magnitude("signups"),
@@ -64,7 +65,8 @@ def _signup_facts(voters: DataFrame) -> DataFrame:
 def _contact_sharing(voters: DataFrame) -> DataFrame:
     """For each id that shares an email or phone: the most ids that hold one of its contacts."""
     contacts = voters.select("id", F.explode(F.array(*normalised_contacts().values())).alias("contact")).dropna()
-    holders = contacts.groupBy("contact").agg(F.count_distinct("id").alias("holders")).where("holders > 1")
+    contacts = materialize(contacts.select("id", F.xxhash64("contact").alias("contact")).distinct(), "contacts")
+    holders = contacts.groupBy("contact").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = lookup_join(contacts, holders, ["contact"]).dropna()
     return shared.groupBy(F.col("id").alias("voter_id")).agg(F.max("holders").alias("sharing_ids"))
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ballotry.functions.shares import percent
 from ballotry.functions.times import millis_between
 from ballotry.ingest.signups import MESSAGE_MARKS
+from ballotry.schemas import MESSAGE_KEY
 
-_PLACE = ["partition_id", "msg_offset"]
 _DELAY_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
@@ -36,7 +36,7 @@ def delivery_problems(receipts: DataFrame, messages: DataFrame) -> DataFrame:
         .when(F.col("acknowledgements") > 1, "acknowledged_again")
     )
     places = _places(receipts, messages).where(problem.isNotNull())
-    return places.select(*_PLACE, problem.alias("problem"), "acknowledgements", "first_logged", "msg_time")
+    return places.select(*MESSAGE_KEY, problem.alias("problem"), "acknowledgements", "first_logged", "msg_time")
 
 
 def delay_quantiles(receipts: DataFrame, messages: DataFrame, accuracy: int = 2000) -> DataFrame:
@@ -57,9 +57,9 @@ def delay_quantiles(receipts: DataFrame, messages: DataFrame, accuracy: int = 20
 
 def _places(receipts: DataFrame, messages: DataFrame) -> DataFrame:
     """Every partition and offset with a message or an acknowledgement: a full outer join in one aggregation."""
-    acknowledgements = receipts.select(*_PLACE, "logged_at").dropna(subset=_PLACE)
+    acknowledgements = receipts.select(*MESSAGE_KEY, "logged_at").dropna(subset=MESSAGE_KEY)
     both = messages.select(*MESSAGE_MARKS).unionByName(acknowledgements, allowMissingColumns=True)
-    return both.groupBy(*_PLACE).agg(
+    return both.groupBy(*MESSAGE_KEY).agg(
         F.count("logged_at").alias("acknowledgements"),
         F.min("logged_at").alias("first_logged"),
         F.min("msg_time").alias("msg_time"),

@@ -1,11 +1,11 @@
-"""The topic's yield, gaps and repeats, and how far behind its consumer was.
+"""The topic's yield, gaps, repeats and balance.
 
 A topic has few partitions and one value may be sent without end, so every order here is an ``ordered_groups``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotry.functions.documents import decode_document
@@ -13,9 +13,11 @@ from ballotry.functions.persons import ELIGIBILITY_COLUMNS, is_of_voting_age, is
 from ballotry.functions.times import millis_between
 from ballotry.ingest.assignment import BATCH_SECONDS
 from ballotry.ingest.signups import MESSAGE_MARKS, message_text, value_bytes
-from ballotry.operators.ordered import ordered_groups, position, previous, running_max, running_min
+from ballotry.operators.ordered import ordered_groups, position, previous, running_min
 from ballotry.storage.scratch import materialize
 
+_FATES = ("no_age", "underage", "incomplete", "accepted")
+
 
 def progress_per_batch(messages: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """The messages of each span of message time, and its persons by the first rule that stops them, if any."""
@@ -36,7 +38,7 @@ def progress_per_batch(messages: DataFrame, batch_seconds: int = BATCH_SECONDS)
             F.coalesce(F.sum(F.when(first_row, F.col("value_bytes"))), F.lit(0)).alias("value_bytes"),
             F.count_if("undecodable").alias("undecodable"),
             F.count(index).alias("persons"),
-            *[F.count_if(F.col("fate") == name).alias(name) for name in ("no_age", "underage", "incomplete", "accepted")],
+            *[F.count_if(F.col("fate") == name).alias(name) for name in _FATES],
         )
     )
 
@@ -79,34 +81,18 @@ def repeated_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def lag_per_batch(consumer_offsets: DataFrame, receipts: DataFrame) -> DataFrame:
-    """For each batch and partition: how far the producer had come when the batch began, and the batch's progress.
+def load_per_partition(messages: DataFrame) -> DataFrame:
+    """Each partition's messages, bytes and busiest minute per day, to show whether the topic is used evenly.
 
-    Batches and receipts are merged into one time line per partition, where a running maximum answers what
-    a join on "logged before" would need every pair for.
+    ``load_factor`` is its messages over the mean of the partitions that had any that day.
     """
-    planned = consumer_offsets.select("partition_id", F.col("planned_at").alias("at"), F.lit(True).alias("is_batch"))
-    logged = receipts.select("partition_id", F.col("logged_at").alias("at"), F.lit(False).alias("is_batch"), "msg_offset")
-    instants = (
-        planned.unionByName(logged.dropna(), allowMissingColumns=True)
-        .groupBy("partition_id", "at")
-        .agg(F.max("msg_offset").alias("msg_offset"), F.bool_or("is_batch").alias("is_batch"))
-    )
-    time_lines = ordered_groups(materialize(instants, "instants"), ["partition_id"], ["at"])
-    heads = (
-        time_lines.scan(highest=running_max(F.col("msg_offset")))
-        .rows()
-        .where("is_batch")
-        .select("partition_id", F.col("at").alias("planned_at"), (F.col("highest") + 1).alias("head_offset"))
+    minute = F.window("msg_time", "1 minute")["start"].alias("minute")
+    minutes = messages.groupBy("partition_id", minute).agg(
+        F.count("*").alias("messages"), F.sum(F.octet_length("msg_value")).alias("value_bytes")
     )
-    next_offset, behind = F.col("next_offset"), F.col("head_offset") - F.col("next_offset")
-    batches = ordered_groups(consumer_offsets, ["partition_id"], ["batch_id"]).scan(before=previous(next_offset)).rows()
-    return batches.join(heads, ["partition_id", "planned_at"]).select(
-        "batch_id",
-        "partition_id",
-        next_offset,
-        "head_offset",
-        F.when(behind < 0, 0).otherwise(behind).alias("lag_offsets"),
-        (next_offset - F.col("before")).alias("advanced"),
-        millis_between(F.col("planned_at"), F.col("committed_at")).alias("duration_ms"),
+    days = minutes.groupBy(F.col("minute").cast("date").alias("msg_date"), "partition_id").agg(
+        F.sum("messages").alias("messages"),
+        F.coalesce(F.sum("value_bytes"), F.lit(0)).alias("value_bytes"),
+        F.max("messages").alias("peak_per_minute"),
     )
+    return days.withColumn("load_factor", F.col("messages") / F.avg("messages").over(Window.partitionBy("msg_date")))

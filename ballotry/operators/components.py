@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotry.operators.lookup import lookup_join
-from ballotry.storage.scratch import materialize_and_count
+from ballotry.operators.lookup import hot_key_hashes, lookup_join
+from ballotry.session import hot_group_rows
+from ballotry.storage.scratch import materialize, materialize_and_count
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,15 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     each on less data than the one before. No component is ever gathered in one place.
     """
     edges, count = materialize_and_count(_simplified(links.toDF("a", "b")), "edges")
-    steps = [(_merge_targets(edges, seed=0), count)]
+    if not count:
+        return edges.toDF("node", "component")
+    steps = []
     while count:
+        can_be_hot = 2 * count >= hot_group_rows(links.sparkSession)
+        targets = _merge_targets(edges, seed=len(steps))
+        # Small targets cost less to compute again on the way back than to write.
+        steps.append((materialize(targets, "targets") if can_be_hot else targets, can_be_hot))
         edges, count = materialize_and_count(_contracted(edges, *steps[-1]), "edges")
-        if count:
-            steps.append((_merge_targets(edges, seed=len(steps)), count))
 
     components, _ = steps.pop()
-    for targets, edge_count in reversed(steps):
-        resolved = lookup_join(targets, components.toDF("target", "final"), ["target"], max_facts=2 * edge_count)
+    for targets, can_be_hot in reversed(steps):
+        resolved = lookup_join(targets, components.toDF("target", "final"), ["target"], None if can_be_hot else [])
         components = resolved.select("node", F.coalesce("final", "target"))
     return components.toDF("node", "component")
 
@@ -40,7 +45,9 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("first")["node"].alias("target"))
 
 
-def _contracted(edges: DataFrame, targets: DataFrame, edge_count: int) -> DataFrame:
+def _contracted(edges: DataFrame, targets: DataFrame, can_be_hot: bool) -> DataFrame:
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
+    hot = hot_key_hashes(ends, ["node"]) if can_be_hot else []
     for end in ("a", "b"):
-        edges = lookup_join(edges, targets.toDF(end, f"new_{end}"), [end], max_facts=edge_count)
+        edges = lookup_join(edges, targets.toDF(end, f"new_{end}"), [end], hot)
     return _simplified(edges.select("new_a", "new_b").toDF("a", "b"))

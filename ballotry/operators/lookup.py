@@ -1,4 +1,4 @@
-"""A left join that does not pile the rows of a frequent key into one task."""
+"""Left joins that do not pile the rows of a frequent key into one task."""
 
 from __future__ import annotations
 
@@ -9,26 +9,39 @@ from pyspark.sql import functions as F
 
 from ballotry.session import hot_group_rows
 
+MAX_BROADCAST_ROWS = 50_000
+
 # Bounds the broadcast. Keys beyond the most frequent ones each hold less than 1/2000 of the rows.
 _MAX_HOT_KEYS = 2000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 25
 
 
-def has_key_hash(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    """Whether the ``xxhash64`` of the key columns is one of ``hashes``."""
-    return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)}) IN ({', '.join(f'{h}L' for h in hashes)})")
+def is_small(rows: DataFrame) -> bool:
+    """Whether narrow ``rows`` are few enough to broadcast, by counting them up to that bound."""
+    return rows.offset(MAX_BROADCAST_ROWS).isEmpty()
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if is_small(rows) else rows
+
 
+def dimension_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`lookup_join` for a table that is expected to be small, and is broadcast whole if it proves so."""
+    if is_small(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), "left")
+    return lookup_join(facts, dimension, keys)
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], max_facts: int | None = None) -> DataFrame:
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: list[int] | None = None) -> DataFrame:
     """Left-join ``facts`` to ``lookup``, which has at most one row per key.
 
     Facts with a hot key are not shuffled at all: the one lookup row of each such key is broadcast to
     them. Adaptive execution cannot do this job, as it splits no join whose other side is an aggregate.
-    Hot keys are found in a sample, so ``facts`` should be cheap to read; a miss costs time, not rows.
-    A caller that knows a bound on the number of facts passes it as ``max_facts``, which may save the sample.
+    Unless the caller has the ``hot`` keys from :func:`hot_key_hashes`, ``facts`` are sampled for them
+    and so should be cheap to read. A missed key costs time, not rows.
     """
-    too_few = max_facts is not None and max_facts < hot_group_rows(facts.sparkSession)
-    hot = [] if too_few else _hot_key_hashes(facts, keys)
+    if hot is None:
+        hot = hot_key_hashes(facts, keys)
     if not hot:
         return facts.join(lookup, list(keys), "left")
     is_hot = has_key_hash(keys, hot)
@@ -36,9 +49,18 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], max_fa
     return facts.where(~is_hot).join(lookup, list(keys), "left").unionByName(in_place)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of the keys that a sample shows to have too many rows for one task."""
     threshold = hot_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / threshold)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     hottest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
     return [row.key_hash for row in hottest.collect()]
+
+
+def has_key_hash(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether the ``xxhash64`` of the key columns is one of ``hashes``."""
+    columns = ", ".join(f"`{key}`" for key in keys)
+    values = ", ".join(f"{value}L" for value in hashes)
+    # As text the list takes one call into the JVM, where isin() takes several for each value.
+    return F.expr(f"xxhash64({columns}) IN ({values})")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotry.operators.lookup import lookup_join
+from ballotry.session import cores
 from ballotry.storage.scratch import materialize, materialize_and_count
 
 MAX_EDITS = 2
@@ -23,19 +24,17 @@ def similar_pairs(items: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame
     ``second_id`` and their least ``edits``. In a block of more than ``small_block`` rows, two texts are
     compared only if they share a signature, so the work follows the matches and not the block's square.
     """
-    large_blocks = items.groupBy("block").count().where(F.col("count") > small_block)
-    sized = lookup_join(items, large_blocks, ["block"])
-    small = sized.where(F.col("count").isNull())
-    matches = (
-        small.alias("a")
-        .join(small.alias("b"), "block")
-        .where((F.col("a.id") < F.col("b.id")) & (_edits() >= 0))
-        .select("a.id", "b.id", _edits())
-    )
-    crowded, crowded_count = materialize_and_count(sized.dropna(subset="count").drop("count").distinct(), "crowded")
-    if crowded_count:
-        matches = matches.union(_match_by_signature(crowded))
-    return matches.toDF("first_id", "second_id", "edits").groupBy("first_id", "second_id").agg(F.min("edits").alias("edits"))
+    items = materialize(items.distinct(), "items")
+    sizes = items.groupBy("block").count()
+    large_blocks, large_count = materialize_and_count(sizes.where(F.col("count") > small_block), "large-blocks")
+    if large_count:
+        sized, is_large = lookup_join(items, large_blocks, ["block"]), F.col("count").isNotNull()
+        crowded = materialize(sized.where(is_large).drop("count"), "crowded")
+        matches = _match_directly(sized.where(~is_large)).union(_match_by_signature(crowded))
+    else:
+        matches = _match_directly(items)
+    pair = ["first_id", "second_id"]
+    return matches.toDF(*pair, "edits").groupBy(*pair).agg(F.min("edits").alias("edits"))
 
 
 def _edits() -> Column:
@@ -43,31 +42,51 @@ def _edits() -> Column:
     return F.levenshtein("a.text", "b.text", MAX_EDITS)
 
 
+def _match_directly(items: DataFrame) -> DataFrame:
+    """For blocks of a checked size, in which a row has a bounded number of partners."""
+    return (
+        items.alias("a")
+        .join(items.alias("b").hint("merge"), "block")
+        .where((F.col("a.id") < F.col("b.id")) & (_edits() >= 0))
+        .select("a.id", "b.id", _edits())
+    )
+
+
 def _match_by_signature(items: DataFrame) -> DataFrame:
-    """Match the distinct texts, then put the ids of each matching text back in."""
+    """Match the distinct texts, then put the ids of each matching text back in.
+
+    The ids of a very common text are split into tiles, so that no task has to emit all of its pairs.
+    """
     tiles = F.ceil(F.count("*") / _IDS_PER_TILE).alias("tiles")
     texts = items.groupBy("block", "text").agg(tiles).withColumn("text_no", F.monotonically_increasing_id())
     texts = materialize(texts, "texts")
+    holders = lookup_join(items, texts, ["block", "text"]).select("text_no", F.pmod(F.xxhash64("id"), "tiles"), "id")
+    matches = _matching_texts(texts)
+    for side in ("a", "b"):
+        tile = [f"{side}_no", f"{side}_tile"]
+        tiled = matches.withColumn(f"{side}_tile", F.explode(F.sequence(F.lit(0), F.col(f"{side}_tiles") - 1)))
+        matches = tiled.join(holders.toDF(*tile, f"{side}_id").hint("merge"), tile)
+    return matches.where("a_id != b_id").select(F.least("a_id", "b_id"), F.greatest("a_id", "b_id"), "edits")
+
+
+def _matching_texts(texts: DataFrame) -> DataFrame:
+    """The numbers, tiles and distance of every two texts that match, and of each text with itself."""
     # Each text becomes a hundred rows or more, which Spark cannot see from the size of the files.
-    spread = texts.repartition(items.sparkSession.sparkContext.defaultParallelism, "text_no")
+    spread = texts.repartition(cores(texts.sparkSession), "text_no")
     signatures = _deletion_signatures(spread).union(_segment_signatures(spread))
-    sharing = signatures.toDF("signature", "a_no").join(signatures.toDF("signature", "b_no"), "signature")
-    matching = (
-        sharing.where("a_no < b_no")
+    return (
+        signatures.toDF("signature", "a_no")
+        .join(signatures.toDF("signature", "b_no").hint("merge"), "signature")
+        .where("a_no < b_no")
         .select("a_no", "b_no")
         .distinct()
         .join(texts.alias("a"), F.col("a_no") == F.col("a.text_no"))
         .join(texts.alias("b"), F.col("b_no") == F.col("b.text_no"))
         .where((F.col("a.block") == F.col("b.block")) & (_edits() >= 0))
-        .select("a_no", "b_no", F.col("a.tiles").alias("a_tiles"), F.col("b.tiles").alias("b_tiles"), _edits().alias("edits"))
+        .select("a_no", "b_no", "a.tiles", "b.tiles", _edits())
         .union(texts.select("text_no", "text_no", "tiles", "tiles", F.lit(0)))
+        .toDF("a_no", "b_no", "a_tiles", "b_tiles", "edits")
     )
-    # The ids of a very common text are split into tiles, so that no task has to emit all of its pairs.
-    holders = lookup_join(items, texts, ["block", "text"]).select("text_no", F.pmod(F.xxhash64("id"), "tiles"), "id")
-    for side in ("a", "b"):
-        tiled = matching.withColumn(f"{side}_tile", F.explode(F.sequence(F.lit(0), F.col(f"{side}_tiles") - 1)))
-        matching = tiled.join(holders.toDF(f"{side}_no", f"{side}_tile", f"{side}_id"), [f"{side}_no", f"{side}_tile"])
-    return matching.where("a_id != b_id").select(F.least("a_id", "b_id"), F.greatest("a_id", "b_id"), "edits")
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Every job wired to a folder of tables: ``plan(spark, data_dir)`` runs it and returns its result.
+"""Every job wired to a folder of tables, as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-Plans never change ``data_dir``. Those that write do so in the session's scratch space, and return what
-they read back from there. The folder ``sql`` states most results a second time, in DuckDB's SQL.
+No plan changes ``data_dir``. One that writes tables also takes a ``work_dir`` to keep them in; without it
+they go to the scratch space. Given the same ``work_dir`` again, a stream or a store goes on where it was,
+and a plain table is an error rather than overwritten.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotry.audits import ballots, batches, duplicates, integrity, quality
 from ballotry.plans.workspace import Workspace
-from ballotry.sources.tables import read_table, read_tables
+from ballotry.sources.tables import read_messages, read_table, read_tables, table_path
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,10 +19,10 @@ def reconcile_voters_and_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.count_mismatches(*read_tables(spark, data_dir, "voters", "votes"))
 
 
-def adjudicate_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjudicate_votes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the counted and the rejected votes apart; the verdict on every different vote."""
     rulings = ballots.ledger(*read_tables(spark, data_dir, "votes", "voters", "candidates"))
-    return ballots.write_ledger(rulings, Workspace(spark, "ledger").path("votes"))
+    return ballots.write_ledger(rulings, Workspace(spark, "ledger", work_dir).path("votes"))
 
 
 def recount_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +40,12 @@ def candidate_draw_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.draw_fairness(*read_tables(spark, data_dir, "votes", "candidates"))
 
 
-def validate_voter_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_voter_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write complete and incomplete voter rows apart; how many rows lack which columns."""
-    workspace, voters = Workspace(spark, "validation"), read_table(spark, data_dir, "voters")
-    return quality.separate_incomplete_voters(voters, workspace.path("clean"), workspace.path("quarantine"))
+    workspace = Workspace(spark, "validation", work_dir)
+    # Read in the declared schema, a missing or surplus column would go unnoticed.
+    voters = spark.read.parquet(table_path(data_dir, "voters"))
+    return quality.separate_incomplete_voters(voters, workspace.path("clean"), workspace.quarantine)
 
 
 def voter_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def voter_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons on the topic whose stated age does not fit their birth date."""
-    return quality.age_contradictions(read_table(spark, data_dir, "voter_messages"))
+    return quality.age_contradictions(read_messages(spark, data_dir))
 
 
 def similar_voter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +66,8 @@ def similar_voter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id with the cluster that shared emails and phones put it in."""
     return duplicates.person_clusters(*read_tables(spark, data_dir, "voters", "votes"))
+
+
+def one_vote_per_person_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result if the ids that share emails or phones had one ballot between them, beside the certified one."""
+    return duplicates.tally_by_person(*read_tables(spark, data_dir, "votes", "voters", "candidates"))

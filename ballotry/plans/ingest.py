@@ -10,92 +10,100 @@ from ballotry.ingest.assignment import votes_per_batch, votes_per_voter
 from ballotry.ingest.backfill import REPLY_ORIGIN, backfill_voters
 from ballotry.ingest.candidates import screen_replies, top_up
 from ballotry.ingest.publishing import Publisher
-from ballotry.ingest.signups import MESSAGE_MARKS, flatten_persons, message_text, value_bytes
+from ballotry.ingest.readmission import readmit
+from ballotry.ingest.signups import MESSAGE_MARKS, flatten_persons, message_text, rejected, triage, value_bytes
 from ballotry.plans.workspace import Workspace
-from ballotry.schemas import CANDIDATES, STORE_TABLES, VOTER, VOTERS
+from ballotry.schemas import CANDIDATES, MESSAGE_KEY, ORIGIN, STORE_TABLES, VOTE, VOTER, VOTERS, VOTES
 from ballotry.sources.landing import LandingArea
-from ballotry.sources.tables import read_table, read_tables
-from ballotry.storage.scratch import materialize
+from ballotry.sources.tables import read_messages, read_replies, read_table, read_voters_to_encode
 from ballotry.storage.tables import Batch
 from ballotry.workflow import DailyWorkflow
 
 
-def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create a store, load the three tables, create it again, and describe its columns."""
     rows = {table.name: read_table(spark, data_dir, table.name) for table in STORE_TABLES}
-    store = Workspace(spark, "create").store(**rows)
+    store = Workspace(spark, "create", work_dir).store(**rows)
     store.create()
     return store.describe()
 
 
-def top_up_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a store that holds ``partial_candidates`` up to three; all its candidates, the new ones marked ``added``."""
-    partial, replies = read_tables(spark, data_dir, "partial_candidates", "api_replies")
-    store = Workspace(spark, "top-up").store(candidates=partial)
-    outcome = top_up(store, replies)
+def top_up_candidates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Fill a store that holds ``partial_candidates`` up to three; its candidates, the new ones marked ``added``."""
+    store = Workspace(spark, "top-up", work_dir).store(candidates=read_table(spark, data_dir, "partial_candidates"))
+    outcome = top_up(store, read_replies(spark, data_dir))
     return store.read(CANDIDATES).withColumn("added", F.col("id").isin(outcome.added))
 
 
 def screen_candidate_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reply as a candidate row, or with the reason why it cannot be one."""
-    return screen_replies(read_table(spark, data_dir, "api_replies"))
+    return screen_replies(read_replies(spark, data_dir))
 
 
-def publish_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_replies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the successful replies to a new topic; each message read back, with the reply that its receipt names."""
-    workspace = Workspace(spark, "publish")
+    workspace = Workspace(spark, "publish", work_dir)
     topic = workspace.topic(partitions=2)
     publisher = Publisher(spark, topic, workspace.path("receipts"))
     receipts = publisher.publish_replies(read_table(spark, data_dir, "api_replies"), Batch("replies", 0))
-    place = ["partition_id", "msg_offset"]
     reply_id = F.col("source_id").cast("long").alias("reply_id")
-    return topic.read().join(receipts, place).select(reply_id, *place, message_text().alias("value_text"), value_bytes())
+    published = topic.read().join(receipts, MESSAGE_KEY)
+    return published.select(reply_id, *MESSAGE_KEY, message_text().alias("value_text"), value_bytes())
 
 
-def republish_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+def republish_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the stored voters as documents; each message read back, with the voter that it decodes to."""
-    workspace = Workspace(spark, "republish")
+    workspace = Workspace(spark, "republish", work_dir)
     topic = workspace.topic()
     publisher = Publisher(spark, topic, workspace.path("receipts"))
-    publisher.publish_voters(read_table(spark, data_dir, "voters"), Batch("voters", 0))
+    publisher.publish_voters(read_voters_to_encode(spark, data_dir), Batch("voters", 0))
     texts = topic.read().select(message_text().alias("value_text"))
     return flatten_persons(texts, F.col("value_text"), keep=["value_text"]).select(*VOTER.names, "value_text")
 
 
-def daily_run_with_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run_with_catch_up(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the daily workflow for every date of the replies, starting without a store; what each date did."""
-    workspace = Workspace(spark, "daily")
+    workspace = Workspace(spark, "daily", work_dir)
     workflow = DailyWorkflow(spark, workspace.absent_store(), workspace.topic(), workspace.path("work"))
-    workflow.catch_up(read_table(spark, data_dir, "api_replies"))
+    workflow.catch_up(read_replies(spark, data_dir))
     return workflow.history()
 
 
-def backfill_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_from_landed_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the replies as JSON lines and load voters from them; the stored and the quarantined rows."""
-    workspace = Workspace(spark, "backfill")
+    workspace = Workspace(spark, "backfill", work_dir)
     landing, store = LandingArea(spark, workspace.path("landing")), workspace.store()
     landing.land(read_table(spark, data_dir, "api_replies"))
-    quarantined = backfill_voters(landing, store, workspace.path("quarantine")).read().withColumn("storable", F.lit(False))
+    quarantined = backfill_voters(landing, store, workspace.quarantine).read().withColumn("storable", F.lit(False))
     stored = store.batches(VOTERS, REPLY_ORIGIN).read().withColumn("storable", F.lit(True))
     return stored.unionByName(quarantined).select(*REPLY_ORIGIN.names, *VOTER.names, "storable")
 
 
-def decode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the flat, typed archive of the topic's persons, and read it back."""
-    return materialize(flat_archive(read_table(spark, data_dir, "voter_messages")), "person-archive")
+    return Workspace(spark, "archive", work_dir).write(flat_archive(read_messages(spark, data_dir)), "persons")
 
 
-def redact_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+def redact_credentials(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the topic's messages with their credentials blanked; each one's text as archived."""
-    archive = materialize(redacted_messages(read_table(spark, data_dir, "voter_messages")), "redacted-archive")
+    archive = Workspace(spark, "archive", work_dir).write(redacted_messages(read_messages(spark, data_dir)), "messages")
     return archive.select(*MESSAGE_MARKS, message_text().alias("clean_text"), "redactions")
 
 
 def assign_votes_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's votes, with one repeatable draw for every 30 seconds of messages."""
-    return votes_per_batch(*read_tables(spark, data_dir, "voter_messages", "candidates"))
+    return votes_per_batch(read_messages(spark, data_dir), read_table(spark, data_dir, "candidates"))
 
 
 def assign_votes_per_voter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's votes, with one repeatable draw for every voter id."""
-    return votes_per_voter(*read_tables(spark, data_dir, "voter_messages", "candidates"))
+    return votes_per_voter(read_messages(spark, data_dir), read_table(spark, data_dir, "candidates"))
+
+
+def readmit_quarantined_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the topic's persons whose age is unreadable but whose birth date makes them adults; each with a vote."""
+    workspace, messages = Workspace(spark, "readmit", work_dir), read_messages(spark, data_dir)
+    store = workspace.store(candidates=read_table(spark, data_dir, "candidates"))
+    batch = readmit(messages, workspace.write(rejected(triage(messages)), "rejects"), store)
+    voters, votes = (store.batches(table, ORIGIN).read_batch(batch) for table in (VOTERS, VOTES))
+    return votes.join(voters, ORIGIN.names).select(*ORIGIN.names, *VOTE.names, "full_name", "date_of_birth", "age")

@@ -11,38 +11,39 @@ from ballotry.maintenance.repair import cast_missing_votes
 from ballotry.maintenance.sorting import key_index, write_sorted
 from ballotry.plans.workspace import Workspace
 from ballotry.schemas import STORE_TABLES, VOTES
-from ballotry.sources.tables import read_table, read_tables
-from ballotry.storage.scratch import materialize
+from ballotry.sources.tables import read_messages, read_table, read_tables
 
 
-def dedup_stored_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_stored_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the voters table with one row per id, and read it back."""
-    return materialize(register.deduplicate(read_table(spark, data_dir, "voters")), "deduplicated-voters")
+    voters = register.deduplicate(read_table(spark, data_dir, "voters"))
+    return Workspace(spark, "deduplicated", work_dir).write(voters, "voters")
 
 
-def upsert_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the topic's newest details into a copy of the voters; every row with what the merge did to it."""
-    table = register.register_table(spark, Workspace(spark, "upsert").path("register"))
+    table = register.register_table(spark, Workspace(spark, "upsert", work_dir).path("register"))
     register.copy_into_register(read_table(spark, data_dir, "voters"), table)
-    register.merge_signups(read_table(spark, data_dir, "voter_messages"), table)
+    register.merge_signups(read_messages(spark, data_dir), table)
     return table.read()
 
 
-def voter_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def voter_address_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the history of the addresses seen on the topic, and read it back."""
-    return materialize(register.address_history(read_table(spark, data_dir, "voter_messages")), "address-history")
+    history = register.address_history(read_messages(spark, data_dir))
+    return Workspace(spark, "history", work_dir).write(history, "addresses")
 
 
-def append_missing_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_missing_votes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give every adult without a vote one, in a copy of the votes table; the appended rows."""
     voters, votes, candidates = read_tables(spark, data_dir, "voters", "votes", "candidates")
-    store = Workspace(spark, "repair").store(votes=votes)
+    store = Workspace(spark, "repair", work_dir).store(votes=votes)
     return store.batches(VOTES).read_batch(cast_missing_votes(voters, candidates, store))
 
 
-def sort_store_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_store_by_key(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rewrite the three tables in key order; for each key, the files in which it then lies."""
-    workspace = Workspace(spark, "sorted")
+    workspace = Workspace(spark, "sorted", work_dir)
     indexes = [
         key_index(write_sorted(read_table(spark, data_dir, table.name), table, workspace.path(table.name)), table)
         for table in STORE_TABLES

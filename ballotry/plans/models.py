@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotry.models.choice import held_out_accuracy, predict_choices
+from ballotry.models.confidence import share_intervals
 from ballotry.models.projection import projected_result
 from ballotry.models.segments import city_segments
 from ballotry.models.suspicion import suspicion_scores
@@ -16,6 +17,11 @@ def weighted_result_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected_result(*read_tables(spark, data_dir, "votes", "voters"))
 
 
+def result_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's certified share with a 95% interval and a chance to lead, allowing for bloc batches."""
+    return share_intervals(*read_tables(spark, data_dir, "votes", "voters", "candidates"))
+
+
 def predict_vote_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every voter's likeliest candidate. The held-out accuracy and that of a baseline are logged."""
     predictions = predict_choices(*read_tables(spark, data_dir, "votes", "voters"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotry.monitoring import deliveries, service, topic
-from ballotry.sources.tables import read_table, read_tables
+from ballotry.monitoring import consumer, deliveries, service, topic
+from ballotry.sources.tables import read_messages, read_table, read_tables
 
 
 def reply_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def reply_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that persons arrive with, against the declared ones."""
-    return service.schema_drift(read_table(spark, data_dir, "voter_messages"))
+    return service.schema_drift(read_messages(spark, data_dir))
 
 
 def receipt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the messages and persons of every 30 seconds of the topic."""
-    return topic.progress_per_batch(read_table(spark, data_dir, "voter_messages"))
+    return topic.progress_per_batch(read_messages(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +50,14 @@ def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the consumer was behind the producer in every batch and partition."""
-    return topic.lag_per_batch(*read_tables(spark, data_dir, "checkpoint_offsets", "send_receipts"))
+    return consumer.lag_per_batch(*read_tables(spark, data_dir, "checkpoint_offsets", "send_receipts"))
+
+
+def consumption_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the messages of each partition and hour waited for the commit of their batch."""
+    return consumer.latency_per_hour(*read_tables(spark, data_dir, "checkpoint_offsets", "voter_messages"))
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's daily volume and peak, and how that compares with the other partitions."""
+    return topic.load_per_partition(read_table(spark, data_dir, "voter_messages"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotry.plans.workspace import Workspace
-from ballotry.reports import breakdowns, dashboard, estimates, results, turnout
+from ballotry.reports import breakdowns, dashboard, estimates, publication, results, turnout
 from ballotry.sources.tables import read_table, read_tables
 
 
@@ -29,6 +29,16 @@ def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.changes_of_lead(*read_tables(spark, data_dir, "votes", "candidates"))
 
 
+def vote_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the voters who voted more than once moved from their first candidate to their last."""
+    return results.changes_of_mind(read_table(spark, data_dir, "votes"))
+
+
+def publishable_city_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The certified result per city, with small and unanimous cities pooled to keep the ballot secret."""
+    return publication.pooled_city_results(*read_tables(spark, data_dir, "votes", "voters", "candidates"))
+
+
 def vote_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's share in every state, beside their share overall."""
     return breakdowns.shares_by_state(*read_tables(spark, data_dir, "votes", "voters"))
@@ -69,9 +79,9 @@ def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.registered_by_state(read_table(spark, data_dir, "voters"))
 
 
-def approx_cumulative_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cumulative_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a sketch per day and candidate; from those, the different voters per day, per week and to date."""
-    sketches = estimates.daily_sketches_table(spark, Workspace(spark, "sketches").path("daily"))
+    sketches = estimates.daily_sketches_table(spark, Workspace(spark, "sketches", work_dir).path("daily"))
     estimates.store_daily_sketches(read_table(spark, data_dir, "votes"), sketches)
     return estimates.cumulative_voters(sketches.read())
 
@@ -81,9 +91,9 @@ def approx_heavy_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_voters(read_table(spark, data_dir, "votes"))
 
 
-def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_extract(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the dashboard's wide table by vote date, and read it back."""
-    extract = dashboard.extract_table(spark, Workspace(spark, "dashboard").path("extract"))
+    extract = dashboard.extract_table(spark, Workspace(spark, "dashboard", work_dir).path("extract"))
     dashboard.refresh_extract(*read_tables(spark, data_dir, "votes", "voters", "candidates"), extract)
     return extract.read()
 

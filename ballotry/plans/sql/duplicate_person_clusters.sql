@@ -1,20 +1,7 @@
-WITH RECURSIVE contacts AS (
-    SELECT id, 'email' AS kind, lower(trim(email, ' ')) AS contact FROM voters
-    UNION
-    SELECT id, 'phone', regexp_replace(phone_number, '[^0-9]', '', 'g') FROM voters
-), personal AS (
-    SELECT * FROM contacts WHERE contact <> '' QUALIFY count(*) OVER (PARTITION BY kind, contact) <= 20
-), links AS (
-    SELECT DISTINCT a.id AS here, b.id AS there FROM personal a JOIN personal b USING (kind, contact) WHERE a.id <> b.id
-), reach (voter_id, here) AS (
-    SELECT DISTINCT id, id FROM voters
-    UNION
-    SELECT voter_id, there FROM reach JOIN links USING (here)
-)
 SELECT
     voter_id,
     min(here) AS cluster_id,
     count(*) AS cluster_size,
     count(*) FILTER (here IN (SELECT voter_id FROM votes)) AS voting_ids
-FROM reach
+FROM reachable_ids
 GROUP BY voter_id

@@ -9,33 +9,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotry.ingest.signups import REJECT
+from ballotry.audits.comparison import row_differences
+from ballotry.ingest.publishing import Publisher
+from ballotry.ingest.signups import MESSAGE_MARKS, REJECT
 from ballotry.plans.workspace import Workspace
 from ballotry.reports.turnout import store_contents_by_state
-from ballotry.schemas import ORIGIN, VOTE, VOTERS, VOTES
+from ballotry.schemas import MESSAGE_KEY, ORIGIN, VOTE, VOTERS, VOTES
 from ballotry.sources.replay import Replay, play
-from ballotry.sources.tables import read_table, read_tables, table_path
+from ballotry.sources.tables import read_messages, read_table, read_tables, read_voters_to_encode, table_path
 from ballotry.sources.topics import MessageArchive
 from ballotry.storage.store import Store
-from ballotry.storage.tables import BatchTable
+from ballotry.storage.tables import Batch, BatchTable
 from ballotry.streaming import alerts, lateness, once, producer, standings, takeover, turnout, voting
 from ballotry.streaming.runner import UNTIL_CAUGHT_UP, WITHOUT_PAUSE
 
 
-def stream_register_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_register_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the main job on the topic, into a store that holds only candidates; its voters table."""
-    workspace = Workspace(spark, "register")
+    workspace = Workspace(spark, "register", work_dir)
     store = workspace.store(candidates=read_table(spark, data_dir, "candidates"))
     _vote_until_caught_up(_topic(spark, data_dir), store, workspace)
     return store.read(VOTERS)
 
 
-def stream_cast_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cast_votes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the main job in several batches, each voting for one random candidate; the votes with origin and batch."""
-    workspace, replay = Workspace(spark, "cast"), _replayed_topic(spark, data_dir)
+    workspace = Workspace(spark, "cast", work_dir)
+    replay = _replayed_topic(workspace, data_dir)
     store = workspace.store(candidates=read_table(spark, data_dir, "candidates"))
-    quarantine, checkpoint = workspace.path("quarantine"), workspace.path("checkpoint")
-    play(voting.start_voting(replay.stream(), store, quarantine, checkpoint, WITHOUT_PAUSE), replay)
+    query = voting.start_voting(replay.stream(), store, workspace.quarantine, workspace.checkpoint, WITHOUT_PAUSE)
+    play(query, replay)
     return store.batches(VOTES, ORIGIN).read().select(*ORIGIN.names, *VOTE.names, "batch_id")
 
 
@@ -47,96 +50,116 @@ def stream_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_contents_by_state(store.read(VOTES), store.read(VOTERS))
 
 
-def stream_resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+def refill_store_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Refill a second store by republishing the voters to the main job; the ids whose rows then differ."""
+    workspace = Workspace(spark, "refill", work_dir)
+    voters, candidates = read_tables(spark, data_dir, "voters", "candidates")
+    topic, store = workspace.topic(), workspace.store(candidates=candidates)
+    publisher = Publisher(spark, topic, workspace.path("receipts"))
+    publisher.publish_voters(read_voters_to_encode(spark, data_dir), Batch("voters", 0))
+    _vote_until_caught_up(topic, store, workspace)
+    return row_differences(voters, store.read(VOTERS), ["id"])
+
+
+def stream_resume_from_checkpoint(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take over from the consumer of ``checkpoint_offsets``; the origin of each voter stored since."""
-    workspace = Workspace(spark, "takeover")
-    store, offsets = workspace.store(), read_table(spark, data_dir, "checkpoint_offsets")
-    query = takeover.start_takeover(_topic(spark, data_dir), offsets, store, workspace.path("checkpoint"), UNTIL_CAUGHT_UP)
-    query.awaitTermination()
+    workspace = Workspace(spark, "takeover", work_dir)
+    topic, store = _topic(spark, data_dir), workspace.store()
+    offsets = read_table(spark, data_dir, "checkpoint_offsets")
+    takeover.start_takeover(topic, offsets, store, workspace.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     voters = store.batches(VOTERS, takeover.TAKEOVER_DETAILS).read()
     return voters.select(*ORIGIN.names, F.col("id").alias("voter_id"), "replayed")
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the topic's unusable messages and persons into a quarantine table, and read that."""
-    workspace = Workspace(spark, "quarantine")
-    path, checkpoint = workspace.path("quarantine"), workspace.path("checkpoint")
-    voting.start_quarantine(_topic(spark, data_dir).stream(), path, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
-    return BatchTable(spark, path, REJECT).read().select(*REJECT.names)
+    workspace = Workspace(spark, "quarantine", work_dir)
+    messages = _topic(spark, data_dir).stream()
+    voting.start_quarantine(messages, workspace.quarantine, workspace.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    return BatchTable(spark, workspace.quarantine, REJECT).read().select(*REJECT.names)
 
 
-def stream_dedup_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One sign-up for each eligible id of the topic, from the batch in which the id first came."""
-    workspace, replay = Workspace(spark, "first-signups"), _replayed_topic(spark, data_dir)
-    path = workspace.path("signups")
-    play(once.start_first_signups(replay.stream(), path, workspace.path("checkpoint"), WITHOUT_PAUSE), replay)
+    workspace = Workspace(spark, "first-signups", work_dir)
+    replay, path = _replayed_topic(workspace, data_dir), workspace.path("signups")
+    query = once.start_first_signups(replay.stream(), path, workspace.checkpoint, WITHOUT_PAUSE)
+    play(query, replay)
     return BatchTable(spark, path, once.FIRST_SIGNUP).read().select(*once.FIRST_SIGNUP.names)
 
 
-def stream_one_vote_per_voter(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_one_vote_per_voter(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Let the topic's persons who have not voted yet vote, in a copy of the store; the added votes."""
-    workspace, replay, run_id = Workspace(spark, "single-votes"), _replayed_topic(spark, data_dir), "newcomers"
+    workspace = Workspace(spark, "single-votes", work_dir)
+    replay = _replayed_topic(workspace, data_dir)
     votes, candidates = read_tables(spark, data_dir, "votes", "candidates")
-    store, checkpoint = workspace.store(votes=votes, candidates=candidates), workspace.path("checkpoint")
-    play(once.start_single_votes(replay.stream(), store, checkpoint, WITHOUT_PAUSE, run_id=run_id), replay)
-    return store.batches(VOTES).read().where(F.col("run_id") == run_id).select(*VOTE.names)
+    store, run_id = workspace.store(votes=votes, candidates=candidates), "newcomers"
+    query = once.start_single_votes(replay.stream(), store, workspace.checkpoint, WITHOUT_PAUSE, run_id=run_id)
+    play(query, replay)
+    return store.batches(VOTES).read_run(run_id)
 
 
-def stream_live_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_standings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The leaderboard, overall and per state, after all votes have streamed in."""
-    workspace, replay = Workspace(spark, "standings"), _replayed(spark, data_dir, "votes", "voter_id", "candidate_id")
+    workspace = Workspace(spark, "standings", work_dir)
+    replay = _replayed(workspace, data_dir, "votes", "voter_id", "candidate_id")
     voters, candidates = read_tables(spark, data_dir, "voters", "candidates")
-    board, checkpoint = standings.leaderboard_table(spark, workspace.path("board")), workspace.path("checkpoint")
-    play(standings.start_standings(replay.stream(), voters, candidates, board, checkpoint, WITHOUT_PAUSE), replay)
+    board = standings.leaderboard_table(spark, workspace.path("board"))
+    query = standings.start_standings(replay.stream(), voters, candidates, board, workspace.checkpoint, WITHOUT_PAUSE)
+    play(query, replay)
     return board.read()
 
 
-def stream_hourly_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_turnout(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The votes per hour and candidate after all votes, late ones too, have streamed in."""
-    counts = _span_counts(spark, data_dir, length="1 hour", slide=None)
+    counts = _span_counts(Workspace(spark, "hours", work_dir), data_dir, length="1 hour")
     return counts.withColumnsRenamed({"window_start": "hour_start", "window_end": "hour_end"})
 
 
-def stream_sliding_vote_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_vote_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each candidate's votes, rate and share in the five minutes from every whole minute."""
-    return turnout.vote_rates(_span_counts(spark, data_dir, length="5 minutes", slide="1 minute"))
+    counts = _span_counts(Workspace(spark, "rates", work_dir), data_dir, length="5 minutes", slide="1 minute")
+    return turnout.vote_rates(counts)
 
 
-def stream_repeat_vote_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repeat_vote_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The alerts on voters with several different votes, after all votes have streamed in."""
-    workspace, replay = Workspace(spark, "alerts"), _replayed(spark, data_dir, "votes", *VOTE.names)
-    table = alerts.alerts_table(spark, workspace.path("alerts"))
-    evidence, checkpoint = workspace.path("evidence"), workspace.path("checkpoint")
-    play(alerts.start_repeat_vote_alerts(replay.stream(), table, evidence, checkpoint, WITHOUT_PAUSE), replay)
+    workspace = Workspace(spark, "alerts", work_dir)
+    replay = _replayed(workspace, data_dir, "votes", *VOTE.names)
+    table, evidence = alerts.alerts_table(spark, workspace.path("alerts")), workspace.path("evidence")
+    query = alerts.start_repeat_vote_alerts(replay.stream(), table, evidence, workspace.checkpoint, WITHOUT_PAUSE)
+    play(query, replay)
     return table.read()
 
 
-def stream_late_message_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_message_cutoff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Set messages aside that are over ten minutes late; the punctual and late counts per partition and hour."""
-    workspace, replay = Workspace(spark, "lateness"), _replayed_topic(spark, data_dir)
-    table = lateness.punctuality_table(spark, workspace.path("punctuality"))
-    late, checkpoint = workspace.path("late"), workspace.path("checkpoint")
-    play(lateness.start_lateness_cutoff(replay.stream(), table, late, checkpoint, WITHOUT_PAUSE), replay)
+    workspace = Workspace(spark, "lateness", work_dir)
+    replay = Replay.in_offset_order(read_table(spark, data_dir, "voter_messages"), workspace.path("replay"))
+    table, late = lateness.punctuality_table(spark, workspace.path("punctuality")), workspace.path("late")
+    query = lateness.start_lateness_cutoff(replay.stream(), table, late, workspace.checkpoint, WITHOUT_PAUSE)
+    play(query, replay)
     return table.read().select(*lateness.PUNCTUALITY.names)
 
 
-def stream_producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_producer_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The bursts of messages in each partition, with their length and volume."""
-    workspace = Workspace(spark, "sessions")
-    replay = _replayed(spark, data_dir, "voter_messages", "partition_id", "msg_time", "msg_value")
+    workspace = Workspace(spark, "sessions", work_dir)
+    replay = _replayed(workspace, data_dir, "voter_messages", "partition_id", "msg_time", "msg_value")
     table = producer.sessions_table(spark, workspace.path("sessions"))
-    play(producer.start_sessions(replay.stream(), table, workspace.path("checkpoint"), WITHOUT_PAUSE), replay)
+    query = producer.start_sessions(replay.stream(), table, workspace.checkpoint, WITHOUT_PAUSE)
+    play(query, replay)
     return table.read()
 
 
-def stream_match_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_receipts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream messages and receipts side by side; for each message, whether a receipt confirmed it within a minute."""
-    workspace = Workspace(spark, "confirmations")
-    messages = _replayed(spark, data_dir, "voter_messages", "partition_id", "msg_offset", "msg_time")
-    receipts = _replayed(spark, data_dir, "send_receipts", "partition_id", "msg_offset", "logged_at")
-    table, checkpoint = producer.confirmations_table(spark, workspace.path("confirmations")), workspace.path("checkpoint")
-    query = producer.start_confirmations(messages.stream(), receipts.stream(), table, checkpoint, WITHOUT_PAUSE)
-    play(query, messages, receipts)
+    workspace = Workspace(spark, "confirmations", work_dir)
+    messages = _replayed(workspace, data_dir, "voter_messages", *MESSAGE_MARKS)
+    log = _replayed(workspace, data_dir, "send_receipts", *MESSAGE_KEY, "logged_at")
+    table = producer.confirmations_table(spark, workspace.path("confirmations"))
+    query = producer.start_confirmations(messages.stream(), log.stream(), table, workspace.checkpoint, WITHOUT_PAUSE)
+    play(query, messages, log)
     return table.read()
 
 
@@ -144,21 +167,23 @@ def _topic(spark: SparkSession, data_dir: str) -> MessageArchive:
     return MessageArchive(spark, table_path(data_dir, "voter_messages"))
 
 
-def _replayed_topic(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.in_offset_order(read_table(spark, data_dir, "voter_messages"))
+def _replayed_topic(workspace: Workspace, data_dir: str) -> Replay:
+    return Replay.in_offset_order(read_messages(workspace.spark, data_dir), workspace.path("replay"))
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Replay:
-    return Replay.in_stored_order(read_table(spark, data_dir, table).select(*columns))
+def _replayed(workspace: Workspace, data_dir: str, table: str, *columns: str) -> Replay:
+    rows = read_table(workspace.spark, data_dir, table).select(*columns)
+    return Replay.in_stored_order(rows, workspace.path(f"replay/{table}"))
 
 
 def _vote_until_caught_up(topic: MessageArchive, store: Store, workspace: Workspace) -> None:
-    quarantine, checkpoint = workspace.path("quarantine"), workspace.path("checkpoint")
-    voting.start_voting(topic.stream(), store, quarantine, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    query = voting.start_voting(topic.stream(), store, workspace.quarantine, workspace.checkpoint, UNTIL_CAUGHT_UP)
+    query.awaitTermination()
 
 
-def _span_counts(spark: SparkSession, data_dir: str, length: str, slide: str | None) -> DataFrame:
-    workspace, replay = Workspace(spark, "spans"), _replayed(spark, data_dir, "votes", "candidate_id", "voting_time")
-    counts, checkpoint = turnout.span_counts_table(spark, workspace.path("counts")), workspace.path("checkpoint")
-    play(turnout.start_span_counts(replay.stream(), counts, checkpoint, WITHOUT_PAUSE, length=length, slide=slide), replay)
+def _span_counts(workspace: Workspace, data_dir: str, **spans: str) -> DataFrame:
+    replay = _replayed(workspace, data_dir, "votes", "candidate_id", "voting_time")
+    counts = turnout.span_counts_table(workspace.spark, workspace.path("counts"))
+    query = turnout.start_span_counts(replay.stream(), counts, workspace.checkpoint, WITHOUT_PAUSE, **spans)
+    play(query, replay)
     return counts.read()

@@ -1,4 +1,4 @@
-"""New stores, topics and folders in the scratch space, for one run of a plan."""
+"""The stores, topics and folders that one plan works in."""
 
 from __future__ import annotations
 
@@ -7,30 +7,46 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotry.schemas import STORE_TABLES
+from ballotry.session import is_single_process
 from ballotry.sources.topics import FolderTopic
 from ballotry.storage.database import DatabaseStore
-from ballotry.storage.scratch import scratch_folder
+from ballotry.storage.folders import Folder
+from ballotry.storage.scratch import scratch_folder, write_table
 from ballotry.storage.store import ParquetStore, Store
 from ballotry.storage.tables import Batch
 
 JDBC_URL = "spark.ballotry.jdbcUrl"
 
+# No log file in the working directory, and room for the indexes in the page cache.
+_EMBEDDED_DATABASE = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "10000",
+}
+
 
 class Workspace:
-    def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
-        self._folder = scratch_folder(spark, label)
+    """The folder ``work_dir``, or without one a new scratch folder that lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str, work_dir: str | None = None):
+        self.spark = spark
+        self._folder = scratch_folder(spark, label) if work_dir is None else Folder(spark, work_dir).absolute()
         self._database = f"election_{uuid.uuid4().hex}"
+        self.checkpoint = self.path("checkpoint")
+        self.quarantine = self.path("quarantine")
 
     def path(self, name: str) -> str:
         return (self._folder / name).path
 
+    def write(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write ``rows`` as the new Parquet table ``name``, and read it back."""
+        return write_table(rows, self.path(name))
+
     def topic(self, partitions: int = 2) -> FolderTopic:
-        return FolderTopic(self._spark, self.path("topic"), "voter_signups", partitions)
+        return FolderTopic(self.spark, self.path("topic"), "voter_signups", partitions)
 
     def absent_store(self) -> ParquetStore:
         """A store that is yet to be created."""
-        return ParquetStore(self._spark, self._database, self.path("store"))
+        return ParquetStore(self.spark, self._database, self.path("store"))
 
     def store(self, **rows_by_table: DataFrame) -> ParquetStore:
         """A Parquet store that holds the given rows."""
@@ -43,15 +59,19 @@ class Workspace:
 
         Without that setting it is an embedded database in memory, which only this process can see.
         """
-        url = self._spark.conf.get(JDBC_URL, None)
-        if url is None:
-            url = f"jdbc:derby:memory:{self._database};create=true"
-            # Otherwise Derby leaves a log file in the working directory.
-            self._spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        store = DatabaseStore(self._spark, url, self._database)
+        url = self.spark.conf.get(JDBC_URL, None) or self._embedded_database()
+        store = DatabaseStore(self.spark, url, self._database)
         _fill(store, rows_by_table)
         return store
 
+    def _embedded_database(self) -> str:
+        if not is_single_process(self.spark):
+            raise RuntimeError(f"Executors cannot reach an embedded database; set {JDBC_URL} to one that they can")
+        settings = self.spark._jvm.System.getProperties()
+        for key, value in _EMBEDDED_DATABASE.items():
+            settings.putIfAbsent(key, value)
+        return f"jdbc:derby:memory:{self._database};create=true"
+
 
 def _fill(store: Store, rows_by_table: dict[str, DataFrame]) -> None:
     store.create()

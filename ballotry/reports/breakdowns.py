@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from ballotry.functions.shares import percent, share, total
 from ballotry.operators.grains import aggregate_at_grains
 from ballotry.operators.ranking import top_rows
-from ballotry.reports.electorate import age_band, for_known_candidates, vote_counts, voter_profiles, votes_with_traits
+from ballotry.reports.electorate import (
+    age_band,
+    for_known_candidates,
+    join_by_voter,
+    summed_votes,
+    vote_counts_with_traits,
+    voter_profiles,
+)
 
 
 def shares_by_state(votes: DataFrame, voters: DataFrame) -> DataFrame:
     """Each candidate's share of the registered voters' votes in every state, beside their share overall."""
-    counts = vote_counts(votes_with_traits(votes, voters, "state").where("registered"), "state", "candidate_id")
+    counts = summed_votes(vote_counts_with_traits(votes, voters, "state").where("registered"), "state", "candidate_id")
     overall = percent(total("vote_count", "candidate_id"), total("vote_count"))
     return counts.withColumns({"overall_pct": overall, "state_pct": share("vote_count", "state")}).select(
         "state", "candidate_id", "vote_count", "state_pct", "overall_pct"
@@ -22,7 +29,7 @@ def shares_by_state(votes: DataFrame, voters: DataFrame) -> DataFrame:
 
 def by_state_and_gender(votes: DataFrame, voters: DataFrame) -> DataFrame:
     """Each candidate's votes by state and gender, with subtotals. Unknown voters have null traits."""
-    counts = vote_counts(votes_with_traits(votes, voters, "state", "gender"), "candidate_id", "state", "gender")
+    counts = summed_votes(vote_counts_with_traits(votes, voters, "state", "gender"), "candidate_id", "state", "gender")
     grains = {
         "state_gender": ["candidate_id", "state", "gender"],
         "state": ["candidate_id", "state"],
@@ -34,10 +41,12 @@ def by_state_and_gender(votes: DataFrame, voters: DataFrame) -> DataFrame:
 
 def by_age_band(votes: DataFrame, voters: DataFrame) -> DataFrame:
     """Each candidate's votes per age band, with their share of the band and the voters' mean age."""
+    age, count = F.col("age"), F.col("vote_count")
+    mean_age = F.sum(age.cast("double") * count) / F.sum(F.when(age.isNotNull(), count))
     counts = (
-        votes_with_traits(votes, voters, "age")
-        .groupBy(age_band(F.col("age")).alias("age_band"), "candidate_id")
-        .agg(F.count("*").alias("vote_count"), F.avg("age").alias("mean_age"))
+        vote_counts_with_traits(votes, voters, "age")
+        .groupBy(age_band(age).alias("age_band"), "candidate_id")
+        .agg(F.sum(count).alias("vote_count"), mean_age.alias("mean_age"))
     )
     band_pct = share("vote_count", "age_band").alias("band_pct")
     return counts.select("age_band", "candidate_id", "vote_count", band_pct, "mean_age")
@@ -47,7 +56,7 @@ def top_cities(votes: DataFrame, voters: DataFrame, candidates: DataFrame, count
     """The cities in which each known candidate has the most supporters: voters who chose them at least once."""
     support = for_known_candidates(votes, candidates).select("voter_id", "candidate_id").distinct()
     cities = (
-        support.join(voter_profiles(voters, "state", "city").dropna(), "voter_id")
+        join_by_voter(support, voter_profiles(voters, "state", "city").dropna())
         .groupBy("candidate_id", "state", "city")
         .agg(F.count("*").alias("supporters"))
     )

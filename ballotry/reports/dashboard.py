@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotry.functions.shares import share
+from ballotry.operators.lookup import dimension_join
 from ballotry.reports.electorate import (
     TRAITS,
     age_band,
     candidate_cards,
+    join_by_voter,
+    vote_counts_with_traits,
     vote_date,
     voter_profiles,
     votes_with_traits,
@@ -42,9 +45,9 @@ def refresh_extract(votes: DataFrame, voters: DataFrame, candidates: DataFrame,
     Names and contact details of voters stay out of the extract.
     """
     cards = candidate_cards(candidates).withColumnRenamed("full_name", "candidate_name")
-    rows = votes_with_traits(votes, voters, *TRAITS).join(cards, "candidate_id", "left").withColumn("vote_date", vote_date())
+    rows = dimension_join(votes_with_traits(votes, voters, *TRAITS), cards, ["candidate_id"])
     # Rebalancing gathers each date into few files, yet splits a date that is too large for one task.
-    extract.write(rows.hint("rebalance", "vote_date"))
+    extract.write(rows.withColumn("vote_date", vote_date()).hint("rebalance", "vote_date"))
 
 
 def page_figures(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -54,23 +57,27 @@ def page_figures(votes: DataFrame, voters: DataFrame, candidates: DataFrame) ->
     and age band. The page ``electorate`` counts registered ids, in all, by those traits and by turnout.
     """
     traits = {"state": F.col("state"), "gender": F.col("gender"), "age_band": age_band(F.col("age"))}
-    cast = votes_with_traits(votes, voters, "age", "state", "gender")
+    counts = vote_counts_with_traits(votes, voters, "age", "state", "gender", per=[vote_date()])
+    bars = _bars(counts, F.sum("vote_count"), "votes", {"day": F.col("vote_date"), **traits}, "candidate_id")
     cards = candidate_cards(candidates).select("candidate_id", F.col("full_name").alias("candidate_name"))
-    results = cards.join(_bars(cast, "votes", {"day": vote_date(), **traits}, "candidate_id"), "candidate_id", "left")
-    results = results.fillna({"figure": "votes", "amount": 0}).withColumn("page", F.lit("results"))
+    results = cards.join(bars, "candidate_id", "left").fillna({"figure": "votes", "amount": 0})
 
     voted = votes.select("voter_id").distinct().withColumn("turnout", F.lit("voted"))
-    register = voter_profiles(voters, "age", "state", "gender").join(voted, "voter_id", "left")
-    electorate = _bars(register, "voters", {"turnout": F.coalesce("turnout", F.lit("did not vote")), **traits})
+    register = join_by_voter(voter_profiles(voters, "age", "state", "gender"), voted, "left")
+    turnout = F.coalesce("turnout", F.lit("did not vote"))
+    electorate = _bars(register, F.count("*"), "voters", {"turnout": turnout, **traits})
 
-    pages = results.unionByName(electorate.withColumn("page", F.lit("electorate")), allowMissingColumns=True)
+    pages = results.withColumn("page", F.lit("results")).unionByName(
+        electorate.withColumn("page", F.lit("electorate")), allowMissingColumns=True
+    )
     figure_pct = share("amount", "figure").alias("figure_pct")
     return pages.select("page", "figure", "label", "candidate_id", "candidate_name", "amount", figure_pct)
 
 
-def _bars(rows: DataFrame, subject: str, axes: Mapping[str, Column], *series: str) -> DataFrame:
-    """Count ``rows`` in all and along each axis. Only the small table of combinations is multiplied."""
-    cells = rows.groupBy(*series, *[value.cast("string").alias(axis) for axis, value in axes.items()]).count()
+def _bars(rows: DataFrame, amount: Column, subject: str, axes: Mapping[str, Column], *series: str) -> DataFrame:
+    """The aggregate ``amount`` in all and along each axis. Only the small table of combinations is multiplied."""
+    as_text = [value.cast("string").alias(axis) for axis, value in axes.items()]
+    cells = rows.groupBy(*series, *as_text).agg(amount.alias("amount"))
     labels = {subject: F.lit(None), **{f"{subject}_by_{axis}": F.col(axis) for axis in axes}}
     bars = F.array(*[F.struct(F.lit(name).alias("figure"), label.alias("label")) for name, label in labels.items()])
-    return cells.select("*", F.inline(bars)).groupBy("figure", "label", *series).agg(F.sum("count").alias("amount"))
+    return cells.select("*", F.inline(bars)).groupBy("figure", "label", *series).agg(F.sum("amount").alias("amount"))

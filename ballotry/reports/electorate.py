@@ -5,10 +5,12 @@ The store keeps repeats and several versions of an id, so joining its tables as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotry.functions.persons import MIN_VOTER_AGE
+from ballotry.functions.persons import MIN_VOTER_AGE, is_of_voting_age
 from ballotry.operators.lookup import lookup_join
 from ballotry.operators.ranking import top_rows
 
@@ -33,10 +35,32 @@ def voter_profiles(voters: DataFrame, *traits: str) -> DataFrame:
     return top_rows(rows, ["voter_id"], profile_order(deciding)).select("voter_id", *traits)
 
 
+def join_by_voter(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two tables that have been reduced to a few rows per ``voter_id``.
+
+    Both grow with the electorate, so neither is broadcast, however small its compressed files make it look.
+    """
+    return left.join(right.hint("merge"), "voter_id", how)
+
+
+def vote_counts_with_traits(
+    votes: DataFrame, voters: DataFrame, *traits: str, per: Sequence[Column] = ()
+) -> DataFrame:
+    """The ``vote_count`` of each voter, candidate and value of ``per``, with the columns of :func:`votes_with_traits`.
+
+    Counting comes first, so an id that floods the table reaches the join as a handful of rows.
+    """
+    counts = vote_counts(votes, "voter_id", "candidate_id", *per)
+    return join_by_voter(counts, _registered(voters, traits), "left").fillna({"registered": False})
+
+
 def votes_with_traits(votes: DataFrame, voters: DataFrame, *traits: str) -> DataFrame:
     """Every vote once, with whether its voter is ``registered`` and the ``traits`` of their profile."""
-    profiles = voter_profiles(voters, *traits).withColumn("registered", F.lit(True))
-    return lookup_join(votes, profiles, ["voter_id"]).withColumn("registered", F.col("registered").isNotNull())
+    return lookup_join(votes, _registered(voters, traits), ["voter_id"]).fillna({"registered": False})
+
+
+def _registered(voters: DataFrame, traits: Sequence[str]) -> DataFrame:
+    return voter_profiles(voters, *traits).withColumn("registered", F.lit(True))
 
 
 def candidate_ids(candidates: DataFrame) -> DataFrame:
@@ -50,6 +74,7 @@ def candidate_cards(candidates: DataFrame) -> DataFrame:
 
 
 def for_known_candidates(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The rows whose ``candidate_id`` is stored. Spark broadcasts the ids, or beyond its limit splits the join."""
     return rows.join(candidates.select(F.col("id").alias("candidate_id")), "candidate_id", "left_semi")
 
 
@@ -58,11 +83,22 @@ def vote_counts(votes: DataFrame, *keys: str | Column) -> DataFrame:
     return votes.groupBy(*keys).agg(F.count("*").alias("vote_count"))
 
 
+def summed_votes(counts: DataFrame, *keys: str | Column) -> DataFrame:
+    """:func:`vote_counts` for rows that have a ``vote_count`` already."""
+    return counts.groupBy(*keys).agg(F.sum("vote_count").alias("vote_count"))
+
+
 def first_ballots(votes: DataFrame) -> DataFrame:
     """Each voter's ballot: their earliest vote, and of several at that time the one for the lowest id."""
     return top_rows(votes, ["voter_id"], ["voting_time", "candidate_id"])
 
 
+def counted_ballots(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The votes that decide the election: of each registered voter over 18, the earliest for a known candidate."""
+    adults = voters.where(is_of_voting_age(F.col("age"))).select(F.col("id").alias("voter_id")).distinct()
+    return join_by_voter(first_ballots(for_known_candidates(votes, candidates)), adults)
+
+
 def vote_date() -> Column:
     return F.col("voting_time").cast("date").alias("vote_date")
 

@@ -9,6 +9,7 @@ from ballotry.functions.shares import total
 from ballotry.operators.grains import aggregate_at_grains
 from ballotry.reports.electorate import vote_date
 from ballotry.schemas import BYTES, DATE, LONG, TEXT, record
+from ballotry.session import cores
 from ballotry.storage.tables import VersionedTable
 
 DAILY_SKETCH = record(candidate_id=TEXT, vote_date=DATE, vote_count=LONG, voters=BYTES)
@@ -67,7 +68,7 @@ def heavy_voters(votes: DataFrame, one_in: int = 1000) -> DataFrame:
     order. A second scan counts the suspects, and everybody else as one group.
     """
     # One sketch per core rather than per file, since a single task merges them.
-    ids = votes.select("voter_id").coalesce(votes.sparkSession.sparkContext.defaultParallelism)
+    ids = votes.select("voter_id").coalesce(cores(votes.sparkSession))
     sketch = ids.freqItems(["voter_id"], support=1 / (2 * one_in))
     suspects = F.broadcast(sketch.select(F.explode("voter_id_freqItems").alias("suspect")))
     counts = (

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotry.functions.persons import is_of_voting_age
 from ballotry.functions.shares import percent, place, share, total
 from ballotry.operators.ordered import ordered_groups, previous, running_min, running_sum
 from ballotry.operators.ranking import top_rows
 from ballotry.reports.electorate import (
     candidate_cards,
     candidate_ids,
-    first_ballots,
+    counted_ballots,
     for_known_candidates,
+    summed_votes,
     vote_counts,
-    votes_with_traits,
+    vote_counts_with_traits,
 )
 from ballotry.storage.scratch import materialize
 
@@ -35,8 +35,7 @@ def tally(votes: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def certified_result(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
     """The final result: of each registered voter over 18, the earliest vote for a known candidate counts."""
-    adults = voters.where(is_of_voting_age(F.col("age"))).select(F.col("id").alias("voter_id")).distinct()
-    counted = first_ballots(for_known_candidates(votes, candidates)).join(adults, "voter_id")
+    counted = counted_ballots(votes, voters, candidates)
     counts = (
         candidate_ids(candidates)
         .join(counted.groupBy("candidate_id").agg(F.count("*").alias("ballots")), "candidate_id", "left")
@@ -56,8 +55,8 @@ def certified_result(votes: DataFrame, voters: DataFrame, candidates: DataFrame)
 
 def leaders_by_state(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each state's leader and runner-up among the votes of registered voters for known candidates."""
-    located = votes_with_traits(votes, voters, "state").where("registered")
-    counts = for_known_candidates(vote_counts(located, "state", "candidate_id"), candidates)
+    located = vote_counts_with_traits(votes, voters, "state").where("registered")
+    counts = for_known_candidates(summed_votes(located, "state", "candidate_id"), candidates)
     standing = Window.partitionBy("state").orderBy(F.desc("vote_count"), "candidate_id")
     ranked = counts.select(
         "state",
@@ -103,3 +102,23 @@ def changes_of_lead(votes: DataFrame, candidates: DataFrame) -> DataFrame:
         F.col("best.total").alias("leader_votes"),
         (F.col("best.total") - F.greatest("before.total", "second_total", F.lit(0))).alias("margin"),
     )
+
+
+def changes_of_mind(votes: DataFrame) -> DataFrame:
+    """Where the voters with several different votes began and ended: what counting the last vote would change.
+
+    Votes are ordered by time, then by candidate id. ``first_pct`` is the share among those who began alike.
+    """
+    spans = votes.groupBy("voter_id", "candidate_id").agg(
+        F.min("voting_time").alias("earliest"), F.max("voting_time").alias("latest")
+    )
+    ends = spans.groupBy("voter_id").agg(
+        F.min(F.struct(F.col("earliest").alias("time"), "candidate_id")).alias("first"),
+        F.max(F.struct(F.col("latest").alias("time"), "candidate_id")).alias("last"),
+    )
+    flows = (
+        ends.where(F.col("first") != F.col("last"))
+        .groupBy(F.col("first.candidate_id").alias("first_id"), F.col("last.candidate_id").alias("last_id"))
+        .agg(F.count("*").alias("voters"))
+    )
+    return flows.withColumn("first_pct", share("voters", "first_id"))

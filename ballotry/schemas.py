@@ -79,6 +79,7 @@ REPLY = record(reply_id=LONG, run_date=DATE, fetched_at=TIME, status=INT, elapse
 MESSAGE = record(
     partition_id=LONG, msg_offset=LONG, topic=TEXT, msg_key=BYTES, msg_value=BYTES, msg_time=TIME, time_type=INT
 )
+MESSAGE_KEY = ["partition_id", "msg_offset"]
 RECEIPT = record(logged_at=TIME, topic=TEXT, partition_id=LONG, msg_offset=LONG, error_text=TEXT)
 CONSUMER_OFFSET = record(batch_id=LONG, partition_id=LONG, next_offset=LONG, planned_at=TIME, committed_at=TIME)
 

@@ -12,11 +12,20 @@ from pyspark.sql.types import StructType
 
 HOT_GROUP_ROWS = "spark.ballotry.hotGroupRows"
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Every micro-batch builds the same plans again. These make that cheap: no call site is recorded
+    # per column, and generated classes are kept and shared between the sessions of the streams.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(name: str, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and the tests. Every job also runs on a session of the caller's."""
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(options or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(options or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -24,6 +33,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run in the application's own JVM, and so share its memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that can run at a time."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

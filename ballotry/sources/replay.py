@@ -1,62 +1,80 @@
-"""Replaying stored rows, unchanged, to a stream job in several batches."""
+"""Replaying stored rows, unchanged, to a stream job in several batches.
+
+A file stream takes whole files in the order of their modification times. A job that rebuilds its tables
+from an archive needs the archive's own order instead, so the rows are first divided into numbered loads.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ballotry.operators.lookup import broadcast_if_small
 from ballotry.session import local_frame, session_options
-from ballotry.sources.topics import stream_files
-from ballotry.storage.scratch import scratch_folder
+from ballotry.sources.files import stream_files
+from ballotry.storage.folders import Folder
+
+DEFAULT_LOADS = 3
 
 
 class Replay:
-    """``rows`` divided into numbered loads. Each reaches :meth:`stream` as a whole: the first at once, the others on demand."""
+    """``rows`` divided by their ``load`` column, which runs from 0 to ``loads`` - 1, and kept at ``path``.
+
+    Each load reaches :meth:`stream` as a whole: the first at once, the others on demand. A replay whose
+    ``path`` was used before goes on from the loads that were delivered then.
+    """
 
-    def __init__(self, rows: DataFrame, load: Column, loads: int):
+    def __init__(self, rows: DataFrame, loads: int, path: str):
         self._spark = rows.sparkSession
-        self._schema = rows.drop("_load").schema
-        folder = scratch_folder(self._spark, "replay")
-        self._inbox = (folder / "inbox").create()
-        # With a file open for every load, tasks need not sort their rows first.
-        with session_options(self._spark, {"spark.sql.maxConcurrentOutputFileWriters": str(loads + 1)}):
-            rows.withColumn("load", load).drop("_load").write.partitionBy("load").parquet((folder / "waiting").path)
-        self._waiting = [(number, folder / "waiting" / f"load={number}") for number in range(loads)]
-        strays = set((folder / "waiting").names()) - {f"load={number}" for number in range(loads)}
-        if strays:
-            raise ValueError(f"Loads are numbered 0 to {loads - 1}; got {sorted(strays)}")
-        self.deliver_next()
+        self._schema = rows.drop("load").schema
+        self._loads = loads
+        self._waiting = Folder(self._spark, path) / "waiting"
+        self._inbox = (Folder(self._spark, path) / "inbox").create()
+        if not self._waiting.exists():
+            self._divide(rows)
+        if not self._inbox.names():
+            self.deliver_next()
 
     @classmethod
-    def in_stored_order(cls, rows: DataFrame, loads: int = 3) -> Replay:
+    def in_stored_order(cls, rows: DataFrame, path: str, loads: int = DEFAULT_LOADS) -> Replay:
         """Rows read from Parquet, with every file replayed from its first row to its last."""
         row_number = rows.metadataColumn("_metadata")["row_index"]
         longest = (rows.agg(F.max(row_number)).first()[0] or 0) + 1
-        return cls(rows, F.floor(row_number * loads / longest), loads)
+        return cls(rows.withColumn("load", F.floor(row_number * loads / longest)), loads, path)
 
     @classmethod
-    def in_offset_order(cls, messages: DataFrame, loads: int = 3) -> Replay:
+    def in_offset_order(cls, messages: DataFrame, path: str, loads: int = DEFAULT_LOADS) -> Replay:
         """Messages as a consumer meets them: each load continues every partition where the last one ended."""
-        ranges = messages.groupBy("partition_id").agg(F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high"))
-        one_per_partition = F.broadcast(ranges)
-        load = F.expr(f"(msg_offset - low) div ((high - low) div {loads:d} + 1)")
-        placed = messages.join(one_per_partition, "partition_id").select(*messages.columns, load.alias("_load"))
-        return cls(placed, F.col("_load"), loads)
+        offsets = F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")
+        ranges = broadcast_if_small(messages.groupBy("partition_id").agg(*offsets))
+        load = F.expr(f"(msg_offset - low) div ((high - low) div {loads:d} + 1)").alias("load")
+        return cls(messages.join(ranges, "partition_id").select(*messages.columns, load), loads, path)
 
     def stream(self) -> DataFrame:
+        """The delivered rows, without their ``load``."""
         return stream_files(self._spark, self._inbox.path, self._schema)
 
     def deliver_next(self) -> bool:
         """Hand the next load to the stream; false if all are delivered."""
-        if not self._waiting:
+        number = self._inbox.highest_number() + 1
+        if number == self._loads:
             return False
-        number, load = self._waiting.pop(0)
+        load = self._waiting / f"load={number}"
         if not load.exists():
             local_frame(self._spark, [], self._schema).write.parquet(load.path)
         load.move_to(self._inbox / number)
         return True
 
+    def _divide(self, rows: DataFrame) -> None:
+        # With a file open for every load, tasks need not sort their rows first.
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(self._loads + 1)}
+        with session_options(self._spark, unsorted), self._waiting.written_atomically() as draft:
+            rows.write.partitionBy("load").parquet(draft.path)
+            strays = set(draft.names()) - {f"load={number}" for number in range(self._loads)}
+            if strays:
+                raise ValueError(f"Loads are numbered 0 to {self._loads - 1}; got {sorted(strays)}")
+
 
 def play(query: StreamingQuery, *replays: Replay) -> None:
     """Deliver the remaining loads to a running ``query``, each once the one before is processed; then stop it."""

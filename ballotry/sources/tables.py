@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotry import schemas
+from ballotry.sources.files import spread_for_parsing
+from ballotry.storage.folders import Folder
 
 TABLE_SCHEMAS = {
     "api_replies": schemas.REPLY,
@@ -29,3 +31,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``voter_messages``, for a job that works through every document."""
+    return _read_spread(spark, data_dir, "voter_messages", schemas.MESSAGE_KEY)
+
+
+def read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``api_replies``, for a job that works through every document."""
+    return _read_spread(spark, data_dir, "api_replies", ["reply_id"])
+
+
+def read_voters_to_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``voters``, for a job that makes a document of every row."""
+    return _read_spread(spark, data_dir, "voters", [])
+
+
+def _read_spread(spark: SparkSession, data_dir: str, name: str, key: list[str]) -> DataFrame:
+    return spread_for_parsing(read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)), key)

@@ -1,34 +1,37 @@
-"""Topics of messages: in Kafka, or in a folder that stands in for it. Both use ``schemas.MESSAGE``."""
+"""What the jobs need from a topic, and topics kept as Parquet files. All messages are ``schemas.MESSAGE`` rows."""
 
 from __future__ import annotations
 
-import json
-import time
-from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ballotry.functions.times import in_utc
 from ballotry.operators.numbering import number_rows
-from ballotry.schemas import LONG, MESSAGE, TEXT, record
-from ballotry.session import local_frame
+from ballotry.schemas import LONG, MESSAGE, MESSAGE_KEY, TEXT, record
+from ballotry.session import cores
+from ballotry.sources.files import SPLIT_BYTES, spread_for_parsing, stream_files
 from ballotry.storage.folders import Folder, Versions
 
 ACKNOWLEDGEMENT = record(source_id=TEXT, topic=TEXT, partition_id=LONG, msg_offset=LONG)
 
 _CREATION_TIME = 0
-_BATCH_BYTES_PER_CORE = 128 << 20
 
 
 class MessageSource(Protocol):
-    def stream(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
-        """The messages as a stream. A partition without a start offset begins at its earliest message."""
+    """Messages that can be consumed."""
+
+    def stream(self, starts: DataFrame | None = None) -> DataFrame:
+        """The messages as a stream.
+
+        ``starts`` has a ``start_offset`` per ``partition_id``; any other partition begins at its earliest message.
+        """
 
 
 class Topic(MessageSource, Protocol):
+    """Messages that can be consumed and added to."""
+
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
 
@@ -39,37 +42,23 @@ class Topic(MessageSource, Protocol):
         """
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet file at ``path``, or all that are or arrive below it, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    # By default Spark skips a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # Only as a pattern may the path of a file stream be a single file.
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
-
-
 class MessageArchive:
     """Messages in Parquet files. A backlog is streamed in batches of about ``batch_bytes``."""
 
     def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        self._batch_bytes = batch_bytes or cores(spark) * SPLIT_BYTES
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(self.folder.path, recursiveFileLookup=True)
 
-    def stream(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
+    def stream(self, starts: DataFrame | None = None) -> DataFrame:
         messages = stream_files(self.spark, self.folder.path, MESSAGE, self._batch_bytes)
-        if not start_offsets:
-            return messages
-        rows = [{"partition_id": partition, "start": offset} for partition, offset in start_offsets.items()]
-        one_per_partition = F.broadcast(local_frame(self.spark, rows, record(partition_id=LONG, start=LONG)))
-        started = F.col("start").isNull() | (F.col("msg_offset") >= F.col("start"))
-        return messages.join(one_per_partition, "partition_id", "left").where(started).select(*MESSAGE.names)
+        if starts is not None:
+            started = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
+            messages = messages.join(starts, "partition_id", "left").where(started).select(*MESSAGE.names)
+        return spread_for_parsing(messages, self.folder, MESSAGE_KEY)
 
 
 class FolderTopic(MessageArchive):
@@ -111,85 +100,3 @@ class FolderTopic(MessageArchive):
             F.lit(_CREATION_TIME).alias("time_type"),
             F.col("source_id").cast("string"),
         )
-
-
-class KafkaTopic:
-    """An existing Kafka topic; needs Spark's Kafka connector on the class path.
-
-    ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
-    Like every Spark write to Kafka, sending is at least once: a task that is run again repeats its messages.
-    """
-
-    _CLOCK_SLACK_MS = 60_000
-
-    def __init__(
-        self, spark: SparkSession, servers: str, name: str, partitions: int = 2, options: Mapping[str, str] | None = None
-    ):
-        self.spark = spark
-        self.name = name
-        self.partitions = partitions
-        self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
-
-    def stream_options(self, start_offsets: Mapping[int, int] | None = None) -> dict[str, str]:
-        """The connector's options. It looks at the start only until the stream has a checkpoint."""
-        earliest = -2
-        offsets = dict.fromkeys(range(self.partitions), earliest) | dict(start_offsets or {})
-        cores = self.spark.sparkContext.defaultParallelism
-        return {
-            "subscribe": self.name,
-            "startingOffsets": json.dumps({self.name: offsets}) if start_offsets else "earliest",
-            "minPartitions": str(cores),
-            "maxOffsetsPerTrigger": str(cores * 100_000),
-            **self._options,
-        }
-
-    def stream(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.stream_options(start_offsets)).load())
-
-    def read(self) -> DataFrame:
-        return from_kafka(self._records())
-
-    def send(self, rows: DataFrame, value: Column, label: str) -> DataFrame:
-        since = int(time.time() * 1000) - self._CLOCK_SLACK_MS
-        to_kafka(rows, value, label).write.format("kafka").options(topic=self.name, **self._options).save()
-        recent = self._records(includeHeaders="true", startingTimestamp=str(since), startingOffsetsByTimestampStrategy="latest")
-        return kafka_acknowledgements(recent, label)
-
-    def _records(self, **options: str) -> DataFrame:
-        spread = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
-        return self.spark.read.format("kafka").options(subscribe=self.name, **spread | self._options | options).load()
-
-
-def from_kafka(records: DataFrame) -> DataFrame:
-    """The connector's records as messages."""
-    return records.select(
-        F.col("partition").cast("long").alias("partition_id"),
-        F.col("offset").alias("msg_offset"),
-        "topic",
-        F.col("key").alias("msg_key"),
-        F.col("value").alias("msg_value"),
-        in_utc(F.col("timestamp")).alias("msg_time"),
-        F.col("timestampType").alias("time_type"),
-    )
-
-
-def to_kafka(rows: DataFrame, value: Column, label: str) -> DataFrame:
-    """Records for the connector. It reports no offsets, so headers mark each record for reading back."""
-    headers = F.create_map(
-        F.lit("delivery"), F.lit(label.encode()), F.lit("source_id"), F.col("source_id").cast("string").cast("binary")
-    )
-    return rows.select(value.cast("binary").alias("value"), F.map_entries(headers).alias("headers"))
-
-
-def kafka_acknowledgements(records: DataFrame, label: str) -> DataFrame:
-    """Where the records of one delivery were put."""
-
-    def header(name: str) -> Column:
-        return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string")
-
-    return records.where(header("delivery") == label).select(
-        header("source_id").alias("source_id"),
-        "topic",
-        F.col("partition").cast("long").alias("partition_id"),
-        F.col("offset").alias("msg_offset"),
-    )

@@ -13,13 +13,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotry.schemas import STORE_TABLES, StoreTable
+from ballotry.schemas import ORIGIN, STORE_TABLES, StoreTable
 from ballotry.storage.store import check_database_name, conform
 from ballotry.storage.tables import Batch, check_run_id
 
 log = logging.getLogger(__name__)
 
 _WRITE_ATTEMPTS = 3
+_COPIES_PER_CHUNK = 1000
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class DatabaseStore:
     """A store whose tables live in an SQL database. A failed connection raises here, before any work.
 
     Spark commits each task on its own, so a failed batch may be stored in part. Every row therefore
-    carries a key that follows from its content, and an append inserts only the keys that are missing.
+    carries a key that is the same in each attempt, and an append inserts only the keys that are missing.
     ``properties`` are JDBC connection properties such as ``user`` and ``password``; no more than
     ``connections`` tasks read or write a table at a time.
     """
@@ -90,7 +91,8 @@ class DatabaseStore:
             if self.database not in _values(catalog.getSchemas(), "TABLE_SCHEM"):
                 statement.execute(f'CREATE {self._dialect.namespace} "{self.database}"')
             for table in STORE_TABLES:
-                if self.database not in _values(catalog.getTables(None, self.database, table.name, None), "TABLE_SCHEM"):
+                found = catalog.getTables(None, self.database, table.name, None)
+                if self.database not in _values(found, "TABLE_SCHEM"):
                     statement.execute(create_table_statement(table, self.database, self._dialect))
 
     def read(self, table: StoreTable) -> DataFrame:
@@ -116,13 +118,16 @@ class DatabaseStore:
         of_batch = f""""run_id" = '{batch.run_id}' AND "batch_id" = {batch.batch_id:d}"""
         if self._first_number(f"SELECT 1 FROM {self._name(table)} WHERE {of_batch}", default=0):
             keyed = keyed.join(self._scan(table, of_batch).select("row_key"), "row_key", "left_anti")
-        options = {"numPartitions": str(self._connections), "batchsize": "10000", **self._properties}
-        keyed.write.jdbc(self._url, self._name(table), "append", options)
+        # Each connection fills its own stretches of the primary key in order, so they do not compete for pages.
+        in_order = keyed.repartition(self._connections, F.substring("row_key", 1, 3)).sortWithinPartitions("row_key")
+        in_order.write.jdbc(self._url, self._name(table), "append", {"batchsize": "10000", **self._properties})
 
     def _scan(self, table: StoreTable, condition: str = "1 = 1") -> DataFrame:
         """Row keys are hashes, so equal ranges of them split any table evenly between the readers."""
         bounds = [f"{n * 0x10000 // self._connections:04x}" for n in range(self._connections)] + ["g"]
-        ranges = [f"""{condition} AND "row_key" >= '{low}' AND "row_key" < '{high}'""" for low, high in pairwise(bounds)]
+        ranges = [
+            f"""{condition} AND "row_key" >= '{low}' AND "row_key" < '{high}'""" for low, high in pairwise(bounds)
+        ]
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self._properties}
         # Some databases cannot compare long text, and others compare it by their own collation.
         options["pushDownPredicate"] = "false"
@@ -166,8 +171,17 @@ def _values(result_set: Any, column: str) -> list[str]:
 
 
 def _with_row_keys(rows: DataFrame) -> DataFrame:
-    """Key each row by its content and, among equal rows, by which copy it is."""
+    """Key each row by its content. Equal rows are told apart by their origin in the topic, or else by a number."""
+    if not set(ORIGIN.names) <= set(rows.columns):
+        rows = _number_copies(rows)
+    text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return rows.withColumn("row_key", F.substring(F.sha2(text, 256), 1, 32))
+
+
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Number equal rows from 1. They are counted, and then made again in chunks that any task can take."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    copies = counted.select(*rows.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
-    content = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return copies.withColumn("row_key", F.substring(F.sha2(content, 256), 1, 32))
+    chunks = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_CHUNK))))
+    last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), "_copies")
+    spread = chunks.repartition(*rows.columns, "_first")
+    return spread.select(*rows.columns, F.explode(F.sequence("_first", last)).alias("_copy"))

@@ -37,6 +37,15 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_mounted(self) -> bool:
+        """Whether this is an ordinary path of the operating system, on a local disk or a network share."""
+        return self._file_system.getUri().getScheme() == "file"
+
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        summary = self._file_system.getContentSummary(self._hadoop_path)
+        return summary.getFileCount(), summary.getLength()
+
     def create(self) -> Folder:
         self._file_system.mkdirs(self._hadoop_path)
         return self

@@ -30,12 +30,21 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
+    """The Parquet table in ``folder``, which is first written from ``rows`` unless an earlier run has done so."""
+    if not folder.exists():
+        with folder.written_atomically() as draft:
+            rows.write.parquet(draft.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by way of a table in the scratch space."""
     return write_table(rows, scratch_folder(rows.sparkSession, label).path)
 
 
 def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows written."""
     table = materialize(rows, label)
     return table, table.count()
 

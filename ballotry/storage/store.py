@@ -7,13 +7,15 @@ from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ballotry.schemas import STORE_TABLES, StoreTable, record
+from ballotry.schemas import BOOLEAN, INT, STORE_TABLES, TEXT, StoreTable, record
+from ballotry.session import local_frame
 from ballotry.storage.folders import Folder
 from ballotry.storage.tables import Batch, BatchTable
 
+_COLUMN = record(table_name=TEXT, column_name=TEXT, ordinal=INT, data_type=TEXT, required=BOOLEAN, key_ordinal=INT)
+
 
 class Store(Protocol):
     """What the jobs need from a store, be it Parquet tables or an SQL database."""
@@ -102,19 +104,20 @@ class ParquetStore:
         required = properties.get("ballotry.required", "").split(",")
         key_ordinals = {name: n for n, name in enumerate(properties.get("ballotry.sort_key", "").split(","), 1)}
         columns = [
-            F.struct(
-                F.lit(table.name).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.lit(ordinal).alias("ordinal"),
-                F.lit(kind.removesuffix("_ntz")).alias("data_type"),
-                F.lit(name in required).alias("required"),
-                F.lit(key_ordinals.get(name)).cast("int").alias("key_ordinal"),
-                F.count("*").alias("stored_rows"),
-                F.count(name).alias("filled_rows"),
-            )
+            {
+                "table_name": table.name,
+                "column_name": name,
+                "ordinal": ordinal,
+                "data_type": kind.removesuffix("_ntz"),
+                "required": name in required,
+                "key_ordinal": key_ordinals.get(name),
+            }
             for ordinal, (name, kind) in enumerate(stored.dtypes, 1)
         ]
-        return stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        counts = stored.selectExpr("count(*) AS stored_rows", *[f"count({name}) AS {name}" for name in stored.columns])
+        filled = counts.unpivot("stored_rows", None, "column_name", "filled_rows")
+        described = local_frame(self.spark, columns, _COLUMN).join(filled, "column_name")
+        return described.select(*_COLUMN.names, "stored_rows", "filled_rows")
 
     def _name(self, table: StoreTable) -> str:
         return f"{self.database}.{table.name}"

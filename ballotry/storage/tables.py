@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from ballotry.operators.ranking import top_rows
 from ballotry.schemas import LONG, TEXT, record
 from ballotry.session import local_frame
+from ballotry.sources.files import stream_files
 from ballotry.storage.compacted import read_live_files
 from ballotry.storage.folders import Folder, Versions
 
@@ -75,6 +76,14 @@ class BatchTable:
         """All rows, each with its ``run_id`` and ``batch_id``."""
         return read_live_files(self.folder, record(self.schema, BATCH_COLUMNS))
 
+    def read_run(self, run_id: str) -> DataFrame:
+        """The rows of one run's batch folders, without listing the rest of the table."""
+        return read_live_files(self.folder / check_run_id(run_id), self.schema)
+
+    def stream(self) -> DataFrame:
+        """The rows of all batches, past and future, as a stream."""
+        return stream_files(self.folder.spark, self.folder.create().path, self.schema)
+
     def read_batch(self, batch: Batch) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(self._folder_of(batch).path)
 

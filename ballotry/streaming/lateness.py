@@ -16,7 +16,7 @@ from ballotry.functions.redaction import redact
 from ballotry.functions.times import HOUR, millis_between, span_start
 from ballotry.ingest.signups import MESSAGE_MARKS, message_text
 from ballotry.operators.ordered import ordered_groups, position, running_max
-from ballotry.schemas import LONG, MESSAGE, TIME, record
+from ballotry.schemas import LONG, MESSAGE, MESSAGE_KEY, TIME, record
 from ballotry.session import cached
 from ballotry.storage.tables import Batch, BatchTable, VersionedTable
 from ballotry.streaming.runner import DEFAULT_INTERVAL, start_stream
@@ -51,9 +51,11 @@ def start_lateness_cutoff(
             return
         earlier = before.read()
         with cached(batch), cached(_delays(batch, earlier, limit)) as delays:
-            late = delays.where("is_late").select("partition_id", "msg_offset", "delay_ms")
-            aside = batch.join(late, ["partition_id", "msg_offset"])
-            late_messages.append(aside.withColumn("msg_value", redact(message_text()).cast("binary")), Batch("late", batch_id))
+            late = delays.where("is_late").select(*MESSAGE_KEY, "delay_ms")
+            # Counting also tells Spark the size of the delays, so that a small batch's values are not shuffled.
+            if late.count():
+                aside = batch.join(late, MESSAGE_KEY).withColumn("msg_value", redact(message_text()).cast("binary"))
+                late_messages.append(aside, Batch("late", batch_id))
             punctuality.write(_add_up(delays, earlier), based_on=before)
 
     return start_stream(messages, write_batch, checkpoint, interval, punctuality.current().version)

@@ -15,7 +15,6 @@ from ballotry.ingest.assignment import eligible_ids
 from ballotry.ingest.signups import eligible_voters
 from ballotry.schemas import INT, ORIGIN, TEXT, TIME, VOTES, record
 from ballotry.session import cached
-from ballotry.sources.topics import stream_files
 from ballotry.storage.store import ParquetStore
 from ballotry.storage.tables import Batch, BatchTable
 from ballotry.streaming.journal import Journal
@@ -65,7 +64,7 @@ def start_single_votes(
     """
     spark = messages.sparkSession
     journal = Journal(spark, checkpoint)
-    stored = stream_files(spark, store.batches(VOTES).folder.create().path, VOTES.schema)
+    stored = store.batches(VOTES).stream()
     sightings = stored.select("voter_id", F.lit(True).alias("voted")).unionByName(
         eligible_ids(messages).select("voter_id", "msg_time", F.lit(False).alias("voted")), allowMissingColumns=True
     )

@@ -10,26 +10,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballotry.functions.times import span_number
 from ballotry.ingest.signups import value_bytes
-from ballotry.schemas import BOOLEAN, LONG, TIME, record
+from ballotry.schemas import BOOLEAN, LONG, MESSAGE_KEY, TIME, record
 from ballotry.storage.tables import KeyedTable, VersionedTable
 from ballotry.streaming.runner import DEFAULT_INTERVAL, large_state, small_state, start_stateful
 
 SESSION = record(partition_id=LONG, first_time=TIME, last_time=TIME, messages=LONG, value_bytes=LONG)
 CONFIRMATION = record(partition_id=LONG, msg_offset=LONG, msg_time=TIME, confirmed=BOOLEAN, confirmed_at=TIME)
 
-_PLACE = ["partition_id", "msg_offset"]
-
 
 def sessions_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, SESSION)
 
 
 def confirmations_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, CONFIRMATION, key=_PLACE)
+    return KeyedTable(spark, path, CONFIRMATION, key=MESSAGE_KEY)
 
 
 def start_sessions(
-    messages: DataFrame, sessions: VersionedTable, checkpoint: str, interval: str = DEFAULT_INTERVAL, gap: str = "5 minutes"
+    messages: DataFrame,
+    sessions: VersionedTable,
+    checkpoint: str,
+    interval: str = DEFAULT_INTERVAL,
+    gap: str = "5 minutes",
 ) -> StreamingQuery:
     """Keep each partition's sessions: runs of messages that are at most ``gap`` apart in message time.
 
@@ -73,11 +75,11 @@ def start_confirmations(
     span, within = 5 * within_seconds, timedelta(seconds=within_seconds)
     logged_at, msg_time = F.col("logged_at"), F.col("msg_time")
     spans_it_can_confirm = F.sequence(span_number(logged_at - within, span), span_number(logged_at, span))
-    both = messages.select(*_PLACE, span_number(msg_time, span).alias("span"), msg_time).unionByName(
-        receipts.dropna(subset=_PLACE).select(*_PLACE, F.explode(spans_it_can_confirm).alias("span"), logged_at),
+    both = messages.select(*MESSAGE_KEY, span_number(msg_time, span).alias("span"), msg_time).unionByName(
+        receipts.dropna(subset=MESSAGE_KEY).select(*MESSAGE_KEY, F.explode(spans_it_can_confirm).alias("span"), logged_at),
         allowMissingColumns=True,
     )
-    met = both.groupBy(*_PLACE, "span").agg(F.min(msg_time).alias("msg_time"), F.collect_set(logged_at).alias("logged"))
+    met = both.groupBy(*MESSAGE_KEY, "span").agg(F.min(msg_time).alias("msg_time"), F.collect_set(logged_at).alias("logged"))
     earliest = F.array_min(F.filter("logged", lambda at: at.between(msg_time, msg_time + within)))
     rows = met.where(msg_time.isNotNull()).withColumn("confirmed_at", earliest)
     rows = rows.withColumn("confirmed", F.col("confirmed_at").isNotNull()).select(*CONFIRMATION.names)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ballotry.session import is_local, session_options, shuffle_partitions
+from ballotry.session import cores, is_local, session_options, shuffle_partitions
 from ballotry.storage.folders import Folder
 
 DEFAULT_INTERVAL = "30 seconds"
@@ -16,6 +16,15 @@ WITHOUT_PAUSE = "0 seconds"
 # In place of an interval: process what has arrived, in as many batches as it takes, and stop.
 UNTIL_CAUGHT_UP = "until caught up"
 
+# For checkpoints on a mounted path. There Hadoop keeps a checksum beside every file already, and the default
+# manager starts several processes for each rename.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class LostProgressError(RuntimeError):
     """The output holds batches that the checkpoint knows nothing of."""
@@ -36,14 +45,17 @@ def start_stream(
     new batches would take the ids of stored ones and be mistaken for replays, so the job does not start.
     """
     spark = rows.sparkSession
-    if stored_through > (Folder(spark, checkpoint) / "offsets").highest_number():
+    folder = Folder(spark, checkpoint)
+    if stored_through > (folder / "offsets").highest_number():
         raise LostProgressError(
             f"Batches up to {stored_through} are stored, but the checkpoint {checkpoint} does not know them. "
             "Restore the checkpoint, or start under a new run id or with a new output."
         )
     trigger = {"availableNow": True} if interval == UNTIL_CAUGHT_UP else {"processingTime": interval}
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    with session_options(spark, options or {}):
+    defaults = _MOUNTED_CHECKPOINT if folder.is_mounted() else {}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    with session_options(spark, {**unset, **(options or {})}):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -82,7 +94,7 @@ def large_state(spark: SparkSession) -> dict[str, str]:
     """Options for state that grows with the data: kept off the heap, with only its changes checkpointed."""
     partitions = shuffle_partitions(spark)
     if is_local(spark):
-        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+        partitions = min(partitions, cores(spark))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.streaming.stateStore.providerClass": (

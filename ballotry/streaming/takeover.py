@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotry.ingest.signups import eligible_voters
-from ballotry.schemas import BOOLEAN, LONG, ORIGIN, VOTER, VOTERS, record
-from ballotry.session import local_frame
+from ballotry.operators.lookup import broadcast_if_small
+from ballotry.schemas import BOOLEAN, ORIGIN, VOTER, VOTERS, record
 from ballotry.sources.topics import MessageSource
 from ballotry.storage.folders import Folder
+from ballotry.storage.scratch import write_once
 from ballotry.storage.store import Store
 from ballotry.storage.tables import Batch
 from ballotry.streaming.runner import DEFAULT_INTERVAL, start_stream
@@ -18,29 +19,18 @@ from ballotry.streaming.runner import DEFAULT_INTERVAL, start_stream
 # Appended with every voter: its origin, and whether the stopped consumer may have stored it too.
 TAKEOVER_DETAILS = record(ORIGIN, replayed=BOOLEAN)
 
-_POSITION = record(partition_id=LONG, committed=LONG, planned=LONG)
-_NOTE = "handover.json"
 
-
-def handover(consumer_offsets: DataFrame, checkpoint: str) -> list[dict]:
-    """How far the stopped consumer had ``committed`` and ``planned``; one entry per partition of the topic.
+def handover(consumer_offsets: DataFrame, checkpoint: str) -> DataFrame:
+    """For each partition, where its last committed batch ended (``start_offset``) and any batch (``planned``).
 
     The first call saves the answer with the new ``checkpoint``, and later calls do not read the table again.
+    Pass it to a source's ``stream`` to let any job continue from there.
     """
-    folder = Folder(consumer_offsets.sparkSession, checkpoint)
-    positions = folder.read_note(_NOTE)
-    if positions is None:
-        committed = F.max(F.when(F.col("committed_at").isNotNull(), F.col("next_offset"))).alias("committed")
-        per_partition = consumer_offsets.groupBy("partition_id").agg(committed, F.max("next_offset").alias("planned"))
-        positions = [row.asDict() for row in per_partition.collect()]
-        folder.write_note(_NOTE, positions)
-    return positions
-
-
-def remaining_messages(source: MessageSource, consumer_offsets: DataFrame, checkpoint: str) -> DataFrame:
-    """The stream of messages after each partition's last committed batch, for any job with this ``checkpoint``."""
-    positions = handover(consumer_offsets, checkpoint)
-    return source.stream({p["partition_id"]: p["committed"] for p in positions if p["committed"] is not None})
+    committed = F.when(F.col("committed_at").isNotNull(), F.col("next_offset"))
+    positions = consumer_offsets.groupBy("partition_id").agg(
+        F.max(committed).alias("start_offset"), F.max("next_offset").alias("planned")
+    )
+    return broadcast_if_small(write_once(positions, Folder(positions.sparkSession, checkpoint) / "handover"))
 
 
 def start_takeover(
@@ -52,10 +42,10 @@ def start_takeover(
     run_id: str = "takeover",
 ) -> StreamingQuery:
     """Append the voters of the remaining messages, marking those of the consumer's unfinished batches."""
-    positions = local_frame(consumer_offsets.sparkSession, handover(consumer_offsets, checkpoint), _POSITION)
+    positions = handover(consumer_offsets, checkpoint)
     voters = (
-        eligible_voters(remaining_messages(source, consumer_offsets, checkpoint))
-        .join(F.broadcast(positions), "partition_id", "left")
+        eligible_voters(source.stream(positions))
+        .join(positions, "partition_id", "left")
         .withColumn("replayed", F.coalesce(F.col("msg_offset") < F.col("planned"), F.lit(False)))
         .select(*VOTER.names, *TAKEOVER_DETAILS.names)
     )

@@ -89,5 +89,6 @@ class DailyWorkflow:
         return sizes
 
     def _table_sizes(self) -> dict[str, int]:
-        counts = [self._store.read(table).select(F.lit(table.name), F.count("*")) for table in STORE_TABLES]
-        return dict(reduce(DataFrame.union, counts).collect())
+        rows = [self._store.read(table).select(F.lit(table.name).alias("name")) for table in STORE_TABLES]
+        counts = [F.count_if(F.col("name") == table.name).alias(table.name) for table in STORE_TABLES]
+        return reduce(DataFrame.union, rows).agg(*counts).first().asDict()

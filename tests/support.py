@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ballotry.plans.sql import equivalent_sql, with_shared_relations
 from ballotry.schemas import CANDIDATE, MESSAGE, REPLY, VOTE, VOTER
 from ballotry.session import local_frame
+from ballotry.sources.files import stream_files
 from ballotry.sources.tables import TABLE_SCHEMAS
-from ballotry.sources.topics import stream_files
 
 START = datetime(2025, 3, 15)
 

@@ -17,8 +17,9 @@ from ballotry.plans.ingest import publish_replies, republish_voters
 from ballotry.plans.workspace import Workspace
 from ballotry.schemas import CANDIDATES, MESSAGE, REPLY, VOTER, VOTERS
 from ballotry.session import local_frame
+from ballotry.sources.kafka import KafkaTopic, from_kafka, kafka_acknowledgements, to_kafka
 from ballotry.sources.landing import LandingArea
-from ballotry.sources.topics import FolderTopic, KafkaTopic, from_kafka, kafka_acknowledgements, to_kafka
+from ballotry.sources.topics import FolderTopic
 from ballotry.storage.tables import Batch
 from tests.support import candidates_of, column_of, document, messages_of, person, replies_of, reply, rows_of, sql_rows
 
