@@ -22,6 +22,7 @@ def epoch_seconds(time: Column) -> Column:
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
+    """The time that many whole ``seconds`` after 1970."""
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + seconds.cast("interval second")
 
 
@@ -36,6 +37,7 @@ def span_start(time: Column, seconds: int) -> Column:
 
 
 def whole_second(time: Column) -> Column:
+    """``time`` without its fraction of a second."""
     return from_epoch_seconds(epoch_seconds(time))
 
 

@@ -26,10 +26,12 @@ MESSAGE_MARKS = ("partition_id", "msg_offset", "msg_time")
 
 
 def message_text() -> Column:
+    """A message's value, read as UTF-8."""
     return F.col("msg_value").cast("string")
 
 
 def value_bytes() -> Column:
+    """The length of a message's value in bytes; null without a value."""
     return F.octet_length("msg_value").cast("long").alias("value_bytes")
 
 

@@ -13,6 +13,7 @@ DAILY_TALLY = record(vote_date=DATE, candidate_id=TEXT, vote_count=LONG, first_t
 
 
 def daily_tally_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that :func:`apply_load` keeps up to date."""
     return VersionedTable(spark, path, DAILY_TALLY)
 
 

@@ -27,7 +27,8 @@ def cast_missing_votes(voters: DataFrame, candidates: DataFrame, store: Store, s
     adults = voters.where(is_of_voting_age(F.col("age")))
     sightings = votes.select("voter_id", F.lit(True).alias("voted")).union(adults.select("id", F.lit(False)))
     missing = sightings.groupBy("voter_id").agg(F.bool_or("voted").alias("voted")).where("NOT voted")
-    added = roster.pick(missing.select("voter_id", voting_time.alias("voting_time")), draw_number(F.col("voter_id"), seed))
+    ballots = missing.select("voter_id", voting_time.alias("voting_time"))
+    added = roster.pick(ballots, draw_number(F.col("voter_id"), seed))
     batch = Batch.one_off("repair")
     store.append(VOTES, added, batch)
     return batch

@@ -35,10 +35,12 @@ def _points(counts: DataFrame, min_ballots: int) -> DataFrame:
     by_candidate = counts.groupBy("state", "city").pivot("candidate_id").sum("count")
     # Candidate ids make poor column names: they may differ only in case, or hold dots.
     axes = [f"axis_{n}" for n in range(len(by_candidate.columns) - 2)]
-    cities = by_candidate.toDF("state", "city", *axes).fillna(0).withColumn("counts", F.array(*axes).cast("array<long>"))
+    cities = by_candidate.toDF("state", "city", *axes).fillna(0)
+    cities = cities.withColumn("counts", F.array(*axes).cast("array<long>"))
     ballots = F.aggregate("counts", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
     large = cities.withColumn("ballots", ballots).where(F.col("ballots") >= min_ballots)
-    return large.select("state", "city", "ballots", F.transform("counts", lambda n: n / F.col("ballots")).alias("point"))
+    point = F.transform("counts", lambda count: count / F.col("ballots"))
+    return large.select("state", "city", "ballots", point.alias("point"))
 
 
 def _assign_segments(points: DataFrame, segments: int) -> DataFrame:

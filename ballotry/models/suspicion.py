@@ -76,7 +76,8 @@ def _score_patterns(people: DataFrame, signals: list[str]) -> DataFrame:
     patterns = people.groupBy("pattern").agg(F.count("*").alias("voters")).withColumn("everybody", total("voters"))
     bits = {name: F.log2(F.col("everybody") / total("voters", f"pattern.{name}")) for name in signals}
     strongest = F.greatest(*[F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in signals])
-    scored = patterns.withColumns(bits).withColumns({"score": sum(map(F.col, signals)), "main_signal": strongest["name"]})
+    score = sum(map(F.col, signals))
+    scored = patterns.withColumns(bits).withColumns({"score": score, "main_signal": strongest["name"]})
     at_least_as_unusual = F.sum("voters").over(Window.orderBy(F.desc("score")))
     place = at_least_as_unusual - total("voters", "score") + 1
     return scored.select("pattern", "score", place.alias("place"), "main_signal")

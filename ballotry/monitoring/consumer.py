@@ -16,8 +16,8 @@ def lag_per_batch(consumer_offsets: DataFrame, receipts: DataFrame) -> DataFrame
     Batches and receipts are merged into one time line per partition, where a running maximum answers what
     a join on "logged before" would need every pair for.
     """
-    planned = consumer_offsets.select("partition_id", F.col("planned_at").alias("at"), F.lit(True).alias("is_batch"))
-    logged = receipts.select("partition_id", F.col("logged_at").alias("at"), F.lit(False).alias("is_batch"), "msg_offset")
+    planned = consumer_offsets.selectExpr("partition_id", "planned_at AS at", "true AS is_batch")
+    logged = receipts.selectExpr("partition_id", "logged_at AS at", "false AS is_batch", "msg_offset")
     instants = (
         planned.unionByName(logged.dropna(), allowMissingColumns=True)
         .groupBy("partition_id", "at")

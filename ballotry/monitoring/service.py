@@ -52,8 +52,11 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     while not levels or not objects.isEmpty():
         levels.append(_fields_of(objects))
         objects = levels[-1].where(F.col("json_type") == "object")
-    seen = reduce(DataFrame.union, levels).groupBy("field_path", "json_type").agg(
-        F.sum("persons").alias("persons"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    fields = reduce(DataFrame.union, levels)
+    seen = fields.groupBy("field_path", "json_type").agg(
+        F.sum("persons").alias("persons"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     types = {path: {TEXT: "string", INT: "integer"}.get(kind, "object") for path, kind in walk(PERSON)}
     declared = F.try_element_at(F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values()))), "field_path")

@@ -16,5 +16,6 @@ def aggregate_at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], *a
         return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in kept)
 
     grain = F.coalesce(*[F.when(F.grouping_id() == grouping_id(kept), name) for name, kept in grains.items()])
-    grouped = rows.groupingSets([list(kept) for kept in grains.values()], *columns).agg(*aggregates, grain.alias("grain"))
+    sets = [list(kept) for kept in grains.values()]
+    grouped = rows.groupingSets(sets, *columns).agg(*aggregates, grain.alias("grain"))
     return grouped.select("grain", *grouped.columns[:-1])

@@ -22,6 +22,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast only if :func:`is_small`; otherwise Spark chooses the join."""
     return F.broadcast(rows) if is_small(rows) else rows
 
 

@@ -3,6 +3,11 @@
 A window function gives each group to one task. Here a large group is cut into slices along its order.
 Each slice gets its own window, and one summary row per slice carries the rest of the answer over from
 the slices before or after it. Small groups, and all groups of a small table, take the plain window.
+
+For example, the time of the message before each message of a partition::
+
+    partitions = ordered_groups(messages, ["partition_id"], ["msg_offset"])
+    partitions.scan(time_before=previous(F.col("msg_time"))).rows()
 """
 
 from __future__ import annotations
@@ -26,7 +31,10 @@ _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a group's rows up to and including the current one."""
+    """An aggregate over a group's rows up to and including the current one.
+
+    ``combine`` merges the aggregate within a row's own slice with that of all the slices before it.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -71,14 +79,17 @@ class Neighbour:
 
 
 def running_sum(value: Column) -> Running:
+    """The sum of ``value`` so far in the group."""
     return Running(value, F.sum, lambda own, carried: F.coalesce(own + carried, own, carried))
 
 
 def running_min(value: Column) -> Running:
+    """The lowest ``value`` so far in the group."""
     return Running(value, F.min, F.least)
 
 
 def running_max(value: Column) -> Running:
+    """The highest ``value`` so far in the group."""
     return Running(value, F.max, F.greatest)
 
 
@@ -88,10 +99,12 @@ def position() -> Running:
 
 
 def previous(value: Column) -> Neighbour:
+    """``value`` in the row before; null in a group's first row."""
     return Neighbour(value, 1)
 
 
 def following(value: Column) -> Neighbour:
+    """``value`` in the row after; null in a group's last row."""
     return Neighbour(value, -1)
 
 
@@ -109,7 +122,8 @@ class OrderedGroups:
         group = [*self._keys, "_slice"] if self._sliced else self._keys
         window = Window.partitionBy(*group).orderBy(*self._order)
         if not self._sliced:
-            return replace(self, _rows=self._rows.withColumns({name: scan.over(window) for name, scan in scans.items()}))
+            columns = {name: scan.over(window) for name, scan in scans.items()}
+            return replace(self, _rows=self._rows.withColumns(columns))
         rows = (
             self._rows.withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
             .join(F.broadcast(self._carried(scans)), F.struct(*group) == F.col("_group"), "left")

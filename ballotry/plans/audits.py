@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotry.audits import ballots, batches, duplicates, integrity, quality
 from ballotry.plans.workspace import Workspace
-from ballotry.sources.tables import read_messages, read_table, read_tables, table_path
+from ballotry.sources.tables import read_messages, read_spread, read_table, read_tables, table_path
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def validate_voter_schema(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def voter_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, variety, length and commonest value of each column of the voters table."""
-    return quality.column_profile(read_table(spark, data_dir, "voters"))
+    return quality.column_profile(read_spread(spark, data_dir, "voters"))
 
 
 def age_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from ballotry.plans import audits, ingest, maintenance, models, monitoring, repo
 
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the plan modules."""
     return {
         name: function
         for module in (ingest, streams, maintenance, reports, audits, monitoring, models)

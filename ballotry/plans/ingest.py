@@ -15,7 +15,7 @@ from ballotry.ingest.signups import MESSAGE_MARKS, flatten_persons, message_text
 from ballotry.plans.workspace import Workspace
 from ballotry.schemas import CANDIDATES, MESSAGE_KEY, ORIGIN, STORE_TABLES, VOTE, VOTER, VOTERS, VOTES
 from ballotry.sources.landing import LandingArea
-from ballotry.sources.tables import read_messages, read_replies, read_table, read_voters_to_encode
+from ballotry.sources.tables import read_messages, read_replies, read_spread, read_table
 from ballotry.storage.tables import Batch
 from ballotry.workflow import DailyWorkflow
 
@@ -56,7 +56,7 @@ def republish_voters(spark: SparkSession, data_dir: str, work_dir: str | None =
     workspace = Workspace(spark, "republish", work_dir)
     topic = workspace.topic()
     publisher = Publisher(spark, topic, workspace.path("receipts"))
-    publisher.publish_voters(read_voters_to_encode(spark, data_dir), Batch("voters", 0))
+    publisher.publish_voters(read_spread(spark, data_dir, "voters"), Batch("voters", 0))
     texts = topic.read().select(message_text().alias("value_text"))
     return flatten_persons(texts, F.col("value_text"), keep=["value_text"]).select(*VOTER.names, "value_text")
 

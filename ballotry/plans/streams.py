@@ -16,7 +16,7 @@ from ballotry.plans.workspace import Workspace
 from ballotry.reports.turnout import store_contents_by_state
 from ballotry.schemas import MESSAGE_KEY, ORIGIN, VOTE, VOTERS, VOTES
 from ballotry.sources.replay import Replay, play
-from ballotry.sources.tables import read_messages, read_table, read_tables, read_voters_to_encode, table_path
+from ballotry.sources.tables import read_messages, read_spread, read_table, read_tables, table_path
 from ballotry.sources.topics import MessageArchive
 from ballotry.storage.store import Store
 from ballotry.storage.tables import Batch, BatchTable
@@ -56,7 +56,7 @@ def refill_store_check(spark: SparkSession, data_dir: str, work_dir: str | None
     voters, candidates = read_tables(spark, data_dir, "voters", "candidates")
     topic, store = workspace.topic(), workspace.store(candidates=candidates)
     publisher = Publisher(spark, topic, workspace.path("receipts"))
-    publisher.publish_voters(read_voters_to_encode(spark, data_dir), Batch("voters", 0))
+    publisher.publish_voters(read_spread(spark, data_dir, "voters"), Batch("voters", 0))
     _vote_until_caught_up(topic, store, workspace)
     return row_differences(voters, store.read(VOTERS), ["id"])
 

@@ -36,6 +36,7 @@ EXTRACT = record(
 
 
 def extract_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that :func:`refresh_extract` writes, divided by vote date."""
     return VersionedTable(spark, path, EXTRACT, partition_by="vote_date")
 
 

@@ -64,6 +64,7 @@ def _registered(voters: DataFrame, traits: Sequence[str]) -> DataFrame:
 
 
 def candidate_ids(candidates: DataFrame) -> DataFrame:
+    """Each stored ``candidate_id`` once."""
     return candidates.select(F.col("id").alias("candidate_id")).distinct()
 
 
@@ -100,6 +101,7 @@ def counted_ballots(votes: DataFrame, voters: DataFrame, candidates: DataFrame)
 
 
 def vote_date() -> Column:
+    """The UTC date of a vote."""
     return F.col("voting_time").cast("date").alias("vote_date")
 
 

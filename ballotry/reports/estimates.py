@@ -30,6 +30,7 @@ def registered_by_state(voters: DataFrame) -> DataFrame:
 
 
 def daily_sketches_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that :func:`store_daily_sketches` writes."""
     return VersionedTable(spark, path, DAILY_SKETCH)
 
 

@@ -21,7 +21,7 @@ from ballotry.storage.scratch import materialize
 
 
 def tally(votes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every candidate's stored votes, share, place and distance to the leader. Repeats count; unknown candidates don't."""
+    """Every known candidate's stored votes, repeats included, with share, place and distance to the leader."""
     counts = candidate_cards(candidates).join(vote_counts(votes, "candidate_id"), "candidate_id", "left")
     return counts.fillna({"vote_count": 0}).select(
         "candidate_id",

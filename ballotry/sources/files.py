@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ballotry.session import cores
@@ -12,6 +13,8 @@ from ballotry.storage.folders import Folder
 
 # The usual size of a row group, and of Spark's input splits.
 SPLIT_BYTES = 128 << 20
+# By default Spark cuts no file finer than this.
+_MIN_SPLIT_BYTES = 4 << 20
 # Fewer compressed bytes of documents than this are parsed faster than another task is started.
 _MIN_TASK_BYTES = 512 << 10
 
@@ -28,15 +31,24 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, batch_bytes
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
-def spread_for_parsing(documents: DataFrame, source: Folder, key: Sequence[str]) -> DataFrame:
-    """``documents`` dealt out, by their unique ``key`` or else in turn, if the files at ``source`` leave cores idle.
+def spread_over_cores(rows: DataFrame, source: Folder, key: Sequence[str] = ()) -> DataFrame:
+    """The ``rows`` of the files at ``source``, dealt out to all cores if their scan would use half or fewer.
 
     Spark splits Parquet by compressed size and never inside a row group, which is too coarse for work as
-    costly as parsing. A source with a file or a full split for every core is left as it is, so no more
-    than one split per core is ever shuffled.
+    costly as parsing. Rows are dealt by their unique ``key``, or without one in turn. A source with a file or
+    a full split for every core is left as it is, so no more than one split per core is ever shuffled.
     """
     files, size = source.usage()
-    tasks = min(cores(source.spark), size // _MIN_TASK_BYTES)
-    if max(files, size // SPLIT_BYTES) >= tasks:
-        return documents
-    return documents.repartition(tasks, *key)
+    wanted = min(cores(source.spark), size // _MIN_TASK_BYTES)
+    too_few = wanted // 2
+    if max(files, size // SPLIT_BYTES, 1) > too_few:
+        return rows
+    if files + size // _MIN_SPLIT_BYTES > too_few and _tasks_with_rows(source, rows.schema) > too_few:
+        return rows
+    return rows.repartition(wanted, *key)
+
+
+def _tasks_with_rows(source: Folder, schema: StructType) -> int:
+    """Reads the files' footers only."""
+    scan = source.spark.read.schema(schema).parquet(source.path, recursiveFileLookup=True)
+    return scan.select(F.spark_partition_id()).distinct().count()

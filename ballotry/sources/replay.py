@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ballotry.operators.lookup import broadcast_if_small
 from ballotry.session import local_frame, session_options
 from ballotry.sources.files import stream_files
 from ballotry.storage.folders import Folder
@@ -46,10 +45,10 @@ class Replay:
     @classmethod
     def in_offset_order(cls, messages: DataFrame, path: str, loads: int = DEFAULT_LOADS) -> Replay:
         """Messages as a consumer meets them: each load continues every partition where the last one ended."""
-        offsets = F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")
-        ranges = broadcast_if_small(messages.groupBy("partition_id").agg(*offsets))
-        load = F.expr(f"(msg_offset - low) div ((high - low) div {loads:d} + 1)").alias("load")
-        return cls(messages.join(ranges, "partition_id").select(*messages.columns, load), loads, path)
+        quantiles = F.percentile_approx("msg_offset", [number / loads for number in range(1, loads + 1)], 100)
+        ends = messages.agg(quantiles).first()[0] or []
+        load = sum(((F.col("msg_offset") > end).cast("int") for end in ends[:-1]), F.lit(0))
+        return cls(messages.withColumn("load", load), loads, path)
 
     def stream(self) -> DataFrame:
         """The delivered rows, without their ``load``."""

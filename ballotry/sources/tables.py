@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotry import schemas
-from ballotry.sources.files import spread_for_parsing
+from ballotry.sources.files import spread_over_cores
 from ballotry.storage.folders import Folder
 
 TABLE_SCHEMAS = {
@@ -21,6 +23,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies in a data folder."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -30,23 +33,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order of ``names``."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str, key: Sequence[str] = ()) -> DataFrame:
+    """A table in enough tasks for a job that does much work on every row; see :func:`spread_over_cores`."""
+    return spread_over_cores(read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)), key)
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``voter_messages``, for a job that works through every document."""
-    return _read_spread(spark, data_dir, "voter_messages", schemas.MESSAGE_KEY)
+    return read_spread(spark, data_dir, "voter_messages", schemas.MESSAGE_KEY)
 
 
 def read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """``api_replies``, for a job that works through every document."""
-    return _read_spread(spark, data_dir, "api_replies", ["reply_id"])
-
-
-def read_voters_to_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``voters``, for a job that makes a document of every row."""
-    return _read_spread(spark, data_dir, "voters", [])
-
-
-def _read_spread(spark: SparkSession, data_dir: str, name: str, key: list[str]) -> DataFrame:
-    return spread_for_parsing(read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)), key)
+    return read_spread(spark, data_dir, "api_replies", ["reply_id"])

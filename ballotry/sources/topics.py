@@ -11,7 +11,7 @@ from ballotry.functions.times import in_utc
 from ballotry.operators.numbering import number_rows
 from ballotry.schemas import LONG, MESSAGE, MESSAGE_KEY, TEXT, record
 from ballotry.session import cores
-from ballotry.sources.files import SPLIT_BYTES, spread_for_parsing, stream_files
+from ballotry.sources.files import SPLIT_BYTES, spread_over_cores, stream_files
 from ballotry.storage.folders import Folder, Versions
 
 ACKNOWLEDGEMENT = record(source_id=TEXT, topic=TEXT, partition_id=LONG, msg_offset=LONG)
@@ -58,7 +58,7 @@ class MessageArchive:
         if starts is not None:
             started = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
             messages = messages.join(starts, "partition_id", "left").where(started).select(*MESSAGE.names)
-        return spread_for_parsing(messages, self.folder, MESSAGE_KEY)
+        return spread_over_cores(messages, self.folder, MESSAGE_KEY)
 
 
 class FolderTopic(MessageArchive):

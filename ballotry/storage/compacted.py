@@ -18,6 +18,7 @@ _GENERATIONS = "_compacted/generations"
 
 
 def generations(folder: Folder) -> Versions:
+    """The compactions of the table in ``folder``, oldest first."""
     return Versions(folder / _GENERATIONS)
 
 

@@ -110,10 +110,15 @@ class Versions:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._last_seen = -1
 
     def latest(self) -> tuple[int, dict]:
         """The newest version's number and note; -1 and an empty note before the first."""
-        number = self.folder.highest_number()
+        # A stream asks in every batch, so only the first call lists the whole history.
+        number = self._last_seen if (self.folder / self._last_seen).exists() else self.folder.highest_number()
+        while (self.folder / (number + 1)).exists():
+            number += 1
+        self._last_seen = number
         return number, self.note(number) if number >= 0 else {}
 
     def note(self, number: int) -> dict:

@@ -34,6 +34,7 @@ class Store(Protocol):
 
 
 def check_database_name(name: str) -> str:
+    """Database names become SQL identifiers, so they are kept plain."""
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"A database name is a letter followed by letters, digits or '_'; got {name!r}")
     return name

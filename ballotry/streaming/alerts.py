@@ -18,6 +18,7 @@ ALERT = record(
 
 
 def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One ``ALERT`` row per voter with several different votes."""
     return KeyedTable(spark, path, ALERT, key=["voter_id"])
 
 

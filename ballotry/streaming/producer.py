@@ -19,10 +19,12 @@ CONFIRMATION = record(partition_id=LONG, msg_offset=LONG, msg_time=TIME, confirm
 
 
 def sessions_table(spark: SparkSession, path: str) -> VersionedTable:
+    """One ``SESSION`` row per burst of messages."""
     return VersionedTable(spark, path, SESSION)
 
 
 def confirmations_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One ``CONFIRMATION`` row per message."""
     return KeyedTable(spark, path, CONFIRMATION, key=MESSAGE_KEY)
 
 
@@ -75,11 +77,15 @@ def start_confirmations(
     span, within = 5 * within_seconds, timedelta(seconds=within_seconds)
     logged_at, msg_time = F.col("logged_at"), F.col("msg_time")
     spans_it_can_confirm = F.sequence(span_number(logged_at - within, span), span_number(logged_at, span))
-    both = messages.select(*MESSAGE_KEY, span_number(msg_time, span).alias("span"), msg_time).unionByName(
-        receipts.dropna(subset=MESSAGE_KEY).select(*MESSAGE_KEY, F.explode(spans_it_can_confirm).alias("span"), logged_at),
-        allowMissingColumns=True,
+    sent = messages.select(*MESSAGE_KEY, span_number(msg_time, span).alias("span"), msg_time)
+    acknowledged = receipts.dropna(subset=MESSAGE_KEY).select(
+        *MESSAGE_KEY, F.explode(spans_it_can_confirm).alias("span"), logged_at
+    )
+    met = (
+        sent.unionByName(acknowledged, allowMissingColumns=True)
+        .groupBy(*MESSAGE_KEY, "span")
+        .agg(F.min(msg_time).alias("msg_time"), F.collect_set(logged_at).alias("logged"))
     )
-    met = both.groupBy(*MESSAGE_KEY, "span").agg(F.min(msg_time).alias("msg_time"), F.collect_set(logged_at).alias("logged"))
     earliest = F.array_min(F.filter("logged", lambda at: at.between(msg_time, msg_time + within)))
     rows = met.where(msg_time.isNotNull()).withColumn("confirmed_at", earliest)
     rows = rows.withColumn("confirmed", F.col("confirmed_at").isNotNull()).select(*CONFIRMATION.names)

@@ -19,6 +19,7 @@ STANDING = record(grain=TEXT, state=TEXT, candidate_id=TEXT, vote_count=LONG, pl
 
 
 def leaderboard_table(spark: SparkSession, path: str) -> VersionedTable:
+    """``STANDING`` rows at the grains ``total`` and ``state``."""
     return VersionedTable(spark, path, STANDING)
 
 

@@ -20,6 +20,7 @@ SPAN_COUNT = record(window_start=TIME, window_end=TIME, candidate_id=TEXT, vote_
 
 
 def span_counts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One ``SPAN_COUNT`` row per span of time and candidate."""
     return KeyedTable(spark, path, SPAN_COUNT, key=["window_start", "candidate_id"])
 
 

@@ -15,7 +15,18 @@ STATES = ["North", "North", "north", "South ", "Ünder", "", None]
 CITIES = ["Ash", "Ash", "Birch", "", None]
 GENDERS = ["female", "male", "Female", None]
 AGES = [-(2**31), 0, 18, 19, 21, 22, 29, 30, 44, 45, 59, 60, 2**31 - 1, None]
-NAMES = ["Ann", "ann ", "Anne", "Änne", "An", "Nan", "Bo", "", "Annabella Wilhelmina Constantia", "Anabella Wilhelmina Konstantia"]
+NAMES = [
+    "Ann",
+    "ann ",
+    "Anne",
+    "Änne",
+    "An",
+    "Nan",
+    "Bo",
+    "",
+    "Annabella Wilhelmina Constantia",
+    "Anabella Wilhelmina Konstantia",
+]
 BIRTHS = [
     "1990-05-17T08:30:00.123Z",
     "1990-05-17T23:59:59.9Z",
@@ -62,7 +73,9 @@ TOPIC_BEGINS = datetime(2025, 3, 17, 21, 30)
 def write_awkward_tables(folder, seed=7):
     chance = random.Random(seed)
     messages = _messages(chance)
-    candidates = [_stored_person(chance, name) | {"picture_url": chance.choice(["b", "a", None])} for name in CANDIDATE_IDS * 2]
+    candidates = [
+        _stored_person(chance, name) | {"picture_url": chance.choice(["b", "a", None])} for name in CANDIDATE_IDS * 2
+    ]
     return write_tables(
         folder,
         voters=_with_copies(chance, [_stored_person(chance, _id(chance)) for _ in range(330)]),
@@ -95,7 +108,9 @@ def _stored_person(chance, voter_id):
         date_of_birth=chance.choice(BIRTHS),
         gender=chance.choice(GENDERS),
         age=chance.choice(AGES),
-        email=chance.choice([f"m{chance.randrange(90)}@x.test", f" M{chance.randrange(90)}@X.test", "none@x.test", " ", None]),
+        email=chance.choice(
+            [f"m{chance.randrange(90)}@x.test", f" M{chance.randrange(90)}@X.test", "none@x.test", " ", None]
+        ),
         phone_number=chance.choice([f"({chance.randrange(200)})", f"{chance.randrange(200)}-", "000", "n/a", None]),
         street=chance.choice(["Elm Row", 'Two\n"lines"', "", None]),
         city=chance.choice(CITIES),
@@ -107,13 +122,16 @@ def _vote(chance):
     return {
         "voter_id": chance.choice([_id(chance)] * 9 + [f"stranger-{chance.randrange(9)}"]),
         "candidate_id": chance.choice([*CANDIDATE_IDS[:3] * 3, "nobody", ""]),
-        "voting_time": VOTING_BEGINS + timedelta(days=chance.choice([0, 0, 1, 6, 7]), seconds=60 * chance.randrange(70)),
+        "voting_time": VOTING_BEGINS + timedelta(
+            days=chance.choice([0, 0, 1, 6, 7]), seconds=60 * chance.randrange(70)
+        ),
     }
 
 
 def _bloc_votes():
+    last_day = VOTING_BEGINS + timedelta(days=7)
     return [
-        {"voter_id": f"id-{n}", "candidate_id": candidate, "voting_time": VOTING_BEGINS + timedelta(days=7, hours=hours)}
+        {"voter_id": f"id-{n}", "candidate_id": candidate, "voting_time": last_day + timedelta(hours=hours)}
         for hours, (candidate, voters) in enumerate([("c.1", 5), ("c.1", 4), ("ç2", 6), ("nobody", 5), ("c.1", 7)], 3)
         for n in range(voters)
     ]
@@ -155,7 +173,9 @@ def _messages(chance):
             offset += chance.choice([1] * 8 + [2, 40])
             clock += timedelta(milliseconds=chance.choice([0, 1, 999, 30_000, 300_000, 300_001]))
             lateness = timedelta(milliseconds=chance.choice([0] * 8 + [600_000, 600_001, 9_000_000]))
-            rows.append(message(offset, resent if chance.random() < 1 / 3 else _text(chance), clock - lateness, partition))
+            rows.append(
+                message(offset, resent if chance.random() < 1 / 3 else _text(chance), clock - lateness, partition)
+            )
     rows += [message(offset, text, TOPIC_BEGINS, partition=9) for offset, text in enumerate(BROKEN_DOCUMENTS)]
     chance.shuffle(rows)
     return rows

@@ -2,11 +2,13 @@
 
 from datetime import date
 
+import pytest
+
 from ballotry.cli import main
-from ballotry.schemas import REPLY
+from ballotry.schemas import CONSUMER_OFFSET, REPLY
 from ballotry.session import local_frame
 from ballotry.sources.landing import LandingArea
-from tests.support import column_of, document, person, reply
+from tests.support import SECRET, START, column_of, document, person, reply, voter, write_rows, write_tables
 
 
 def test_single_stages_and_the_daily_run_share_their_progress(spark, tmp_path, capsys):
@@ -35,3 +37,67 @@ def test_single_stages_and_the_daily_run_share_their_progress(spark, tmp_path, c
 def test_plans_are_listed_with_their_purpose(spark, capsys):
     main(["plans"])
     assert "lead_changes: The moments at which another candidate took the overall lead." in capsys.readouterr().out
+
+
+@pytest.fixture(scope="module")
+def election(spark, tmp_path_factory):
+    """The options that name a finished daily run with one candidate, two sign-ups and one reject."""
+    folder = tmp_path_factory.mktemp("election")
+    bodies = [document(person("p0")), document(person("p1")), document(person("no age", None))]
+    write_rows(folder / "replies.parquet", [reply(number, body) for number, body in enumerate(bodies)], REPLY)
+    options = {
+        "store": ["--store", f"{folder}/store", "--database", "finished_run"],
+        "topic": ["--topic-folder", f"{folder}/topic", "--partitions", "1"],
+        "replies": ["--replies", f"{folder}/replies.parquet", "--candidates", "1"],
+        "work": ["--work", f"{folder}/work"],
+    }
+    main(["daily-run", *sum(options.values(), [])])
+    return options
+
+
+@pytest.mark.parametrize(
+    ("command", "source", "view", "shown"),
+    [
+        ("watch-votes", "store", "standings", "|state|Northmark|p0"),
+        ("watch-votes", "store", "vote-rate", "|p0"),
+        ("watch-votes", "store", "repeat-alerts", "|distinct_votes|"),
+        ("watch-topic", "topic", "sessions", "|3 "),
+        ("watch-topic", "topic", "lateness", "|3 "),
+        ("watch-topic", "topic", "confirmations", "|true "),
+    ],
+)
+def test_a_live_view_catches_up_and_is_shown(election, capsys, command, source, view, shown):
+    main([command, view, *election[source], *election["work"], "--until-caught-up"])
+    assert shown in capsys.readouterr().out
+
+
+def test_readmitted_voters_are_republished_with_the_others(election, tmp_path, capsys):
+    main(["readmit", *election["store"], *election["topic"], *election["work"]])
+    main(["republish", *election["store"], "--topic-folder", f"{tmp_path}/topic", "--work", f"{tmp_path}/work"])
+    assert capsys.readouterr().out == "Readmitted 1 voters\n3 messages published\n"
+
+
+def test_the_stream_can_take_over_from_a_stopped_consumer(spark, election, tmp_path):
+    committed = {"batch_id": 0, "partition_id": 0, "next_offset": 1, "planned_at": START, "committed_at": START}
+    write_rows(tmp_path / "offsets.parquet", [committed], CONSUMER_OFFSET)
+    store = ["--store", f"{tmp_path}/store", "--database", "successor"]
+    main(["create-store", *store])
+    main(["top-up", *store, *election["replies"]])
+    options = ["--work", f"{tmp_path}/work", "--take-over", f"{tmp_path}/offsets.parquet", "--until-caught-up"]
+    main(["stream", *store, *election["topic"], *options])
+    assert column_of(spark.table("successor.votes"), "voter_id") == ["p1"]
+
+
+@pytest.mark.parametrize("form", ["flat", "redacted"])
+def test_an_archive_has_every_person_and_no_credential(spark, election, tmp_path, form):
+    main(["archive", form, *election["topic"], "--output", f"{tmp_path}/archive"])
+    rows = spark.read.parquet(f"{tmp_path}/archive").collect()
+    assert len(rows) == 3 and SECRET not in str(rows)
+
+
+def test_a_plan_keeps_its_tables_in_the_work_folder(spark, tmp_path):
+    options = ["--data", write_tables(tmp_path, voters=[voter("a")] * 2), "--work", f"{tmp_path}/work"]
+    main(["run", "dedup_stored_voters", *options])
+    assert column_of(spark.read.parquet(f"{tmp_path}/work/voters"), "copies") == [2]
+    with pytest.raises(SystemExit, match="keeps no tables"):
+        main(["run", "candidate_tally", *options])

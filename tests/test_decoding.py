@@ -76,7 +76,14 @@ def test_well_formed_means_what_a_strict_parser_accepts(spark):
 
 
 def test_triage_gives_the_first_reason_and_lets_minors_pass_unrecorded(spark):
-    persons = [None, person(None, "old"), person(name__first=None, age=None), person(age="33"), person(age=17), person()]
+    persons = [
+        None,
+        person(None, "old"),
+        person(name__first=None, age=None),
+        person(age="33"),
+        person(age=17),
+        person(),
+    ]
     triaged = triage(messages_of(spark, None, " \n", "{", "[]", '{"results":[]}', document(*persons)))
     assert rows_of(rejected(triaged), "msg_offset", "person_index", "reason") == [
         (0, -1, "empty"),
@@ -175,10 +182,13 @@ def test_drift_is_followed_to_any_depth_and_tells_integers_from_other_numbers(sp
         deep = {"d": deep}
     odd = {"deep": deep, "whole": 33.0, "huge": 10**25, "dob": {"age": None}, "nat": 1}
     texts = document(odd), '{"results":[{"twice":1,"twice":2,"power":1e2}]}'
-    report = {row.field_path: (row.json_type, row.verdict) for row in schema_drift(messages_of(spark, *texts)).collect()}
+    report = {
+        row.field_path: (row.json_type, row.verdict) for row in schema_drift(messages_of(spark, *texts)).collect()
+    }
     assert report["deep" + ".d" * 12] == report["huge"] == report["twice"] == ("integer", "undeclared")
     assert report["whole"] == report["power"] == ("number", "undeclared")
-    assert (report["dob"], report["dob.age"], report["nat"]) == (("object", "ok"), ("null", "ok"), ("integer", "mistyped"))
+    assert (report["dob"], report["dob.age"]) == (("object", "ok"), ("null", "ok"))
+    assert report["nat"] == ("integer", "mistyped")
 
 
 _TEXT = st.text(max_size=12)
@@ -192,5 +202,7 @@ _VOTERS = st.fixed_dictionaries(
 @given(rows=st.lists(_VOTERS, min_size=5, max_size=20))
 def test_any_voter_survives_encoding_and_decoding(spark, rows):
     texts = voters_of(spark, rows).select(voter_document().alias("text"))
-    rebuilt = [row | {"full_name": f"{row['first_name']} {row['last_name']}", "street": row["street"] or ""} for row in rows]
+    rebuilt = [
+        row | {"full_name": f"{row['first_name']} {row['last_name']}", "street": row["street"] or ""} for row in rows
+    ]
     assert rows_of(flatten_persons(texts, F.col("text"), keep=[]), *VOTER.names) == rows_of(voters_of(spark, rebuilt))

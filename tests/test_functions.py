@@ -59,7 +59,9 @@ def test_scrubbing_shows_no_credential_however_the_text_is_broken(spark):
 
 def test_a_draw_is_the_start_of_an_md5(spark):
     keys = ["", "a", "é\U0001f600"]
-    assert evaluate(spark, draw_number, keys) == [int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) for key in keys]
+    assert evaluate(spark, draw_number, keys) == [
+        int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) for key in keys
+    ]
 
 
 def test_times_are_cut_down_alike_in_a_skipped_hour_and_before_1970(strained):

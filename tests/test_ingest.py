@@ -60,7 +60,8 @@ def test_every_successful_reply_is_published_unchanged(spark, data_dir):
 
 def test_republished_voters_decode_to_the_stored_rows(spark, data_dir):
     republished = republish_voters(spark, data_dir)
-    expected = "SELECT * REPLACE (first_name || ' ' || last_name AS full_name, coalesce(street, '') AS street) FROM voters"
+    expected = """
+        SELECT * REPLACE (first_name || ' ' || last_name AS full_name, coalesce(street, '') AS street) FROM voters"""
     assert rows_of(republished, *VOTER.names) == sql_rows(data_dir, expected)
     for voter_id, age, text in rows_of(republished, "id", "age", "value_text"):
         (sent,) = json.loads(text)["results"]
@@ -83,7 +84,9 @@ def test_offsets_continue_across_batches_and_no_batch_is_sent_twice(spark, tmp_p
 
 
 def test_a_failed_delivery_leaves_receipts_with_the_error(spark, tmp_path):
-    FolderTopic(spark, tmp_path / "topic", "signups", partitions=2).send(spark.range(1).toDF("source_id"), F.lit(""), "first")
+    FolderTopic(spark, tmp_path / "topic", "signups", partitions=2).send(
+        spark.range(1).toDF("source_id"), F.lit(""), "first"
+    )
     publisher = Publisher(spark, FolderTopic(spark, tmp_path / "topic", "signups", partitions=5), tmp_path / "receipts")
     with pytest.raises(ValueError, match="has 2 partitions"):
         publisher.publish_replies(replies_of(spark, "a"), Batch("replies", 0))

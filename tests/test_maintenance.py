@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from ballotry.audits.ballots import ledger, write_ledger
 from ballotry.audits.quality import SchemaMismatchError, separate_incomplete_voters
+from ballotry.ingest.readmission import readmit
+from ballotry.ingest.signups import rejected, triage
 from ballotry.maintenance import register
 from ballotry.maintenance.compaction import compact_closed_days, describe_days
 from ballotry.maintenance.daily_tally import apply_load, daily_tally_table
 from ballotry.maintenance.repair import cast_missing_votes
 from ballotry.maintenance.sorting import key_index, write_sorted
+from ballotry.plans.audits import validate_voter_schema
 from ballotry.plans.maintenance import sort_store_by_key
 from ballotry.plans.workspace import Workspace
 from ballotry.reports.dashboard import extract_table, refresh_extract
-from ballotry.schemas import INT, VOTES, record
+from ballotry.schemas import INT, VOTERS, VOTES, record
 from ballotry.storage.compacted import replaced_files
 from ballotry.storage.folders import Folder
 from ballotry.storage.scratch import materialize
@@ -58,8 +61,12 @@ def interrupted(monkeypatch):
 
 def test_a_merge_can_fail_or_be_repeated(spark, tmp_path, interrupted):
     same = voter("same", email="ada@mail.example", phone_number="(555) 010-0100")
-    stored = voters_of(spark, [voter("other"), voter("other"), voter("moved"), voter("moved", age=99), same, voter("same")])
-    messages = messages_of(spark, document(person("moved"), person("same"), person("new"), person("moved", location=None)))
+    stored = voters_of(
+        spark, [voter("other"), voter("other"), voter("moved"), voter("moved", age=99), same, voter("same")]
+    )
+    messages = messages_of(
+        spark, document(person("moved"), person("same"), person("new"), person("moved", location=None))
+    )
     table = register.register_table(spark, tmp_path)
     register.copy_into_register(stored, table)
     interrupted(register.merge_signups, messages, table)
@@ -88,6 +95,27 @@ def test_a_second_repair_appends_nothing(spark):
     assert rows_of(store.read(VOTES)) == [("A", "x", at(5)), ("a", "unknown", at(5))]
 
 
+def test_readmission_completes_a_failed_run_and_stores_nobody_twice(spark, monkeypatch):
+    births = {"19 today": "2006-03-15", "19 tomorrow": "2006-03-16", "placeholder": "1900-01-01", "no date": "soon"}
+    persons = [person(name, "unknown", dob__date=born) for name, born in births.items()]
+    messages = messages_of(spark, document(*persons, person("accepted"), person(None, None)))
+    rejects = materialize(rejected(triage(messages)), "rejects")
+    store = Workspace(spark, "test").store(candidates=candidates_of(spark, "x"))
+
+    def append_only_voters(table, rows, batch):
+        if table is VOTES:
+            raise ConnectionError
+        ParquetStore.append(store, table, rows, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(store, "append", append_only_voters)
+        readmit(messages, rejects, store)
+    for _ in range(2):
+        readmit(messages, rejects, store)
+    assert rows_of(store.read(VOTERS), "id", "age") == [("19 today", 19)]
+    assert rows_of(store.read(VOTES)) == [("19 today", "x", at(0))]
+
+
 def test_a_load_counts_once_however_often_it_is_delivered_or_interrupted(spark, tmp_path, interrupted):
     tally = daily_tally_table(spark, tmp_path)
     first = votes_of(spark, [vote("a", "x", 50), vote("a", "x", 50), vote("b", "y", DAY)])
@@ -168,7 +196,14 @@ def test_a_new_extract_replaces_only_its_dates(spark, tmp_path):
 
 
 def test_counted_and_rejected_votes_are_written_apart(spark, tmp_path):
-    votes = [vote("a", "gone", 0), vote("a", "y", 1), vote("a", "x", 1), vote("a", "x", 2), vote("kid", "x"), vote("?", "x")]
+    votes = [
+        vote("a", "gone", 0),
+        vote("a", "y", 1),
+        vote("a", "x", 1),
+        vote("a", "x", 2),
+        vote("kid", "x"),
+        vote("?", "x"),
+    ]
     voters = voters_of(spark, [voter("a"), voter("kid", age=None)])
     write_ledger(ledger(votes_of(spark, votes), voters, candidates_of(spark, "x", "y")), str(tmp_path / "ledger"))
     counted, rejected = (spark.read.parquet(f"{tmp_path}/ledger/outcome={name}") for name in ("counted", "rejected"))
@@ -185,3 +220,9 @@ def test_incomplete_voters_are_written_apart_and_a_wrong_schema_is_refused(spark
     separate_incomplete_voters(voters, *paths)
     assert column_of(spark.read.parquet(paths[0]), "id") == ["whole"]
     assert rows_of(spark.read.parquet(paths[1]), "id", "null_columns") == [("gaps", "age,phone_number")]
+
+
+def test_validation_looks_at_the_columns_that_are_stored(spark, tmp_path):
+    voters_of(spark, [voter("a")]).drop("city").write.parquet(f"{tmp_path}/voters.parquet")
+    with pytest.raises(SchemaMismatchError, match="city"):
+        validate_voter_schema(spark, str(tmp_path))

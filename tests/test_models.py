@@ -8,17 +8,20 @@ import numpy as np
 import pytest
 
 from ballotry.models.choice import Accuracy, held_out_accuracy, predict_choices
+from ballotry.models.confidence import share_intervals
+from ballotry.models.projection import projected_result
 from ballotry.models.segments import city_segments
 from ballotry.models.suspicion import suspicion_scores
 from ballotry.plans.models import cluster_cities_by_result, score_suspicious_voters
 from ballotry.sources.tables import read_tables
-from tests.support import column_of, rows_of, sql_rows, vote, voter, voters_of, votes_of
+from tests.support import candidates_of, column_of, rows_of, sql_rows, vote, voter, voters_of, votes_of
 
 
 def test_predictions_hold_up_against_the_state_baseline(spark, sample_dir):
     predictions = predict_choices(*read_tables(spark, sample_dir, "votes", "voters"))
     expected = """
-        SELECT voter_id, md5(voter_id) < '3', candidate_id, state FROM profiles LEFT JOIN first_ballots USING (voter_id)"""
+        SELECT voter_id, md5(voter_id) < '3', candidate_id, state
+        FROM profiles LEFT JOIN first_ballots USING (voter_id)"""
     assert rows_of(predictions, "voter_id", "held_out", "actual_id", "state") == sql_rows(sample_dir, expected)
 
     rows = predictions.collect()
@@ -27,7 +30,8 @@ def test_predictions_hold_up_against_the_state_baseline(spark, sample_dir):
     overall, by_state = Counter(row.actual_id for row in trained), defaultdict(Counter)
     for row in trained:
         by_state[row.state][row.actual_id] += 1
-    baseline = sum((by_state[row.state] or overall).most_common(1)[0][0] == row.actual_id for row in tested) / len(tested)
+    guessed = [(by_state[row.state] or overall).most_common(1)[0][0] == row.actual_id for row in tested]
+    baseline = sum(guessed) / len(tested)
     model = sum(row.predicted_id == row.actual_id for row in tested) / len(tested)
 
     assert all(row.predicted_id in overall and 0 < row.confidence <= 1 for row in rows)
@@ -37,7 +41,9 @@ def test_predictions_hold_up_against_the_state_baseline(spark, sample_dir):
 
 def test_the_model_learns_what_the_state_does_not_tell(spark):
     chance = random.Random(4)
-    people = [voter(f"v{n}", gender=chance.choice(["female", "male", None]), age=chance.randrange(19, 90)) for n in range(600)]
+    people = [
+        voter(f"v{n}", gender=chance.choice(["female", "male", None]), age=chance.randrange(19, 90)) for n in range(600)
+    ]
     votes = [vote(row["id"], {"female": "x", "male": "y", None: ""}[row["gender"]]) for row in people]
     unseen = voter("unseen", state="Elsewhere", city=None, gender="other", age=None)
     predictions = predict_choices(votes_of(spark, votes), voters_of(spark, [*people, unseen]))
@@ -55,7 +61,10 @@ def test_prediction_with_one_label_or_none(spark, votes, guess):
 
 def test_cities_lie_nearest_to_the_mean_of_their_segment(spark, sample_dir):
     ballots = defaultdict(Counter)
-    located = "SELECT state, city, candidate_id FROM profiles JOIN first_ballots USING (voter_id) WHERE state || city NOT NULL"
+    located = """
+        SELECT state, city, candidate_id
+        FROM profiles JOIN first_ballots USING (voter_id)
+        WHERE state || city NOT NULL"""
     for state, city, candidate_id in sql_rows(sample_dir, located):
         ballots[state, city][candidate_id] += 1
     axes = sorted(set().union(*ballots.values()))
@@ -100,3 +109,37 @@ def test_every_voter_is_scored_once_and_placed_by_score(spark, data_dir):
     assert rows_of(scored, "voter_id") == sql_rows(data_dir, "SELECT DISTINCT id FROM voters")
     scores, places = map(np.array, zip(*scored.select("score", "place").collect()))
     assert list(places) == [1 + (scores > score).sum() for score in scores]
+
+
+def test_raking_by_joins_equals_raking_by_windows(spark, awkward_dir):
+    tables = read_tables(spark, awkward_dir, "votes", "voters")
+    by_windows, by_joins = (rows_of(projected_result(*tables, sweeps=2, few_cells=few)) for few in (10**6, 0))
+    assert by_joins == [pytest.approx(row) for row in by_windows]
+
+
+def test_share_intervals_agree_with_a_plain_bootstrap(spark, data_dir):
+    cells = sql_rows(data_dir, "SELECT voting_time, candidate_id, count(*) FROM counted_votes GROUP BY ALL")
+    times, ids = (sorted({cell[axis] for cell in cells}) for axis in (0, 1))
+    ballots = np.zeros((len(times), len(ids)))
+    for time, candidate_id, count in cells:
+        ballots[times.index(time), ids.index(candidate_id)] = count
+    totals = np.random.default_rng(6).exponential(size=(20_000, len(times))) @ ballots
+    shares = 100 * totals / totals.sum(axis=1, keepdims=True)
+
+    found = rows_of(share_intervals(*read_tables(spark, data_dir, "votes", "voters", "candidates"), replicates=2000))
+    assert [row[:2] for row in found] == list(zip(ids, ballots.sum(axis=0)))
+    for axis, (_, count, share, low, high, lead_chance) in enumerate(found):
+        assert share == pytest.approx(100 * count / ballots.sum())
+        # Both margins are about four standard errors of 2,000 replicates.
+        assert [(shares[:, axis] < end).mean() for end in (low, high)] == pytest.approx([0.025, 0.975], abs=0.015)
+        assert lead_chance == pytest.approx((shares.argmax(axis=1) == axis).mean(), abs=0.045)
+
+
+def test_bloc_batches_widen_the_interval(spark):
+    def width(batch_size):
+        votes = votes_of(spark, [vote(f"v{n}", "xy"[n // 200], n // batch_size) for n in range(400)])
+        row = share_intervals(votes, voters, candidates_of(spark, "x", "y")).first()
+        return row.high_pct - row.low_pct
+
+    voters = voters_of(spark, [voter(f"v{n}") for n in range(400)])
+    assert width(batch_size=50) > 4 * width(batch_size=1)

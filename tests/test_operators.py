@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ballotry.operators import ordered
 from ballotry.operators.components import connected_components
 from ballotry.operators.grains import aggregate_at_grains
-from ballotry.operators.lookup import lookup_join
+from ballotry.operators.lookup import MAX_BROADCAST_ROWS, broadcast_if_small, dimension_join, lookup_join
 from ballotry.operators.numbering import number_rows
 from ballotry.operators.similarity import similar_pairs
 from ballotry.schemas import LONG, TEXT, record
@@ -33,7 +33,10 @@ def skewed(spark, size=60_000):
 
 
 def largest_share_of_a_task(rows, needed_column):
-    sizes = [row.n for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(needed_column)).collect()]
+    sizes = [
+        row.n
+        for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(needed_column)).collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
@@ -91,6 +94,16 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark):
         assert largest_share_of_a_task(lookup_join(facts, lookup, ["key"]), "last") < 0.1
 
 
+@pytest.mark.parametrize("size", [MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1])
+def test_a_dimension_is_broadcast_up_to_the_bound_and_spread_beyond_it(spark, size):
+    with session_options(spark, UNMERGED_TASKS):
+        dimension = spark.range(size).selectExpr("id AS key", "id AS found")
+        assert (broadcast_if_small(dimension) is dimension) == (size > MAX_BROADCAST_ROWS)
+        joined = dimension_join(skewed(spark), dimension, ["key"])
+        assert joined.where(f"found <=> if(key < {size}, key, NULL)").count() == joined.count() == 60_000
+        assert largest_share_of_a_task(joined, "found") < 0.1
+
+
 @pytest.mark.parametrize("condition", ["true", "id % 7 = 0 AND id NOT BETWEEN 100 AND 700", "false"])
 def test_rows_are_numbered_without_gaps_even_with_empty_tasks(spark, condition):
     rows = spark.range(1000, numPartitions=9).where(condition)
@@ -165,5 +178,10 @@ def test_similar_pairs_equal_a_comparison_of_all_pairs(spark, small_block):
 
 
 def test_every_pair_of_a_very_common_text_is_found(spark):
-    items = spark.range(700).selectExpr("CAST(id AS STRING) AS id", "'x' AS block", "if(id < 400, 'ann', 'anne') AS text")
-    assert rows_of(similar_pairs(items).groupBy("edits").count()) == [(0, 400 * 399 // 2 + 300 * 299 // 2), (1, 400 * 300)]
+    items = spark.range(700).selectExpr(
+        "CAST(id AS STRING) AS id", "'x' AS block", "if(id < 400, 'ann', 'anne') AS text"
+    )
+    assert rows_of(similar_pairs(items).groupBy("edits").count()) == [
+        (0, 400 * 399 // 2 + 300 * 299 // 2),
+        (1, 400 * 300),
+    ]

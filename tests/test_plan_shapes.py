@@ -25,7 +25,9 @@ def parses_per_document(frame):
 
 
 def columns_read(frame):
-    return {name for struct in re.findall(r"ReadSchema: (.*)", plan_of(frame)) for name in re.findall(r"(\w+):", struct)}
+    return {
+        name for struct in re.findall(r"ReadSchema: (.*)", plan_of(frame)) for name in re.findall(r"(\w+):", struct)
+    }
 
 
 @pytest.mark.parametrize(
@@ -41,7 +43,12 @@ def test_decoding_parses_each_document_once_and_never_shuffles(spark, sample_dir
 
 @pytest.mark.parametrize(
     "plan",
-    [ingest.screen_candidate_pool, ingest.assign_votes_per_batch, ingest.assign_votes_per_voter, audits.age_consistency_audit],
+    [
+        ingest.screen_candidate_pool,
+        ingest.assign_votes_per_batch,
+        ingest.assign_votes_per_voter,
+        audits.age_consistency_audit,
+    ],
 )
 def test_row_by_row_plans_need_neither_shuffle_nor_join(spark, sample_dir, plan):
     result = plan(spark, sample_dir)

@@ -98,10 +98,15 @@ def test_nobody_votes_twice_whoever_stored_their_first_vote(spark, topic, run):
 
 def test_the_leaderboard_is_current_after_every_batch(spark, ballots, run, tmp_path):
     board = standings.leaderboard_table(spark, tmp_path / "board")
-    job = standings.start_standings, ballots.stream(), voters_of(spark, [voter("a")] * 2), candidates_of(spark, *"xyy"), board
+    voters, candidates = voters_of(spark, [voter("a")] * 2), candidates_of(spark, *"xyy")
+    job = standings.start_standings, ballots.stream(), voters, candidates, board
     ballots.add(vote("a", "x"), vote("a", "unknown"))
     run(*job, replay=True)
-    assert rows_of(board.read()) == [("state", "Northmark", "x", 1, 1), ("total", None, "x", 1, 1), ("total", None, "y", 0, 2)]
+    assert rows_of(board.read()) == [
+        ("state", "Northmark", "x", 1, 1),
+        ("total", None, "x", 1, 1),
+        ("total", None, "y", 0, 2),
+    ]
     ballots.add(vote("a", "y"), vote("stranger", "y"))
     run(*job)
     assert rows_of(board.read()) == [
@@ -170,7 +175,8 @@ def test_a_receipt_confirms_its_message_whichever_comes_first(spark, topic, run,
     def receipt(offset, seconds_later):
         return {"partition_id": 0, "msg_offset": offset, "logged_at": at(offset) + timedelta(seconds=seconds_later)}
 
-    log, table = Inbox(spark, tmp_path / "log", RECEIPT), producer.confirmations_table(spark, tmp_path / "confirmations")
+    log = Inbox(spark, tmp_path / "log", RECEIPT)
+    table = producer.confirmations_table(spark, tmp_path / "confirmations")
     job = producer.start_confirmations, topic.stream(), log.stream(), table
     topic.add(message(1, ""), message(2, ""))
     log.add(receipt(299, 60), receipt(2, -1), receipt(2, 60.000001))

@@ -21,7 +21,8 @@ NUMBERS = record(id=LONG)
 
 
 def failing_half_way(spark):
-    return spark.range(8, numPartitions=4).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    all_but_the_last = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost"))
+    return spark.range(8, numPartitions=4).select(all_but_the_last.alias("id"))
 
 
 @pytest.fixture(params=["parquet", "database"])
@@ -72,6 +73,14 @@ def test_of_two_writers_from_one_snapshot_the_second_fails(spark, tmp_path):
     assert column_of(table.read(), "id") == [0]
 
 
+def test_a_reader_sees_the_versions_that_others_wrote_since_it_last_looked(spark, tmp_path):
+    reader, writer = (VersionedTable(spark, tmp_path, NUMBERS) for _ in range(2))
+    for sizes in ([1], [2, 3]):
+        for size in sizes:
+            writer.write(spark.range(size))
+        assert reader.read().count() == sizes[-1]
+
+
 def test_a_partitioned_version_replaces_only_the_partitions_it_has(spark, tmp_path):
     schema, days = record(day=DATE, run=LONG), [date(2025, 3, day) for day in (1, 2, 3)]
     table = VersionedTable(spark, tmp_path, schema, partition_by="day")
@@ -122,6 +131,13 @@ def test_a_database_completes_a_half_written_batch(spark):
     assert column_of(store.read(VOTES), "voter_id") == list("aaabc")
 
 
+def test_a_database_keeps_thousands_of_equal_rows(spark):
+    store, votes = Workspace(spark, "test").database_store(), votes_of(spark, [vote("stuck", "x")] * 2001)
+    for _ in range(2):
+        store.append(VOTES, votes, Batch("run", 0))
+    assert store.read(VOTES).count() == 2001
+
+
 def test_a_failed_connection_raises_at_once(spark):
     with pytest.raises(ConnectionError):
         DatabaseStore(spark, "jdbc:nowhere:election", "election")
