@@ -60,12 +60,12 @@ def age_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_voter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of ids with one state, one birth day and nearly one name."""
-    return duplicates.similar_voters(read_table(spark, data_dir, "voters"))
+    return duplicates.similar_voters(read_spread(spark, data_dir, "voters"))
 
 
 def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id with the cluster that shared emails and phones put it in."""
-    return duplicates.person_clusters(*read_tables(spark, data_dir, "voters", "votes"))
+    return duplicates.person_clusters(read_spread(spark, data_dir, "voters"), read_table(spark, data_dir, "votes"))
 
 
 def one_vote_per_person_tally(spark: SparkSession, data_dir: str) -> DataFrame:

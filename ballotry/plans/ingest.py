@@ -12,7 +12,7 @@ from ballotry.ingest.candidates import screen_replies, top_up
 from ballotry.ingest.publishing import Publisher
 from ballotry.ingest.readmission import readmit
 from ballotry.ingest.signups import MESSAGE_MARKS, flatten_persons, message_text, rejected, triage, value_bytes
-from ballotry.plans.workspace import Workspace
+from ballotry.plans.workspace import Workspace, load_tables
 from ballotry.schemas import CANDIDATES, MESSAGE_KEY, ORIGIN, STORE_TABLES, VOTE, VOTER, VOTERS, VOTES
 from ballotry.sources.landing import LandingArea
 from ballotry.sources.tables import read_messages, read_replies, read_spread, read_table
@@ -22,8 +22,9 @@ from ballotry.workflow import DailyWorkflow
 
 def create_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create a store, load the three tables, create it again, and describe its columns."""
-    rows = {table.name: read_table(spark, data_dir, table.name) for table in STORE_TABLES}
-    store = Workspace(spark, "create", work_dir).store(**rows)
+    store = Workspace(spark, "create", work_dir).store()
+    store.create()
+    load_tables(store, {table.name: read_spread(spark, data_dir, table.name) for table in STORE_TABLES})
     store.create()
     return store.describe()
 
@@ -64,7 +65,7 @@ def republish_voters(spark: SparkSession, data_dir: str, work_dir: str | None =
 def daily_run_with_catch_up(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the daily workflow for every date of the replies, starting without a store; what each date did."""
     workspace = Workspace(spark, "daily", work_dir)
-    workflow = DailyWorkflow(spark, workspace.absent_store(), workspace.topic(), workspace.path("work"))
+    workflow = DailyWorkflow(spark, workspace.store(), workspace.topic(), workspace.path("work"))
     workflow.catch_up(read_replies(spark, data_dir))
     return workflow.history()
 

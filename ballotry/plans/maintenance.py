@@ -11,7 +11,7 @@ from ballotry.maintenance.repair import cast_missing_votes
 from ballotry.maintenance.sorting import key_index, write_sorted
 from ballotry.plans.workspace import Workspace
 from ballotry.schemas import STORE_TABLES, VOTES
-from ballotry.sources.tables import read_messages, read_table, read_tables
+from ballotry.sources.tables import read_messages, read_spread, read_table, read_tables
 
 
 def dedup_stored_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def dedup_stored_voters(spark: SparkSession, data_dir: str, work_dir: str | None
 def upsert_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the topic's newest details into a copy of the voters; every row with what the merge did to it."""
     table = register.register_table(spark, Workspace(spark, "upsert", work_dir).path("register"))
-    register.copy_into_register(read_table(spark, data_dir, "voters"), table)
+    register.copy_into_register(read_spread(spark, data_dir, "voters"), table)
     register.merge_signups(read_messages(spark, data_dir), table)
     return table.read()
 
@@ -36,8 +36,8 @@ def voter_address_history(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def append_missing_votes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give every adult without a vote one, in a copy of the votes table; the appended rows."""
-    voters, votes, candidates = read_tables(spark, data_dir, "voters", "votes", "candidates")
-    store = Workspace(spark, "repair", work_dir).store(votes=votes)
+    voters, candidates = read_tables(spark, data_dir, "voters", "candidates")
+    store = Workspace(spark, "repair", work_dir).store(votes=read_spread(spark, data_dir, "votes"))
     return store.batches(VOTES).read_batch(cast_missing_votes(voters, candidates, store))
 
 

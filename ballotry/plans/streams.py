@@ -92,7 +92,7 @@ def stream_one_vote_per_voter(spark: SparkSession, data_dir: str, work_dir: str
     """Let the topic's persons who have not voted yet vote, in a copy of the store; the added votes."""
     workspace = Workspace(spark, "single-votes", work_dir)
     replay = _replayed_topic(workspace, data_dir)
-    votes, candidates = read_tables(spark, data_dir, "votes", "candidates")
+    votes, candidates = read_spread(spark, data_dir, "votes"), read_table(spark, data_dir, "candidates")
     store, run_id = workspace.store(votes=votes, candidates=candidates), "newcomers"
     query = once.start_single_votes(replay.stream(), store, workspace.checkpoint, WITHOUT_PAUSE, run_id=run_id)
     play(query, replay)

@@ -44,14 +44,10 @@ class Workspace:
     def topic(self, partitions: int = 2) -> FolderTopic:
         return FolderTopic(self.spark, self.path("topic"), "voter_signups", partitions)
 
-    def absent_store(self) -> ParquetStore:
-        """A store that is yet to be created."""
-        return ParquetStore(self.spark, self._database, self.path("store"))
-
     def store(self, **rows_by_table: DataFrame) -> ParquetStore:
-        """A Parquet store that holds the given rows."""
-        store = self.absent_store()
-        _fill(store, rows_by_table)
+        """A Parquet store that holds the given rows. It stays out of the catalog until it is created."""
+        store = ParquetStore(self.spark, self._database, self.path("store"))
+        load_tables(store, rows_by_table)
         return store
 
     def database_store(self, **rows_by_table: DataFrame) -> DatabaseStore:
@@ -61,7 +57,8 @@ class Workspace:
         """
         url = self.spark.conf.get(JDBC_URL, None) or self._embedded_database()
         store = DatabaseStore(self.spark, url, self._database)
-        _fill(store, rows_by_table)
+        store.create()
+        load_tables(store, rows_by_table)
         return store
 
     def _embedded_database(self) -> str:
@@ -73,8 +70,8 @@ class Workspace:
         return f"jdbc:derby:memory:{self._database};create=true"
 
 
-def _fill(store: Store, rows_by_table: dict[str, DataFrame]) -> None:
-    store.create()
+def load_tables(store: Store, rows_by_table: dict[str, DataFrame]) -> None:
+    """Give the named tables their initial rows. A table takes them only once."""
     tables = {table.name: table for table in STORE_TABLES}
     for name, rows in rows_by_table.items():
         store.append(tables[name], rows, Batch("load", 0))

@@ -182,7 +182,7 @@ def test_the_workflow_stops_at_a_failure_and_later_catches_up_on_the_rest(spark)
         reply(5, document(person("e")), run_date=days[3]),
     ]
     replies, workspace = local_frame(spark, rows, REPLY), Workspace(spark, "test")
-    store, topic = workspace.absent_store(), workspace.topic()
+    store, topic = workspace.store(), workspace.topic()
     with pytest.raises(StreamingQueryException):
         DailyWorkflow(spark, FailsBeforeVotes(store, batch_id=1), topic, workspace.path("work")).catch_up(replies)
     assert topic.read().count() == 3
