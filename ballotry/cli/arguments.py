@@ -27,9 +27,11 @@ def build_parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    add(commands.create_store, _store)
+    create = add(commands.create_store, _store)
+    create.add_argument("--adopt", action="store_true", help="add the batch columns to a database's existing tables")
     add(commands.top_up, _store, _replies, _candidates)
     add(commands.publish, _topic, _replies, _work).add_argument("--date", type=date.fromisoformat, required=True)
+    add(commands.relay, _topic, _landing, _work, _pace)
 
     stream = add(commands.stream, _store, _topic, _work, _pace)
     stream.add_argument("--draw", choices=["per_batch", "per_voter"], default="per_batch")
@@ -38,10 +40,12 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--take-over", metavar="OFFSETS", help="the Parquet table of a stopped consumer's batches")
 
     add(commands.daily_run, _store, _topic, _replies, _work, _candidates)
-    add(watch.watch_votes, _store, _work, _pace).add_argument("view", choices=watch.VOTE_VIEWS)
+    watch_votes = add(watch.watch_votes, _store, _work, _pace)
+    watch_votes.add_argument("view", choices=watch.VOTE_VIEWS)
+    watch_votes.add_argument("--close-after", metavar="DELAY", help="for turnout and rate: when a span becomes final")
     add(watch.watch_topic, _topic, _work, _pace).add_argument("view", choices=watch.TOPIC_VIEWS)
 
-    add(commands.backfill, _store, _replies, _work).add_argument("--date", type=date.fromisoformat, action="append")
+    add(commands.backfill, _store, _landing, _work).add_argument("--date", type=date.fromisoformat, action="append")
     republish = add(commands.republish, _store, _topic, _work)
     republish.add_argument("--run-id", default="voters", help="the voters are sent once for each run id")
     add(commands.readmit, _store, _topic, _work)
@@ -78,6 +82,10 @@ def _replies(parser: ArgumentParser) -> None:
     parser.add_argument("--replies", required=True, help="a landing area of JSON lines, or a *.parquet table")
 
 
+def _landing(parser: ArgumentParser) -> None:
+    parser.add_argument("--replies", dest="landing", required=True, help="a landing area of JSON lines")
+
+
 def _candidates(parser: ArgumentParser) -> None:
     parser.add_argument("--candidates", type=int, default=DEFAULT_CANDIDATES, help="how many there should be")
 

@@ -18,7 +18,9 @@ from ballotry.plans.catalog import all_plans
 from ballotry.schemas import CANDIDATES, STORE_TABLES, VOTERS, VOTES
 from ballotry.sources.landing import LandingArea
 from ballotry.sources.tables import table_path
+from ballotry.storage.database import DatabaseStore
 from ballotry.storage.tables import Batch, BatchTable
+from ballotry.streaming.relay import start_relay
 from ballotry.streaming.takeover import handover
 from ballotry.streaming.voting import start_voting
 from ballotry.workflow import DailyWorkflow
@@ -28,7 +30,10 @@ ARCHIVE_FORMS = {"flat": flat_archive, "redacted": redacted_messages}
 
 def create_store(args: Namespace) -> None:
     """Create the database and its three tables if absent."""
-    resources.store(args).create()
+    store = resources.store(args)
+    store.create()
+    if args.adopt and isinstance(store, DatabaseStore):
+        store.adopt_tables()
 
 
 def top_up(args: Namespace) -> None:
@@ -44,6 +49,13 @@ def publish(args: Namespace) -> None:
     print(f"{receipts.count()} messages published")
 
 
+def relay(args: Namespace) -> None:
+    """Publish successful replies to the topic as they land, instead of date by date."""
+    replies = LandingArea(resources.session(), args.landing).stream()
+    checkpoint = f"{args.work}/relay-checkpoint"
+    start_relay(replies, resources.publisher(args), checkpoint, resources.interval(args)).awaitTermination()
+
+
 def stream(args: Namespace) -> None:
     """Stream the topic into voters and votes."""
     checkpoint, starts = f"{args.work}/checkpoint", None
@@ -72,7 +84,7 @@ def daily_run(args: Namespace) -> None:
 
 def backfill(args: Namespace) -> None:
     """Load voters from landed JSON lines, bypassing the topic."""
-    landing = LandingArea(resources.session(), args.replies)
+    landing = LandingArea(resources.session(), args.landing)
     backfill_voters(landing, resources.store(args), f"{args.work}/backfill-quarantine", args.date)
 
 

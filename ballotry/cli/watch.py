@@ -30,7 +30,8 @@ def watch_votes(args: Namespace) -> None:
         query = alerts.start_repeat_vote_alerts(votes, table, f"{folder}/evidence", checkpoint, interval)
     else:
         table = turnout.span_counts_table(spark, f"{folder}/table")
-        query = turnout.start_span_counts(votes, table, checkpoint, interval, **_SPANS[args.view])
+        spans = _SPANS[args.view]
+        query = turnout.start_span_counts(votes, table, checkpoint, interval, close_after=args.close_after, **spans)
     _show_when_done(query, table)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ballotry.functions.persons import voter_document
 from ballotry.functions.times import in_utc
-from ballotry.schemas import RECEIPT, TEXT, record
+from ballotry.ingest.signups import message_text, value_bytes
+from ballotry.schemas import MESSAGE_KEY, RECEIPT, TEXT, record
 from ballotry.sources.topics import Topic
 from ballotry.storage.tables import Batch, BatchTable
 
@@ -35,6 +36,12 @@ class Publisher:
         """Send every voter as a document from which the stream job rebuilds the row. Returns the batch's receipts."""
         return self._publish(voters.withColumn("source_id", F.col("id")).drop("full_name"), voter_document(), batch)
 
+    def published_replies(self) -> DataFrame:
+        """For a publisher of replies: each message as the topic holds it, with the ``reply_id`` on its receipt."""
+        reply_id = F.col("source_id").cast("long").alias("reply_id")
+        published = self.topic.read().join(self.receipts.read(), MESSAGE_KEY)
+        return published.select(reply_id, *MESSAGE_KEY, message_text().alias("value_text"), value_bytes())
+
     def _publish(self, rows: DataFrame, value: Column, batch: Batch) -> DataFrame:
         if not self.receipts.has(batch):
             try:

@@ -1,4 +1,4 @@
-"""Left joins that do not pile the rows of a frequent key into one task."""
+"""Joins that do not pile the rows of a frequent key into one task."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ballotry.session import hot_group_rows
 
-MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_ROWS = 200_000
 
 # Bounds the broadcast. Keys beyond the most frequent ones each hold less than 1/2000 of the rows.
 _MAX_HOT_KEYS = 2000
@@ -33,6 +33,12 @@ def dimension_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str])
     return lookup_join(facts, dimension, keys)
 
 
+def semi_join(facts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``facts`` that agree with one of the distinct rows of ``wanted`` in all of its columns."""
+    marked = dimension_join(facts, wanted.withColumn("_wanted", F.lit(True)), wanted.columns)
+    return marked.where("_wanted").select(*facts.columns)
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: list[int] | None = None) -> DataFrame:
     """Left-join ``facts`` to ``lookup``, which has at most one row per key.
 

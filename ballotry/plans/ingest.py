@@ -11,9 +11,9 @@ from ballotry.ingest.backfill import REPLY_ORIGIN, backfill_voters
 from ballotry.ingest.candidates import screen_replies, top_up
 from ballotry.ingest.publishing import Publisher
 from ballotry.ingest.readmission import readmit
-from ballotry.ingest.signups import MESSAGE_MARKS, flatten_persons, message_text, rejected, triage, value_bytes
+from ballotry.ingest.signups import MESSAGE_MARKS, flatten_persons, message_text, rejected, triage
 from ballotry.plans.workspace import Workspace, load_tables
-from ballotry.schemas import CANDIDATES, MESSAGE_KEY, ORIGIN, STORE_TABLES, VOTE, VOTER, VOTERS, VOTES
+from ballotry.schemas import CANDIDATES, ORIGIN, STORE_TABLES, VOTE, VOTER, VOTERS, VOTES
 from ballotry.sources.landing import LandingArea
 from ballotry.sources.tables import read_messages, read_replies, read_spread, read_table
 from ballotry.storage.tables import Batch
@@ -44,12 +44,9 @@ def screen_candidate_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_replies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the successful replies to a new topic; each message read back, with the reply that its receipt names."""
     workspace = Workspace(spark, "publish", work_dir)
-    topic = workspace.topic(partitions=2)
-    publisher = Publisher(spark, topic, workspace.path("receipts"))
-    receipts = publisher.publish_replies(read_table(spark, data_dir, "api_replies"), Batch("replies", 0))
-    reply_id = F.col("source_id").cast("long").alias("reply_id")
-    published = topic.read().join(receipts, MESSAGE_KEY)
-    return published.select(reply_id, *MESSAGE_KEY, message_text().alias("value_text"), value_bytes())
+    publisher = Publisher(spark, workspace.topic(partitions=2), workspace.path("receipts"))
+    publisher.publish_replies(read_table(spark, data_dir, "api_replies"), Batch("replies", 0))
+    return publisher.published_replies()
 
 
 def republish_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

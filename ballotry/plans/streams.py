@@ -20,10 +20,20 @@ from ballotry.sources.tables import read_messages, read_spread, read_table, read
 from ballotry.sources.topics import MessageArchive
 from ballotry.storage.store import Store
 from ballotry.storage.tables import Batch, BatchTable
-from ballotry.streaming import alerts, lateness, once, producer, standings, takeover, turnout, voting
+from ballotry.streaming import alerts, lateness, once, producer, relay, standings, takeover, turnout, voting
 from ballotry.streaming.runner import UNTIL_CAUGHT_UP, WITHOUT_PAUSE
 
 
+def stream_publish_replies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the successful replies batch by batch as they arrive; each message read back, with its reply."""
+    workspace = Workspace(spark, "relay", work_dir)
+    replay = _replayed(workspace, data_dir, "api_replies", "reply_id", "status", "body")
+    publisher = Publisher(spark, workspace.topic(), workspace.path("receipts"))
+    query = relay.start_relay(replay.stream(), publisher, workspace.checkpoint, WITHOUT_PAUSE)
+    play(query, replay)
+    return publisher.published_replies()
+
+
 def stream_register_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the main job on the topic, into a store that holds only candidates; its voters table."""
     workspace = Workspace(spark, "register", work_dir)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ballotry.session import cores
@@ -19,11 +20,15 @@ _MIN_SPLIT_BYTES = 4 << 20
 _MIN_TASK_BYTES = 512 << 10
 
 
+def file_stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader of all files at any depth below its path, however old they are when they arrive."""
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d")
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
     """The Parquet file at ``path``, or all that are or arrive below it, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    # By default Spark skips a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = file_stream_reader(spark, schema)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # Only as a pattern may the path of a file stream be a single file.

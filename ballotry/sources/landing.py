@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotry.schemas import REPLY
+from ballotry.sources.files import file_stream_reader
 from ballotry.storage.folders import Folder
 
 _PREFIX = "run_date="
@@ -38,3 +39,8 @@ class LandingArea:
         """The replies of one date or of all. A line that is no reply means a damaged file, and fails the job."""
         folder = self.folder if run_date is None else self.folder / f"{_PREFIX}{run_date}"
         return self.spark.read.schema(REPLY).options(basePath=self.folder.path, mode="FAILFAST").json(folder.path)
+
+    def stream(self) -> DataFrame:
+        """The replies that are here or land later, without their ``run_date``."""
+        reader = file_stream_reader(self.spark, REPLY).option("mode", "FAILFAST")
+        return reader.json(self.folder.create().path).drop("run_date")

@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 _WRITE_ATTEMPTS = 3
 _COPIES_PER_CHUNK = 1000
 
+# The columns that identify a row of a batch, with their type and their value in rows that no batch wrote.
+_BATCH_COLUMNS = {"run_id": ("VARCHAR(128)", "''"), "batch_id": ("BIGINT", "0"), "row_key": ("VARCHAR(32)", "''")}
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -55,7 +58,7 @@ def create_table_statement(table: StoreTable, database: str, dialect: Dialect) -
         kind = kinds[field.dataType.simpleString()]
         filled = field.name in (*table.required, *table.sort_key)
         columns.append(f'"{field.name}" ' + (f"{kind} NOT NULL" if filled else dialect.nullable.format(kind)))
-    columns += ['"run_id" VARCHAR(128) NOT NULL', '"batch_id" BIGINT NOT NULL', '"row_key" VARCHAR(32) NOT NULL']
+    columns += [f'"{name}" {kind} NOT NULL' for name, (kind, _) in _BATCH_COLUMNS.items()]
     ending = dialect.ending.format(sort_key=", ".join(f'"{name}"' for name in table.sort_key))
     return f'CREATE TABLE "{database}"."{table.name}" ({", ".join(columns)}{ending}'
 
@@ -95,6 +98,21 @@ class DatabaseStore:
                 if self.database not in _values(found, "TABLE_SCHEM"):
                     statement.execute(create_table_statement(table, self.database, self._dialect))
 
+    def adopt_tables(self) -> None:
+        """Add the batch columns to tables that were created elsewhere with only the declared ones.
+
+        Their rows and keys stay. A replayed batch is then recognised as in any other table, but without a
+        unique key over these columns a task that is lost just after its commit can insert its rows twice.
+        """
+        with self._connection() as connection:
+            catalog, statement = connection.getMetaData(), connection.createStatement()
+            for table in STORE_TABLES:
+                present = _values(catalog.getColumns(None, self.database, table.name, None), "COLUMN_NAME")
+                for name, (kind, default) in _BATCH_COLUMNS.items():
+                    if name not in present:
+                        column = f'"{name}" {kind} NOT NULL DEFAULT {default}'
+                        statement.execute(f"ALTER TABLE {self._name(table)} ADD COLUMN {column}")
+
     def read(self, table: StoreTable) -> DataFrame:
         return self._scan(table).select(*table.schema.names)
 
@@ -124,7 +142,7 @@ class DatabaseStore:
 
     def _scan(self, table: StoreTable, condition: str = "1 = 1") -> DataFrame:
         """Row keys are hashes, so equal ranges of them split any table evenly between the readers."""
-        bounds = [f"{n * 0x10000 // self._connections:04x}" for n in range(self._connections)] + ["g"]
+        bounds = ["", *(f"{n * 0x10000 // self._connections:04x}" for n in range(1, self._connections)), "g"]
         ranges = [
             f"""{condition} AND "row_key" >= '{low}' AND "row_key" < '{high}'""" for low, high in pairwise(bounds)
         ]

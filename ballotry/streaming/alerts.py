@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ballotry.operators.lookup import semi_join
 from ballotry.operators.ranking import top_rows
+from ballotry.reports.electorate import join_by_voter
 from ballotry.schemas import LONG, TEXT, TIME, VOTE, record
 from ballotry.session import cached
 from ballotry.storage.tables import Batch, BatchTable, KeyedTable
@@ -16,6 +18,8 @@ ALERT = record(
     voter_id=TEXT, distinct_votes=LONG, distinct_candidates=LONG, first_time=TIME, second_time=TIME, last_time=TIME
 )
 
+_RUN_ID = "evidence"
+
 
 def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
     """One ``ALERT`` row per voter with several different votes."""
@@ -44,9 +48,8 @@ def start_repeat_vote_alerts(
         with cached(batch):
             flagged = batch.where("repeats").select("voter_id")
             if flagged.count():
-                proof = batch.select(*VOTE.names).distinct().join(flagged, "voter_id", "left_semi")
-                evidence.append(proof, Batch("evidence", batch_id))
-                history = evidence.read().select(*VOTE.names).distinct().join(flagged, "voter_id", "left_semi")
+                evidence.append(semi_join(batch.select(*VOTE.names), flagged).distinct(), Batch(_RUN_ID, batch_id))
+                history = semi_join(evidence.read_run(_RUN_ID), flagged).distinct()
                 alerts.upsert(_summarise(history), batch_id)
 
     return start_stateful(rows, write_batch, checkpoint, interval, alerts.last_batch(), large_state(spark))
@@ -60,4 +63,4 @@ def _summarise(distinct_votes: DataFrame) -> DataFrame:
         F.max("voting_time").alias("last_time"),
     )
     first_two = top_rows(distinct_votes, ["voter_id"], ["voting_time"], count=2)
-    return totals.join(first_two.groupBy("voter_id").agg(F.max("voting_time").alias("second_time")), "voter_id")
+    return join_by_voter(totals, first_two.groupBy("voter_id").agg(F.max("voting_time").alias("second_time")))

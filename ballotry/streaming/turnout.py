@@ -1,7 +1,6 @@
 """Live vote counts over spans of voting time.
 
-There is no watermark: a vote corrects its span however late it is. The state is one count per span and
-candidate, and each batch writes only the counts that it changed.
+The state is one count per span and candidate, and each batch writes only the counts that it changed.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotry.functions.shares import share
-from ballotry.functions.times import MINUTE, millis_between
+from ballotry.functions.times import MINUTE, epoch_seconds, in_utc, millis_between
 from ballotry.schemas import LONG, TEXT, TIME, record
 from ballotry.storage.tables import KeyedTable
 from ballotry.streaming.runner import DEFAULT_INTERVAL, small_state, start_stateful
@@ -32,10 +31,20 @@ def start_span_counts(
     *,
     length: str = "1 hour",
     slide: str | None = None,
+    close_after: str | None = None,
 ) -> StreamingQuery:
-    """Keep the votes per candidate in spans of ``length``, which overlap if they begin every ``slide``."""
-    spans = votes.groupBy(F.window("voting_time", length, slide), "candidate_id").count()
-    rows = spans.select("window.start", "window.end", "candidate_id", "count").toDF(*SPAN_COUNT.names)
+    """Keep the votes per candidate in spans of ``length``, which overlap if they begin every ``slide``.
+
+    By default a vote corrects its span however late it is. With ``close_after``, such as ``"3 days"``, a span
+    is final and leaves the state once the votes have moved on that far past its end; later ones are not counted.
+    """
+    # A watermark needs a timestamp with a zone.
+    timed = votes.select("candidate_id", F.timestamp_seconds(epoch_seconds(F.col("voting_time"))).alias("instant"))
+    if close_after:
+        timed = timed.withWatermark("instant", close_after)
+    spans = timed.groupBy(F.window("instant", length, slide), "candidate_id").count()
+    bounds = in_utc(F.col("window.start")), in_utc(F.col("window.end"))
+    rows = spans.select(*bounds, "candidate_id", "count").toDF(*SPAN_COUNT.names)
     options = small_state(votes.sparkSession)
     return start_stateful(rows, counts.upsert, checkpoint, interval, counts.last_batch(), options)
 

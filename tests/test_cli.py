@@ -8,7 +8,19 @@ from ballotry.cli import main
 from ballotry.schemas import CONSUMER_OFFSET, REPLY
 from ballotry.session import local_frame
 from ballotry.sources.landing import LandingArea
-from tests.support import SECRET, START, column_of, document, person, reply, voter, write_rows, write_tables
+from ballotry.sources.topics import FolderTopic
+from tests.support import (
+    SECRET,
+    START,
+    column_of,
+    document,
+    forget_last_commit,
+    person,
+    reply,
+    voter,
+    write_rows,
+    write_tables,
+)
 
 
 def test_single_stages_and_the_daily_run_share_their_progress(spark, tmp_path, capsys):
@@ -34,6 +46,27 @@ def test_single_stages_and_the_daily_run_share_their_progress(spark, tmp_path, c
     assert (column_of(tally, "candidate_id"), sum(column_of(tally, "vote_count"))) == (["p0", "p1", "p2"], 6)
 
 
+def test_the_relay_publishes_each_landed_reply_once(spark, tmp_path):
+    landing, topic = LandingArea(spark, tmp_path / "landing"), FolderTopic(spark, tmp_path / "topic", "signups")
+    options = ["--replies", landing.folder.path, "--topic-folder", topic.folder.path, "--work", str(tmp_path)]
+    for day in (1, 2):
+        rows = [reply(day, f"day {day}", run_date=date(2025, 3, day)), reply(-day, "busy", 503, date(2025, 3, day))]
+        landing.land(local_frame(spark, rows, REPLY))
+        main(["relay", *options, "--until-caught-up"])
+    forget_last_commit(tmp_path / "relay-checkpoint")
+    main(["relay", *options, "--until-caught-up"])
+    assert column_of(topic.read(), "msg_value") == [b"day 1", b"day 2"]
+
+
+def test_a_backfill_loads_only_the_dates_asked_for(spark, tmp_path):
+    rows = [reply(day, document(person(f"p{day}")), run_date=date(2025, 3, day)) for day in (1, 2)]
+    LandingArea(spark, tmp_path / "landing").land(local_frame(spark, rows, REPLY))
+    store = ["--store", f"{tmp_path}/store", "--database", "backfilled"]
+    main(["create-store", *store])
+    main(["backfill", *store, "--replies", f"{tmp_path}/landing", "--work", f"{tmp_path}/work", "--date", "2025-03-02"])
+    assert column_of(spark.table("backfilled.voters"), "id") == ["p2"]
+
+
 def test_plans_are_listed_with_their_purpose(spark, capsys):
     main(["plans"])
     assert "lead_changes: The moments at which another candidate took the overall lead." in capsys.readouterr().out

@@ -14,6 +14,7 @@ from ballotry.ingest.candidates import TopUp, top_up
 from ballotry.ingest.publishing import Publisher
 from ballotry.ingest.roster import MAX_INLINE_IDS, NoCandidatesError
 from ballotry.plans.ingest import publish_replies, republish_voters
+from ballotry.plans.streams import stream_publish_replies
 from ballotry.plans.workspace import Workspace
 from ballotry.schemas import CANDIDATES, MESSAGE, REPLY, VOTER, VOTERS
 from ballotry.session import local_frame
@@ -51,8 +52,9 @@ def assert_offsets_run_from_zero(messages, partitions):
     assert dict(offsets) == {partition: list(range(len(offsets[partition]))) for partition in range(partitions)}
 
 
-def test_every_successful_reply_is_published_unchanged(spark, data_dir):
-    published = publish_replies(spark, data_dir)
+@pytest.mark.parametrize("publish", [publish_replies, stream_publish_replies])
+def test_every_successful_reply_is_published_unchanged(spark, data_dir, publish):
+    published = publish(spark, data_dir)
     expected = "SELECT reply_id, body, strlen(body) FROM api_replies WHERE status = 200 AND body IS NOT NULL"
     assert rows_of(published, "reply_id", "value_text", "value_bytes") == sql_rows(data_dir, expected)
     assert_offsets_run_from_zero(published, partitions=2)

@@ -129,6 +129,14 @@ def test_a_vote_corrects_its_hour_however_late_it_is(spark, ballots, run, tmp_pa
         turnout.start_span_counts(ballots.stream(), counts, str(tmp_path / "new-checkpoint"))
 
 
+def test_a_closed_hour_is_final_while_an_open_one_takes_late_votes(spark, ballots, run, tmp_path):
+    counts = turnout.span_counts_table(spark, tmp_path / "counts")
+    for load in ([vote("a", "x", 0), vote("b", "x", YEAR)], [vote("c", "x", 1), vote("d", "x", YEAR - 3600)]):
+        ballots.add(*load)
+        run(turnout.start_span_counts, ballots.stream(), counts, close_after="1 day")
+    assert rows_of(counts.read(), "window_start", "vote_count") == [(at(0), 1), (at(YEAR - 3600), 1), (at(YEAR), 1)]
+
+
 def test_an_alert_comes_with_the_second_different_vote_and_is_kept_up_to_date(spark, ballots, run, tmp_path):
     table = alerts.alerts_table(spark, tmp_path / "alerts")
     job = alerts.start_repeat_vote_alerts, ballots.stream(), table, str(tmp_path / "evidence")

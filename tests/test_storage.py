@@ -138,6 +138,16 @@ def test_a_database_keeps_thousands_of_equal_rows(spark):
     assert store.read(VOTES).count() == 2001
 
 
+def test_an_adopted_table_keeps_its_rows_and_takes_a_batch_once(spark):
+    store = Workspace(spark, "test").database_store()
+    url, table = f"jdbc:derby:memory:{store.database}", f'"{store.database}"."votes"'
+    votes_of(spark, [vote("old", "x")] * 2).write.jdbc(url, table, mode="overwrite")
+    for _ in range(2):
+        store.adopt_tables()
+        store.append(VOTES, votes_of(spark, [vote("new", "x")]), Batch("run", 0))
+    assert column_of(store.read(VOTES), "voter_id") == ["new", "old", "old"]
+
+
 def test_a_failed_connection_raises_at_once(spark):
     with pytest.raises(ConnectionError):
         DatabaseStore(spark, "jdbc:nowhere:election", "election")
