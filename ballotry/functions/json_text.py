@@ -17,6 +17,10 @@ from ballotry.schemas import BOOLEAN, TEXT, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The SQL types in which a variant holds JSON integers, those beyond 64 bits included, and any JSON number.
+_INTEGER_TYPES = r"BIGINT|DECIMAL\((19|[23]\d),0\)"
+_NUMBER_TYPES = "BIGINT|DECIMAL|DOUBLE"
+
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` once however often ``use`` refers to it."""
@@ -60,10 +64,9 @@ def parse_untyped(text: Column) -> Column:
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: object, array, string, integer, number, boolean or null."""
     kind = F.schema_of_variant(value)
-    beyond_64_bits = kind.rlike(r"^DECIMAL\((19|[23]\d),0\)")
     return (
         F.when(kind == "STRING", "string")
-        .when((kind == "BIGINT") | beyond_64_bits, "integer")
+        .when(_has_type(value, _INTEGER_TYPES), "integer")
         .when(kind.startswith("OBJECT"), "object")
         .when(kind.startswith("ARRAY"), "array")
         .when(kind == "BOOLEAN", "boolean")
@@ -79,4 +82,14 @@ def as_integer(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A variant as a double; null unless it is a JSON number."""
-    return F.when(json_type(value).isin("integer", "number"), value.try_cast("double"))
+    return F.when(_has_type(value, _NUMBER_TYPES), value.try_cast("double"))
+
+
+def as_label(value: Column) -> Column:
+    """A variant as text; null unless it is a JSON string or integer, as a house number may be."""
+    return F.when(_has_type(value, f"STRING|{_INTEGER_TYPES}"), value.cast("string"))
+
+
+def _has_type(value: Column, sql_types: str) -> Column:
+    # One match rather than a chain of comparisons keeps generated methods small enough for the JVM to compile.
+    return F.schema_of_variant(value).rlike(f"^(?:{sql_types})")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ballotry.functions.documents import leaf, untyped_leaf
-from ballotry.functions.json_text import as_number, json_type
+from ballotry.functions.json_text import as_label, as_number
 from ballotry.functions.times import leading_date
 from ballotry.schemas import PERSON, VOTER, VOTERS, pruned
 
@@ -71,8 +71,7 @@ def voter_columns(person: Column, columns: Iterable[str] = VOTER.names) -> dict[
 
 def candidate_columns(person: Column) -> dict[str, Column]:
     """The candidate columns of a decoded person, in table order."""
-    number = untyped_leaf(person, "location.street.number")
-    house = F.when(json_type(number).isin("integer", "string"), number.cast("string"))
+    house = as_label(untyped_leaf(person, "location.street.number"))
     return {
         **voter_columns(person),
         "date_of_birth": leading_date(leaf(person, "dob.date")).cast("string"),

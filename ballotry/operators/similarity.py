@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ MAX_EDITS = 2
 # Up to this size, comparing a block's texts directly costs less than making their signatures.
 SMALL_BLOCK = 128
 _LONG_TEXT = 32
+_CLASSES = 8
 _IDS_PER_TILE = 256
 
 
@@ -73,7 +76,7 @@ def _matching_texts(texts: DataFrame) -> DataFrame:
     """The numbers, tiles and distance of every two texts that match, and of each text with itself."""
     # Each text becomes a hundred rows or more, which Spark cannot see from the size of the files.
     spread = texts.repartition(cores(texts.sparkSession), "text_no")
-    signatures = _deletion_signatures(spread).union(_segment_signatures(spread))
+    signatures = _deletion_signatures(spread).union(_class_signatures(spread))
     return (
         signatures.toDF("signature", "a_no")
         .join(signatures.toDF("signature", "b_no").hint("merge"), "signature")
@@ -102,16 +105,18 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
     )
 
 
-def _segment_signatures(texts: DataFrame) -> DataFrame:
-    """For long texts, which have too many deletions: two edits leave one third of a text whole.
+def _class_signatures(texts: DataFrame) -> DataFrame:
+    """For long texts, which have too many deletions.
 
-    Each text offers the thirds of every length ``n`` that a partner no longer than itself can have,
-    at every place to which the edits can have shifted them.
+    Characters fall into classes by their code point. An edit touches at most two classes, so texts within two
+    edits become equal when the characters of some four classes are left out of both. Unlike a segment, such a
+    signature draws on the whole text, so texts that merely begin or end alike rarely share one.
     """
+    left_out = [sum(1 << bit for bit in classes) for classes in combinations(range(_CLASSES), 2 * MAX_EDITS)]
+    is_kept = f"character -> getbit(left_out, pmod(ascii(character), {_CLASSES})) = 0"
     return (
         texts.where(F.length("text") > _LONG_TEXT)
-        .selectExpr("*", f"explode(sequence(length(text) - {MAX_EDITS}, length(text))) AS n")
-        .selectExpr("*", f"explode(sequence(0, {MAX_EDITS})) AS part", f"n div {MAX_EDITS + 1} AS width")
-        .selectExpr("*", "explode(sequence(-part, part)) AS shift")
-        .selectExpr("xxhash64(block, n, part, substr(text, part * width + shift + 1, width))", "text_no")
+        .selectExpr("*", "split(text, '') AS characters")
+        .selectExpr("*", f"explode(array({', '.join(map(str, left_out))})) AS left_out")
+        .selectExpr(f"xxhash64(block, left_out, filter(characters, {is_kept}))", "text_no")
     )

@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT id AS candidate_id, min(full_name) AS full_name, (SELECT count(*) FROM votes WHERE votes.candidate_id = id) AS vote_count
+    SELECT id AS candidate_id, min(full_name) AS full_name,
+        (SELECT count(*) FROM votes WHERE votes.candidate_id = id) AS vote_count
     FROM candidates
     GROUP BY id
 )

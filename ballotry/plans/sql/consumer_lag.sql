@@ -1,6 +1,7 @@
 WITH heads AS (
     SELECT *, (
-        SELECT max(msg_offset) + 1 FROM send_receipts r WHERE r.partition_id = c.partition_id AND logged_at <= planned_at
+        SELECT max(msg_offset) + 1
+            FROM send_receipts r WHERE r.partition_id = c.partition_id AND logged_at <= planned_at
     ) AS head_offset
     FROM checkpoint_offsets c
 )

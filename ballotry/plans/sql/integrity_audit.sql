@@ -1,5 +1,6 @@
 WITH per_voter AS (
-    SELECT voter_id AS subject_id, count(*) AS row_count, count(DISTINCT v) AS distinct_rows FROM votes v GROUP BY voter_id
+    SELECT voter_id AS subject_id, count(*) AS row_count, count(DISTINCT v) AS distinct_rows
+        FROM votes v GROUP BY voter_id
 )
 SELECT 'repeat_vote' AS finding, * FROM per_voter WHERE row_count > 1
 UNION ALL

@@ -7,7 +7,8 @@ WITH acknowledged AS (
 SELECT
     partition_id,
     msg_offset,
-    CASE WHEN msg_time IS NULL THEN 'lost' WHEN n IS NULL THEN 'unacknowledged' ELSE 'acknowledged_again' END AS problem,
+    CASE WHEN msg_time IS NULL THEN 'lost'
+        WHEN n IS NULL THEN 'unacknowledged' ELSE 'acknowledged_again' END AS problem,
     coalesce(n, 0) AS acknowledgements,
     first_logged,
     msg_time

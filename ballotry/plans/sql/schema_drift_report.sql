@@ -42,6 +42,7 @@ SELECT
     count(*) AS persons,
     min(msg_time) AS first_seen,
     max(msg_time) AS last_seen,
-    CASE WHEN declared IS NULL THEN 'undeclared' WHEN found IN (declared, 'null') THEN 'ok' ELSE 'mistyped' END AS verdict
+    CASE WHEN declared IS NULL THEN 'undeclared'
+        WHEN found IN (declared, 'null') THEN 'ok' ELSE 'mistyped' END AS verdict
 FROM typed
 GROUP BY field_path, found, declared

@@ -1,5 +1,6 @@
 WITH people AS (
-    SELECT DISTINCT id, state, left(date_of_birth, 10) AS born, lower(trim(first_name, ' ') || ' ' || trim(last_name, ' ')) AS name
+    SELECT DISTINCT id, state, left(date_of_birth, 10) AS born,
+        lower(trim(first_name, ' ') || ' ' || trim(last_name, ' ')) AS name
     FROM voters
     WHERE state <> '' AND date_of_birth <> ''
 ), pairs AS (

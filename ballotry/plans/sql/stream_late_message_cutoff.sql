@@ -1,5 +1,6 @@
 WITH delays AS (
-    SELECT *, epoch_us(max(msg_time) OVER (PARTITION BY partition_id ORDER BY msg_offset)) - epoch_us(msg_time) AS delay_us
+    SELECT *, epoch_us(max(msg_time) OVER (PARTITION BY partition_id ORDER BY msg_offset))
+        - epoch_us(msg_time) AS delay_us
     FROM voter_messages
 )
 SELECT

@@ -1,7 +1,8 @@
 WITH RECURSIVE raked (step, traits, candidate_id, weight) AS (
     SELECT
         0,
-        [state, gender, CASE WHEN age < 30 THEN 'a' WHEN age < 45 THEN 'b' WHEN age < 60 THEN 'c' WHEN age >= 60 THEN 'd' END],
+        [state, gender, CASE WHEN age < 30 THEN 'a' WHEN age < 45 THEN 'b' WHEN age < 60 THEN 'c'
+            WHEN age >= 60 THEN 'd' END],
         candidate_id,
         CASE WHEN candidate_id IS NOT NULL THEN CAST(1 AS DOUBLE) END
     FROM profiles

@@ -1,6 +1,9 @@
 """Builders of small inputs, and comparisons of results."""
 
+import contextlib
+import io
 import json
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -166,6 +169,12 @@ def column_of(frame, name):
     return [value for (value,) in rows_of(frame, name)]
 
 
+def plan_of(frame, mode="formatted"):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def _relation(data_dir, sql):
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
@@ -181,7 +190,9 @@ def sql_rows(data_dir, sql):
 
 
 def assert_equals_its_sql(plan, spark, data_dir):
+    """The plan returns the rows of its SQL, and its last step needs neither a cross join nor Python."""
     result = plan(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     connection, relation = _relation(data_dir, equivalent_sql(plan))
     with connection:
         assert sorted(result.columns) == sorted(relation.columns)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ballotry.operators import ordered
+from ballotry.operators import ordered, similarity
 from ballotry.operators.components import connected_components
 from ballotry.operators.grains import aggregate_at_grains
 from ballotry.operators.lookup import MAX_BROADCAST_ROWS, broadcast_if_small, dimension_join, lookup_join
@@ -185,3 +185,11 @@ def test_every_pair_of_a_very_common_text_is_found(spark):
         (0, 400 * 399 // 2 + 300 * 299 // 2),
         (1, 400 * 300),
     ]
+
+
+def test_long_texts_that_only_begin_alike_are_rarely_compared(spark):
+    text = "concat(repeat('resident of the ', 4), left(md5(string(id)), 16)) AS text"
+    signatures = similarity._class_signatures(spark.range(2000).selectExpr("id AS text_no", "'x' AS block", text))
+    sizes = signatures.toDF("signature", "text_no").groupBy("signature").count()
+    (comparisons,) = sizes.selectExpr("sum(count * (count - 1) / 2)").first()
+    assert comparisons < 0.01 * 2000 * 1999 / 2

@@ -1,23 +1,17 @@
 """Properties of the physical plans that decide the cost at scale."""
 
-import contextlib
-import io
 import re
 
 import pytest
 
 from ballotry.ingest.archive import flat_archive
+from ballotry.ingest.candidates import screen_replies
 from ballotry.ingest.signups import accepted, eligible_voters, rejected, triage
 from ballotry.monitoring.topic import progress_per_batch
 from ballotry.plans import audits, ingest, monitoring, reports
 from ballotry.reports.electorate import first_ballots, voter_profiles
 from ballotry.sources.tables import read_table
-
-
-def plan_of(frame):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+from tests.support import plan_of
 
 
 def parses_per_document(frame):
@@ -56,6 +50,15 @@ def test_row_by_row_plans_need_neither_shuffle_nor_join(spark, sample_dir, plan)
     assert "Exchange" not in plan_of(result)
 
 
+@pytest.mark.parametrize(
+    ("decode", "table"),
+    [(triage, "voter_messages"), (flat_archive, "voter_messages"), (screen_replies, "api_replies")],
+)
+def test_decoding_generates_no_method_that_the_jvm_would_only_interpret(spark, sample_dir, decode, table):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(decode(read_table(spark, sample_dir, table)), "codegen"))
+    assert 0 < max(map(int, sizes)) <= 8000
+
+
 def test_only_the_needed_person_fields_are_decoded(spark, sample_dir):
     report = progress_per_batch(read_table(spark, sample_dir, "voter_messages"))
     assert parses_per_document(report) == 1
