@@ -51,6 +51,9 @@ def build_parser() -> ArgumentParser:
     add(commands.readmit, _store, _topic, _work)
     add(commands.repair, _store)
     add(commands.compact, _store).add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
+    refresh = add(commands.refresh_tally, _work)
+    refresh.add_argument("--load", required=True, help="a Parquet table of votes")
+    refresh.add_argument("--load-id", required=True, help="the name by which a second delivery is recognised")
     archive = add(commands.archive, _topic)
     archive.add_argument("form", choices=commands.ARCHIVE_FORMS)
     archive.add_argument("--output", required=True, help="a new folder")

@@ -13,9 +13,10 @@ from ballotry.ingest.archive import flat_archive, redacted_messages
 from ballotry.ingest.backfill import backfill_voters
 from ballotry.ingest.signups import REJECT
 from ballotry.maintenance.compaction import compact_closed_days
+from ballotry.maintenance.daily_tally import apply_load, daily_tally_table
 from ballotry.maintenance.repair import cast_missing_votes
 from ballotry.plans.catalog import all_plans
-from ballotry.schemas import CANDIDATES, STORE_TABLES, VOTERS, VOTES
+from ballotry.schemas import CANDIDATES, STORE_TABLES, VOTE, VOTERS, VOTES
 from ballotry.sources.landing import LandingArea
 from ballotry.sources.tables import table_path
 from ballotry.storage.database import DatabaseStore
@@ -115,6 +116,15 @@ def compact(args: Namespace) -> None:
     print(f"Compacted {len(days)} days")
 
 
+def refresh_tally(args: Namespace) -> None:
+    """Merge a load of votes into the tally per day and candidate, unless it has been merged before."""
+    spark = resources.session()
+    tally = daily_tally_table(spark, f"{args.work}/daily-tally")
+    if not apply_load(tally, args.load_id, spark.read.schema(VOTE).parquet(args.load)):
+        print(f"Load {args.load_id} was merged before")
+    tally.read().orderBy(F.desc("vote_date"), "candidate_id").show(truncate=False)
+
+
 def archive(args: Namespace) -> None:
     """Copy the topic without its credentials: as flat typed persons, or as redacted messages."""
     ARCHIVE_FORMS[args.form](resources.topic(args).read()).write.parquet(args.output)

@@ -14,6 +14,8 @@ from ballotry.schemas import INT, PERSON, TEXT, walk
 from ballotry.session import session_options
 from ballotry.storage.scratch import materialize
 
+_LEVELS_PER_PLAN = 6
+
 
 def reply_health(replies: DataFrame) -> DataFrame:
     """Replies, empty bodies and exact response time percentiles per run date and status.
@@ -52,6 +54,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     while not levels or not objects.isEmpty():
         levels.append(_fields_of(objects))
         objects = levels[-1].where(F.col("json_type") == "object")
+        if len(levels) % _LEVELS_PER_PLAN == 0:
+            # Keeps the plans short when a document is nested very deeply.
+            objects = materialize(objects, "objects")
     fields = reduce(DataFrame.union, levels)
     seen = fields.groupBy("field_path", "json_type").agg(
         F.sum("persons").alias("persons"),

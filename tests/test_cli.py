@@ -17,6 +17,7 @@ from tests.support import (
     forget_last_commit,
     person,
     reply,
+    vote,
     voter,
     write_rows,
     write_tables,
@@ -134,3 +135,11 @@ def test_a_plan_keeps_its_tables_in_the_work_folder(spark, tmp_path):
     assert column_of(spark.read.parquet(f"{tmp_path}/work/voters"), "copies") == [2]
     with pytest.raises(SystemExit, match="keeps no tables"):
         main(["run", "candidate_tally", *options])
+
+
+def test_a_second_delivery_of_a_load_is_reported(spark, tmp_path, capsys):
+    load = write_tables(tmp_path, votes=[vote("a", "x")] * 7) + "/votes.parquet"
+    for is_repeat in (False, True):
+        main(["refresh-tally", "--load", load, "--load-id", "morning", "--work", f"{tmp_path}/work"])
+        shown = capsys.readouterr().out
+        assert "|7 " in shown and ("merged before" in shown) == is_repeat

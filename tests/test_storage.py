@@ -131,6 +131,17 @@ def test_a_database_completes_a_half_written_batch(spark):
     assert column_of(store.read(VOTES), "voter_id") == list("aaabc")
 
 
+def test_an_insert_that_runs_into_stored_rows_looks_again(spark, monkeypatch, caplog):
+    store, votes = Workspace(spark, "test").database_store(), [vote("a", "x"), vote("b", "x")]
+    store.append(VOTES, votes_of(spark, votes[:1]), Batch("run", 0))
+    # The first look misses the stored row, as when a task commits and is then run once more.
+    looks = iter([0])
+    monkeypatch.setattr(store, "_first_number", lambda *_, **__: next(looks, 1))
+    store.append(VOTES, votes_of(spark, votes), Batch("run", 0))
+    assert column_of(store.read(VOTES), "voter_id") == ["a", "b"]
+    assert "Attempt 1 to append" in caplog.text
+
+
 def test_a_database_keeps_thousands_of_equal_rows(spark):
     store, votes = Workspace(spark, "test").database_store(), votes_of(spark, [vote("stuck", "x")] * 2001)
     for _ in range(2):
