@@ -19,7 +19,7 @@ from ballotry.operators.ordered import ordered_groups, position, running_max
 from ballotry.schemas import LONG, MESSAGE, MESSAGE_KEY, TIME, record
 from ballotry.session import cached
 from ballotry.storage.tables import Batch, BatchTable, VersionedTable
-from ballotry.streaming.runner import DEFAULT_INTERVAL, start_stream
+from ballotry.streaming.runner import ADAPTIVE_CACHE, DEFAULT_INTERVAL, start_stream
 
 PUNCTUALITY = record(partition_id=LONG, hour_start=TIME, on_time=LONG, late=LONG, worst_delay_ms=LONG)
 LATE_MESSAGE = record(MESSAGE, delay_ms=LONG)
@@ -58,7 +58,8 @@ def start_lateness_cutoff(
                 late_messages.append(aside, Batch("late", batch_id))
             punctuality.write(_add_up(delays, earlier), based_on=before)
 
-    return start_stream(messages, write_batch, checkpoint, interval, punctuality.current().version)
+    stored_through = punctuality.current().version
+    return start_stream(messages, write_batch, checkpoint, interval, stored_through, options=ADAPTIVE_CACHE)
 
 
 def _delays(batch: DataFrame, earlier: DataFrame, limit: timedelta) -> DataFrame:

@@ -16,6 +16,9 @@ WITHOUT_PAUSE = "0 seconds"
 # In place of an interval: process what has arrived, in as many batches as it takes, and stop.
 UNTIL_CAUGHT_UP = "until caught up"
 
+# For jobs that cache a shuffled batch: a small batch is then kept in few partitions, not in all of the shuffle's.
+ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # For checkpoints on a mounted path. There Hadoop keeps a checksum beside every file already, and the default
 # manager starts several processes for each rename.
 _MOUNTED_CHECKPOINT = {

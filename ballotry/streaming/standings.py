@@ -13,7 +13,7 @@ from ballotry.schemas import LONG, TEXT, record
 from ballotry.session import cached
 from ballotry.storage.scratch import materialize
 from ballotry.storage.tables import VersionedTable
-from ballotry.streaming.runner import DEFAULT_INTERVAL, start_stream
+from ballotry.streaming.runner import ADAPTIVE_CACHE, DEFAULT_INTERVAL, start_stream
 
 STANDING = record(grain=TEXT, state=TEXT, candidate_id=TEXT, vote_count=LONG, place=LONG)
 
@@ -50,7 +50,7 @@ def start_standings(
             leaderboard.write(_standings(counts, candidate_ids(candidates)), based_on=before)
 
     rows = votes.select("voter_id", "candidate_id")
-    return start_stream(rows, write_batch, checkpoint, interval, leaderboard.current().version)
+    return start_stream(rows, write_batch, checkpoint, interval, leaderboard.current().version, options=ADAPTIVE_CACHE)
 
 
 def _standings(counts: DataFrame, known: DataFrame) -> DataFrame:
