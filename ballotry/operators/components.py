@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,23 +12,30 @@ from ballotry.session import hot_group_rows
 from ballotry.storage.scratch import materialize, materialize_and_count
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_edges: int = 0
+) -> DataFrame:
     """For ``links`` between the values of two columns: each linked ``node``, and a node that names its ``component``.
 
     In each step every node merges into the first of its neighbourhood in a fresh pseudo-random order.
     That leaves a fraction of the nodes whatever their ids, so a chain of n nodes takes about log n steps,
     each on less data than the one before. No component is ever gathered in one place.
+
+    Once no more than ``finish_edges`` edges are left, ``finish`` takes the place of the remaining steps:
+    it gets these edges and returns the ``node`` and ``target`` of their ends, with one target per component.
     """
     edges, count = materialize_and_count(_simplified(links.toDF("a", "b")), "edges")
     if not count:
         return edges.toDF("node", "component")
     steps = []
-    while count:
+    while count > finish_edges:
         can_be_hot = 2 * count >= hot_group_rows(links.sparkSession)
         targets = _merge_targets(edges, seed=len(steps))
         # Small targets cost less to compute again on the way back than to write.
         steps.append((materialize(targets, "targets") if can_be_hot else targets, can_be_hot))
         edges, count = materialize_and_count(_contracted(edges, *steps[-1]), "edges")
+    if count:
+        steps.append((materialize(finish(edges), "targets"), False))
 
     components, _ = steps.pop()
     for targets, can_be_hot in reversed(steps):

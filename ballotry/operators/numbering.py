@@ -15,7 +15,7 @@ _PLACE_BITS = 33
 
 
 def number_rows(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """``rows`` numbered 0 to n - 1 in no particular order, and n.
+    """``rows`` numbered 0 to n - 1, and n. Sorted rows are numbered in their order.
 
     Each task numbers its own rows and writes them down, so no retry can number them differently.
     One count per task then tells where each task's numbers begin.

@@ -95,10 +95,14 @@ class Folder:
 
     def write_note(self, name: str, content: Any) -> None:
         """Write a small JSON file, once."""
+        self.write_file(name, json.dumps(content).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Write a small file, once."""
         with (self / name).written_atomically() as draft:
             stream = self._file_system.create(draft._hadoop_path, False)
             try:
-                stream.write(json.dumps(content).encode())
+                stream.write(content)
             finally:
                 stream.close()
 
