@@ -24,9 +24,9 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, _own_folders[key]) / f"{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and read it back. An existing ``path`` is an error."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -38,9 +38,9 @@ def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by way of a table in the scratch space."""
-    return write_table(rows, scratch_folder(rows.sparkSession, label).path)
+    return write_table(rows, scratch_folder(rows.sparkSession, label).path, compression)
 
 
 def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
