@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ballotry.functions.json_text import as_integer, is_well_formed, parse_exactly
+from ballotry.functions.json_text import as_integer, is_well_formed, parse_exactly, with_numbers_quoted
 from ballotry.schemas import INFO, INT, PERSON, TEXT, leaves, pruned, record
 
 
@@ -17,13 +17,15 @@ def decode_document(text: Column, paths: Iterable[str], with_info: bool = False)
 
     ``results`` is null unless ``text`` is a well-formed JSON object with a results array. Only the
     person fields named in ``paths`` are decoded, because Spark does not prune a JSON schema below
-    an array. Read them with :func:`leaf`.
+    an array. Read them with :func:`leaf`. A number in a text field keeps its spelling.
 
     A document of the declared shape is parsed once. Any other is taken apart person by person, so
     that a misshapen person spoils none of the others.
     """
     person = _with_untyped_integers(pruned(PERSON, paths))
     rest = _with_untyped_integers(record(info=INFO)) if with_info else record()
+    text_names = {path.rpartition(".")[2] for path, kind in (leaves(person) | leaves(rest)).items() if kind == TEXT}
+    text = with_numbers_quoted(text, sorted(text_names))
     at_once = parse_exactly(text, record(rest, results=T.ArrayType(person)))
     piece_by_piece = F.struct(
         *[F.from_json(text, rest)[name].alias(name) for name in rest.names],

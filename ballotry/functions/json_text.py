@@ -2,12 +2,13 @@
 
 ``from_json`` stops reading after the first value and so accepts anything behind it. Every parse here
 puts the text into an array ahead of a closing seal: only text that is exactly one JSON value leaves
-the seal in second place.
+the seal in second place. The seal is drawn at random in each process, so no text can bring its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,11 +17,16 @@ from pyspark.sql import types as T
 from ballotry.schemas import BOOLEAN, TEXT, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL, _WRAPPER = (f"{role}_{secrets.token_hex(12)}" for role in ("sealed", "wrapped"))
 
 # The SQL types in which a variant holds JSON integers, those beyond 64 bits included, and any JSON number.
 _INTEGER_TYPES = r"BIGINT|DECIMAL\((19|[23]\d),0\)"
 _NUMBER_TYPES = "BIGINT|DECIMAL|DOUBLE"
 
+# The numbers that the parser would spell in its own way when it reads them as text, as values of a field.
+_RESPELT_NUMBER = r"(?:-?+(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?+\d++)?+|-0)(?=[\s,}])"
+_STRING_OR_DIGITS = r'(?s)("(?:[^"\\]++|\\.)*+"?+)|([1-9])\d*+'
+
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` once however often ``use`` refers to it."""
@@ -28,45 +34,65 @@ def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _sealed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(',{"sealed":true}]'))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]'))
 
 
 def is_well_formed(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value. Never null."""
     items = F.from_json(_sealed(text), T.ArrayType(TEXT), _STRICT)
-    return F.slice(items, 2, 2).eqNullSafe(F.array(F.lit('{"sealed":true}')))
+    return F.slice(items, 2, 2).eqNullSafe(F.array(F.lit(f'{{"{_SEAL}":true}}')))
 
 
 def parse_exactly(text: Column, schema: T.StructType) -> Column:
     """``text`` as a ``schema`` struct; null unless it is well-formed and every declared field fits."""
-    wrapper = record(wrapped=T.ArrayType(record(schema, sealed=BOOLEAN)), misfit=TEXT)
+    wrapper = record(**{_WRAPPER: T.ArrayType(record(schema, **{_SEAL: BOOLEAN}))}, misfit=TEXT)
     options = {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
-    parsed = F.from_json(F.concat(F.lit('{"wrapped":'), _sealed(text), F.lit("}")), wrapper, options)
+    parsed = F.from_json(F.concat(F.lit(f'{{"{_WRAPPER}":'), _sealed(text), F.lit("}")), wrapper, options)
 
     def unwrap(outcome: Column) -> Column:
-        items = outcome["wrapped"]
-        fits = outcome["misfit"].isNull() & (F.size(items) == 2) & F.get(items, 1)["sealed"]
-        return F.when(fits, items[0].dropFields("sealed"))
+        items = outcome[_WRAPPER]
+        fits = outcome["misfit"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL]
+        return F.when(fits, items[0].dropFields(_SEAL))
 
     return _evaluated_once(parsed, unwrap)
 
 
-def parse_untyped(text: Column) -> Column:
-    """``text`` as a variant; null unless it is well-formed."""
+def parse_shape(text: Column) -> Column:
+    """``text`` as a variant with its fields and JSON types; null unless it is well-formed.
+
+    Numbers are cut down to their leading digits, as a variant cannot tell a long integer from a long fraction.
+    """
 
     def unwrap(items: Column) -> Column:
-        sealed = F.try_variant_get(items, "$[1].sealed", "boolean")
+        sealed = F.try_variant_get(items, f"$[1].{_SEAL}", "boolean")
         return F.when(sealed, F.try_variant_get(items, "$[0]", "variant"))
 
-    return _evaluated_once(F.try_parse_json(_sealed(text)), unwrap)
+    return _evaluated_once(F.try_parse_json(_sealed(F.regexp_replace(text, _STRING_OR_DIGITS, "$1$2"))), unwrap)
+
+
+def any_spelling(name: str) -> str:
+    """A pattern for a field name, each letter of which JSON may write as a Unicode escape."""
+    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+
+def with_numbers_quoted(text: Column, names: Iterable[str]) -> Column:
+    """``text`` such that a number in a field with one of these ``names`` is read as it was written.
+
+    A quote that follows a name's last letter can only close a string, so no text inside a string is touched,
+    and the result is well-formed exactly if ``text`` is.
+    """
+    name = "|".join(map(any_spelling, names))
+    quoted = F.regexp_replace(text, rf'("(?:{name})"\s*+:\s*+)({_RESPELT_NUMBER})', '$1"$2"')
+    # Hardly any document has such a number, and this search is several times faster than the replacement.
+    return F.when(text.rlike(rf":\s*+{_RESPELT_NUMBER}"), quoted).otherwise(text) if name else text
 
 
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant: object, array, string, integer, number, boolean or null."""
+    """The JSON type of a part of a :func:`parse_shape`: object, array, string, integer, number, boolean or null."""
     kind = F.schema_of_variant(value)
     return (
         F.when(kind == "STRING", "string")
-        .when(_has_type(value, _INTEGER_TYPES), "integer")
+        .when(kind == "BIGINT", "integer")
         .when(kind.startswith("OBJECT"), "object")
         .when(kind.startswith("ARRAY"), "array")
         .when(kind == "BOOLEAN", "boolean")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotry.functions.json_text import json_type, parse_untyped
+from ballotry.functions.json_text import json_type, parse_shape
 from ballotry.functions.shares import share
 from ballotry.ingest.signups import message_text
 from ballotry.schemas import INT, PERSON, TEXT, walk
@@ -72,7 +72,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 def _one_person_per_shape(messages: DataFrame) -> DataFrame:
     """Persons come in few shapes, so only one example of each has to be taken apart field by field."""
     with session_options(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        results = F.try_variant_get(parse_untyped(message_text()), "$.results", "array<variant>")
+        results = F.try_variant_get(parse_shape(message_text()), "$.results", "array<variant>")
         persons = messages.select("msg_time", F.explode(results).alias("value"))
         shapes = persons.groupBy(F.schema_of_variant("value").alias("shape")).agg(
             F.first("value").alias("value"),

@@ -48,6 +48,27 @@ def test_broken_documents_hold_nobody(spark):
     assert eligible_voters(messages_of(spark, *BROKEN_DOCUMENTS, b"\xff\xfe")).count() == 0
 
 
+def test_a_document_cannot_seal_itself(spark):
+    whole = document(person())
+    forged = [whole + ',{"sealed":true}] junk', whole + ',{"sealed":true}]} junk', '],"wrapped":[' + whole]
+    triaged = triage(messages_of(spark, *forged))
+    assert column_of(rejected(triaged), "reason") == ["malformed"] * 3 and accepted(triaged).count() == 0
+    assert schema_drift(messages_of(spark, *forged)).count() == 0
+
+
+@pytest.mark.parametrize("neighbour", ["", ", 5"], ids=["regular", "misshapen"])
+def test_a_number_in_a_text_field_keeps_its_spelling(spark, neighbour):
+    values = ["-69.8240", "0.0001", "12345678.5", "1.10", "1e3", "2E+400", "-0", "-0.0", "7", "9" * 40, "true"]
+    values += [json.dumps(text) for text in ('"phone":1.50,', ":1.50,", "1.50")]
+    form = '{"results":[{"ph\\u006fne" :\n%s ,"location":{"coordinates":{"latitude":%s}}}%s],"info":{"version":%s}}'
+    texts = [form % (value, value, neighbour, value) for value in values]
+    read = [json.loads(value, parse_float=str, parse_int=str) for value in values]
+    expected = [(offset, *["true" if value is True else value] * 3) for offset, value in enumerate(read)]
+    archive = flat_archive(messages_of(spark, *texts, *(form % (bad, 1, "", 1) for bad in ("01.5", "1.", "1.5.5"))))
+    archive = archive.where("person_index = 0")
+    assert rows_of(archive, "msg_offset", "phone", "location_coordinates_latitude", "info_version") == expected
+
+
 def test_a_misshapen_person_spoils_no_other(spark):
     neighbours = [5, None, "", [person("nested")], json.dumps(person("spelt")), person("flat", name="Ada")]
     text = document(person("before"), *neighbours, person("after", location__postcode="Q4 7ZX", picture=3))
@@ -181,12 +202,14 @@ def test_drift_is_followed_to_any_depth_and_tells_integers_from_other_numbers(sp
     for _ in range(12):
         deep = {"d": deep}
     odd = {"deep": deep, "whole": 33.0, "huge": 10**25, "dob": {"age": None}, "nat": 1}
-    texts = document(odd), '{"results":[{"twice":1,"twice":2,"power":1e2}]}'
+    odd |= {"vast": 10**40, "key 1234": "5678"}
+    texts = document(odd), '{"results":[{"twice":1,"twice":2,"power":1e2,"long":10000000000000000000.0}]}'
     report = {
         row.field_path: (row.json_type, row.verdict) for row in schema_drift(messages_of(spark, *texts)).collect()
     }
     assert report["deep" + ".d" * 12] == report["huge"] == report["twice"] == ("integer", "undeclared")
-    assert report["whole"] == report["power"] == ("number", "undeclared")
+    assert report["whole"] == report["power"] == report["long"] == ("number", "undeclared")
+    assert (report["vast"], report["key 1234"]) == (("integer", "undeclared"), ("string", "undeclared"))
     assert (report["dob"], report["dob.age"]) == (("object", "ok"), ("null", "ok"))
     assert report["nat"] == ("integer", "mistyped")
 

@@ -15,7 +15,7 @@ from tests.support import plan_of
 
 
 def parses_per_document(frame):
-    return plan_of(frame).count('{"wrapped":')
+    return plan_of(frame).count('{"wrapped_')
 
 
 def columns_read(frame):
