@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotry.session import hot_group_rows
+from ballotry.storage.scratch import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -49,6 +50,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: l
     """
     if hot is None:
         hot = hot_key_hashes(facts, keys)
+        # It is about to be read twice.
+        lookup = materialize(lookup, "lookup") if hot else lookup
     if not hot:
         return facts.join(lookup, list(keys), "left")
     is_hot = has_key_hash(keys, hot)

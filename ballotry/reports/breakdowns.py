@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotry.functions.shares import percent, share, total
+from ballotry.functions.shares import share
 from ballotry.operators.grains import aggregate_at_grains
 from ballotry.operators.ranking import top_rows
 from ballotry.reports.electorate import (
@@ -21,10 +21,9 @@ from ballotry.reports.electorate import (
 def shares_by_state(votes: DataFrame, voters: DataFrame) -> DataFrame:
     """Each candidate's share of the registered voters' votes in every state, beside their share overall."""
     counts = summed_votes(vote_counts_with_traits(votes, voters, "state").where("registered"), "state", "candidate_id")
-    overall = percent(total("vote_count", "candidate_id"), total("vote_count"))
-    return counts.withColumns({"overall_pct": overall, "state_pct": share("vote_count", "state")}).select(
-        "state", "candidate_id", "vote_count", "state_pct", "overall_pct"
-    )
+    overall = summed_votes(counts, "candidate_id").select("candidate_id", share("vote_count").alias("overall_pct"))
+    shares = counts.withColumn("state_pct", share("vote_count", "state")).join(overall, "candidate_id", "left")
+    return shares.select("state", "candidate_id", "vote_count", "state_pct", "overall_pct")
 
 
 def by_state_and_gender(votes: DataFrame, voters: DataFrame) -> DataFrame:

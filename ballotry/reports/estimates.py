@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotry.functions.shares import total
-from ballotry.operators.grains import aggregate_at_grains
 from ballotry.reports.electorate import vote_date
 from ballotry.schemas import BYTES, DATE, LONG, TEXT, record
 from ballotry.session import cores
@@ -19,14 +18,12 @@ _LOG2_REGISTERS = 14
 
 
 def registered_by_state(voters: DataFrame) -> DataFrame:
-    """The rows and the estimated number of different ids, per state and overall."""
+    """The rows and the estimated number of different ids, per state and overall. The total is always there."""
     states = voters.groupBy("state").agg(F.count("*").alias("row_count"), _sketch("id").alias("voters"))
-    return aggregate_at_grains(
-        states,
-        {"state": ["state"], "total": []},
-        F.sum("row_count").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("voters")).alias("approx_voters"),
-    )
+    per_state = states.select(F.lit("state").alias("grain"), "state", "row_count", F.hll_sketch_estimate("voters"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("voters"))
+    overall = states.agg(F.lit("total"), F.lit(None), F.coalesce(F.sum("row_count"), F.lit(0)), estimate)
+    return per_state.union(overall).toDF("grain", "state", "row_count", "approx_voters")
 
 
 def daily_sketches_table(spark: SparkSession, path: str) -> VersionedTable:

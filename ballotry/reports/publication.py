@@ -2,36 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotry.functions.shares import share
 from ballotry.reports.electorate import counted_ballots, join_by_voter, voter_profiles
+from ballotry.storage.scratch import materialize
 
 MIN_PUBLISHED_BALLOTS = 10
 
 _AREA = ("area", "state", "city")
 
-# From the narrowest to the widest: the pool that takes the revealing areas, and the column it gives up.
-_POOLS = {"rest_of_state": "city", "rest_of_country": "state", "withheld": "candidate_id"}
-
 
 def pooled_city_results(
     votes: DataFrame, voters: DataFrame, candidates: DataFrame, min_ballots: int = MIN_PUBLISHED_BALLOTS
 ) -> DataFrame:
     """The counted ballots per area and candidate, in areas that are large and divided enough to keep a secret.
 
-    A city with fewer than ``min_ballots``, or in which all voted alike, joins the rest of its state. Such a
-    rest joins the rest of the country, and if that is still revealing, its candidates are withheld; only in
-    that case can they be worked out from the overall result. Every ballot is in exactly one row.
+    A city with fewer than ``min_ballots``, or in which all voted alike, joins the rest of its state, and such
+    a rest joins the rest of the country. Leaving that out would not hide it, as it is the overall result less
+    the published ones; so if it is still revealing, it takes in the smallest safe area. Candidates are
+    withheld only if the whole electorate is revealing. Every ballot is in exactly one row.
     """
     located = join_by_voter(counted_ballots(votes, voters, candidates), voter_profiles(voters, "state", "city"))
     cells = located.withColumn("area", F.lit("city")).groupBy(*_AREA, "candidate_id").agg(F.count("*").alias("ballots"))
     area = Window.partitionBy(*_AREA)
-    keeps_secret = (F.sum("ballots").over(area) >= min_ballots) & (F.count("*").over(area) > 1)
-    stays = F.col("keeps_secret")
-    for pool, given_up in _POOLS.items():
-        moved = {"area": F.when(stays, F.col("area")).otherwise(pool), given_up: F.when(stays, F.col(given_up))}
-        pooled = cells.withColumn("keeps_secret", keeps_secret).withColumns(moved)
-        cells = pooled.groupBy(*_AREA, "candidate_id").agg(F.sum("ballots").alias("ballots"))
+    size = F.sum("ballots").over(area)
+    reveals = (size < min_ballots) | (F.count("*").over(area) == 1)
+    cells = _pooled(cells, reveals, "rest_of_state", "city")
+    cells = materialize(_pooled(cells, reveals, "rest_of_country", "state"), "areas")
+
+    areas = cells.select(reveals.alias("reveals"), size.alias("size"), *_AREA).distinct()
+    smallest = areas.orderBy(F.desc("reveals"), "size", *_AREA).take(2)
+    if smallest and smallest[0].reveals and len(smallest) == 1:
+        cells = _pooled(cells, reveals, "withheld", "candidate_id")
+    elif smallest and smallest[0].reveals:
+        cover = F.struct(*(F.lit(smallest[1][name]).cast("string").alias(name) for name in _AREA))
+        cells = _pooled(cells, F.struct(*_AREA) == cover, "rest_of_country", "state", "city")
     return cells.withColumn("area_pct", share("ballots", *_AREA))
+
+
+def _pooled(cells: DataFrame, moves: Column, pool: str, *given_up: str) -> DataFrame:
+    """``cells`` with those that ``moves`` picks added up in ``pool``, where the ``given_up`` columns are null."""
+    stays = ~F.col("moves")
+    moved = {name: F.when(stays, F.col(name)) for name in given_up}
+    moved["area"] = F.when(stays, F.col("area")).otherwise(pool)
+    pooled = cells.withColumn("moves", moves).withColumns(moved)
+    return pooled.groupBy(*_AREA, "candidate_id").agg(F.sum("ballots").alias("ballots"))

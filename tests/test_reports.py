@@ -3,6 +3,7 @@
 from ballotry.audits.comparison import row_differences
 from ballotry.audits.duplicates import tally_by_person
 from ballotry.monitoring.consumer import latency_per_hour
+from ballotry.reports.estimates import registered_by_state
 from ballotry.reports.publication import pooled_city_results
 from ballotry.reports.results import changes_of_mind
 from ballotry.schemas import CONSUMER_OFFSET, MESSAGE
@@ -36,6 +37,19 @@ def test_ballots_that_no_pool_can_hide_are_counted_without_their_candidate(spark
     assert pooled(spark, A_small="x", B_small="y") == [("withheld", None, None, None, 2)]
 
 
+def test_the_overall_result_less_the_published_areas_isolates_nobody(spark):
+    assert pooled(spark, A_large="xxxyyy", A_smaller="xxyy", B_lone="y") == [
+        ("city", "A", "large", "x", 3),
+        ("city", "A", "large", "y", 3),
+        ("rest_of_country", None, None, "x", 2),
+        ("rest_of_country", None, None, "y", 3),
+    ]
+
+
+def test_an_empty_register_has_a_total(spark):
+    assert rows_of(registered_by_state(voters_of(spark, []))) == [("total", None, 0, 0)]
+
+
 def test_a_copied_vote_is_no_change_of_mind(spark):
     votes = [vote("copied", "x"), vote("copied", "x"), vote("loyal", "x"), vote("loyal", "y", 1), vote("loyal", "x", 2)]
     votes += [vote("torn", "y"), vote("torn", "x")]
