@@ -1,17 +1,20 @@
-"""Predicting a voter's candidate from their place, gender and age."""
+"""Predicting a voter's candidate from their place, gender and age.
+
+The model is a table of counts, so it holds any number of places and candidate ids. A city's shares are
+shrunk toward its state's and those toward the whole electorate's. Gender and age then each scale a
+candidate's share by how much more that group chooses them, as in naive Bayes.
+"""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import astuple, dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotry.operators.grains import aggregate_at_grains
+from ballotry.operators.lookup import dimension_join
+from ballotry.operators.ranking import top_rows
 from ballotry.reports.electorate import TRAITS, first_ballots, join_by_voter, voter_profiles
 from ballotry.storage.scratch import materialize
 
@@ -19,8 +22,8 @@ log = logging.getLogger(__name__)
 
 # Voters whose id's MD5 begins with one of these digits are kept out of training: 3 in 16.
 _HELD_OUT_DIGITS = ("0", "1", "2")
-# The precision of a Gaussian prior on every weight. It keeps small places close to their state.
-_PRIOR_PRECISION = 10.0
+# The groups that a voter belongs to, and how many ballots' weight the wider group has in each.
+_PRIOR_BALLOTS = {"all": 0, "state": 20, "city": 100, "gender": 20, "age": 20}
 
 
 @dataclass(frozen=True)
@@ -32,66 +35,82 @@ class Accuracy:
     baseline: float | None
 
 
-def predict_choices(votes: DataFrame, voters: DataFrame) -> DataFrame:
-    """Fit a multinomial logistic regression to the ballots that are not held out, and apply it to every id.
+def predict_choices(votes: DataFrame, voters: DataFrame, favourites: int = 10) -> DataFrame:
+    """Count all ballots that are not held out, and predict the choice of every id.
 
     Returns ``voter_id``, ``state``, ``held_out``, ``actual_id``, ``predicted_id`` and its ``confidence``.
+    The guess is among the ``favourites`` of each of the voter's groups; the shares of all others lower its confidence.
     """
     labels = first_ballots(votes).select("voter_id", F.col("candidate_id").alias("actual_id"))
     held_out = F.substring(F.md5("voter_id"), 1, 1).isin(*_HELD_OUT_DIGITS)
     people = join_by_voter(voter_profiles(voters, *TRAITS), labels, "left").withColumn("held_out", held_out)
-    people = materialize(people, "people").withColumn("tokens", _tokens())
-    training = people.where("NOT held_out AND actual_id IS NOT NULL")
-    scored = _fit_and_apply(materialize(training.groupBy("tokens", "actual_id").count(), "cells"), people)
+    people = materialize(people.withColumn("groups", _groups()), "people")
+    trained_id = F.when(~F.col("held_out"), F.col("actual_id")).alias("choice")
+    cells = materialize(people.groupBy("groups", trained_id).count(), "cells")
+    scored = dimension_join(people, materialize(_best_guesses(cells, favourites), "guesses"), ["groups"])
     return scored.select("voter_id", "state", "held_out", "actual_id", "predicted_id", "confidence")
 
 
 def held_out_accuracy(predictions: DataFrame) -> Accuracy:
     """The model beside a baseline that guesses each state's commonest training label. Also logged."""
     hit = F.col("predicted_id") == F.col("actual_id")
-    counts = aggregate_at_grains(
-        predictions.where(F.col("actual_id").isNotNull()),
-        {"state": ["state", "actual_id"], "total": ["actual_id"]},
+    labelled = predictions.where(F.col("actual_id").isNotNull())
+    counts = labelled.groupBy("state", "actual_id").agg(
         F.count_if(~F.col("held_out")).alias("trained"),
         F.count_if("held_out").alias("tested"),
         F.count_if(F.col("held_out") & hit).alias("hits"),
     )
+    counts = materialize(counts, "outcomes")
+    commonest_first = F.struct(-F.col("trained"), "actual_id")
+    totals = counts.groupBy("actual_id").agg(F.sum("trained").alias("trained"))
+    overall = totals.agg(F.min_by("actual_id", commonest_first)).first()[0]
     # A state without training voters is guessed like the whole electorate.
-    commonest_first = F.desc("trained"), "actual_id"
-    overall = F.first("actual_id").over(Window.orderBy(F.col("grain") != "total", *commonest_first))
-    in_state = Window.partitionBy("grain", "state").orderBy(*commonest_first)
-    own = F.first(F.when(F.col("trained") > 0, F.col("actual_id"))).over(in_state)
-    states = counts.withColumn("guess", F.coalesce(own, overall)).where(F.col("grain") == "state")
-    guessed = F.when(F.col("actual_id") == F.col("guess"), F.col("tested")).otherwise(0)
-    tested, hits, guesses = states.agg(F.sum("tested"), F.sum("hits"), F.sum(guessed)).first()
+    like_overall = F.sum(F.when(F.col("actual_id") == overall, F.col("tested")).otherwise(0))
+    guessed = F.when(F.max("trained") > 0, F.min_by("tested", commonest_first)).otherwise(like_overall)
+    states = counts.groupBy("state").agg(F.sum("tested").alias("n"), F.sum("hits").alias("hits"), guessed.alias("base"))
+    tested, hits, guesses = states.agg(F.sum("n"), F.sum("hits"), F.sum("base")).first()
     accuracy = Accuracy(tested, hits / tested, guesses / tested) if tested else Accuracy(0, None, None)
     log.info("Held-out accuracy on %d voters: model %s, baseline %s", *astuple(accuracy))
     return accuracy
 
 
-def _tokens() -> Column:
-    """A profile as the names of its one-hot features. Spellings that differ in case or padding are pooled."""
+def _groups() -> Column:
+    """The names of a profile's groups. Spellings that differ in case or padding are pooled."""
     state, city, gender = (F.lower(F.trim(name)) for name in ("state", "city", "gender"))
     traits = {"state": [state], "city": [state, city], "gender": [gender], "age": [F.floor(F.col("age") / 15)]}
-    return F.array(*[F.concat_ws("|", F.lit(name), *values) for name, values in traits.items()])
-
-
-def _fit_and_apply(cells: DataFrame, people: DataFrame) -> DataFrame:
-    size, lowest, highest = cells.agg(F.sum("count"), F.min("actual_id"), F.max("actual_id")).first()
-    if lowest == highest:
-        only = F.lit(lowest).cast("string")
-        return people.withColumns({"predicted_id": only, "confidence": F.when(only.isNotNull(), 1.0)})
-    indexer = StringIndexer(inputCol="actual_id", outputCol="label", stringOrderType="alphabetAsc").fit(cells)
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features").fit(cells)
-    regression = LogisticRegression(
-        family="multinomial",
-        weightCol="count",
-        regParam=_PRIOR_PRECISION / size,
-        standardization=False,
-        maxIter=40,
-        tol=1e-5,
+    return F.array(*[F.concat_ws("|", F.lit(kind), *traits.get(kind, [])) for kind in _PRIOR_BALLOTS])
+
+
+def _best_guesses(cells: DataFrame, favourites: int) -> DataFrame:
+    """The ``predicted_id`` and its ``confidence`` for each combination of ``groups``."""
+    ballots = cells.where(F.col("choice").isNotNull()).select(F.explode("groups").alias("group"), "choice", "count")
+    counts = materialize(ballots.groupBy("group", "choice").agg(F.sum("count").alias("chosen")), "choices")
+    leading = top_rows(counts, ["group"], [F.desc("chosen"), "choice"], favourites)
+    sizes = counts.groupBy("group").agg(F.sum("chosen").alias("size"))
+    groups = materialize(sizes.join(leading.groupBy("group").agg(F.collect_list("choice").alias("top")), "group"), "top")
+
+    members = cells.select("groups").distinct().select("groups", F.posexplode("groups").alias("kind", "group"))
+    contests = dimension_join(members, groups, ["group"]).groupBy("groups").agg(
+        F.array_distinct(F.flatten(F.collect_list("top"))).alias("choices"),
+        F.collect_list(F.struct("kind", "group", "size")).alias("parts"),
+    )
+    terms = contests.withColumn("choice", F.explode("choices")).select("groups", "choice", F.inline("parts"))
+
+    def share(kind: str, wider: Column) -> Column:
+        is_kind, weight = F.col("kind") == list(_PRIOR_BALLOTS).index(kind), _PRIOR_BALLOTS[kind]
+        chosen, size = (F.coalesce(F.max(F.when(is_kind, F.col(name))), F.lit(0)) for name in ("chosen", "size"))
+        return (chosen + weight * wider) / (size + weight)
+
+    overall = share("all", F.lit(0.0))
+    local = share("city", share("state", overall))
+    score = local * share("gender", overall) / overall * share("age", overall) / overall
+    scored = dimension_join(terms, counts, ["group", "choice"]).groupBy("groups", "choice")
+    others = F.greatest(1 - F.sum("local"), F.lit(0.0))
+    return (
+        scored.agg(local.alias("local"), score.alias("score"))
+        .groupBy("groups")
+        .agg(
+            F.min_by("choice", F.struct(-F.col("score"), "choice")).alias("predicted_id"),
+            (F.max("score") / (F.sum("score") + others)).alias("confidence"),
+        )
     )
-    model = regression.fit(vectorizer.transform(indexer.transform(cells)))
-    scored = model.transform(vectorizer.transform(people)).withColumn("chances", vector_to_array(F.col("probability")))
-    predicted = F.lit(indexer.labels)[F.col("prediction").cast("int")]
-    return scored.withColumns({"predicted_id": predicted, "confidence": F.array_max("chances")})

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballotry.operators.lookup import dimension_join
+from ballotry.operators.numbering import number_rows
 from ballotry.reports.electorate import first_ballots, join_by_voter, voter_profiles
-from ballotry.storage.scratch import materialize
+from ballotry.schemas import record
+from ballotry.storage.scratch import materialize, scratch_folder
 
 _MAX_STARTS = 20
 
@@ -21,35 +24,50 @@ def city_segments(votes: DataFrame, voters: DataFrame, segments: int = 4, min_ba
     """
     ballots = join_by_voter(first_ballots(votes), voter_profiles(voters, "state", "city").dropna())
     counts = materialize(ballots.groupBy("state", "city", "candidate_id").count(), "city-ballots")
-    segmented = _assign_segments(materialize(_points(counts, min_ballots), "city-points"), segments)
-
-    coordinates = segmented.select("segment", F.posexplode("point"))
-    axes = coordinates.groupBy("segment", "pos").agg(F.avg("col").alias("mean"))
-    means = axes.groupBy("segment").agg(F.array_sort(F.collect_list(F.struct("pos", "mean")))["mean"].alias("mean"))
-    squares = F.zip_with("point", "mean", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return segmented.join(means, "segment").select("state", "city", "ballots", "segment", distance.alias("distance"))
+    segmented = materialize(_assign_segments(_points(counts, min_ballots), segments).drop("features"), "segments")
+    return _with_distances(segmented)
 
 
 def _points(counts: DataFrame, min_ballots: int) -> DataFrame:
-    by_candidate = counts.groupBy("state", "city").pivot("candidate_id").sum("count")
-    # Candidate ids make poor column names: they may differ only in case, or hold dots.
-    axes = [f"axis_{n}" for n in range(len(by_candidate.columns) - 2)]
-    cities = by_candidate.toDF("state", "city", *axes).fillna(0)
-    cities = cities.withColumn("counts", F.array(*axes).cast("array<long>"))
-    ballots = F.aggregate("counts", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-    large = cities.withColumn("ballots", ballots).where(F.col("ballots") >= min_ballots)
-    point = F.transform("counts", lambda count: count / F.col("ballots"))
-    return large.select("state", "city", "ballots", point.alias("point"))
+    """Each large city's ``point`` as its coordinates that are not 0, and the same as the sparse vector ``features``."""
+    axes, dimensions = number_rows(counts.select("candidate_id").distinct().orderBy("candidate_id"), "axis")
+    numbered = dimension_join(counts, axes, ["candidate_id"]).withColumn("axis", F.col("axis").cast("int"))
+    cities = numbered.groupBy("state", "city").agg(
+        F.sum("count").alias("ballots"), F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts")
+    )
+    point = F.transform("counts", lambda own: F.struct(own["axis"], (own["count"] / F.col("ballots")).alias("fraction")))
+    points = cities.where(F.col("ballots") >= min_ballots).select("state", "city", "ballots", point.alias("point"))
+    # No SQL function makes a sparse vector, but this is how Parquet stores one.
+    stored = f"named_struct('type', 0Y, 'size', {dimensions}, 'indices', point.axis, 'values', point.fraction)"
+    path = scratch_folder(counts.sparkSession, "city-points").path
+    points.withColumn("features", F.expr(stored)).write.parquet(path)
+    return counts.sparkSession.read.schema(record(points.schema, features=VectorUDT())).parquet(path)
+
+
+def _with_distances(segmented: DataFrame) -> DataFrame:
+    coordinates = segmented.select("state", "city", "ballots", "segment", F.inline("point"))
+    sums = coordinates.groupBy("segment", "axis").agg(F.sum("fraction").alias("total"))
+    means = sums.join(F.broadcast(segmented.groupBy("segment").count()), "segment")
+    means = materialize(means.select("segment", "axis", (F.col("total") / F.col("count")).alias("mean")), "means")
+    square = F.col("mean") ** 2
+    wholes = means.groupBy("segment").agg(F.count("*").alias("all_axes"), F.sum(square).alias("all_squares"))
+    cities = dimension_join(coordinates, means, ["segment", "axis"]).groupBy("state", "city", "ballots", "segment").agg(
+        F.count("*").alias("axes"),
+        F.sum(square).alias("squares"),
+        F.sum((F.col("fraction") - F.col("mean")) ** 2).alias("apart"),
+    )
+    # On the axes where a city has no ballot, it is as far from the mean as the mean is from 0.
+    elsewhere = F.when(F.col("axes") < F.col("all_axes"), F.col("all_squares") - F.col("squares"))
+    distance = F.sqrt(F.col("apart") + F.greatest(elsewhere, F.lit(0.0))).alias("distance")
+    return cities.join(F.broadcast(wholes), "segment").select("state", "city", "ballots", "segment", distance)
 
 
 def _assign_segments(points: DataFrame, segments: int) -> DataFrame:
     wanted = points.select("point").distinct().limit(segments).count()
     if wanted < 2:
         return points.withColumn("segment", F.lit(0))
-    vectors = points.withColumn("features", array_to_vector("point"))
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=wanted, seed=seed, maxIter=100, tol=1e-4, predictionCol="segment").fit(vectors)
+        model = KMeans(k=wanted, seed=seed, maxIter=100, tol=1e-4, predictionCol="segment").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            return model.transform(vectors).drop("features")
+            return model.transform(points)
     raise RuntimeError(f"k-means left one of {wanted} segments empty in each of {_MAX_STARTS} starts")

@@ -1,25 +1,33 @@
 """Ranking voters by how unusual their sign-ups and votes are, as a work list for a fraud team.
 
-The score is histogram-based (Goldstein and Dengel, 2012): every signal is put into coarse bins, and a
-voter's score adds up how surprising each of their bins is, in bits. It needs no labels, and it can say why.
+The score is histogram-based (Goldstein and Dengel, 2012), needs no labels and can say why. A signal of
+conduct counts by how few voters reach at least that value, in bits. The tail of a histogram cannot tell
+a hundred votes from ten thousand, so a voter's count of votes also earns bits for each doubling. Flaws in a
+record mostly come from sloppy input, and are scored apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+import math
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotry.audits.duplicates import normalised_contacts
-from ballotry.functions.shares import total
 from ballotry.functions.times import epoch_seconds, leading_date
-from ballotry.operators.lookup import lookup_join
+from ballotry.operators.lookup import dimension_join, lookup_join
+from ballotry.operators.ordered import ordered_groups, running_sum
 from ballotry.reports.electorate import join_by_voter
 from ballotry.schemas import VOTER
 from ballotry.storage.scratch import materialize
 
 
 def suspicion_scores(voters: DataFrame, votes: DataFrame) -> DataFrame:
-    """Every registered id with its ``score``, its ``place`` from the most unusual, and its ``main_signal``."""
+    """Every registered id with the ``score`` of its conduct, its ``place`` from the most unusual and its
+    ``main_signal``, and with the ``data_score`` and ``data_signal`` of the flaws in its records.
+    """
     behaviour = votes.groupBy("voter_id").agg(
         F.count("*").alias("vote_count"),
         (F.min(F.xxhash64("candidate_id")) != F.max(F.xxhash64("candidate_id"))).alias("switched"),
@@ -27,21 +35,32 @@ def suspicion_scores(voters: DataFrame, votes: DataFrame) -> DataFrame:
     )
     facts = join_by_voter(join_by_voter(_signup_facts(voters), _contact_sharing(voters), "left"), behaviour, "left")
     facts = facts.fillna({"vote_count": 0, "switched": False, "voting_seconds": 0, "sharing_ids": 1})
-    bins = {
+    conduct = {
         "signups": _magnitude("signups"),
-        "changed_details": F.col("changed").cast("int"),
-        "missing_fields": F.col("missing_fields"),
-        "age_against_birth_date": F.col("implied_year"),
-        "street_length": F.floor(_magnitude("street_length") / 3),
+        "changed_details": F.col("changed"),
         "shared_contact": _magnitude("sharing_ids"),
-        "vote_count": _magnitude("vote_count"),
-        "switched_candidate": F.col("switched").cast("int"),
+        "vote_count": F.greatest(_magnitude("vote_count"), F.lit(1)),
+        "switched_candidate": F.col("switched"),
         "voting_span": F.ceil(_magnitude("voting_seconds") / 6),
     }
-    pattern = F.struct(*[value.alias(name) for name, value in bins.items()]).alias("pattern")
-    people = materialize(facts.select("voter_id", "signups", "vote_count", "sharing_ids", pattern), "signals")
-    scored = lookup_join(people, _score_patterns(people, list(bins)), ["pattern"])
-    return scored.select("voter_id", "score", "place", "main_signal", "signups", "vote_count", "sharing_ids")
+    flaws = {
+        "missing_fields": F.col("missing_fields"),
+        "age_against_birth_date": F.coalesce("implied_year", F.lit(0)),
+        "street_length": F.floor(_magnitude("street_length") / 3),
+    }
+    bins = F.struct(*[value.cast("int").alias(name) for name, value in (conduct | flaws).items()]).alias("bins")
+    people = materialize(facts.select("voter_id", "signups", "vote_count", "sharing_ids", bins), "signals")
+    histograms = _histograms(people)
+    conduct_bits = {name: _tail_bits(histograms[name]) for name in conduct}
+    conduct_bits["vote_count"] = _with_doublings(conduct_bits["vote_count"])
+    scored = people.select(
+        "*",
+        *_total_and_strongest(conduct_bits, "score", "main_signal"),
+        *_total_and_strongest({name: _bin_bits(histograms[name]) for name in flaws}, "data_score", "data_signal"),
+    )
+    return dimension_join(scored, _places(scored), ["score"]).select(
+        "voter_id", "score", "place", "main_signal", "signups", "vote_count", "sharing_ids", "data_score", "data_signal"
+    )
 
 
 def _magnitude(count: str) -> Column:
@@ -71,13 +90,41 @@ def _contact_sharing(voters: DataFrame) -> DataFrame:
     return shared.groupBy(F.col("id").alias("voter_id")).agg(F.max("holders").alias("sharing_ids"))
 
 
-def _score_patterns(people: DataFrame, signals: list[str]) -> DataFrame:
-    """Score and rank the combinations of bins that occur, which are few however many voters there are."""
-    patterns = people.groupBy("pattern").agg(F.count("*").alias("voters")).withColumn("everybody", total("voters"))
-    bits = {name: F.log2(F.col("everybody") / total("voters", f"pattern.{name}")) for name in signals}
-    strongest = F.greatest(*[F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in signals])
-    score = sum(map(F.col, signals))
-    scored = patterns.withColumns(bits).withColumns({"score": score, "main_signal": strongest["name"]})
-    at_least_as_unusual = F.sum("voters").over(Window.orderBy(F.desc("score")))
-    place = at_least_as_unusual - total("voters", "score") + 1
-    return scored.select("pattern", "score", place.alias("place"), "main_signal")
+def _histograms(people: DataFrame) -> dict[str, dict[int, int]]:
+    """The voters in each bin of each signal. No signal has more than 10,000 bins."""
+    histograms = defaultdict(dict)
+    counts = people.select("bins.*").unpivot([], None, "signal", "bin").groupBy("signal", "bin").count()
+    for signal, number, voters in counts.collect():
+        histograms[signal][number] = voters
+    return histograms
+
+
+def _bin_bits(histogram: dict[int, int]) -> dict[int, float]:
+    everybody = sum(histogram.values())
+    return {number: math.log2(everybody / voters) for number, voters in histogram.items()}
+
+
+def _tail_bits(histogram: dict[int, int]) -> dict[int, float]:
+    everybody = sum(histogram.values())
+    tails = {number: sum(voters for other, voters in histogram.items() if other >= number) for number in histogram}
+    return {number: math.log2(everybody / voters) for number, voters in tails.items()}
+
+
+def _with_doublings(bits: dict[int, float]) -> dict[int, float]:
+    """Each doubling after the first is taken to be as surprising as voting more than once is."""
+    first = min((value for number, value in bits.items() if number >= 2), default=0.0)
+    return {number: value + first * max(number - 2, 0) for number, value in bits.items()}
+
+
+def _total_and_strongest(bits: dict[str, dict[int, float]], total_name: str, signal_name: str) -> list[Column]:
+    own = {name: F.from_json(F.lit(json.dumps(table)), "map<string,double>") for name, table in bits.items()}
+    own = {name: table[F.col("bins")[name].cast("string")] for name, table in own.items()}
+    strongest = F.greatest(*[F.struct(value.alias("bits"), F.lit(name).alias("name")) for name, value in own.items()])
+    return [sum(own.values()).alias(total_name), F.when(strongest["bits"] > 0, strongest["name"]).alias(signal_name)]
+
+
+def _places(scored: DataFrame) -> DataFrame:
+    """For each ``score``: 1 plus the number of voters with a higher one."""
+    scores = materialize(scored.groupBy("score").count().withColumn("lower", -F.col("score")), "scores")
+    ranked = ordered_groups(scores, [], ["lower"]).scan(so_far=running_sum(F.col("count"))).rows()
+    return ranked.select("score", (F.col("so_far") - F.col("count") + 1).alias("place"))

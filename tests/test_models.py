@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -91,17 +92,34 @@ def test_there_are_no_more_segments_than_different_results(spark, choices, segme
     assert column_of(found, "distance") == [0] * len(choices)
 
 
+def test_the_models_take_twenty_thousand_candidate_ids(spark):
+    voters = voters_of(spark, [voter(f"v{n}", city=f"c{n % 8}") for n in range(24_000)])
+    votes = votes_of(spark, [vote(f"v{n}", f"junk{n}" if n < 20_000 else "wxyz"[n % 4]) for n in range(24_000)])
+    cities = rows_of(city_segments(votes, voters), "city", "segment", "distance")
+    assert [row[1] for row in cities[:4]] == [row[1] for row in cities[4:]] and len({row[1] for row in cities}) == 4
+    assert [row[2] for row in cities] == pytest.approx([math.sqrt(5000) / 6000] * 8)
+    guesses = rows_of(predict_choices(votes, voters), "voter_id", "predicted_id", "confidence")
+    assert all(guess == "wxyz"[int(name[1:]) % 4] and 0.1 < chance < 0.25 for name, guess, chance in guesses)
+
+
 def test_planted_frauds_come_first_with_their_reason(spark):
     voters = [voter(f"v{n}") for n in range(300)] + [voter("stuck"), voter("too old", age=140)]
     voters += [voter(f"ring{n}", email=" Ring@mail.example"[n % 2 :]) for n in range(4)]
     votes = [vote(row["id"], "x") for row in voters[30:]] + [vote("stuck", "x")] * 200
     ranked = suspicion_scores(voters_of(spark, voters), votes_of(spark, votes)).orderBy("place").collect()
-    assert {row.voter_id: row.main_signal for row in ranked[:6]} == {
+    assert {row.voter_id: row.main_signal for row in ranked[:5]} == {
         "stuck": "vote_count",
-        "too old": "age_against_birth_date",
         **{f"ring{n}": "shared_contact" for n in range(4)},
     }
     assert ranked[0].score > math.log2(len(voters)) and ranked[-1].score < 1
+    most_flawed = max(ranked, key=lambda row: row.data_score)
+    assert (most_flawed.voter_id, most_flawed.data_signal, most_flawed.score) == ("too old", "age_against_birth_date", 0)
+
+
+def test_the_ids_that_flood_the_votes_lead_the_list(spark, sample_dir):
+    scored = score_suspicious_voters(spark, str(Path(sample_dir).with_name("sf0.1")))
+    flooding = scored.orderBy(scored.vote_count.desc()).take(5)
+    assert flooding[0].place == 1 and max(row.place for row in flooding) <= 10
 
 
 def test_every_voter_is_scored_once_and_placed_by_score(spark, data_dir):
