@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotry.session import hot_group_rows
+from ballotry.session import hot_group_rows, shuffle_partitions
 from ballotry.storage.scratch import materialize
 
 MAX_BROADCAST_ROWS = 200_000
@@ -40,6 +40,12 @@ def semi_join(facts: DataFrame, wanted: DataFrame) -> DataFrame:
     return marked.where("_wanted").select(*facts.columns)
 
 
+def anti_join(facts: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The ``facts`` that :func:`semi_join` leaves out."""
+    marked = dimension_join(facts, unwanted.withColumn("_unwanted", F.lit(True)), unwanted.columns)
+    return marked.where(F.col("_unwanted").isNull()).select(*facts.columns)
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: list[int] | None = None) -> DataFrame:
     """Left-join ``facts`` to ``lookup``, which has at most one row per key.
 
@@ -59,9 +65,17 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: l
     return facts.where(~is_hot).join(lookup, list(keys), "left").unionByName(in_place)
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of the keys that a sample shows to have too many rows for one task."""
-    threshold = hot_group_rows(rows.sparkSession)
+def balanced_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`lookup_join` for ``facts`` that are cheap to count, in which a key is hot from a task's fair share on."""
+    spark = facts.sparkSession
+    fair_share = max(facts.count() // shuffle_partitions(spark), 4 * _SAMPLED_ROWS_OF_A_HOT_KEY)
+    hot = hot_key_hashes(facts, keys, min(fair_share, hot_group_rows(spark)))
+    return lookup_join(facts, materialize(lookup, "lookup") if hot else lookup, keys, hot)
+
+
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], threshold: int | None = None) -> list[int]:
+    """The ``xxhash64`` of the keys that a sample shows to have too many rows for one task: ``threshold`` or more."""
+    threshold = threshold or hot_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / threshold)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     hottest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)

@@ -20,9 +20,22 @@ def number_rows(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     Each task numbers its own rows and writes them down, so no retry can number them differently.
     One count per task then tells where each task's numbers begin.
     """
-    pinned = materialize(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    return _made_gapless(materialize(rows.withColumn(name, F.monotonically_increasing_id()), "numbered"), name)
+
+
+def number_in_passing(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Like :func:`number_rows` for rows that are about to be written anyway, and so are only counted here.
+
+    This relies on each task getting as many rows as it did for the count. The caller must check that what it
+    wrote has n rows and no null number, which together prove that the numbers are gapless.
+    """
+    return _made_gapless(rows.withColumn(name, F.monotonically_increasing_id()), name)
+
+
+def _made_gapless(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     task = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(pinned.groupBy(task).count().collect())
+    sizes = dict(rows.groupBy(task).count().collect())
     starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=-1) + 1)), initial=0))
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), task)
-    return pinned.withColumn(name, start + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)), starts[-1]
+    bounds = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
+    number = F.get(bounds, task) + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
+    return rows.withColumn(name, F.when(number < F.get(bounds, task + 1), number)), starts[-1]

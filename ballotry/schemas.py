@@ -109,15 +109,19 @@ VOTE = record(voter_id=TEXT, candidate_id=TEXT, voting_time=TIME)
 
 @dataclass(frozen=True)
 class StoreTable:
-    """A table of the store. Its sort key orders the rows; it does not make them unique."""
+    """A table of the store. Its sort key orders the rows; it does not make them unique.
+
+    ``by_date`` names a date by which Parquet stores divide the table, and the time column that it comes from.
+    """
 
     name: str
     schema: T.StructType
     sort_key: tuple[str, ...]
     required: tuple[str, ...] = ()
+    by_date: tuple[str, str] | None = None
 
 
 CANDIDATES = StoreTable("candidates", CANDIDATE, sort_key=("id",), required=("id", "first_name", "last_name"))
 VOTERS = StoreTable("voters", VOTER, sort_key=("id",), required=("id", "first_name", "last_name"))
-VOTES = StoreTable("votes", VOTE, sort_key=("voter_id", "candidate_id"))
+VOTES = StoreTable("votes", VOTE, sort_key=("voter_id", "candidate_id"), by_date=("vote_date", "voting_time"))
 STORE_TABLES = (CANDIDATES, VOTERS, VOTES)

@@ -1,19 +1,16 @@
-"""The store in an SQL database, reached over JDBC."""
+"""The store in tables of its own in an SQL database."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotry.schemas import ORIGIN, STORE_TABLES, StoreTable
+from ballotry.storage.jdbc import Jdbc, quoted
 from ballotry.storage.store import check_database_name, conform
 from ballotry.storage.tables import Batch, check_run_id
 
@@ -22,8 +19,8 @@ log = logging.getLogger(__name__)
 _WRITE_ATTEMPTS = 3
 _COPIES_PER_CHUNK = 1000
 
-# The columns that identify a row of a batch, with their type and their value in rows that no batch wrote.
-_BATCH_COLUMNS = {"run_id": ("VARCHAR(128)", "''"), "batch_id": ("BIGINT", "0"), "row_key": ("VARCHAR(32)", "''")}
+# The columns that identify a row of a batch.
+_BATCH_COLUMNS = {"run_id": "VARCHAR(128)", "batch_id": "BIGINT", "row_key": "VARCHAR(32)"}
 
 
 @dataclass(frozen=True)
@@ -35,6 +32,7 @@ class Dialect:
     namespace: str = "SCHEMA"
     nullable: str = "{}"
     ending: str = ', PRIMARY KEY ("run_id", "batch_id", "row_key"))'
+    has_indexes: bool = True
 
 
 # By the second word of the JDBC URL; any other database gets the defaults above.
@@ -46,6 +44,7 @@ DIALECTS = {
         namespace="DATABASE",
         nullable="Nullable({})",
         ending=') ENGINE = ReplacingMergeTree ORDER BY ({sort_key}, "run_id", "batch_id", "row_key")',
+        has_indexes=False,
     ),
 }
 
@@ -58,63 +57,44 @@ def create_table_statement(table: StoreTable, database: str, dialect: Dialect) -
         kind = kinds[field.dataType.simpleString()]
         filled = field.name in (*table.required, *table.sort_key)
         columns.append(f'"{field.name}" ' + (f"{kind} NOT NULL" if filled else dialect.nullable.format(kind)))
-    columns += [f'"{name}" {kind} NOT NULL' for name, (kind, _) in _BATCH_COLUMNS.items()]
-    ending = dialect.ending.format(sort_key=", ".join(f'"{name}"' for name in table.sort_key))
+    columns += [f'"{name}" {kind} NOT NULL' for name, kind in _BATCH_COLUMNS.items()]
+    ending = dialect.ending.format(sort_key=quoted(table.sort_key))
     return f'CREATE TABLE "{database}"."{table.name}" ({", ".join(columns)}{ending}'
 
 
+def of_batch(batch: Batch) -> str:
+    """The SQL condition for the rows of a batch."""
+    return f""""run_id" = '{batch.run_id}' AND "batch_id" = {batch.batch_id:d}"""
+
+
 class DatabaseStore:
-    """A store whose tables live in an SQL database. A failed connection raises here, before any work.
+    """A store whose tables live in an SQL database. For tables that exist already, see ``ExistingDatabase``.
 
     Spark commits each task on its own, so a failed batch may be stored in part. Every row therefore
     carries a key that is the same in each attempt, and an append inserts only the keys that are missing.
-    ``properties`` are JDBC connection properties such as ``user`` and ``password``; no more than
-    ``connections`` tasks read or write a table at a time.
+    The keys are hashes and have an index, so ranges of them divide any table evenly between its readers.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        database: str,
-        properties: Mapping[str, str] | None = None,
-        connections: int = 8,
-    ):
-        self.spark = spark
+    def __init__(self, jdbc: Jdbc, database: str):
+        self.jdbc = jdbc
         self.database = check_database_name(database)
-        self._url = url
-        self._properties = dict(properties or {})
-        self._connections = connections
-        with self._connection():
-            self._dialect = DIALECTS.get(url.split(":")[1], Dialect())
-
-    def create(self) -> None:
-        with self._connection() as connection:
-            catalog, statement = connection.getMetaData(), connection.createStatement()
-            if self.database not in _values(catalog.getSchemas(), "TABLE_SCHEM"):
-                statement.execute(f'CREATE {self._dialect.namespace} "{self.database}"')
-            for table in STORE_TABLES:
-                found = catalog.getTables(None, self.database, table.name, None)
-                if self.database not in _values(found, "TABLE_SCHEM"):
-                    statement.execute(create_table_statement(table, self.database, self._dialect))
-
-    def adopt_tables(self) -> None:
-        """Add the batch columns to tables that were created elsewhere with only the declared ones.
-
-        Their rows and keys stay. A replayed batch is then recognised as in any other table, but without a
-        unique key over these columns a task that is lost just after its commit can insert its rows twice.
-        """
-        with self._connection() as connection:
-            catalog, statement = connection.getMetaData(), connection.createStatement()
-            for table in STORE_TABLES:
-                present = _values(catalog.getColumns(None, self.database, table.name, None), "COLUMN_NAME")
-                for name, (kind, default) in _BATCH_COLUMNS.items():
-                    if name not in present:
-                        column = f'"{name}" {kind} NOT NULL DEFAULT {default}'
-                        statement.execute(f"ALTER TABLE {self._name(table)} ADD COLUMN {column}")
+
+    def create(self, *further_tables: StoreTable) -> None:
+        dialect = DIALECTS.get(self.jdbc.product, Dialect())
+        if self.database not in self.jdbc.schemas():
+            self.jdbc.execute(f'CREATE {dialect.namespace} "{self.database}"')
+        present = self.jdbc.tables(self.database)
+        for table in (*STORE_TABLES, *further_tables):
+            if table.name not in present:
+                index = [f'CREATE INDEX "{table.name}_by_key" ON {self.name(table)} ("row_key")'] * dialect.has_indexes
+                self.jdbc.execute(create_table_statement(table, self.database, dialect), *index)
+
+    def name(self, table: StoreTable) -> str:
+        """The table as SQL names it."""
+        return quoted([self.database, table.name], ".")
 
     def read(self, table: StoreTable) -> DataFrame:
-        return self._scan(table).select(*table.schema.names)
+        return self.jdbc.scan(self.name(table), '"row_key"').select(*table.schema.names)
 
     def append(self, table: StoreTable, rows: DataFrame, batch: Batch) -> None:
         keyed = batch.stamp(_with_row_keys(conform(rows, table)).select(*table.schema.names, "row_key"))
@@ -127,65 +107,21 @@ class DatabaseStore:
                     raise
                 log.warning("Attempt %d to append %s to %s failed", attempt, batch, table.name)
 
-    def last_batch(self, table: StoreTable, run_id: str) -> int:
-        query = f"""SELECT "batch_id" FROM {self._name(table)} WHERE "run_id" = '{check_run_id(run_id)}'
+    def last_batch(self, table: StoreTable, run_id: str, condition: str = "1 = 1") -> int:
+        query = f"""SELECT "batch_id" FROM {self.name(table)} WHERE "run_id" = '{check_run_id(run_id)}' AND {condition}
                     ORDER BY "batch_id" DESC"""
-        return self._first_number(query, default=-1)
+        return self.jdbc.first_number(query, default=-1)
+
+    def has_rows(self, table: StoreTable, condition: str) -> bool:
+        return bool(self.jdbc.first_number(f"SELECT 1 FROM {self.name(table)} WHERE {condition}", default=0))
 
     def _insert_missing(self, table: StoreTable, keyed: DataFrame, batch: Batch) -> None:
-        of_batch = f""""run_id" = '{batch.run_id}' AND "batch_id" = {batch.batch_id:d}"""
-        if self._first_number(f"SELECT 1 FROM {self._name(table)} WHERE {of_batch}", default=0):
-            keyed = keyed.join(self._scan(table, of_batch).select("row_key"), "row_key", "left_anti")
+        if self.has_rows(table, of_batch(batch)):
+            stored = self.jdbc.scan(self.name(table), '"row_key"', of_batch(batch))
+            keyed = keyed.join(stored.select("row_key"), "row_key", "left_anti")
         # Each connection fills its own stretches of the primary key in order, so they do not compete for pages.
-        in_order = keyed.repartition(self._connections, F.substring("row_key", 1, 3)).sortWithinPartitions("row_key")
-        in_order.write.jdbc(self._url, self._name(table), "append", {"batchsize": "10000", **self._properties})
-
-    def _scan(self, table: StoreTable, condition: str = "1 = 1") -> DataFrame:
-        """Row keys are hashes, so equal ranges of them split any table evenly between the readers."""
-        bounds = ["", *(f"{n * 0x10000 // self._connections:04x}" for n in range(1, self._connections)), "g"]
-        ranges = [
-            f"""{condition} AND "row_key" >= '{low}' AND "row_key" < '{high}'""" for low, high in pairwise(bounds)
-        ]
-        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self._properties}
-        # Some databases cannot compare long text, and others compare it by their own collation.
-        options["pushDownPredicate"] = "false"
-        return self.spark.read.jdbc(self._url, self._name(table), predicates=ranges, properties=options)
-
-    def _first_number(self, query: str, default: int) -> int:
-        with self._connection() as connection:
-            statement = connection.createStatement()
-            statement.setMaxRows(1)
-            found = statement.executeQuery(query)
-            return found.getLong(1) if found.next() else default
-
-    @contextmanager
-    def _connection(self) -> Iterator[Any]:
-        jvm = self.spark._jvm
-        properties = jvm.java.util.Properties()
-        for key, value in self._properties.items():
-            properties.setProperty(key, value)
-        try:
-            if "driver" in self._properties:
-                # Makes a class that came with --jars or --packages known to DriverManager.
-                registry = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
-                registry.register(self._properties["driver"])
-            connection = jvm.java.sql.DriverManager.getConnection(self._url, properties)
-        except Py4JJavaError as error:
-            raise ConnectionError(f"Cannot connect to the database {self.database}") from error
-        try:
-            yield connection
-        finally:
-            connection.close()
-
-    def _name(self, table: StoreTable) -> str:
-        return f'"{self.database}"."{table.name}"'
-
-
-def _values(result_set: Any, column: str) -> list[str]:
-    values = []
-    while result_set.next():
-        values.append(result_set.getString(column))
-    return values
+        dealt = keyed.repartition(self.jdbc.connections, F.substring("row_key", 1, 3))
+        self.jdbc.insert(self.name(table), dealt.sortWithinPartitions("row_key"))
 
 
 def _with_row_keys(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator
@@ -63,6 +64,15 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def count(self, pattern: str) -> int:
+        """The number of entries whose names match a glob ``pattern``."""
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(self._file_system.listStatus(self._hadoop_path, matching))
+
+    def set_time(self, millis: int) -> None:
+        """Set the modification time, which decides the order in which a stream takes files."""
+        self._file_system.setTimes(self._hadoop_path, millis, -1)
+
     def highest_number(self) -> int:
         """The highest number among the entries' names, -1 without any."""
         return max((int(name) for name in self.names() if name.isdigit()), default=-1)
@@ -75,6 +85,13 @@ class Folder:
         if not moved or (target / self._hadoop_path.getName()).exists():
             raise FileExistsError(f"{target.path} was written by another job")
 
+    def copy_to(self, target: Folder) -> None:
+        """Copy a small file to ``target``, which must not exist."""
+        files, settings = self._file_system, self.spark._jsc.hadoopConfiguration()
+        with target.written_atomically() as draft:
+            copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+            copy(files, self._hadoop_path, files, draft._hadoop_path, False, settings)
+
     @contextmanager
     def written_atomically(self) -> Iterator[Folder]:
         """Yield a hidden sibling to write to; it takes this name when the block ends without error."""
@@ -128,9 +145,22 @@ class Versions:
     def note(self, number: int) -> dict:
         return (self.folder / number).read_note(self._NOTE)
 
+    def labelled(self, label: str) -> int | None:
+        """The number of the version that was added with ``label``, if any."""
+        number, note = self.latest()
+        return number if note.get("label") == label else self.folder.read_note(self._index_entry(label))
+
     @contextmanager
-    def adding(self, number: int, note: dict) -> Iterator[Folder]:
+    def adding(self, number: int, note: dict, label: str | None = None) -> Iterator[Folder]:
         """Yield a folder to write the version's files to. The block may still add to ``note``."""
+        # A label appears together with its version, and enters the index before the next one does.
+        previous = self.note(number - 1).get("label") if number else None
+        if previous is not None and not (self.folder / self._index_entry(previous)).exists():
+            self.folder.write_note(self._index_entry(previous), number - 1)
         with (self.folder / number).written_atomically() as draft:
             yield draft
-            draft.write_note(self._NOTE, note)
+            draft.write_note(self._NOTE, note | {"label": label})
+
+    @staticmethod
+    def _index_entry(label: str) -> str:
+        return f"_labels/{hashlib.sha256(label.encode()).hexdigest()}"

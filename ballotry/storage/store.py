@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import re
 from functools import reduce
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ballotry.schemas import BOOLEAN, INT, STORE_TABLES, TEXT, StoreTable, record
 from ballotry.session import local_frame
+from ballotry.storage.catalog import CatalogTable, properties_clause
 from ballotry.storage.folders import Folder
-from ballotry.storage.tables import Batch, BatchTable
+from ballotry.storage.tables import Batch
 
 _COLUMN = record(table_name=TEXT, column_name=TEXT, ordinal=INT, data_type=TEXT, required=BOOLEAN, key_ordinal=INT)
 
 
+@runtime_checkable
 class Store(Protocol):
     """What the jobs need from a store, be it Parquet tables or an SQL database."""
 
@@ -57,7 +59,8 @@ class ParquetStore:
     """The store as Parquet tables in the session's catalog, for Spark SQL and the tools that connect to it.
 
     Every file is sorted by its table's key, so a lookup by id skips most row groups. Files may hold
-    further columns, such as a row's origin; the catalog shows only the declared ones.
+    further columns, such as a row's origin; the catalog shows only the declared ones. Votes lie in
+    ``votes_by_date``, which is partitioned by ``vote_date``, and ``votes`` is the view of its three columns.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
@@ -65,35 +68,39 @@ class ParquetStore:
         self.database = check_database_name(database)
         self.folder = Folder(spark, location).absolute()
 
-    def create(self) -> None:
+    def create_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path", {"path": self.folder.path})
+
+    def create(self) -> None:
+        self.create_database()
         for table in STORE_TABLES:
             # Spark reads every Parquet column as nullable, so the rules are kept as table properties.
-            self.spark.sql(
-                f"""
-                CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.schema.toDDL()})
-                USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION :path
-                TBLPROPERTIES (
-                    'ballotry.required' = '{",".join(table.required)}',
-                    'ballotry.sort_key' = '{",".join(table.sort_key)}')
-                """,
-                {"path": (self.folder / table.name).create().path},
-            )
-
-    def batches(self, table: StoreTable, *further_columns: StructType) -> BatchTable:
-        """The table's files, for reading batch ids and whatever else was appended with the rows."""
-        return BatchTable(self.spark, (self.folder / table.name).path, record(table.schema, *further_columns))
+            rules = {"ballotry.required": ",".join(table.required), "ballotry.sort_key": ",".join(table.sort_key)}
+            stored = self.table(table)
+            stored.register(rules)
+            if table.by_date:
+                columns = f"SELECT {', '.join(table.schema.names)} FROM {stored.name}"
+                self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._name(table)} {properties_clause(rules)} AS {columns}")
+
+    def table(self, table: StoreTable) -> CatalogTable:
+        """Where the rows of one of the three tables lie."""
+        name = f"{self._name(table)}_by_date" if table.by_date else self._name(table)
+        return CatalogTable(self.folder / table.name, name, table.schema, table.by_date, table.sort_key)
+
+    def derived_table(self, name: str, schema: StructType, by_date: tuple[str, str] | None = None) -> CatalogTable:
+        """A further table in the database, which must have been created. The table is created if absent."""
+        table = CatalogTable(self.folder / name, f"{self.database}.{name}", schema, by_date)
+        table.register()
+        return table
 
     def read(self, table: StoreTable) -> DataFrame:
-        return self.batches(table).read().select(*table.schema.names)
+        return self.table(table).read()
 
     def append(self, table: StoreTable, rows: DataFrame, batch: Batch) -> None:
-        self.batches(table).append(conform(rows, table).sortWithinPartitions(*table.sort_key), batch)
-        if self.spark.catalog.tableExists(self._name(table)):
-            self.spark.catalog.refreshTable(self._name(table))
+        self.table(table).append(conform(rows, table), batch)
 
     def last_batch(self, table: StoreTable, run_id: str) -> int:
-        return self.batches(table).last_batch(run_id)
+        return self.table(table).last_batch(run_id)
 
     def describe(self) -> DataFrame:
         """One row per column, as the catalog records it, with the number of stored and of non-null rows."""

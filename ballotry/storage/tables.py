@@ -1,4 +1,4 @@
-"""Parquet tables that are safe to write again after a failure."""
+"""The working tables of streams and jobs: plain Parquet that is safe to write again after a failure."""
 
 from __future__ import annotations
 
@@ -16,7 +16,6 @@ from ballotry.operators.ranking import top_rows
 from ballotry.schemas import LONG, TEXT, record
 from ballotry.session import local_frame
 from ballotry.sources.files import stream_files
-from ballotry.storage.compacted import read_live_files
 from ballotry.storage.folders import Folder, Versions
 
 BATCH_COLUMNS = record(run_id=TEXT, batch_id=LONG)
@@ -74,80 +73,102 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """All rows, each with its ``run_id`` and ``batch_id``."""
-        return read_live_files(self.folder, record(self.schema, BATCH_COLUMNS))
+        return self._read([self.folder] if self.folder.exists() else [])
 
-    def read_run(self, run_id: str) -> DataFrame:
-        """The rows of one run's batch folders, without listing the rest of the table."""
-        return read_live_files(self.folder / check_run_id(run_id), self.schema)
+    def read_batches(self, *batches: Batch) -> DataFrame:
+        """The rows of some batches with their ``run_id`` and ``batch_id``, without listing the rest of the table."""
+        return self._read([self._folder_of(batch) for batch in batches])
+
+    def read_batch(self, batch: Batch) -> DataFrame:
+        return self.read_batches(batch).select(*self.schema.names)
+
+    def size(self, batch: Batch) -> int:
+        """The bytes of a stored batch."""
+        return self._folder_of(batch).usage()[1]
 
     def stream(self) -> DataFrame:
         """The rows of all batches, past and future, as a stream."""
         return stream_files(self.folder.spark, self.folder.create().path, self.schema)
 
-    def read_batch(self, batch: Batch) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(self._folder_of(batch).path)
+    def _read(self, folders: Sequence[Folder]) -> DataFrame:
+        return read_folders(self.folder.spark, folders, record(self.schema, BATCH_COLUMNS))
 
     def _folder_of(self, batch: Batch) -> Folder:
         return self.folder / batch.run_id / batch.batch_id
 
 
+def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: StructType) -> DataFrame:
+    """The Parquet files at any depth below ``folders``; no rows without any."""
+    if not folders:
+        return local_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(*[folder.path for folder in folders], recursiveFileLookup=True)
+
+
 class KeyedTable:
-    """A table that one stream upserts into: a batch writes only the rows it changed, and the newest wins."""
+    """A table that one stream upserts into: a batch writes only the rows it changed, and the newest wins.
+
+    Changes are folded into a snapshot once they are as large as the last one, or very many. So a batch costs
+    in proportion to its own size on average, and a read in proportion to the table, however long its history.
+    """
 
-    _RUN_ID = "changes"
+    _CHANGES, _SNAPSHOTS = "changes", "snapshots"
+    _FEWEST_FOLDED, _MOST_FOLDED = 8, 256
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        self._changes = BatchTable(spark, path, schema)
+        self._batches = BatchTable(spark, path, schema)
         self._key = key
 
     def last_batch(self) -> int:
-        return self._changes.last_batch(self._RUN_ID)
+        return self._batches.last_batch(self._CHANGES)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self._changes.append(rows.select(*self._changes.schema.names), Batch(self._RUN_ID, batch_id))
+        self._batches.append(rows.select(*self._batches.schema.names), Batch(self._CHANGES, batch_id))
+        if (batch_id + 1) % self._FEWEST_FOLDED:
+            return
+        base, *changes = self._live_batches()
+        if len(changes) >= self._MOST_FOLDED or sum(map(self._batches.size, changes)) >= self._batches.size(base):
+            snapshot = self._merge(self._batches.read_batches(base, *changes))
+            self._batches.append(snapshot, Batch(self._SNAPSHOTS, batch_id))
 
     def read(self) -> DataFrame:
-        newest = top_rows(self._changes.read(), self._key, [F.desc("batch_id")])
-        return newest.select(*self._changes.schema.names)
+        return self._merge(self._batches.read_batches(*self._live_batches()))
 
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key, from its rows in several batches."""
+        return top_rows(rows, self._key, [F.desc("batch_id")]).select(*self._batches.schema.names)
 
-class VersionedTable:
-    """A table that is replaced by writing its next version; readers see the old one until that is complete.
+    def _live_batches(self) -> list[Batch]:
+        folded = self._batches.last_batch(self._SNAPSHOTS)
+        changes = [Batch(self._CHANGES, batch_id) for batch_id in range(folded + 1, self.last_batch() + 1)]
+        return list(filter(self._batches.has, [Batch(self._SNAPSHOTS, folded), *changes]))
 
-    With ``partition_by``, a version replaces only the partitions that it has rows for.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+class VersionedTable:
+    """A table that is replaced by writing its next version; readers see the old one until that is complete."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.folder = Folder(spark, path)
         self.schema = schema
-        self._partition_by = partition_by
         self._versions = Versions(self.folder)
 
     def current(self) -> Snapshot:
-        number, note = self._versions.latest()
-        return Snapshot(self, number, note.get("parts", {}), note.get("labels", []))
+        return Snapshot(self, self._versions.latest()[0])
 
     def read(self) -> DataFrame:
         return self.current().read()
 
+    def has_label(self, label: str) -> bool:
+        """Whether any version was written with ``label``."""
+        return self._versions.labelled(label) is not None
+
     def write(self, rows: DataFrame, based_on: Snapshot | None = None, label: str | None = None) -> None:
         """Write the next version, and record ``label`` in the same step.
 
         Pass the snapshot that ``rows`` were computed from: the write then fails, rather than losing
         an update, if somebody else wrote in between.
         """
-        base = based_on or self.current()
-        number = base.version + 1
-        note = {"labels": base.labels + ([] if label is None else [label])}
-        rows = rows.select(*self.schema.names)
-        with self._versions.adding(number, note) as draft:
-            if self._partition_by:
-                # The column also stays in the files, as the live partitions share no parent folder.
-                rows.withColumn("part", F.col(self._partition_by)).write.partitionBy("part").parquet(draft.path)
-                note["parts"] = base.parts | dict.fromkeys(draft.names(), number)
-            else:
-                rows.write.parquet(draft.path)
-                note["parts"] = {"": number}
+        with self._versions.adding((based_on or self.current()).version + 1, {}, label) as draft:
+            rows.select(*self.schema.names).write.parquet(draft.path)
 
 
 @dataclass(frozen=True)
@@ -156,15 +177,7 @@ class Snapshot:
 
     table: VersionedTable
     version: int
-    parts: dict[str, int]
-    labels: list[str]
-
-    def paths(self) -> list[str]:
-        """The folders that hold this version's rows."""
-        return [(self.table.folder / number / name).path for name, number in sorted(self.parts.items())]
 
     def read(self) -> DataFrame:
-        spark = self.table.folder.spark
-        if not self.parts:
-            return local_frame(spark, [], self.table.schema)
-        return spark.read.schema(self.table.schema).parquet(*self.paths())
+        folder = self.table.folder
+        return read_folders(folder.spark, [folder / self.version] if self.version >= 0 else [], self.table.schema)

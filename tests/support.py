@@ -140,7 +140,9 @@ class Inbox:
         path.mkdir()
 
     def add(self, *rows):
-        write_rows(self.path / f"{len(list(self.path.iterdir()))}.parquet", rows, self._schema)
+        name = f"{len(list(self.path.iterdir()))}.parquet"
+        write_rows(self.path / f"_{name}", rows, self._schema)
+        (self.path / f"_{name}").rename(self.path / name)
 
     def stream(self):
         return stream_files(self._spark, str(self.path), self._schema)

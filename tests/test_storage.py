@@ -1,6 +1,5 @@
 """Tables and stores: what survives repeats, failures and races."""
 
-from datetime import date
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -9,9 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ballotry.plans.workspace import Workspace
-from ballotry.schemas import DATE, LONG, VOTER, VOTERS, VOTES, record
+from ballotry.schemas import LONG, STORE_TABLES, VOTE, VOTER, VOTERS, VOTES, record
 from ballotry.session import local_frame, session_options
-from ballotry.storage.database import DIALECTS, DatabaseStore, create_table_statement
+from ballotry.storage.database import DIALECTS, create_table_statement
+from ballotry.storage.existing import ExistingDatabase
+from ballotry.storage.folders import Folder
+from ballotry.storage.jdbc import Jdbc
 from ballotry.storage.scratch import SHARED_FOLDER, materialize, scratch_folder
 from ballotry.storage.store import ParquetStore
 from ballotry.storage.tables import Batch, BatchTable, KeyedTable, VersionedTable
@@ -56,12 +58,20 @@ def test_the_newest_row_of_a_key_wins(spark, tmp_path):
     assert rows_of(table.read()) == [(0, 1), (1, None), (2, None)]
 
 
+def test_upserts_are_folded_so_that_a_read_skips_their_history(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, record(id=LONG, value=LONG), key=["id"])
+    for batch_id in range(18):
+        table.upsert(spark.sql(f"SELECT {min(batch_id, 2)}L AS id, {batch_id}L AS value"), batch_id)
+    assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 17)]
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_a_failed_version_leaves_the_old_one_and_its_labels(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, NUMBERS)
     table.write(spark.range(2), label="first")
     with pytest.raises(PySparkException):
         table.write(failing_half_way(spark), label="second")
-    assert (column_of(table.read(), "id"), table.current().labels) == ([0, 1], ["first"])
+    assert (column_of(table.read(), "id"), table.has_label("first"), table.has_label("second")) == ([0, 1], True, False)
 
 
 def test_of_two_writers_from_one_snapshot_the_second_fails(spark, tmp_path):
@@ -81,12 +91,22 @@ def test_a_reader_sees_the_versions_that_others_wrote_since_it_last_looked(spark
         assert reader.read().count() == sizes[-1]
 
 
-def test_a_partitioned_version_replaces_only_the_partitions_it_has(spark, tmp_path):
-    schema, days = record(day=DATE, run=LONG), [date(2025, 3, day) for day in (1, 2, 3)]
-    table = VersionedTable(spark, tmp_path, schema, partition_by="day")
-    for run, covered in enumerate([days[:2], days[1:], []]):
-        table.write(local_frame(spark, [{"day": day, "run": run} for day in covered], schema))
-    assert rows_of(table.read()) == [(days[0], 0), (days[1], 1), (days[2], 1)]
+def test_an_append_that_stops_between_two_dates_is_completed(spark, monkeypatch):
+    store, move = Workspace(spark, "test").store(), Folder.move_to
+    store.create()
+    votes = votes_of(spark, [vote("a", "x"), vote("b", "x", 86_400), {"voter_id": "no time"}])
+
+    def fail_on_the_second_day(source, target):
+        if "2025-03-16/" in target.path:
+            raise KeyboardInterrupt
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move_to", fail_on_the_second_day)
+        store.append(VOTES, votes, Batch("run", 0))
+    assert store.last_batch(VOTES, "run") == -1
+    store.append(VOTES, votes, Batch("run", 0))
+    assert rows_of(spark.table(f"{store.database}.votes")) == rows_of(store.read(VOTES)) == rows_of(votes)
 
 
 def test_a_store_keeps_its_rows_and_true_repeats_but_takes_a_batch_once(spark, store):
@@ -135,8 +155,8 @@ def test_an_insert_that_runs_into_stored_rows_looks_again(spark, monkeypatch, ca
     store, votes = Workspace(spark, "test").database_store(), [vote("a", "x"), vote("b", "x")]
     store.append(VOTES, votes_of(spark, votes[:1]), Batch("run", 0))
     # The first look misses the stored row, as when a task commits and is then run once more.
-    looks = iter([0])
-    monkeypatch.setattr(store, "_first_number", lambda *_, **__: next(looks, 1))
+    looks = iter([False])
+    monkeypatch.setattr(store, "has_rows", lambda *_: next(looks, True))
     store.append(VOTES, votes_of(spark, votes), Batch("run", 0))
     assert column_of(store.read(VOTES), "voter_id") == ["a", "b"]
     assert "Attempt 1 to append" in caplog.text
@@ -149,19 +169,36 @@ def test_a_database_keeps_thousands_of_equal_rows(spark):
     assert store.read(VOTES).count() == 2001
 
 
-def test_an_adopted_table_keeps_its_rows_and_takes_a_batch_once(spark):
-    store = Workspace(spark, "test").database_store()
-    url, table = f"jdbc:derby:memory:{store.database}", f'"{store.database}"."votes"'
-    votes_of(spark, [vote("old", "x")] * 2).write.jdbc(url, table, mode="overwrite")
+@pytest.mark.parametrize("id_type", ["STRING", "VARCHAR(40)"])
+def test_existing_tables_are_read_in_parallel_and_take_a_batch_once_unaltered(spark, monkeypatch, id_type):
+    jdbc = Workspace(spark, "test").jdbc()
+    jdbc.execute("CREATE SCHEMA legacy")
+    old = [vote(name, "x") for name in ["", "Z", "é", *"0369cf", "f"]]
+    for table in STORE_TABLES:
+        rows = local_frame(spark, old if table is VOTES else [], table.schema).select(*reversed(table.schema.names))
+        writer = rows.write.option("createTableColumnTypes", f"{table.sort_key[0]} {id_type}")
+        writer.jdbc(jdbc.url, f"legacy.{table.name}")
+    jdbc.execute("INSERT INTO legacy.votes VALUES (NULL, NULL, NULL)")
+    old.append({})
+    store, new = ExistingDatabase(jdbc, "legacy"), [vote("new ", "x")] * 2
+    assert store.read(VOTES).select(F.spark_partition_id()).distinct().count() >= 6
+    assert "legacy_incoming" not in jdbc.schemas()
+
+    store.create()
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Syntax error"):
+        patch.setattr(Jdbc, "execute", lambda self, first, *_, execute=Jdbc.execute: execute(self, first, "CRASH"))
+        store.append(VOTES, votes_of(spark, new), Batch("run", 0))
+    assert (store.read(VOTES).count(), store.last_batch(VOTES, "run")) == (len(old), -1)
     for _ in range(2):
-        store.adopt_tables()
-        store.append(VOTES, votes_of(spark, [vote("new", "x")]), Batch("run", 0))
-    assert column_of(store.read(VOTES), "voter_id") == ["new", "old", "old"]
+        store.append(VOTES, votes_of(spark, new), Batch("run", 0))
+    assert rows_of(store.read(VOTES)) == rows_of(votes_of(spark, old + new))
+    assert (store.last_batch(VOTES, "run"), store.last_batch(VOTERS, "run")) == (0, -1)
+    assert list(jdbc.column_types("legacy.votes")) == VOTE.names[::-1]
 
 
 def test_a_failed_connection_raises_at_once(spark):
     with pytest.raises(ConnectionError):
-        DatabaseStore(spark, "jdbc:nowhere:election", "election")
+        Jdbc(spark, "jdbc:nowhere:election")
 
 
 def test_a_column_store_gets_the_sort_key_and_nullable_columns():
