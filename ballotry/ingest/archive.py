@@ -8,10 +8,24 @@ from pyspark.sql import functions as F
 from ballotry.functions.documents import decode_document, leaf
 from ballotry.functions.redaction import count_credentials, redact
 from ballotry.ingest.signups import MESSAGE_MARKS, message_text
-from ballotry.schemas import CREDENTIALS, INFO, ORIGIN, PERSON, leaves
+from ballotry.schemas import CREDENTIALS, INFO, ORIGIN, PERSON, TIME, leaves, record
+from ballotry.storage.catalog import CatalogTable
+from ballotry.storage.store import ParquetStore
 
 _ARCHIVED_PATHS = [path for path in leaves(PERSON) if path.removeprefix("login.") not in CREDENTIALS]
 
+ARCHIVED_PERSON = record(
+    ORIGIN,
+    msg_time=TIME,
+    **{path.replace(".", "_"): leaves(PERSON)[path] for path in _ARCHIVED_PATHS},
+    **{f"info_{path}": kind for path, kind in leaves(INFO).items()},
+)
+
+
+def archive_table(store: ParquetStore) -> CatalogTable:
+    """The store's table ``archive``, for rows of :func:`flat_archive`, divided by the date of their message."""
+    return store.derived_table("archive", ARCHIVED_PERSON, by_date=("msg_date", "msg_time"))
+
 
 def flat_archive(messages: DataFrame) -> DataFrame:
     """One typed row per person, of any age, with every declared field as a column named after its path."""

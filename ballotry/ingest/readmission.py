@@ -40,10 +40,10 @@ def readmit(messages: DataFrame, rejects: DataFrame, store: ParquetStore, seed:
     """
     roster = Roster.of(store.read(CANDIDATES))
     batch = Batch(RUN_ID, store.last_batch(VOTES, RUN_ID) + 1)
-    voters = store.batches(VOTERS, record(ORIGIN, msg_time=TIME))
-    new = adults_by_birth_date(messages, rejects).join(voters.read_run(RUN_ID), ORIGIN.names, "left_anti")
+    voters, details = store.table(VOTERS), record(ORIGIN, msg_time=TIME)
+    new = adults_by_birth_date(messages, rejects).join(voters.read_run(RUN_ID, details), ORIGIN.names, "left_anti")
     store.append(VOTERS, new, batch)
     voting_time = whole_second(F.col("msg_time")).alias("voting_time")
-    ballots = voters.read_batch(batch).select(*ORIGIN.names, F.col("id").alias("voter_id"), voting_time)
+    ballots = voters.read_batch(batch, details).select(*ORIGIN.names, F.col("id").alias("voter_id"), voting_time)
     store.append(VOTES, roster.pick(ballots, draw_number(F.col("voter_id"), seed)), batch)
     return batch

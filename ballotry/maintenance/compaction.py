@@ -2,53 +2,43 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotry.reports.electorate import vote_date
-from ballotry.schemas import VOTE, VOTES
 from ballotry.session import session_options
-from ballotry.storage.compacted import generations, is_compacted, read_live_files, relative_name
+from ballotry.storage.catalog import APPENDED, UNDATED, CatalogTable
 from ballotry.storage.folders import Folder
 
 DEFAULT_FILE_BYTES = 128 << 20
 
 
-def compact_closed_days(votes_folder: Folder, target_file_bytes: int = DEFAULT_FILE_BYTES) -> list[date]:
+def compact_closed_days(votes: CatalogTable, target_file_bytes: int = DEFAULT_FILE_BYTES) -> list[date]:
     """Replace the small files of each day before the latest by large ones; returns the days rewritten.
 
-    A compacted day is skipped until late votes add a file to it. The stream may keep appending meanwhile,
-    and an interrupted run leaves the table as it was. Replaced files are no longer read but stay on disk;
-    ``storage.compacted.replaced_files`` lists them.
+    A compacted day is skipped until late votes have added enough files to it. The stream may keep appending
+    meanwhile, and an interrupted run leaves each day either as it was or compacted. No row is read to find the
+    days. The replaced files stay on disk, in the folders that ``votes.superseded()`` lists.
     """
-    spark, folder = votes_folder.spark, votes_folder.absolute()
-    generation, _ = generations(folder).latest()
-    due = _small_files_of_closed_days(folder, generation, target_file_bytes)
-    if not due:
-        return []
-    paths = {day: [(folder / name).path for name in names] for day, names in due.items()}
-    schema = spark.read.parquet(*[path for of_day in paths.values() for path in of_day], mergeSchema=True).schema
-    days = [spark.read.schema(schema).parquet(*of_day) for of_day in paths.values()]
+    votes.finish_rewrites()
+    closed = [part for part in votes.parts() if part != UNDATED][:-1]
+    due = [day for day in closed if _is_due(votes.current(day), target_file_bytes)]
     # Spark packs a day's files into tasks of the target size and each task writes one file: no shuffle.
     packing = {
         "spark.sql.files.maxPartitionBytes": str(target_file_bytes),
         "spark.sql.files.openCostInBytes": "0",
         "spark.sql.files.minPartitionNum": "1",
     }
-    note = {"replaces": [name for names in due.values() for name in names]}
-    with session_options(spark, packing), generations(folder).adding(generation + 1, note) as draft:
-        reduce(DataFrame.union, days).sortWithinPartitions(*VOTES.sort_key).write.parquet(draft.path)
-    return sorted(due)
+    with session_options(votes.spark, packing):
+        votes.rewrite(due, lambda rows: rows)
+    return [date.fromisoformat(day) for day in due]
 
 
-def describe_days(votes_folder: Folder) -> DataFrame:
-    """Whether each date is ``closed``, its votes, voters and times, and the number of live ``files`` that hold them."""
-    votes = read_live_files(votes_folder, VOTE)
-    days = votes.groupBy(vote_date()).agg(
+def describe_days(votes: CatalogTable) -> DataFrame:
+    """As SQL sees the table: whether each date is ``closed``, its votes, voters and times, and its ``files``."""
+    days = votes.spark.table(votes.name).groupBy("vote_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("voter_id").alias("distinct_voters"),
         F.min("voting_time").alias("first_time"),
@@ -58,17 +48,8 @@ def describe_days(votes_folder: Folder) -> DataFrame:
     return days.select("vote_date", F.expr("vote_date < max(vote_date) OVER () AS closed"), *days.columns[1:])
 
 
-def _small_files_of_closed_days(folder: Folder, generation: int, target_file_bytes: int) -> dict[date, list[str]]:
-    """A file belongs to the day of its latest vote. One row per file is collected, as in Spark's own listing."""
-    files = (
-        read_live_files(folder, VOTE, generation)
-        .groupBy("_metadata.file_path", "_metadata.file_size")
-        .agg(F.max("voting_time").cast("date").alias("day"))
-        .collect()
-    )
-    latest = max((file.day for file in files), default=None)
-    small = defaultdict(list)
-    for file in files:
-        if file.day < latest and file.file_size <= target_file_bytes // 2:
-            small[file.day].append(relative_name(folder, file.file_path))
-    return {day: names for day, names in small.items() if len(names) > 1 and not all(map(is_compacted, names))}
+def _is_due(day: Folder, target_file_bytes: int) -> bool:
+    """Whether a day has appended files, and rewriting it would at least halve its number of files."""
+    if not day.count(f"{APPENDED}*"):
+        return False
+    return day.count("*.parquet") >= 2 * math.ceil(day.usage()[1] / target_file_bytes)

@@ -23,7 +23,7 @@ def apply_load(tally: VersionedTable, load_id: str, votes: DataFrame) -> bool:
     It reads only the load and the tally. The new rows and the load's id are committed in one step.
     """
     before = tally.current()
-    if load_id in before.labels:
+    if tally.has_label(load_id):
         return False
     single_votes = votes.select(vote_date(), "candidate_id", F.lit(1), "voting_time", "voting_time")
     merged = (

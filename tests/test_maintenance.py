@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from ballotry.audits.ballots import ledger, write_ledger
 from ballotry.audits.quality import SchemaMismatchError, separate_incomplete_voters
+from ballotry.ingest.archive import archive_table, flat_archive
 from ballotry.ingest.readmission import readmit
 from ballotry.ingest.signups import rejected, triage
 from ballotry.maintenance import register
 from ballotry.maintenance.compaction import compact_closed_days, describe_days
 from ballotry.maintenance.daily_tally import apply_load, daily_tally_table
+from ballotry.maintenance.erasure import Erasure
 from ballotry.maintenance.repair import cast_missing_votes
 from ballotry.maintenance.sorting import key_index, write_sorted
 from ballotry.plans.audits import validate_voter_schema
 from ballotry.plans.maintenance import sort_store_by_key
 from ballotry.plans.workspace import Workspace
-from ballotry.reports.dashboard import extract_table, refresh_extract
+from ballotry.reports.dashboard import extract_table, refresh_dashboard, refresh_extract
 from ballotry.schemas import INT, VOTERS, VOTES, record
-from ballotry.storage.compacted import replaced_files
+from ballotry.storage.catalog import CatalogTable
 from ballotry.storage.folders import Folder
 from ballotry.storage.scratch import materialize
 from ballotry.storage.store import ParquetStore
@@ -154,7 +156,8 @@ def test_rows_ascend_across_files_and_exact_copies_span_several(spark, tmp_path)
 @pytest.fixture
 def small_batches(spark, tmp_path):
     """A store with four one-file batches on each of three days."""
-    store = ParquetStore(spark, "unregistered", tmp_path / "a store")
+    store = Workspace(spark, "test", str(tmp_path / "a store")).store()
+    store.create()
     for n in range(12):
         rows = votes_of(spark, [vote(f"v{n % 3}", "x", n // 4 * DAY + n)] * 2).coalesce(1)
         store.append(VOTES, rows.withColumn("choices", F.lit(n)), Batch("run", n))
@@ -162,37 +165,109 @@ def small_batches(spark, tmp_path):
 
 
 def files_by_day(store):
-    return [files for _, files in rows_of(describe_days(store.batches(VOTES).folder), "vote_date", "files")]
+    return [files for _, files in rows_of(describe_days(store.table(VOTES)), "vote_date", "files")]
 
 
 def test_compaction_keeps_every_row_and_skips_what_is_done(spark, small_batches, interrupted):
-    table = small_batches.batches(VOTES, record(choices=INT))
-    before = rows_of(table.read())
-    interrupted(compact_closed_days, table.folder)
-    assert (files_by_day(small_batches), rows_of(table.read())) == ([4, 4, 4], before)
+    table, choices = small_batches.table(VOTES), record(choices=INT)
+    before = rows_of(table.read(choices))
+    interrupted(compact_closed_days, table)
+    assert (files_by_day(small_batches), rows_of(table.read(choices))) == ([4, 4, 4], before)
 
-    assert compact_closed_days(table.folder) == [date(2025, 3, 15), date(2025, 3, 16)]
-    assert compact_closed_days(table.folder) == []
+    assert compact_closed_days(table) == [date(2025, 3, 15), date(2025, 3, 16)]
+    assert compact_closed_days(table) == []
     small_batches.append(VOTES, votes_of(spark, [vote("replayed", "x")]), Batch("run", 0))
-    assert (files_by_day(small_batches), rows_of(table.read())) == ([1, 1, 4], before)
-    assert len(replaced_files(table.folder)) == 8
+    assert (files_by_day(small_batches), rows_of(table.read(choices))) == ([1, 1, 4], before)
+    assert sum(len(folder.names()) for folder in table.superseded()) == 8
+    assert spark.table(f"{small_batches.database}.votes").select(F.input_file_name()).distinct().count() == 6
 
     small_batches.append(VOTES, votes_of(spark, [vote("late", "x")]), Batch("run", 12))
-    assert compact_closed_days(table.folder) == [date(2025, 3, 15)]
-    assert (files_by_day(small_batches), table.read().count()) == ([1, 1, 4], len(before) + 1)
+    assert compact_closed_days(table) == [date(2025, 3, 15)]
+    in_a_new_catalog = ParquetStore(spark, f"{small_batches.database}_again", small_batches.folder.path)
+    in_a_new_catalog.create()
+    assert (files_by_day(in_a_new_catalog), table.read().count()) == ([1, 1, 4], len(before) + 1)
 
 
-def test_compaction_keeps_to_the_target_size(small_batches, tmp_path):
+def test_compaction_keeps_to_the_target_size_and_the_sort_key(small_batches, tmp_path):
     largest = max(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
-    compact_closed_days(small_batches.batches(VOTES).folder, target_file_bytes=2 * largest)
+    compact_closed_days(small_batches.table(VOTES), target_file_bytes=2 * largest)
     assert files_by_day(small_batches) == [2, 2, 4]
+    files = [pq.ParquetFile(path).read()["voter_id"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert all(ids == sorted(ids) for ids in files)
 
 
-def test_a_new_extract_replaces_only_its_dates(spark, tmp_path):
-    extract, people = extract_table(spark, tmp_path), (voters_of(spark, [voter("a")]), candidates_of(spark, "x"))
+def test_readers_and_streams_see_each_vote_once_when_one_arrives_during_a_rewrite(spark, small_batches, tmp_path):
+    table, seen = small_batches.table(VOTES), {"old": [], "new": []}
+
+    def catch_up(name):
+        checkpoint = str(tmp_path / name)
+        writer = table.stream(checkpoint).writeStream.foreachBatch(lambda batch, _: seen[name].extend(rows_of(batch)))
+        writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start().awaitTermination()
+
+    def append_meanwhile(rows):
+        small_batches.append(VOTES, votes_of(spark, [vote("meanwhile", "x")]), Batch("run", 12))
+        return rows
+
+    catch_up("old")
+    table.rewrite(["2025-03-15"], append_meanwhile)
+    small_batches.append(VOTES, votes_of(spark, [vote("afterwards", "x")]), Batch("run", 13))
+    for name in seen:
+        catch_up(name)
+        assert sorted(seen[name]) == rows_of(spark.table(f"{small_batches.database}.votes")) and len(seen[name]) == 26
+
+
+def test_a_new_extract_replaces_only_its_dates(spark):
+    store, people = Workspace(spark, "test").store(), (voters_of(spark, [voter("a")]), candidates_of(spark, "x"))
+    store.create()
+    extract = extract_table(store)
     refresh_extract(votes_of(spark, [vote("a", "x"), vote("replaced", "x", DAY)]), *people, extract)
     refresh_extract(votes_of(spark, [vote("b", "x", DAY)]), *people, extract)
-    assert rows_of(extract.read(), "voter_id", "registered") == [("a", True), ("b", False)]
+    by_sql = spark.sql(f"SELECT voter_id, registered FROM {store.database}.extract")
+    assert rows_of(by_sql) == [("a", True), ("b", False)]
+
+
+def test_the_dashboard_survives_a_failed_refresh_and_then_places_a_late_voter(spark, interrupted):
+    votes, candidates = votes_of(spark, [vote("a", "x")]), candidates_of(spark, "x")
+    store = Workspace(spark, "test").store(votes=votes, candidates=candidates)
+    figures = f"""SELECT state, board.vote_count, hours.vote_count FROM {store.database}.extract
+        JOIN {store.database}.leaderboard board USING (candidate_id)
+        JOIN {store.database}.turnout hours USING (candidate_id)"""
+    refresh_dashboard(store)
+    store.append(VOTERS, voters_of(spark, [voter("a")]), Batch("run", 0))
+    interrupted(refresh_dashboard, store)
+    assert rows_of(spark.sql(figures)) == [(None, 1, 1)]
+    refresh_dashboard(store)
+    assert rows_of(spark.sql(figures)) == [("Northmark", 1, 1)]
+
+
+def test_an_interrupted_erasure_is_finished_from_its_log_and_a_second_removes_nothing(spark, monkeypatch):
+    voters = [voter("minor", age=17), voter("minor", age=None), voter("grew up", age=18), voter("no age", age=None)]
+    votes = [vote("minor", "x"), vote("child", "x"), vote("grew up", "x", DAY)]
+    tables = {"voters": voters_of(spark, voters).coalesce(1), "votes": votes_of(spark, votes).coalesce(1)}
+    store = Workspace(spark, "test").store(**tables)
+    erasure, rewrite = Erasure(store), CatalogTable.rewrite
+    persons = messages_of(spark, document(person("child", 9), person("grew up", 19), person(None, 5)))
+    archive_table(store).append(flat_archive(persons), Batch("run", 0))
+
+    def fail_after_the_voters(table, *arguments):
+        if table.by_date:
+            raise KeyboardInterrupt
+        rewrite(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(CatalogTable, "rewrite", fail_after_the_voters)
+        erasure.run()
+    erasure.run()
+    left = {"voters.id": ["grew up", "no age"], "votes.voter_id": ["grew up"], "archive.login_uuid": [None, "grew up"]}
+    for column, ids in left.items():
+        assert column_of(spark.table(f"{store.database}.{column.partition('.')[0]}"), column) == ids
+    assert rows_of(erasure.log(), "voter_id", "table_name", "removed_rows") == [
+        ("child", "archive", 1),
+        ("child", "votes", 1),
+        ("minor", "voters", 2),
+        ("minor", "votes", 1),
+    ]
+    assert rows_of(erasure.residue(), "table_name", "erased_rows") == [("archive", 1), ("voters", 2), ("votes", 2)]
 
 
 def test_counted_and_rejected_votes_are_written_apart(spark, tmp_path):
