@@ -13,6 +13,7 @@ from ballotry.ingest.signups import flatten_persons
 from ballotry.schemas import DATE, INT, LONG, VOTER, VOTERS, record
 from ballotry.session import cached
 from ballotry.sources.landing import LandingArea
+from ballotry.storage.folders import Folder
 from ballotry.storage.store import Store
 from ballotry.storage.tables import Batch, BatchTable
 
@@ -25,15 +26,27 @@ def backfill_voters(
 ) -> BatchTable:
     """Append the persons over 18 in the successful replies of ``dates``, by default of all landed dates.
 
-    Those without an id or a name go to the quarantine table, which is returned. Each date is one batch
-    of either table, so loading it again doubles nothing.
+    Those without an id or a name go to the quarantine table, which is returned. Loading a date again takes
+    only the files that have landed since.
     """
     quarantine = BatchTable(landing.spark, quarantine_path, record(REPLY_ORIGIN, VOTER))
     for run_date in landing.dates() if dates is None else dates:
-        batch = Batch.of_date("backfill", run_date)
-        replies = landing.read(run_date).where(F.col("status") == SUCCESS_STATUS)
-        persons = flatten_persons(replies, F.col("body"), keep=["reply_id", "run_date"])
-        with cached(persons.where(is_of_voting_age(F.col("age")))) as adults:
-            store.append(VOTERS, adults.where(is_storable()), batch)
-            quarantine.append(adults.where(~is_storable()), batch)
+        for number, files in enumerate(_loads(landing.files(run_date), quarantine.folder / "_loads" / run_date)):
+            batch = Batch(f"backfill-{run_date}", number)
+            if quarantine.has(batch):
+                continue
+            replies = landing.read(run_date, files).where(F.col("status") == SUCCESS_STATUS)
+            persons = flatten_persons(replies, F.col("body"), keep=["reply_id", "run_date"])
+            with cached(persons.where(is_of_voting_age(F.col("age")))) as adults:
+                store.append(VOTERS, adults.where(is_storable()), batch)
+                quarantine.append(adults.where(~is_storable()), batch)
     return quarantine
+
+
+def _loads(landed: list[str], notes: Folder) -> list[list[str]]:
+    """The files of each load of a date. They are noted before the load begins, so that a retry takes the same."""
+    loads = [notes.read_note(str(number)) for number in range(notes.highest_number() + 1)]
+    if new := sorted(set(landed).difference(*loads)):
+        notes.write_note(str(len(loads)), new)
+        loads.append(new)
+    return loads

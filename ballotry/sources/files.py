@@ -18,6 +18,8 @@ SPLIT_BYTES = 128 << 20
 _MIN_SPLIT_BYTES = 4 << 20
 # Fewer compressed bytes of documents than this are parsed faster than another task is started.
 _MIN_TASK_BYTES = 512 << 10
+# In place of a batch size, for an input that must be known in full before another one is looked at.
+WHOLE_BACKLOG = 1 << 62
 
 
 def file_stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
@@ -26,11 +28,17 @@ def file_stream_reader(spark: SparkSession, schema: StructType) -> DataStreamRea
     return spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d")
 
 
+def default_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one batch takes: a split for every core."""
+    return cores(spark) * SPLIT_BYTES
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet file at ``path``, or all that are or arrive below it, as a stream."""
-    reader = file_stream_reader(spark, schema)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    """The Parquet file at ``path``, or all that are or arrive below it, as a stream.
+
+    A batch takes whole files, oldest first, up to ``batch_bytes``. Spark divides each batch among the cores anew.
+    """
+    reader = file_stream_reader(spark, schema).option("maxBytesPerTrigger", batch_bytes or default_batch_bytes(spark))
     # Only as a pattern may the path of a file stream be a single file.
     parent, separator, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Mapping
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotry.functions.times import in_utc
 from ballotry.session import cores
+from ballotry.sources.topics import OrderedFeed
 
 # The connector's stand-in for the earliest offset of a partition.
 _EARLIEST = -2
 _BATCH_MESSAGES_PER_CORE = 100_000
-# How far the clocks of the executors and brokers may lag behind this machine's.
-_CLOCK_SLACK_MS = 60_000
 
 
 class KafkaTopic:
@@ -50,21 +49,33 @@ class KafkaTopic:
             **self._options,
         }
 
-    def stream(self, starts: DataFrame | None = None) -> DataFrame:
-        # The connector takes its start as one option, with an entry for each of the topic's partitions.
-        start_offsets = None if starts is None else dict(starts.select("partition_id", "start_offset").collect())
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.stream_options(start_offsets)).load())
+    def stream(self, starts: Mapping[int, int] | None = None) -> DataFrame:
+        return from_kafka(self.spark.readStream.format("kafka").options(**self.stream_options(starts)).load())
+
+    def in_offset_order(self, checkpoint: str) -> OrderedFeed:
+        return OrderedFeed(self.stream())
 
     def read(self) -> DataFrame:
         return from_kafka(self._records())
 
     def send(self, rows: DataFrame, value: Column, label: str) -> DataFrame:
-        since = int(time.time() * 1000) - _CLOCK_SLACK_MS
-        to_kafka(rows, value, label).write.format("kafka").options(topic=self.name, **self._options).save()
-        recent = self._records(
-            includeHeaders="true", startingTimestamp=str(since), startingOffsetsByTimestampStrategy="latest"
-        )
-        return kafka_acknowledgements(recent, label)
+        ends_before = json.dumps({self.name: self.end_offsets()})
+        self._produce(to_kafka(rows, value, label))
+        return kafka_acknowledgements(self._records(includeHeaders="true", startingOffsets=ends_before), label)
+
+    def end_offsets(self) -> dict[int, int]:
+        """The offset that each partition's next message will get, from the client that comes with the connector."""
+        kafka = self.spark._jvm.org.apache.kafka
+        own = [key for key in self._options if key.startswith("kafka.")]
+        settings = {key.removeprefix("kafka."): self._options[key] for key in own}
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as consumer:
+            numbers = [partition.partition() for partition in consumer.partitionsFor(self.name)]
+            ends = consumer.endOffsets([kafka.common.TopicPartition(self.name, number) for number in numbers])
+            return {partition.partition(): offset for partition, offset in ends.items()}
+
+    def _produce(self, records: DataFrame) -> None:
+        records.write.format("kafka").options(topic=self.name, **self._options).save()
 
     def _records(self, **options: str) -> DataFrame:
         defaults = {"subscribe": self.name, "minPartitions": str(cores(self.spark))}

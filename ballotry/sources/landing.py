@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotry.schemas import REPLY
-from ballotry.sources.files import file_stream_reader
+from ballotry.sources.files import default_batch_bytes, file_stream_reader
 from ballotry.storage.folders import Folder
 
 _PREFIX = "run_date="
@@ -28,19 +29,30 @@ class LandingArea:
         return [date.fromisoformat(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
 
     def land(self, replies: DataFrame) -> None:
-        """Land the dates that are not here yet. Each date's folder appears whole."""
+        """Land the replies that are not here yet, also those of a date that has others. Files appear whole."""
+        new = replies.select(*REPLY.names)
+        if known := set(self.dates()):
+            # Only the dates at hand are searched for the replies' ids.
+            dates = [day for (day,) in new.select("run_date").distinct().collect() if day in known]
+            new = new.join(self.read().where(F.col("run_date").isin(dates)), "reply_id", "left_anti")
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        new = replies.select(*REPLY.names).where(~F.col("run_date").isin(self.dates()))
         new.write.partitionBy("run_date").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(draft.path)
-        for name in draft.names():
-            (draft / name).move_to(self.folder / name)
+        for day in draft.names():
+            for name in (draft / day).names():
+                (draft / day / name).move_to(self.folder / day / name)
 
-    def read(self, run_date: date | None = None) -> DataFrame:
-        """The replies of one date or of all. A line that is no reply means a damaged file, and fails the job."""
+    def files(self, run_date: date) -> list[str]:
+        """The names of a date's files."""
+        return (self.folder / f"{_PREFIX}{run_date}").names()
+
+    def read(self, run_date: date | None = None, files: Sequence[str] = ("",)) -> DataFrame:
+        """The replies of all dates, of one, or of some of its ``files``. A damaged file fails the job."""
         folder = self.folder if run_date is None else self.folder / f"{_PREFIX}{run_date}"
-        return self.spark.read.schema(REPLY).options(basePath=self.folder.path, mode="FAILFAST").json(folder.path)
+        reader = self.spark.read.schema(REPLY).options(basePath=self.folder.path, mode="FAILFAST")
+        return reader.json([(folder / name).path for name in files])
 
     def stream(self) -> DataFrame:
         """The replies that are here or land later, without their ``run_date``."""
         reader = file_stream_reader(self.spark, REPLY).option("mode", "FAILFAST")
+        reader = reader.option("maxBytesPerTrigger", default_batch_bytes(self.spark))
         return reader.json(self.folder.create().path).drop("run_date")

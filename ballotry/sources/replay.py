@@ -1,87 +1,55 @@
-"""Replaying stored rows, unchanged, to a stream job in several batches.
+"""Streaming a finished table in several batches, where it lies.
 
-A file stream takes whole files in the order of their modification times. A job that rebuilds its tables
-from an archive needs the archive's own order instead, so the rows are first divided into numbered loads.
+A file stream takes whole files, in the order of their modification times. Where that is too coarse or the
+wrong order, a stream of small tickets says which rows are due in each batch. No row is ever copied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from ballotry.session import local_frame, session_options
-from ballotry.sources.files import stream_files
+from ballotry.schemas import LONG, record
+from ballotry.sources.files import default_batch_bytes, file_stream_reader, stream_files
 from ballotry.storage.folders import Folder
 
-DEFAULT_LOADS = 3
-
-
-class Replay:
-    """``rows`` divided by their ``load`` column, which runs from 0 to ``loads`` - 1, and kept at ``path``.
-
-    Each load reaches :meth:`stream` as a whole: the first at once, the others on demand. A replay whose
-    ``path`` was used before goes on from the loads that were delivered then.
-    """
-
-    def __init__(self, rows: DataFrame, loads: int, path: str):
-        self._spark = rows.sparkSession
-        self._schema = rows.drop("load").schema
-        self._loads = loads
-        self._waiting = Folder(self._spark, path) / "waiting"
-        self._inbox = (Folder(self._spark, path) / "inbox").create()
-        if not self._waiting.exists():
-            self._divide(rows)
-        if not self._inbox.names():
-            self.deliver_next()
-
-    @classmethod
-    def in_stored_order(cls, rows: DataFrame, path: str, loads: int = DEFAULT_LOADS) -> Replay:
-        """Rows read from Parquet, with every file replayed from its first row to its last."""
-        row_number = rows.metadataColumn("_metadata")["row_index"]
-        longest = (rows.agg(F.max(row_number)).first()[0] or 0) + 1
-        return cls(rows.withColumn("load", F.floor(row_number * loads / longest)), loads, path)
-
-    @classmethod
-    def in_offset_order(cls, messages: DataFrame, path: str, loads: int = DEFAULT_LOADS) -> Replay:
-        """Messages as a consumer meets them: each load continues every partition where the last one ended."""
-        quantiles = F.percentile_approx("msg_offset", [number / loads for number in range(1, loads + 1)], 100)
-        ends = messages.agg(quantiles).first()[0] or []
-        load = sum(((F.col("msg_offset") > end).cast("int") for end in ends[:-1]), F.lit(0))
-        return cls(messages.withColumn("load", load), loads, path)
-
-    def stream(self) -> DataFrame:
-        """The delivered rows, without their ``load``."""
-        return stream_files(self._spark, self._inbox.path, self._schema)
-
-    def deliver_next(self) -> bool:
-        """Hand the next load to the stream; false if all are delivered."""
-        number = self._inbox.highest_number() + 1
-        if number == self._loads:
-            return False
-        load = self._waiting / f"load={number}"
-        if not load.exists():
-            local_frame(self._spark, [], self._schema).write.parquet(load.path)
-        load.move_to(self._inbox / number)
-        return True
-
-    def _divide(self, rows: DataFrame) -> None:
-        # With a file open for every load, tasks need not sort their rows first.
-        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(self._loads + 1)}
-        with session_options(self._spark, unsorted), self._waiting.written_atomically() as draft:
-            rows.write.partitionBy("load").parquet(draft.path)
-            strays = set(draft.names()) - {f"load={number}" for number in range(self._loads)}
-            if strays:
-                raise ValueError(f"Loads are numbered 0 to {self._loads - 1}; got {sorted(strays)}")
-
 
-def play(query: StreamingQuery, *replays: Replay) -> None:
-    """Deliver the remaining loads to a running ``query``, each once the one before is processed; then stop it."""
-    try:
-        query.processAllAvailable()
-        while any([replay.deliver_next() for replay in replays]):
-            # The first wait can end on a look at the folder that began just before the delivery.
-            query.processAllAvailable()
-            query.processAllAvailable()
-    finally:
-        query.stop()
+def replay(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    checkpoint: str,
+    batches: int = 3,
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """The table at ``path`` in about ``batches`` batches, or in as many more as keep each within ``batch_bytes``."""
+    files, size = Folder(spark, path).usage()
+    count = max(batches, math.ceil(size / (batch_bytes or default_batch_bytes(spark))))
+    if files > batches:
+        return stream_files(spark, path, schema, size // count)
+    tickets = Folder(spark, checkpoint) / "slices"
+    if not tickets.exists():
+        issue_tickets(tickets, [{"_slice": number} for number in range(count)])
+    rows = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    row_number = F.col("_metadata.row_index")
+    longest = (rows.agg(F.max(row_number)).first()[0] or 0) + 1
+    sliced = rows.withColumn("_slice", F.floor(row_number * tickets.count("[0-9]*") / longest))
+    return sliced.join(F.broadcast(stream_tickets(tickets, record(_slice=LONG))), "_slice").select(*schema.names)
+
+
+def issue_tickets(folder: Folder, tickets: Sequence[Mapping[str, object]]) -> None:
+    """Write a new ``folder`` of tickets."""
+    with folder.written_atomically() as draft:
+        draft.create()
+        for number, ticket in enumerate(tickets, 1):
+            draft.write_note(str(number), ticket)
+            (draft / number).set_time(1000 * number)
+
+
+def stream_tickets(folder: Folder, schema: StructType) -> DataFrame:
+    """One ticket per batch, in their order."""
+    return file_stream_reader(folder.spark, schema).option("maxFilesPerTrigger", 1).json(folder.path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ballotry import schemas
 from ballotry.sources.files import spread_over_cores
 from ballotry.storage.folders import Folder
+from ballotry.storage.store import Store
 
 TABLE_SCHEMAS = {
     "api_replies": schemas.REPLY,
@@ -24,11 +25,18 @@ TABLE_SCHEMAS = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
+    if isinstance(data_dir, Store):
+        raise ValueError(f"This plan needs the files of {name} in a data folder")
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table in its declared schema."""
+def read_table(spark: SparkSession, data_dir: str | Store, name: str) -> DataFrame:
+    """A table in its declared schema. A store can stand in for the folder, and gives its three tables in place."""
+    if isinstance(data_dir, Store):
+        tables = {table.name: table for table in schemas.STORE_TABLES}
+        if name not in tables:
+            raise ValueError(f"A store has no table {name}")
+        return data_dir.read(tables[name])
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -39,7 +47,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_spread(spark: SparkSession, data_dir: str, name: str, key: Sequence[str] = ()) -> DataFrame:
     """A table in enough tasks for a job that does much work on every row; see :func:`spread_over_cores`."""
-    return spread_over_cores(read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)), key)
+    rows = read_table(spark, data_dir, name)
+    if isinstance(data_dir, Store):
+        return rows
+    return spread_over_cores(rows, Folder(spark, table_path(data_dir, name)), key)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

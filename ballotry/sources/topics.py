@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from typing import Protocol
+import math
+import time
+from collections.abc import Callable, Mapping
+from itertools import pairwise
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotry.functions.times import in_utc
-from ballotry.operators.numbering import number_rows
-from ballotry.schemas import LONG, MESSAGE, MESSAGE_KEY, TEXT, record
-from ballotry.session import cores
-from ballotry.sources.files import SPLIT_BYTES, spread_over_cores, stream_files
+from ballotry.operators.numbering import number_in_passing, number_rows
+from ballotry.schemas import LONG, MESSAGE, TEXT, record
+from ballotry.sources.files import default_batch_bytes, stream_files
+from ballotry.sources.replay import issue_tickets, stream_tickets
 from ballotry.storage.folders import Folder, Versions
 
 ACKNOWLEDGEMENT = record(source_id=TEXT, topic=TEXT, partition_id=LONG, msg_offset=LONG)
@@ -19,14 +23,21 @@ ACKNOWLEDGEMENT = record(source_id=TEXT, topic=TEXT, partition_id=LONG, msg_offs
 _CREATION_TIME = 0
 
 
+class OrderedFeed(NamedTuple):
+    """A ``stream``, and how to get the ``messages`` of one of its batches."""
+
+    stream: DataFrame
+    messages: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
 class MessageSource(Protocol):
     """Messages that can be consumed."""
 
-    def stream(self, starts: DataFrame | None = None) -> DataFrame:
-        """The messages as a stream.
+    def stream(self, starts: Mapping[int, int] | None = None) -> DataFrame:
+        """The messages as a stream, from each partition's offset in ``starts`` or else from its earliest."""
 
-        ``starts`` has a ``start_offset`` per ``partition_id``; any other partition begins at its earliest message.
-        """
+    def in_offset_order(self, checkpoint: str) -> OrderedFeed:
+        """The messages in batches of bounded size, each of which continues every partition where the last one ended."""
 
 
 class Topic(MessageSource, Protocol):
@@ -48,17 +59,43 @@ class MessageArchive:
     def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._batch_bytes = batch_bytes or cores(spark) * SPLIT_BYTES
+        self._batch_bytes = batch_bytes or default_batch_bytes(spark)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(self.folder.path, recursiveFileLookup=True)
 
-    def stream(self, starts: DataFrame | None = None) -> DataFrame:
+    def stream(self, starts: Mapping[int, int] | None = None) -> DataFrame:
         messages = stream_files(self.spark, self.folder.path, MESSAGE, self._batch_bytes)
-        if starts is not None:
-            started = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
-            messages = messages.join(starts, "partition_id", "left").where(started).select(*MESSAGE.names)
-        return spread_over_cores(messages, self.folder, MESSAGE_KEY)
+        # As plain comparisons the starts reach the scan, which skips the row groups that lie before them.
+        started = [f"(partition_id != {key:d} OR msg_offset >= {start:d})" for key, start in (starts or {}).items()]
+        return messages.where(" AND ".join(started)) if started else messages
+
+    def in_offset_order(self, checkpoint: str) -> OrderedFeed:
+        """Files may hold any offsets, so batches are ranges of offsets. The archive must not change between runs."""
+        tickets, size = Folder(self.spark, checkpoint) / "ranges", self.folder.usage()[1]
+        schema = record(first=LONG, last=LONG, archive_bytes=LONG)
+        if not tickets.exists():
+            issue_tickets(tickets, [dict(zip(schema.names, (*span, size))) for span in self._offset_ranges(size)])
+        if tickets.read_note("1")["archive_bytes"] != size:
+            raise ValueError(f"{self.folder.path} has changed; stream a growing topic as a FolderTopic")
+
+        def messages(batch: DataFrame) -> DataFrame:
+            first, last, _ = batch.first()
+            return self.read().where(F.col("msg_offset").between(first, last))
+
+        return OrderedFeed(stream_tickets(tickets, schema), messages)
+
+    def _offset_ranges(self, size: int) -> list[tuple[int, int]]:
+        count = min(math.ceil(size / self._batch_bytes), self.read().count())
+        if not count:
+            return [(0, 0)]
+        quantiles = F.percentile_approx("msg_offset", [number / count for number in range(count + 1)], 100 * count)
+        lowest, *ends = self.read().agg(quantiles).first()[0]
+        return [(before + 1, last) for before, last in pairwise([lowest - 1, *sorted(set(ends))])]
+
+
+class _UnsteadyRowsError(Exception):
+    """The rows of a delivery fell to other tasks than when they were counted."""
 
 
 class FolderTopic(MessageArchive):
@@ -76,18 +113,35 @@ class FolderTopic(MessageArchive):
         self.partitions = partitions
         self._deliveries = Versions(self.folder.create())
 
+    def in_offset_order(self, checkpoint: str) -> OrderedFeed:
+        return OrderedFeed(self.stream())
+
     def send(self, rows: DataFrame, value: Column, label: str) -> DataFrame:
         last, state = self._deliveries.latest()
-        state = state or {"partitions": self.partitions, "messages": 0, "labels": []}
+        state = state or {"partitions": self.partitions, "messages": 0, "file_time": 0}
         if state["partitions"] != self.partitions:
             raise ValueError(f"Topic {self.name} has {state['partitions']} partitions, not {self.partitions}")
-        if label not in state["labels"]:
-            numbered, count = number_rows(rows, "_number")
-            messages = self._envelopes(numbered, value, F.col("_number") + state["messages"])
-            state = state | {"messages": state["messages"] + count, "labels": [*state["labels"], label]}
-            with self._deliveries.adding(last + 1, state) as draft:
-                messages.write.parquet(draft.path)
-        return self.spark.read.schema(ACKNOWLEDGEMENT).parquet((self.folder / state["labels"].index(label)).path)
+        number = self._deliveries.labelled(label)
+        if number is None:
+            number = last + 1
+            try:
+                self._deliver(*number_in_passing(rows, "_number"), value, label, number, state)
+            except _UnsteadyRowsError:
+                self._deliver(*number_rows(rows, "_number"), value, label, number, state)
+        return self.spark.read.schema(ACKNOWLEDGEMENT).parquet((self.folder / number).path)
+
+    def _deliver(self, rows: DataFrame, count: int, value: Column, label: str, number: int, before: dict) -> None:
+        state = before | {"messages": before["messages"] + count}
+        with self._deliveries.adding(number, state, label) as draft:
+            self._envelopes(rows, value, F.col("_number") + before["messages"]).write.parquet(draft.path)
+            written = self.spark.read.schema(ACKNOWLEDGEMENT).parquet(draft.path)
+            if written.agg(F.count("*"), F.count("msg_offset")).first() != (count, count):
+                raise _UnsteadyRowsError
+            # Offsets rise with the number of a file's task. Giving the files times in that order keeps the batches
+            # of a stream in offset order, wherever it cuts between files.
+            for name in sorted(draft.names(), key=lambda name: (int(name.split("-")[1]), len(name), name)):
+                state["file_time"] = max(state["file_time"] + 1, time.time_ns() // 1_000_000)
+                (draft / name).set_time(state["file_time"])
 
     def _envelopes(self, rows: DataFrame, value: Column, turn: Column) -> DataFrame:
         return rows.withColumn("_turn", turn).select(

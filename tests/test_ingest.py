@@ -18,6 +18,7 @@ from ballotry.plans.streams import stream_publish_replies
 from ballotry.plans.workspace import Workspace
 from ballotry.schemas import CANDIDATES, MESSAGE, REPLY, VOTER, VOTERS
 from ballotry.session import local_frame
+from ballotry.sources import kafka, topics
 from ballotry.sources.kafka import KafkaTopic, from_kafka, kafka_acknowledgements, to_kafka
 from ballotry.sources.landing import LandingArea
 from ballotry.sources.topics import FolderTopic
@@ -85,6 +86,35 @@ def test_offsets_continue_across_batches_and_no_batch_is_sent_twice(spark, tmp_p
     assert column_of(receipts, "source_id") == list("0123")
 
 
+def test_a_delivery_writes_its_bodies_once_and_a_note_of_constant_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "number_rows", None)
+    topic = FolderTopic(spark, tmp_path, "signups")
+    for label in "abcab":
+        topic.send(spark.range(1).toDF("source_id"), F.lit(label), label)
+    assert column_of(topic.read(), "msg_value") == [b"a", b"b", b"c"]
+    assert len({note.stat().st_size for note in tmp_path.glob("*/_note.json")}) == 1
+
+
+def test_rows_that_change_tasks_between_count_and_write_still_get_gapless_offsets(spark, tmp_path, monkeypatch):
+    def miscounted(rows, name):
+        return rows.withColumn(name, F.lit(None).cast("long")), 5
+
+    monkeypatch.setattr(topics, "number_in_passing", miscounted)
+    topic = FolderTopic(spark, tmp_path, "signups")
+    topic.send(spark.range(5).toDF("source_id"), F.lit(""), "first")
+    assert_offsets_run_from_zero(topic.read(), partitions=2)
+
+
+def test_kafka_receipts_are_read_from_where_the_partitions_ended_before_the_send(spark, monkeypatch):
+    topic, ends, asked = KafkaTopic(spark, "broker.example:9092", "signups"), {0: 7, 1: 0}, {}
+    monkeypatch.setattr(topic, "end_offsets", lambda: ends)
+    monkeypatch.setattr(topic, "_produce", lambda _: ends.update({0: 8}))
+    monkeypatch.setattr(topic, "_records", lambda **options: asked.update(options))
+    monkeypatch.setattr(kafka, "kafka_acknowledgements", lambda *_: None)
+    topic.send(spark.range(1).toDF("source_id"), F.lit(""), "first")
+    assert json.loads(asked["startingOffsets"]) == {"signups": {"0": 7, "1": 0}}
+
+
 def test_a_failed_delivery_leaves_receipts_with_the_error(spark, tmp_path):
     FolderTopic(spark, tmp_path / "topic", "signups", partitions=2).send(
         spark.range(1).toDF("source_id"), F.lit(""), "first"
@@ -122,7 +152,7 @@ def test_kafka_records_map_to_messages_and_acknowledgements(strained):
     assert rows_of(kafka_acknowledgements(records, "mine")) == [("0", "signups", 1, 7)]
 
 
-def test_landing_and_loading_a_date_again_doubles_nothing(spark, tmp_path):
+def test_late_replies_of_a_date_are_landed_and_loaded_and_nothing_is_doubled(spark, tmp_path):
     days = date(2025, 3, 1), date(2025, 3, 2)
     rows = [
         reply(1, document(person("a"), person("a"), person("minor", 18), person(None)), run_date=days[0]),
@@ -130,7 +160,7 @@ def test_landing_and_loading_a_date_again_doubles_nothing(spark, tmp_path):
         reply(3, document(person("b")), run_date=days[1]),
     ]
     landing, store = LandingArea(spark, tmp_path / "landing"), Workspace(spark, "test").store()
-    for arrived in (rows[:2], rows):
+    for arrived in (rows[1:2], rows[:2], rows, rows):
         landing.land(local_frame(spark, arrived, REPLY))
         quarantine = backfill_voters(landing, store, tmp_path / "quarantine")
     assert rows_of(landing.read(), *REPLY.names) == rows_of(local_frame(spark, rows, REPLY))

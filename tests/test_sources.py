@@ -7,13 +7,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ballotry.plans.streams import stream_hourly_turnout
+from ballotry.plans import streams
 from ballotry.schemas import MESSAGE, MESSAGE_KEY
-from ballotry.session import local_frame, session_options
+from ballotry.session import cores, session_options
 from ballotry.sources import files
-from ballotry.sources.replay import Replay, play
+from ballotry.sources.replay import replay
+from ballotry.sources.topics import FolderTopic, MessageArchive
 from ballotry.storage.folders import Folder
-from tests.support import START, column_of, message, rows_of, vote, write_tables
+from tests.support import SECRET, Inbox, column_of, message, plan_of, rows_of, vote, write_rows, write_tables
+
+
+def batches_of(stream, checkpoint, describe=lambda batch: rows_of(batch, *MESSAGE_KEY)):
+    seen = []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: seen.append(describe(batch)))
+    writer.trigger(availableNow=True).option("checkpointLocation", str(checkpoint)).start().awaitTermination()
+    return seen
 
 
 @pytest.mark.parametrize(
@@ -43,30 +51,65 @@ def test_only_a_scan_with_too_few_tasks_is_shuffled(
         assert (len(sizes), sum(sizes)) == (8, rows_per_file)
 
 
-def test_each_load_continues_every_partition(spark, tmp_path):
-    places = [(partition, start + n) for partition, start in enumerate([0, 5, 2**40]) for n in range(20)]
-    rows = [message(offset, "", START, partition) for partition, offset in places]
-    replay, batches = Replay.in_offset_order(local_frame(spark, reversed(rows), MESSAGE), str(tmp_path / "replay")), []
-    writer = replay.stream().writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch, *MESSAGE_KEY)))
-    play(writer.option("checkpointLocation", str(tmp_path / "checkpoint")).start(), replay)
-    assert len(batches) == 3 and all(batches)
-    assert sorted(sum(batches, []), key=lambda place: place[0]) == places
+def test_a_stream_begun_on_a_small_topic_uses_all_cores_for_a_large_batch(spark, tmp_path):
+    chance, topic = random.Random(6), Inbox(spark, tmp_path / "topic", MESSAGE)
+    rows = [message(offset, chance.randbytes(1000)) for offset in range(1200)]
+    topic.add(*rows)
+    stream = MessageArchive(spark, topic.path).stream()
+    for _ in range(2 * cores(spark) - 1):
+        topic.add(*rows)
+    task = F.spark_partition_id()
+    (tasks,) = batches_of(stream, tmp_path / "checkpoint", lambda batch: batch.select(task).distinct().count())
+    assert tasks >= cores(spark)
+
+
+@pytest.mark.parametrize(("file_count", "share", "batches"), [(1, 1, 3), (1, 0.21, 5), (12, 1, 3), (12, 0.17, 6)])
+def test_a_replay_has_more_batches_for_more_bytes_and_copies_no_row(spark, tmp_path, file_count, share, batches):
+    topic = Inbox(spark, tmp_path / "topic", MESSAGE)
+    for _ in range(file_count):
+        topic.add(*[message(offset, "") for offset in range(10)])
+    size, checkpoint = Folder(spark, topic.path).usage()[1], tmp_path / "checkpoint"
+    for expected in (batches, 0):
+        stream = replay(spark, str(topic.path), MESSAGE, str(checkpoint), batch_bytes=int(share * size))
+        seen = batches_of(stream, checkpoint)
+        assert len(seen) == expected and all(seen)
+        assert not seen or sorted(sum(seen, [])) == sorted([(0, offset) for offset in range(10)] * file_count)
+    assert not list(checkpoint.rglob("*.parquet"))
+
 
+def test_a_folder_topic_streams_in_offset_order_however_its_tasks_finish(spark, tmp_path):
+    topic = FolderTopic(spark, tmp_path / "topic", "signups", partitions=1, batch_bytes=1)
+    first_is_slowest = F.when(F.col("source_id") == 0, F.repeat(F.lit("x"), 20_000_000)).otherwise("")
+    topic.send(spark.range(6, numPartitions=6).toDF("source_id"), first_is_slowest, "first")
+    assert batches_of(topic.stream(), tmp_path / "checkpoint") == [[(0, offset)] for offset in range(6)]
 
-def test_a_replay_goes_on_from_its_delivered_loads(spark, tmp_path):
-    rows = spark.range(3).withColumn("load", F.col("id"))
-    assert Replay(rows, 3, str(tmp_path)).deliver_next()
-    resumed = Replay(rows, 3, str(tmp_path))
-    assert [resumed.deliver_next(), resumed.deliver_next()] == [True, False]
-    assert column_of(spark.read.parquet(f"{tmp_path}/inbox/*"), "id") == [0, 1, 2]
 
+def test_start_offsets_reach_the_scan(spark, tmp_path):
+    write_rows(tmp_path / "topic.parquet", [message(0, "")], MESSAGE)
+    writer = MessageArchive(spark, tmp_path / "topic.parquet").stream({0: 40}).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint")).start()
+    query.awaitTermination()
+    pushed = "PushedFilters: [Or(Not(EqualTo(partition_id,0)),GreaterThanOrEqual(msg_offset,40))]"
+    assert pushed in plan_of(query, False)
 
-def test_a_row_outside_the_loads_is_an_error(spark, tmp_path):
-    with pytest.raises(ValueError, match="numbered 0 to 1"):
-        Replay(spark.range(3).withColumn("load", F.col("id")), 2, str(tmp_path))
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        streams.stream_cast_votes,
+        streams.stream_dedup_voters,
+        streams.stream_late_message_cutoff,
+        streams.stream_producer_sessions,
+    ],
+)
+def test_a_work_folder_holds_no_credential(spark, awkward_dir, tmp_path, plan):
+    plan(spark, awkward_dir, str(tmp_path))
+    for path in (path for path in tmp_path.rglob("*") if path.is_file()):
+        content = pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes()
+        assert SECRET not in str(content)
 
 
 def test_a_stream_plan_counts_nothing_twice_in_its_work_folder(spark, tmp_path):
     data_dir = write_tables(tmp_path, votes=[vote("a", "x", seconds) for seconds in range(4)])
     for _ in range(2):
-        assert column_of(stream_hourly_turnout(spark, data_dir, str(tmp_path / "work")), "vote_count") == [4]
+        assert column_of(streams.stream_hourly_turnout(spark, data_dir, str(tmp_path / "work")), "vote_count") == [4]
