@@ -5,62 +5,84 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
-from ballotry.operators.lookup import semi_join
 from ballotry.operators.ranking import top_rows
 from ballotry.reports.electorate import join_by_voter
-from ballotry.schemas import LONG, TEXT, TIME, VOTE, record
+from ballotry.schemas import LONG, TEXT, TIME, record
 from ballotry.session import cached
-from ballotry.storage.tables import Batch, BatchTable, KeyedTable
+from ballotry.storage.tables import KeyedTable
 from ballotry.streaming.runner import DEFAULT_INTERVAL, large_state, start_stateful, with_batch_time
 
 ALERT = record(
     voter_id=TEXT, distinct_votes=LONG, distinct_candidates=LONG, first_time=TIME, second_time=TIME, last_time=TIME
 )
 
-_RUN_ID = "evidence"
+# What some batches added to a repeat voter: counts, the two earliest times and the last. Until they repeated, a voter
+# had one vote, at ``opening_time``; ``has_opening`` says whether these batches include the one that brought it.
+_INCREMENT = record(
+    voter_id=TEXT, votes=LONG, candidates=LONG, earliest=ArrayType(TIME), last=TIME, opening_time=TIME, has_opening=LONG
+)
+
+
+class AlertsTable(KeyedTable):
+    """One ``ALERT`` row per voter with several different votes, stored as increments that add up."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, _INCREMENT, key=["voter_id"])
 
+    def read(self) -> DataFrame:
+        missing = 1 - F.col("has_opening")
+        times = F.array_sort(F.concat("earliest", F.array_repeat("opening_time", missing.cast("int"))))
+        counts = F.col("votes") + missing, F.col("candidates") + missing
+        alerts = super().read().select("voter_id", *counts, times[0], times[1], F.greatest("last", "opening_time"))
+        return alerts.toDF(*ALERT.names)
 
-def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One ``ALERT`` row per voter with several different votes."""
-    return KeyedTable(spark, path, ALERT, key=["voter_id"])
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        # A voter has at most one row in each batch that is not folded yet.
+        earliest = F.slice(F.array_sort(F.flatten(F.collect_list("earliest"))), 1, 2)
+        highest = map(F.max, ("last", "opening_time", "has_opening"))
+        merged = rows.groupBy("voter_id").agg(F.sum("votes"), F.sum("candidates"), earliest, *highest)
+        return merged.toDF(*_INCREMENT.names)
 
 
 def start_repeat_vote_alerts(
-    votes: DataFrame, alerts: KeyedTable, evidence_path: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
+    votes: DataFrame, alerts: AlertsTable, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Raise a voter's alert in the batch that brings their second different vote, and update it from then on.
 
-    The state is three votes per voter, however many they cast: their lowest, their highest, and the one that
-    came first. When lowest and highest differ, that first vote and all from then on go to the evidence
-    table, from which the alert is worked out. The votes of everybody else are never read a second time.
+    The state knows every voter, every pair of voter and candidate, and every vote, each under its own key. So
+    it tells what is new in a batch, and only that is added to the alerts; no earlier vote is ever read again.
     """
-    spark = votes.sparkSession
-    evidence = BatchTable(spark, evidence_path, VOTE)
-    vote = F.struct("voting_time", "candidate_id")
-    remembered = with_batch_time(votes).groupBy("voter_id").agg(
-        F.min_by(vote, "batch_time").alias("came_first"), (F.min(vote) != F.max(vote)).alias("repeats")
+    vote, candidate, time = F.struct("voting_time", "candidate_id"), F.col("candidate_id"), F.col("voting_time")
+    facts = with_batch_time(votes).withColumn("fact", F.explode(F.lit(["voter", "choice", "vote"])))
+    fact = F.col("fact")
+    keys = F.when(fact != "voter", candidate).alias("candidate"), F.when(fact == "vote", time).alias("time")
+    remembered = facts.groupBy("voter_id", "fact", *keys).agg(
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        (F.min(F.xxhash64(vote)) != F.max(F.xxhash64(vote))).alias("repeats"),
+        F.min_by(time, "batch_time").alias("opening_time"),
     )
-    repeaters = remembered.where("repeats").select("voter_id", "came_first.*", "repeats")
-    rows = repeaters.unionByName(votes.select(*VOTE.names, F.lit(False).alias("repeats")))
+    rows = remembered.where(F.when(fact == "voter", F.col("repeats")).otherwise(F.col("is_new")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            flagged = batch.where("repeats").select("voter_id")
-            if flagged.count():
-                evidence.append(semi_join(batch.select(*VOTE.names), flagged).distinct(), Batch(_RUN_ID, batch_id))
-                history = semi_join(evidence.read_run(_RUN_ID), flagged).distinct()
-                alerts.upsert(_summarise(history), batch_id)
+            alerts.upsert(_increments(batch), batch_id)
 
-    return start_stateful(rows, write_batch, checkpoint, interval, alerts.last_batch(), large_state(spark))
+    options = large_state(votes.sparkSession)
+    return start_stateful(rows.drop("candidate"), write_batch, checkpoint, interval, alerts.last_batch(), options)
 
 
-def _summarise(distinct_votes: DataFrame) -> DataFrame:
-    totals = distinct_votes.groupBy("voter_id").agg(
-        F.count("*").alias("distinct_votes"),
-        F.count_distinct("candidate_id").alias("distinct_candidates"),
-        F.min("voting_time").alias("first_time"),
-        F.max("voting_time").alias("last_time"),
+def _increments(facts: DataFrame) -> DataFrame:
+    is_voter, is_vote = F.col("fact") == "voter", F.col("fact") == "vote"
+    totals = facts.groupBy("voter_id").agg(
+        F.bool_or(is_voter).alias("repeats"),
+        F.count_if(is_vote).alias("votes"),
+        F.count_if(F.col("fact") == "choice").alias("candidates"),
+        F.max("time").alias("last"),
+        F.max(F.when(is_voter, F.col("opening_time"))).alias("opening_time"),
+        F.count_if(is_voter & F.col("is_new")).alias("has_opening"),
     )
-    first_two = top_rows(distinct_votes, ["voter_id"], ["voting_time"], count=2)
-    return join_by_voter(totals, first_two.groupBy("voter_id").agg(F.max("voting_time").alias("second_time")))
+    first_two = top_rows(facts.where(is_vote).select("voter_id", "time"), ["voter_id"], ["time"], count=2)
+    earliest = first_two.groupBy("voter_id").agg(F.collect_list("time").alias("earliest"))
+    return join_by_voter(totals.where("repeats"), earliest)

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ballotry.functions.redaction import redact
+from ballotry.functions.redaction import scrub
 from ballotry.functions.times import HOUR, millis_between, span_start
 from ballotry.ingest.signups import MESSAGE_MARKS, message_text
 from ballotry.operators.ordered import ordered_groups, position, running_max
 from ballotry.schemas import LONG, MESSAGE, MESSAGE_KEY, TIME, record
 from ballotry.session import cached
+from ballotry.sources.topics import MessageSource
 from ballotry.storage.tables import Batch, BatchTable, VersionedTable
 from ballotry.streaming.runner import ADAPTIVE_CACHE, DEFAULT_INTERVAL, start_stream
 
@@ -31,35 +32,36 @@ def punctuality_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def start_lateness_cutoff(
-    messages: DataFrame,
+    source: MessageSource,
     punctuality: VersionedTable,
     late_path: str,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     limit: timedelta = timedelta(minutes=10),
 ) -> StreamingQuery:
-    """Count punctual and late messages per partition and hour, and keep the late ones, redacted, at ``late_path``.
+    """Count punctual and late messages per partition and hour, and keep the late ones, scrubbed, at ``late_path``.
 
     A message is late if one at a lower offset of its partition is newer by more than ``limit``.
-    Batches must follow the order of the offsets; one that goes back fails the job.
+    The source gives its batches in the order of the offsets; should one ever go back, the job fails.
     """
-    late_messages = BatchTable(messages.sparkSession, late_path, LATE_MESSAGE)
+    feed = source.in_offset_order(checkpoint)
+    late_messages = BatchTable(feed.stream.sparkSession, late_path, LATE_MESSAGE)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(due: DataFrame, batch_id: int) -> None:
         before = punctuality.current()
         if before.version >= batch_id:
             return
-        earlier = before.read()
+        batch, earlier = feed.messages(due), before.read()
         with cached(batch), cached(_delays(batch, earlier, limit)) as delays:
             late = delays.where("is_late").select(*MESSAGE_KEY, "delay_ms")
             # Counting also tells Spark the size of the delays, so that a small batch's values are not shuffled.
             if late.count():
-                aside = batch.join(late, MESSAGE_KEY).withColumn("msg_value", redact(message_text()).cast("binary"))
+                aside = batch.join(late, MESSAGE_KEY).withColumn("msg_value", scrub(message_text()).cast("binary"))
                 late_messages.append(aside, Batch("late", batch_id))
             punctuality.write(_add_up(delays, earlier), based_on=before)
 
     stored_through = punctuality.current().version
-    return start_stream(messages, write_batch, checkpoint, interval, stored_through, options=ADAPTIVE_CACHE)
+    return start_stream(feed.stream, write_batch, checkpoint, interval, stored_through, options=ADAPTIVE_CACHE)
 
 
 def _delays(batch: DataFrame, earlier: DataFrame, limit: timedelta) -> DataFrame:

@@ -15,6 +15,7 @@ from ballotry.ingest.assignment import eligible_ids
 from ballotry.ingest.signups import eligible_voters
 from ballotry.schemas import INT, ORIGIN, TEXT, TIME, VOTES, record
 from ballotry.session import cached
+from ballotry.sources.files import WHOLE_BACKLOG
 from ballotry.storage.store import ParquetStore
 from ballotry.storage.tables import Batch, BatchTable
 from ballotry.streaming.journal import Journal
@@ -64,7 +65,7 @@ def start_single_votes(
     """
     spark = messages.sparkSession
     journal = Journal(spark, checkpoint)
-    stored = store.batches(VOTES).stream()
+    stored = store.table(VOTES).stream(checkpoint, WHOLE_BACKLOG)
     sightings = stored.select("voter_id", F.lit(True).alias("voted")).unionByName(
         eligible_ids(messages).select("voter_id", "msg_time", F.lit(False).alias("voted")), allowMissingColumns=True
     )

@@ -4,23 +4,38 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotry.functions.times import span_number
 from ballotry.ingest.signups import value_bytes
 from ballotry.schemas import BOOLEAN, LONG, MESSAGE_KEY, TIME, record
-from ballotry.storage.tables import KeyedTable, VersionedTable
+from ballotry.storage.tables import KeyedTable
 from ballotry.streaming.runner import DEFAULT_INTERVAL, large_state, small_state, start_stateful
 
 SESSION = record(partition_id=LONG, first_time=TIME, last_time=TIME, messages=LONG, value_bytes=LONG)
 CONFIRMATION = record(partition_id=LONG, msg_offset=LONG, msg_time=TIME, confirmed=BOOLEAN, confirmed_at=TIME)
 
 
-def sessions_table(spark: SparkSession, path: str) -> VersionedTable:
-    """One ``SESSION`` row per burst of messages."""
-    return VersionedTable(spark, path, SESSION)
+class SessionsTable(KeyedTable):
+    """One ``SESSION`` row per run of a partition's messages that are at most ``gap_seconds`` apart in message time.
+
+    A late message can unite any two sessions. So the table stores spans of the gap's length, none of which can
+    hold a break, and joins neighbouring spans when it is read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 300):
+        super().__init__(spark, path, record(SESSION, span=LONG), key=["partition_id", "span"])
+        self.gap_seconds = gap_seconds
+
+    def read(self) -> DataFrame:
+        # The calendar bounds the spans of a partition.
+        in_order = Window.partitionBy("partition_id").orderBy("span")
+        pause = F.col("first_time") - F.lag("last_time").over(in_order)
+        spans = super().read().withColumn("breaks", pause > timedelta(seconds=self.gap_seconds))
+        numbered = spans.withColumn("session", F.count_if("breaks").over(in_order))
+        return _summed_up(numbered, "session").drop("session")
 
 
 def confirmations_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -29,34 +44,24 @@ def confirmations_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_sessions(
-    messages: DataFrame,
-    sessions: VersionedTable,
-    checkpoint: str,
-    interval: str = DEFAULT_INTERVAL,
-    gap: str = "5 minutes",
+    messages: DataFrame, sessions: SessionsTable, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Keep each partition's sessions: runs of messages that are at most ``gap`` apart in message time.
-
-    A late message can unite any two sessions, so none is ever closed and every batch writes them all;
-    a partition has at most one per ``gap``.
-    """
+    """Keep each partition's sessions up to date. A batch writes only the spans of time that it has messages in."""
     time = F.col("msg_time")
-    sizes = messages.select("partition_id", time, F.coalesce(value_bytes(), F.lit(0)).alias("value_bytes"))
-    rows = sizes.groupBy("partition_id", F.session_window(time, gap)).agg(
-        F.min(time).alias("first_time"),
-        F.max(time).alias("last_time"),
-        F.count("*").alias("messages"),
+    size = F.coalesce(value_bytes(), F.lit(0))
+    single = messages.select("partition_id", time, time, F.lit(1), size).toDF(*SESSION.names)
+    spans = _summed_up(single.withColumn("span", span_number(F.col("first_time"), sessions.gap_seconds)), "span")
+    options = small_state(messages.sparkSession)
+    return start_stateful(spans, sessions.upsert, checkpoint, interval, sessions.last_batch(), options)
+
+
+def _summed_up(sessions: DataFrame, key: str) -> DataFrame:
+    return sessions.groupBy("partition_id", key).agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("messages").alias("messages"),
         F.sum("value_bytes").alias("value_bytes"),
     )
-    # Without merging before the shuffle, one task would get every message of a partition.
-    options = small_state(messages.sparkSession) | {
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-    }
-
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        sessions.write(batch)
-
-    return start_stateful(rows, write_batch, checkpoint, interval, sessions.current().version, options, "complete")
 
 
 def start_confirmations(

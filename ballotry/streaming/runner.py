@@ -19,8 +19,9 @@ UNTIL_CAUGHT_UP = "until caught up"
 # For jobs that cache a shuffled batch: a small batch is then kept in few partitions, not in all of the shuffle's.
 ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
-# For checkpoints on a mounted path. There Hadoop keeps a checksum beside every file already, and the default
-# manager starts several processes for each rename.
+# Set to true, it selects the options below for checkpoints on a mounted path. There Hadoop keeps a checksum beside
+# every file already, and the default manager starts several processes for each rename.
+PLAIN_CHECKPOINTS = "spark.ballotry.plainCheckpoints"
 _MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -56,7 +57,7 @@ def start_stream(
         )
     trigger = {"availableNow": True} if interval == UNTIL_CAUGHT_UP else {"processingTime": interval}
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    defaults = _MOUNTED_CHECKPOINT if folder.is_mounted() else {}
+    defaults = _MOUNTED_CHECKPOINT if spark.conf.get(PLAIN_CHECKPOINTS, "") == "true" and folder.is_mounted() else {}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with session_options(spark, {**unset, **(options or {})}):
         return writer.option("checkpointLocation", checkpoint).start()

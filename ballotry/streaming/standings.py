@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotry.functions.shares import place
 from ballotry.operators.grains import aggregate_at_grains
-from ballotry.reports.electorate import candidate_ids, vote_counts, voter_profiles
+from ballotry.reports.electorate import candidate_ids, summed_votes
 from ballotry.schemas import LONG, TEXT, record
 from ballotry.session import cached
-from ballotry.storage.scratch import materialize
 from ballotry.storage.tables import VersionedTable
-from ballotry.streaming.runner import ADAPTIVE_CACHE, DEFAULT_INTERVAL, start_stream
+from ballotry.streaming.runner import DEFAULT_INTERVAL, large_state, start_stateful, with_batch_time
 
 STANDING = record(grain=TEXT, state=TEXT, candidate_id=TEXT, vote_count=LONG, place=LONG)
 
@@ -26,31 +27,41 @@ def leaderboard_table(spark: SparkSession, path: str) -> VersionedTable:
 def start_standings(
     votes: DataFrame,
     voters: DataFrame,
-    candidates: DataFrame,
+    candidates: Callable[[], DataFrame],
     leaderboard: VersionedTable,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Add each batch of votes for known candidates to the leaderboard; unknown voters have a null state.
 
-    Version n of the leaderboard holds batches 0 to n, so a replayed batch is recognised and not added twice.
+    ``voters`` is a stream too, which must give its whole backlog at once. Each voter's state is kept in Spark
+    state, so a batch looks up just its own voters, and those who register later are known when they vote.
+    ``candidates`` is called for every batch. Version n of the leaderboard holds batches 0 to n.
     """
-    states = materialize(voter_profiles(voters, "state"), "voter-states")
+    # Spark asks its sources in this order, so it never sees a vote without the voter that was stored before it.
+    rank = F.struct(F.isnull("age"), -F.col("age").cast("long"), F.isnull("state"), "state")
+    sightings = with_batch_time(
+        votes.select("voter_id").unionByName(
+            voters.select(F.col("id").alias("voter_id"), rank.alias("rank")), allowMissingColumns=True
+        )
+    )
+    votes_now = F.max(F.when(F.col("rank").isNull(), F.col("batch_time"))) == F.max("batch_time")
+    states = sightings.groupBy("voter_id").agg(F.min("rank")["state"].alias("state"), votes_now.alias("votes_now"))
+    rows = states.where("votes_now").select("voter_id", "state")
+    rows = rows.unionByName(votes.select("voter_id", "candidate_id"), allowMissingColumns=True)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, _batch_id: int) -> None:
         before = leaderboard.current()
-        if before.version >= batch_id:
-            return
-        with cached(vote_counts(batch, "voter_id", "candidate_id")) as per_voter:
-            # Once Spark knows a batch to be small, it narrows the register down without shuffling it.
-            per_voter.count()
-            located = per_voter.join(states.join(per_voter, "voter_id", "left_semi"), "voter_id", "left")
-            earlier = before.read().where(F.col("grain") == "state")
-            counts = located.unionByName(earlier, allowMissingColumns=True)
-            leaderboard.write(_standings(counts, candidate_ids(candidates)), based_on=before)
+        per_voter = batch.groupBy("voter_id", "candidate_id", "state").agg(F.count("*").alias("vote_count"))
+        located = per_voter.withColumn("state", F.max("state").over(Window.partitionBy("voter_id")))
+        # The state moves on only if the batch is computed, which a plan without candidates would not do.
+        with cached(summed_votes(located, "state", "candidate_id")) as new:
+            new.count()
+            counts = new.unionByName(before.read().where(F.col("grain") == "state"), allowMissingColumns=True)
+            leaderboard.write(_standings(counts, candidate_ids(candidates())), based_on=before)
 
-    rows = votes.select("voter_id", "candidate_id")
-    return start_stream(rows, write_batch, checkpoint, interval, leaderboard.current().version, options=ADAPTIVE_CACHE)
+    options = large_state(votes.sparkSession)
+    return start_stateful(rows, write_batch, checkpoint, interval, leaderboard.current().version, options)
 
 
 def _standings(counts: DataFrame, known: DataFrame) -> DataFrame:

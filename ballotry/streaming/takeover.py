@@ -24,13 +24,17 @@ def handover(consumer_offsets: DataFrame, checkpoint: str) -> DataFrame:
     """For each partition, where its last committed batch ended (``start_offset``) and any batch (``planned``).
 
     The first call saves the answer with the new ``checkpoint``, and later calls do not read the table again.
-    Pass it to a source's ``stream`` to let any job continue from there.
     """
     committed = F.when(F.col("committed_at").isNotNull(), F.col("next_offset"))
     positions = consumer_offsets.groupBy("partition_id").agg(
         F.max(committed).alias("start_offset"), F.max("next_offset").alias("planned")
     )
-    return broadcast_if_small(write_once(positions, Folder(positions.sparkSession, checkpoint) / "handover"))
+    return write_once(positions, Folder(positions.sparkSession, checkpoint) / "handover")
+
+
+def start_offsets(positions: DataFrame) -> dict[int, int]:
+    """From a :func:`handover`, what a source's ``stream`` needs to continue there: one number per partition."""
+    return dict(positions.select("partition_id", "start_offset").dropna().collect())
 
 
 def start_takeover(
@@ -44,8 +48,8 @@ def start_takeover(
     """Append the voters of the remaining messages, marking those of the consumer's unfinished batches."""
     positions = handover(consumer_offsets, checkpoint)
     voters = (
-        eligible_voters(source.stream(positions))
-        .join(positions, "partition_id", "left")
+        eligible_voters(source.stream(start_offsets(positions)))
+        .join(broadcast_if_small(positions), "partition_id", "left")
         .withColumn("replayed", F.coalesce(F.col("msg_offset") < F.col("planned"), F.lit(False)))
         .select(*VOTER.names, *TAKEOVER_DETAILS.names)
     )

@@ -11,11 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballotry.functions.shares import share
 from ballotry.functions.times import MINUTE, epoch_seconds, in_utc, millis_between
-from ballotry.schemas import LONG, TEXT, TIME, record
-from ballotry.storage.tables import KeyedTable
+from ballotry.operators.lookup import anti_join
+from ballotry.schemas import LONG, TEXT, TIME, VOTE, record
+from ballotry.session import cached
+from ballotry.storage.tables import Batch, BatchTable, KeyedTable
 from ballotry.streaming.runner import DEFAULT_INTERVAL, small_state, start_stateful
 
 SPAN_COUNT = record(window_start=TIME, window_end=TIME, candidate_id=TEXT, vote_count=LONG)
+# A vote, and a span that was closed when it came.
+LATE_VOTE = record(VOTE, window_start=TIME)
 
 
 def span_counts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -32,21 +36,38 @@ def start_span_counts(
     length: str = "1 hour",
     slide: str | None = None,
     close_after: str | None = None,
+    late_path: str | None = None,
 ) -> StreamingQuery:
     """Keep the votes per candidate in spans of ``length``, which overlap if they begin every ``slide``.
 
     By default a vote corrects its span however late it is. With ``close_after``, such as ``"3 days"``, a span
-    is final and leaves the state once the votes have moved on that far past its end; later ones are not counted.
+    is final and leaves the state once the votes have moved on that far past its end. A vote that comes later
+    still is kept as a ``LATE_VOTE`` in the batch table at ``late_path``.
     """
+    if close_after and not late_path:
+        raise ValueError("Closing spans needs a late_path for the votes that come too late")
     # A watermark needs a timestamp with a zone.
-    timed = votes.select("candidate_id", F.timestamp_seconds(epoch_seconds(F.col("voting_time"))).alias("instant"))
-    if close_after:
-        timed = timed.withWatermark("instant", close_after)
-    spans = timed.groupBy(F.window("instant", length, slide), "candidate_id").count()
-    bounds = in_utc(F.col("window.start")), in_utc(F.col("window.end"))
-    rows = spans.select(*bounds, "candidate_id", "count").toDF(*SPAN_COUNT.names)
+    timed = votes.withColumn("instant", F.timestamp_seconds(epoch_seconds(F.col("voting_time"))))
+    span, start = F.window("instant", length, slide), in_utc(F.col("window.start")).alias("window_start")
+    counted = timed.withWatermark("instant", close_after) if close_after else timed
+    spans = counted.groupBy(span, "candidate_id").count()
+    rows = spans.select(start, in_utc(F.col("window.end")), "candidate_id", "count").toDF(*SPAN_COUNT.names)
     options = small_state(votes.sparkSession)
-    return start_stateful(rows, counts.upsert, checkpoint, interval, counts.last_batch(), options)
+    if not close_after:
+        return start_stateful(rows, counts.upsert, checkpoint, interval, counts.last_batch(), options)
+
+    late_votes = BatchTable(votes.sparkSession, late_path, LATE_VOTE)
+    rows = rows.unionByName(timed.select(*VOTE.names, span).select(*VOTE.names, start), allowMissingColumns=True)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # A vote was counted exactly if its span has a new count.
+            changed, cast = batch.where("vote_count IS NOT NULL"), batch.where("vote_count IS NULL")
+            late = anti_join(cast.select(*LATE_VOTE.names), changed.select("window_start", "candidate_id"))
+            late_votes.append(late, Batch("late", batch_id))
+            counts.upsert(changed, batch_id)
+
+    return start_stateful(rows, write_batch, checkpoint, interval, counts.last_batch(), options)
 
 
 def vote_rates(span_counts: DataFrame) -> DataFrame:

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date
-from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotry.ingest.candidates import DEFAULT_CANDIDATES, top_up
 from ballotry.ingest.publishing import Publisher
-from ballotry.schemas import DATE, LONG, STORE_TABLES, record
+from ballotry.schemas import CANDIDATES, DATE, LONG, VOTES, record
 from ballotry.session import local_frame
 from ballotry.sources.topics import Topic
 from ballotry.storage.folders import Folder
 from ballotry.storage.store import Store
 from ballotry.storage.tables import Batch
+from ballotry.streaming.journal import Journal
 from ballotry.streaming.runner import UNTIL_CAUGHT_UP
 from ballotry.streaming.voting import start_voting
 
@@ -38,6 +40,9 @@ class DailyWorkflow:
 
     ``work_path`` keeps the stream's checkpoint, the receipts, the quarantine and the record of dates.
     Every stage can be repeated, so a date that failed half-way is simply run again.
+
+    The stored votes are counted once, before the first date. From then on the total is carried forward by
+    what the stream reports, so votes that other jobs append later are not in it.
     """
 
     def __init__(
@@ -50,6 +55,8 @@ class DailyWorkflow:
         self._work = Folder(spark, work_path)
         self._started = self._work / "started"
         self._finished = self._work / "finished"
+        self._checkpoint = (self._work / "checkpoint").path
+        self._journal = Journal(spark, self._checkpoint)
 
     def catch_up(self, replies: DataFrame) -> list[date]:
         """Run every unfinished date of ``replies``, oldest first, and return those dates. A failure stops all."""
@@ -68,27 +75,34 @@ class DailyWorkflow:
 
     def _run(self, day: date, replies: DataFrame, reply_count: int) -> None:
         self._store.create()
-        before = self._sizes_at_first_attempt(day)
+        other_votes = self._at_first_attempt("other-votes", self._count_other_votes)
+        before = self._at_first_attempt(day.isoformat(), self._sizes)
         top_up(self._store, replies, self._candidates)
         publisher = Publisher(self._spark, self._topic, (self._work / "receipts").path)
         published = publisher.publish_replies(replies, Batch.of_date("replies", day)).count()
         if published:
-            quarantine, checkpoint = (self._work / "quarantine").path, (self._work / "checkpoint").path
-            start_voting(self._topic.stream(), self._store, quarantine, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
-        after = self._table_sizes()
-        added = {f"{name}_added": after[name] - before[name] for name in after}
-        outcome = {"replies": reply_count, "published": published, **added, "total_votes": after["votes"]}
+            folders = (self._work / "quarantine").path, self._checkpoint
+            start_voting(self._topic.stream(), self._store, *folders, UNTIL_CAUGHT_UP).awaitTermination()
+        after = self._sizes()
+        added = after["streamed"] - before["streamed"]
+        outcome = {
+            "replies": reply_count,
+            "published": published,
+            "candidates_added": after["candidates"] - before["candidates"],
+            "voters_added": added,
+            "votes_added": added,
+            "total_votes": other_votes + after["streamed"],
+        }
         self._finished.write_note(day.isoformat(), outcome)
         log.info("Finished %s: %s", day, outcome)
 
-    def _sizes_at_first_attempt(self, day: date) -> dict[str, int]:
-        sizes = self._started.read_note(day.isoformat())
-        if sizes is None:
-            sizes = self._table_sizes()
-            self._started.write_note(day.isoformat(), sizes)
-        return sizes
-
-    def _table_sizes(self) -> dict[str, int]:
-        rows = [self._store.read(table).select(F.lit(table.name).alias("name")) for table in STORE_TABLES]
-        counts = [F.count_if(F.col("name") == table.name).alias(table.name) for table in STORE_TABLES]
-        return reduce(DataFrame.union, rows).agg(*counts).first().asDict()
+    def _at_first_attempt(self, name: str, measure: Callable[[], Any]) -> Any:
+        if not (self._started / name).exists():
+            self._started.write_note(name, measure())
+        return self._started.read_note(name)
+
+    def _sizes(self) -> dict[str, int]:
+        return {"candidates": self._store.read(CANDIDATES).count(), "streamed": self._journal.total_votes()}
+
+    def _count_other_votes(self) -> int:
+        return self._store.read(VOTES).count() - self._journal.total_votes()

@@ -5,6 +5,7 @@ import pytest
 
 from ballotry.session import HOT_GROUP_ROWS, build_session, session_options
 from ballotry.storage.scratch import SHARED_FOLDER
+from ballotry.streaming.runner import PLAIN_CHECKPOINTS
 from tests.awkward import write_awkward_tables
 
 # Nearly every key counts as hot, nothing is broadcast unasked, and the clocks jump on a day with votes.
@@ -25,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            PLAIN_CHECKPOINTS: "true",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from ballotry.plans.streams import stream_dedup_voters, stream_one_vote_per_voter
 from ballotry.plans.workspace import Workspace
-from ballotry.schemas import MESSAGE, RECEIPT, VOTE, VOTES
+from ballotry.schemas import MESSAGE, RECEIPT, VOTE, VOTER, VOTES
+from ballotry.sources.topics import FolderTopic, MessageArchive
 from ballotry.storage.tables import Batch, BatchTable
 from ballotry.streaming import alerts, lateness, once, producer, standings, turnout
-from ballotry.streaming.runner import UNTIL_CAUGHT_UP, LostProgressError
+from ballotry.streaming.runner import UNTIL_CAUGHT_UP, WITHOUT_PAUSE, LostProgressError
 from tests.support import (
     SECRET,
     Inbox,
@@ -25,7 +26,6 @@ from tests.support import (
     sql_rows,
     vote,
     voter,
-    voters_of,
     votes_of,
 )
 
@@ -98,8 +98,9 @@ def test_nobody_votes_twice_whoever_stored_their_first_vote(spark, topic, run):
 
 def test_the_leaderboard_is_current_after_every_batch(spark, ballots, run, tmp_path):
     board = standings.leaderboard_table(spark, tmp_path / "board")
-    voters, candidates = voters_of(spark, [voter("a")] * 2), candidates_of(spark, *"xyy")
-    job = standings.start_standings, ballots.stream(), voters, candidates, board
+    register = Inbox(spark, tmp_path / "register", VOTER)
+    register.add(voter("a"), voter("a"))
+    job = standings.start_standings, ballots.stream(), register.stream(), lambda: candidates_of(spark, *"xyy"), board
     ballots.add(vote("a", "x"), vote("a", "unknown"))
     run(*job, replay=True)
     assert rows_of(board.read()) == [
@@ -118,6 +119,24 @@ def test_the_leaderboard_is_current_after_every_batch(spark, ballots, run, tmp_p
     ]
 
 
+def test_a_running_leaderboard_places_voters_and_candidates_that_come_after_its_start(spark, ballots, tmp_path):
+    board, register = standings.leaderboard_table(spark, tmp_path / "board"), Inbox(spark, tmp_path / "register", VOTER)
+    nominated, checkpoint = [], str(tmp_path / "checkpoint")
+    register.add(voter("early"))
+    inputs = ballots.stream(), register.stream(), lambda: candidates_of(spark, *nominated)
+    query = standings.start_standings(*inputs, board, checkpoint, WITHOUT_PAUSE)
+    try:
+        query.processAllAvailable()
+        nominated.append("x")
+        register.add(voter("newcomer", state="Southmark"))
+        ballots.add(vote("early", "x"), vote("newcomer", "x"))
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(board.read(), "state", "vote_count") == [(None, 2), ("Northmark", 1), ("Southmark", 1)]
+
+
 def test_a_vote_corrects_its_hour_however_late_it_is(spark, ballots, run, tmp_path):
     counts = turnout.span_counts_table(spark, tmp_path / "counts")
     ballots.add(vote("a", "x", 0), vote("b", "x", YEAR))
@@ -133,13 +152,15 @@ def test_a_closed_hour_is_final_while_an_open_one_takes_late_votes(spark, ballot
     counts = turnout.span_counts_table(spark, tmp_path / "counts")
     for load in ([vote("a", "x", 0), vote("b", "x", YEAR)], [vote("c", "x", 1), vote("d", "x", YEAR - 3600)]):
         ballots.add(*load)
-        run(turnout.start_span_counts, ballots.stream(), counts, close_after="1 day")
+        run(turnout.start_span_counts, ballots.stream(), counts, close_after="1 day", late_path=str(tmp_path / "late"))
     assert rows_of(counts.read(), "window_start", "vote_count") == [(at(0), 1), (at(YEAR - 3600), 1), (at(YEAR), 1)]
+    late = BatchTable(spark, tmp_path / "late", turnout.LATE_VOTE).read()
+    assert rows_of(late, *turnout.LATE_VOTE.names) == [("c", "x", at(1), at(0))]
 
 
 def test_an_alert_comes_with_the_second_different_vote_and_is_kept_up_to_date(spark, ballots, run, tmp_path):
-    table = alerts.alerts_table(spark, tmp_path / "alerts")
-    job = alerts.start_repeat_vote_alerts, ballots.stream(), table, str(tmp_path / "evidence")
+    table = alerts.AlertsTable(spark, tmp_path / "alerts")
+    job = alerts.start_repeat_vote_alerts, ballots.stream(), table
     ballots.add(vote("a", "x", 50), vote("a", "x", 50), vote("b", "x", 7), vote("c", "x", 1))
     run(*job)
     assert table.read().count() == 0
@@ -153,7 +174,7 @@ def test_an_alert_comes_with_the_second_different_vote_and_is_kept_up_to_date(sp
 
 def test_late_messages_are_set_aside_by_their_own_partition_across_restarts(spark, topic, run, tmp_path):
     table, late_path = lateness.punctuality_table(spark, tmp_path / "punctuality"), str(tmp_path / "late")
-    job = lateness.start_lateness_cutoff, topic.stream(), table, late_path
+    job = lateness.start_lateness_cutoff, FolderTopic(spark, topic.path, "signups"), table, late_path
     text = document(person())
     topic.add(message(0, text, at(1000)), message(1, text, at(400)), message(2, text, at(0)))
     run(*job, replay=True)
@@ -169,8 +190,22 @@ def test_late_messages_are_set_aside_by_their_own_partition_across_restarts(spar
         run(*job)
 
 
+@pytest.mark.parametrize(("batch_bytes", "batches"), [(None, 1), (1, 4)])
+def test_lateness_in_an_archive_does_not_depend_on_the_batch_size(spark, topic, run, tmp_path, batch_bytes, batches):
+    topic.add(message(1, "", at(0)), message(3, "", at(900)))
+    topic.add(message(0, "", at(1000)), message(2, "", at(100)))
+    table = lateness.punctuality_table(spark, tmp_path / "punctuality")
+    job = lateness.start_lateness_cutoff, MessageArchive(spark, topic.path, batch_bytes), table, str(tmp_path / "late")
+    run(*job)
+    assert rows_of(table.read(), *lateness.PUNCTUALITY.names) == [(0, at(0), 2, 2, 1_000_000)]
+    assert table.current().version + 1 == batches
+    topic.add(message(4, ""))
+    with pytest.raises(ValueError, match="has changed"):
+        run(*job)
+
+
 def test_a_late_message_unites_two_sessions(spark, topic, run, tmp_path):
-    table = producer.sessions_table(spark, tmp_path / "sessions")
+    table = producer.SessionsTable(spark, tmp_path / "sessions")
     topic.add(message(0, "ab", at(0)), message(1, None, at(600)), message(2, "é", at(900.001)))
     run(producer.start_sessions, topic.stream(), table, replay=True)
     assert table.read().count() == 3

@@ -12,7 +12,7 @@ from ballotry.plans.workspace import Workspace
 from ballotry.schemas import CANDIDATES, CONSUMER_OFFSET, MESSAGE, ORIGIN, REPLY, VOTERS, VOTES
 from ballotry.session import local_frame
 from ballotry.sources.topics import MessageArchive
-from ballotry.storage.tables import Batch, BatchTable
+from ballotry.storage.tables import BATCH_COLUMNS, Batch, BatchTable
 from ballotry.streaming.runner import UNTIL_CAUGHT_UP, LostProgressError
 from ballotry.streaming.takeover import TAKEOVER_DETAILS, start_takeover
 from ballotry.streaming.voting import BatchReport, start_voting
@@ -29,6 +29,8 @@ from tests.support import (
     reply,
     rows_of,
     sql_rows,
+    vote,
+    votes_of,
 )
 
 
@@ -132,7 +134,8 @@ def test_a_lost_checkpoint_never_touches_stored_batches(spark, topic, run):
         run(store, checkpoint="new")
     assert column_of(store.read(VOTERS), "id") == ["a"]
     run(store, checkpoint="new", run_id="anew")
-    assert rows_of(store.batches(VOTERS).read(), "run_id", "id") == [("anew", "a"), ("anew", "b"), ("signups", "a")]
+    stored = store.table(VOTERS).read(BATCH_COLUMNS)
+    assert rows_of(stored, "run_id", "id") == [("anew", "a"), ("anew", "b"), ("signups", "a")]
 
 
 def test_a_running_stream_works_off_a_backlog_in_batches_and_sees_new_candidates(spark, topic, tmp_path):
@@ -164,7 +167,7 @@ def test_a_takeover_keeps_its_own_progress_from_its_first_start(spark, topic, tm
     take_over((1, START), (2, None))
     topic.add(*signups(3, "later"))
     take_over((99, START))
-    assert rows_of(store.batches(VOTERS, TAKEOVER_DETAILS).read(), "id", "replayed") == [
+    assert rows_of(store.table(VOTERS).read(TAKEOVER_DETAILS), "id", "replayed") == [
         ("later", False),
         ("new", False),
         ("new partition", False),
@@ -196,3 +199,14 @@ def test_the_workflow_stops_at_a_failure_and_later_catches_up_on_the_rest(spark)
         (days[2], 1, 0, 1, 0, 0, 3),
         (days[3], 1, 1, 0, 1, 1, 4),
     ]
+
+
+def test_the_workflow_counts_the_stored_votes_only_once(spark, monkeypatch):
+    workspace, tables_read = Workspace(spark, "test"), []
+    store = workspace.store(votes=votes_of(spark, [vote("old", "x")] * 5))
+    monkeypatch.setattr(store, "read", lambda table, read=store.read: tables_read.append(table.name) or read(table))
+    rows = [reply(day, document(person(f"p{day}")), run_date=date(2025, 3, day)) for day in (1, 2)]
+    workflow = DailyWorkflow(spark, store, workspace.topic(), workspace.path("work"))
+    workflow.catch_up(local_frame(spark, rows, REPLY))
+    assert column_of(workflow.history(), "total_votes") == [6, 7]
+    assert [name for name in tables_read if name != "candidates"] == ["votes"]
