@@ -27,8 +27,7 @@ def build_parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    create = add(commands.create_store, _store)
-    create.add_argument("--adopt", action="store_true", help="add the batch columns to a database's existing tables")
+    add(commands.create_store, _store)
     add(commands.top_up, _store, _replies, _candidates)
     add(commands.publish, _topic, _replies, _work).add_argument("--date", type=date.fromisoformat, required=True)
     add(commands.relay, _topic, _landing, _work, _pace)
@@ -51,6 +50,9 @@ def build_parser() -> ArgumentParser:
     add(commands.readmit, _store, _topic, _work)
     add(commands.repair, _store)
     add(commands.compact, _store).add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
+    add(commands.refresh_dashboard, _store)
+    add(commands.keep_archive, _store, _topic, _work, _pace)
+    add(commands.erase_minors, _store)
     refresh = add(commands.refresh_tally, _work)
     refresh.add_argument("--load", required=True, help="a Parquet table of votes")
     refresh.add_argument("--load-id", required=True, help="the name by which a second delivery is recognised")
@@ -60,7 +62,10 @@ def build_parser() -> ArgumentParser:
 
     add(commands.export, _store, _data)
     add(commands.plans)
-    run = add(commands.run, _data)
+    run = add(commands.run, _database)
+    tables = run.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--data", help="a folder of <table>.parquet")
+    tables.add_argument("--store", help="a store whose tables are read in place: its folder, or a JDBC URL")
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
     run.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
     run.add_argument("--work", help="a folder in which to keep the tables that the plan writes")
@@ -69,7 +74,13 @@ def build_parser() -> ArgumentParser:
 
 def _store(parser: ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="the folder of a Parquet store, or a JDBC URL")
+    _database(parser)
+
+
+def _database(parser: ArgumentParser) -> None:
     parser.add_argument("--database", default="election")
+    parser.add_argument("--existing", action="store_true", help="use the tables that a JDBC database has, as they are")
+    parser.add_argument("--connections", type=int, default=8, help="how many tasks use a JDBC table at a time")
 
 
 def _topic(parser: ArgumentParser) -> None:

@@ -14,15 +14,17 @@ from ballotry.ingest.backfill import backfill_voters
 from ballotry.ingest.signups import REJECT
 from ballotry.maintenance.compaction import compact_closed_days
 from ballotry.maintenance.daily_tally import apply_load, daily_tally_table
+from ballotry.maintenance.erasure import Erasure
 from ballotry.maintenance.repair import cast_missing_votes
 from ballotry.plans.catalog import all_plans
+from ballotry.reports import dashboard
 from ballotry.schemas import CANDIDATES, STORE_TABLES, VOTE, VOTERS, VOTES
 from ballotry.sources.landing import LandingArea
 from ballotry.sources.tables import table_path
-from ballotry.storage.database import DatabaseStore
 from ballotry.storage.tables import Batch, BatchTable
+from ballotry.streaming.archiving import start_archiving
 from ballotry.streaming.relay import start_relay
-from ballotry.streaming.takeover import handover
+from ballotry.streaming.takeover import handover, start_offsets
 from ballotry.streaming.voting import start_voting
 from ballotry.workflow import DailyWorkflow
 
@@ -31,10 +33,7 @@ ARCHIVE_FORMS = {"flat": flat_archive, "redacted": redacted_messages}
 
 def create_store(args: Namespace) -> None:
     """Create the database and its three tables if absent."""
-    store = resources.store(args)
-    store.create()
-    if args.adopt and isinstance(store, DatabaseStore):
-        store.adopt_tables()
+    resources.store(args).create()
 
 
 def top_up(args: Namespace) -> None:
@@ -61,7 +60,7 @@ def stream(args: Namespace) -> None:
     """Stream the topic into voters and votes."""
     checkpoint, starts = f"{args.work}/checkpoint", None
     if args.take_over:
-        starts = handover(resources.session().read.parquet(args.take_over), checkpoint)
+        starts = start_offsets(handover(resources.session().read.parquet(args.take_over), checkpoint))
     query = start_voting(
         resources.topic(args).stream(starts),
         resources.store(args),
@@ -101,7 +100,7 @@ def readmit(args: Namespace) -> None:
     rejects = BatchTable(resources.session(), f"{args.work}/quarantine", REJECT).read()
     store = resources.parquet_store(args)
     batch = readmission.readmit(resources.topic(args).read(), rejects, store)
-    print(f"Readmitted {store.batches(VOTERS).read_batch(batch).count()} voters")
+    print(f"Readmitted {store.table(VOTERS).read_batch(batch).count()} voters")
 
 
 def repair(args: Namespace) -> None:
@@ -112,10 +111,29 @@ def repair(args: Namespace) -> None:
 
 def compact(args: Namespace) -> None:
     """Merge the small vote files of a Parquet store's finished days."""
-    days = compact_closed_days(resources.parquet_store(args).batches(VOTES).folder, args.file_bytes)
+    days = compact_closed_days(resources.parquet_store(args).table(VOTES), args.file_bytes)
     print(f"Compacted {len(days)} days")
 
 
+def refresh_dashboard(args: Namespace) -> None:
+    """Bring the tables extract, leaderboard and turnout of a Parquet store up to date."""
+    dashboard.refresh_dashboard(resources.parquet_store(args))
+
+
+def keep_archive(args: Namespace) -> None:
+    """Stream the topic's persons, without credentials, into the table archive of a Parquet store."""
+    messages, checkpoint = resources.topic(args).stream(), f"{args.work}/archive-checkpoint"
+    start_archiving(messages, resources.parquet_store(args), checkpoint, resources.interval(args)).awaitTermination()
+
+
+def erase_minors(args: Namespace) -> None:
+    """Erase everybody too young to vote from a Parquet store, and list the superseded files that still hold them."""
+    erasure = Erasure(resources.parquet_store(args))
+    erasure.run()
+    for row in erasure.residue().toLocalIterator():
+        print(row.file_path)
+
+
 def refresh_tally(args: Namespace) -> None:
     """Merge a load of votes into the tally per day and candidate, unless it has been merged before."""
     spark = resources.session()
@@ -144,12 +162,12 @@ def plans(_args: Namespace) -> None:
 
 
 def run(args: Namespace) -> None:
-    """Run a plan on a folder of tables."""
+    """Run a plan on a folder of tables or on a store."""
     plan = all_plans()[args.plan]
     if args.work and "work_dir" not in inspect.signature(plan).parameters:
         raise SystemExit(f"{args.plan} keeps no tables; use --output for its result")
     options = {"work_dir": args.work} if args.work else {}
-    result = plan(resources.session(), args.data, **options)
+    result = plan(resources.session(), args.data or resources.store(args), **options)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -14,6 +14,8 @@ from ballotry.sources.kafka import KafkaTopic
 from ballotry.sources.landing import LandingArea
 from ballotry.sources.topics import FolderTopic, Topic
 from ballotry.storage.database import DatabaseStore
+from ballotry.storage.existing import ExistingDatabase
+from ballotry.storage.jdbc import Jdbc
 from ballotry.storage.store import ParquetStore, Store
 from ballotry.streaming.runner import UNTIL_CAUGHT_UP
 
@@ -31,7 +33,8 @@ def store(args: Namespace) -> Store:
     if not args.store.startswith("jdbc:"):
         return parquet_store(args)
     properties = {name: os.environ[variable] for name, variable in _JDBC_VARIABLES.items() if variable in os.environ}
-    return DatabaseStore(session(), args.store, args.database, properties)
+    jdbc = Jdbc(session(), args.store, properties, args.connections)
+    return (ExistingDatabase if args.existing else DatabaseStore)(jdbc, args.database)
 
 
 def parquet_store(args: Namespace) -> ParquetStore:

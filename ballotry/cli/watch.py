@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballotry.cli import resources
 from ballotry.schemas import CANDIDATES, VOTERS, VOTES
+from ballotry.sources.files import WHOLE_BACKLOG
 from ballotry.storage.tables import KeyedTable, VersionedTable
 from ballotry.streaming import alerts, lateness, producer, standings, turnout
 
@@ -20,35 +21,36 @@ TOPIC_VIEWS = ("sessions", "lateness", "confirmations")
 def watch_votes(args: Namespace) -> None:
     """Keep a live view of a Parquet store's votes."""
     spark, store, folder = resources.session(), resources.parquet_store(args), f"{args.work}/{args.view}"
-    votes, checkpoint, interval = store.batches(VOTES).stream(), f"{folder}/checkpoint", resources.interval(args)
+    checkpoint, interval = f"{folder}/checkpoint", resources.interval(args)
+    votes = store.table(VOTES).stream(checkpoint)
     if args.view == "standings":
         table = standings.leaderboard_table(spark, f"{folder}/table")
-        voters, candidates = store.read(VOTERS), store.read(CANDIDATES)
-        query = standings.start_standings(votes, voters, candidates, table, checkpoint, interval)
+        voters = store.table(VOTERS).stream(checkpoint, WHOLE_BACKLOG)
+        query = standings.start_standings(votes, voters, lambda: store.read(CANDIDATES), table, checkpoint, interval)
     elif args.view == "repeat-alerts":
-        table = alerts.alerts_table(spark, f"{folder}/table")
-        query = alerts.start_repeat_vote_alerts(votes, table, f"{folder}/evidence", checkpoint, interval)
+        table = alerts.AlertsTable(spark, f"{folder}/table")
+        query = alerts.start_repeat_vote_alerts(votes, table, checkpoint, interval)
     else:
         table = turnout.span_counts_table(spark, f"{folder}/table")
-        spans = _SPANS[args.view]
-        query = turnout.start_span_counts(votes, table, checkpoint, interval, close_after=args.close_after, **spans)
+        spans = _SPANS[args.view] | {"close_after": args.close_after, "late_path": f"{folder}/late"}
+        query = turnout.start_span_counts(votes, table, checkpoint, interval, **spans)
     _show_when_done(query, table)
 
 
 def watch_topic(args: Namespace) -> None:
     """Keep a live view of the topic."""
     spark, folder = resources.session(), f"{args.work}/{args.view}"
-    messages, checkpoint, interval = resources.topic(args).stream(), f"{folder}/checkpoint", resources.interval(args)
+    topic, checkpoint, interval = resources.topic(args), f"{folder}/checkpoint", resources.interval(args)
     if args.view == "sessions":
-        table = producer.sessions_table(spark, f"{folder}/table")
-        query = producer.start_sessions(messages, table, checkpoint, interval)
+        table = producer.SessionsTable(spark, f"{folder}/table")
+        query = producer.start_sessions(topic.stream(), table, checkpoint, interval)
     elif args.view == "lateness":
         table = lateness.punctuality_table(spark, f"{folder}/table")
-        query = lateness.start_lateness_cutoff(messages, table, f"{folder}/late", checkpoint, interval)
+        query = lateness.start_lateness_cutoff(topic, table, f"{folder}/late", checkpoint, interval)
     else:
         table = producer.confirmations_table(spark, f"{folder}/table")
         receipts = resources.publisher(args).receipts.stream()
-        query = producer.start_confirmations(messages, receipts, table, checkpoint, interval)
+        query = producer.start_confirmations(topic.stream(), receipts, table, checkpoint, interval)
     _show_when_done(query, table)
 
 

@@ -1,5 +1,7 @@
 """Every job wired to a folder of tables, as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
+A plan that reads only candidates, voters and votes in batch also takes a store in place of the folder.
+
 No plan changes ``data_dir``. One that writes tables also takes a ``work_dir`` to keep them in; without it
 they go to the scratch space. Given the same ``work_dir`` again, a stream or a store goes on where it was,
 and a plain table is an error rather than overwritten.

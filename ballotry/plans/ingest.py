@@ -73,7 +73,7 @@ def backfill_from_landed_files(spark: SparkSession, data_dir: str, work_dir: str
     landing, store = LandingArea(spark, workspace.path("landing")), workspace.store()
     landing.land(read_table(spark, data_dir, "api_replies"))
     quarantined = backfill_voters(landing, store, workspace.quarantine).read().withColumn("storable", F.lit(False))
-    stored = store.batches(VOTERS, REPLY_ORIGIN).read().withColumn("storable", F.lit(True))
+    stored = store.table(VOTERS).read(REPLY_ORIGIN).withColumn("storable", F.lit(True))
     return stored.unionByName(quarantined).select(*REPLY_ORIGIN.names, *VOTER.names, "storable")
 
 
@@ -103,5 +103,5 @@ def readmit_quarantined_voters(spark: SparkSession, data_dir: str, work_dir: str
     workspace, messages = Workspace(spark, "readmit", work_dir), read_messages(spark, data_dir)
     store = workspace.store(candidates=read_table(spark, data_dir, "candidates"))
     batch = readmit(messages, workspace.write(rejected(triage(messages)), "rejects"), store)
-    voters, votes = (store.batches(table, ORIGIN).read_batch(batch) for table in (VOTERS, VOTES))
+    voters, votes = (store.table(table).read_batch(batch, ORIGIN) for table in (VOTERS, VOTES))
     return votes.join(voters, ORIGIN.names).select(*ORIGIN.names, *VOTE.names, "full_name", "date_of_birth", "age")

@@ -6,12 +6,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballotry.ingest.archive import archive_table, flat_archive
 from ballotry.maintenance import register
+from ballotry.maintenance.erasure import Erasure
 from ballotry.maintenance.repair import cast_missing_votes
 from ballotry.maintenance.sorting import key_index, write_sorted
 from ballotry.plans.workspace import Workspace
 from ballotry.schemas import STORE_TABLES, VOTES
 from ballotry.sources.tables import read_messages, read_spread, read_table, read_tables
+from ballotry.storage.tables import Batch
 
 
 def dedup_stored_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -38,7 +41,7 @@ def append_missing_votes(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Give every adult without a vote one, in a copy of the votes table; the appended rows."""
     voters, candidates = read_tables(spark, data_dir, "voters", "candidates")
     store = Workspace(spark, "repair", work_dir).store(votes=read_spread(spark, data_dir, "votes"))
-    return store.batches(VOTES).read_batch(cast_missing_votes(voters, candidates, store))
+    return store.table(VOTES).read_batch(cast_missing_votes(voters, candidates, store))
 
 
 def sort_store_by_key(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -49,3 +52,13 @@ def sort_store_by_key(spark: SparkSession, data_dir: str, work_dir: str | None =
         for table in STORE_TABLES
     ]
     return reduce(DataFrame.union, indexes)
+
+
+def erase_underage_people(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Erase the minors from copies of the voters, the votes and the topic's persons; each id's rows, gone and left."""
+    copies = {name: read_spread(spark, data_dir, name) for name in ("voters", "votes")}
+    store = Workspace(spark, "erasure", work_dir).store(**copies)
+    erasure = Erasure(store)
+    archive_table(store).append(flat_archive(read_messages(spark, data_dir)), Batch("load", 0))
+    erasure.run()
+    return erasure.account()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotry.plans.workspace import Workspace
 from ballotry.reports import breakdowns, dashboard, estimates, publication, results, turnout
+from ballotry.schemas import VOTE
 from ballotry.sources.tables import read_table, read_tables
 
 
@@ -92,10 +93,12 @@ def approx_heavy_voters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the dashboard's wide table by vote date, and read it back."""
-    extract = dashboard.extract_table(spark, Workspace(spark, "dashboard", work_dir).path("extract"))
+    """Write the dashboard's wide table by vote date, and read it back by its name in the catalog."""
+    store = Workspace(spark, "dashboard", work_dir).store()
+    store.create_database()
+    extract = dashboard.extract_table(store)
     dashboard.refresh_extract(*read_tables(spark, data_dir, "votes", "voters", "candidates"), extract)
-    return extract.read()
+    return spark.table(extract.name).select(*VOTE.names, "vote_date", *dashboard.EXTRACT.names[len(VOTE) :])
 
 
 def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:

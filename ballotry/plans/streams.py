@@ -1,7 +1,7 @@
 """The stream jobs, run until they have consumed a whole table.
 
-Jobs whose batches are independent stream the table where it lies. For those that carry something from
-batch to batch, it is replayed in three loads.
+Every table is streamed where it lies, in batches of bounded size. Jobs that carry something from batch to
+batch get at least three batches, however small the table is.
 """
 
 from __future__ import annotations
@@ -11,26 +11,26 @@ from pyspark.sql import functions as F
 
 from ballotry.audits.comparison import row_differences
 from ballotry.ingest.publishing import Publisher
-from ballotry.ingest.signups import MESSAGE_MARKS, REJECT
+from ballotry.ingest.signups import REJECT
 from ballotry.plans.workspace import Workspace
 from ballotry.reports.turnout import store_contents_by_state
-from ballotry.schemas import MESSAGE_KEY, ORIGIN, VOTE, VOTERS, VOTES
-from ballotry.sources.replay import Replay, play
-from ballotry.sources.tables import read_messages, read_spread, read_table, read_tables, table_path
+from ballotry.schemas import ORIGIN, VOTE, VOTERS, VOTES
+from ballotry.sources.files import WHOLE_BACKLOG, stream_files
+from ballotry.sources.replay import replay
+from ballotry.sources.tables import TABLE_SCHEMAS, read_spread, read_table, read_tables, table_path
 from ballotry.sources.topics import MessageArchive
 from ballotry.storage.store import Store
-from ballotry.storage.tables import Batch, BatchTable
+from ballotry.storage.tables import BATCH_COLUMNS, Batch, BatchTable
 from ballotry.streaming import alerts, lateness, once, producer, relay, standings, takeover, turnout, voting
-from ballotry.streaming.runner import UNTIL_CAUGHT_UP, WITHOUT_PAUSE
+from ballotry.streaming.runner import UNTIL_CAUGHT_UP
 
 
 def stream_publish_replies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the successful replies batch by batch as they arrive; each message read back, with its reply."""
     workspace = Workspace(spark, "relay", work_dir)
-    replay = _replayed(workspace, data_dir, "api_replies", "reply_id", "status", "body")
+    replies = _streamed(spark, data_dir, "api_replies")
     publisher = Publisher(spark, workspace.topic(), workspace.path("receipts"))
-    query = relay.start_relay(replay.stream(), publisher, workspace.checkpoint, WITHOUT_PAUSE)
-    play(query, replay)
+    relay.start_relay(replies, publisher, workspace.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     return publisher.published_replies()
 
 
@@ -38,25 +38,23 @@ def stream_register_voters(spark: SparkSession, data_dir: str, work_dir: str | N
     """Run the main job on the topic, into a store that holds only candidates; its voters table."""
     workspace = Workspace(spark, "register", work_dir)
     store = workspace.store(candidates=read_table(spark, data_dir, "candidates"))
-    _vote_until_caught_up(_topic(spark, data_dir), store, workspace)
+    _vote_until_caught_up(_topic(spark, data_dir).stream(), store, workspace)
     return store.read(VOTERS)
 
 
 def stream_cast_votes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the main job in several batches, each voting for one random candidate; the votes with origin and batch."""
     workspace = Workspace(spark, "cast", work_dir)
-    replay = _replayed_topic(workspace, data_dir)
     store = workspace.store(candidates=read_table(spark, data_dir, "candidates"))
-    query = voting.start_voting(replay.stream(), store, workspace.quarantine, workspace.checkpoint, WITHOUT_PAUSE)
-    play(query, replay)
-    return store.batches(VOTES, ORIGIN).read().select(*ORIGIN.names, *VOTE.names, "batch_id")
+    _vote_until_caught_up(_replayed(workspace, data_dir, "voter_messages"), store, workspace)
+    return store.table(VOTES).read(ORIGIN, BATCH_COLUMNS).select(*ORIGIN.names, *VOTE.names, "batch_id")
 
 
 def stream_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job against an SQL database; what that then holds for each state."""
     workspace = Workspace(spark, "database")
     store = workspace.database_store(candidates=read_table(spark, data_dir, "candidates"))
-    _vote_until_caught_up(_topic(spark, data_dir), store, workspace)
+    _vote_until_caught_up(_topic(spark, data_dir).stream(), store, workspace)
     return store_contents_by_state(store.read(VOTES), store.read(VOTERS))
 
 
@@ -67,7 +65,7 @@ def refill_store_check(spark: SparkSession, data_dir: str, work_dir: str | None
     topic, store = workspace.topic(), workspace.store(candidates=candidates)
     publisher = Publisher(spark, topic, workspace.path("receipts"))
     publisher.publish_voters(read_spread(spark, data_dir, "voters"), Batch("voters", 0))
-    _vote_until_caught_up(topic, store, workspace)
+    _vote_until_caught_up(topic.stream(), store, workspace)
     return row_differences(voters, store.read(VOTERS), ["id"])
 
 
@@ -77,7 +75,7 @@ def stream_resume_from_checkpoint(spark: SparkSession, data_dir: str, work_dir:
     topic, store = _topic(spark, data_dir), workspace.store()
     offsets = read_table(spark, data_dir, "checkpoint_offsets")
     takeover.start_takeover(topic, offsets, store, workspace.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
-    voters = store.batches(VOTERS, takeover.TAKEOVER_DETAILS).read()
+    voters = store.table(VOTERS).read(takeover.TAKEOVER_DETAILS)
     return voters.select(*ORIGIN.names, F.col("id").alias("voter_id"), "replayed")
 
 
@@ -92,84 +90,75 @@ def quarantine_messages(spark: SparkSession, data_dir: str, work_dir: str | None
 def stream_dedup_voters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One sign-up for each eligible id of the topic, from the batch in which the id first came."""
     workspace = Workspace(spark, "first-signups", work_dir)
-    replay, path = _replayed_topic(workspace, data_dir), workspace.path("signups")
-    query = once.start_first_signups(replay.stream(), path, workspace.checkpoint, WITHOUT_PAUSE)
-    play(query, replay)
+    messages, path = _replayed(workspace, data_dir, "voter_messages"), workspace.path("signups")
+    once.start_first_signups(messages, path, workspace.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     return BatchTable(spark, path, once.FIRST_SIGNUP).read().select(*once.FIRST_SIGNUP.names)
 
 
 def stream_one_vote_per_voter(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Let the topic's persons who have not voted yet vote, in a copy of the store; the added votes."""
     workspace = Workspace(spark, "single-votes", work_dir)
-    replay = _replayed_topic(workspace, data_dir)
+    messages = _replayed(workspace, data_dir, "voter_messages")
     votes, candidates = read_spread(spark, data_dir, "votes"), read_table(spark, data_dir, "candidates")
     store, run_id = workspace.store(votes=votes, candidates=candidates), "newcomers"
-    query = once.start_single_votes(replay.stream(), store, workspace.checkpoint, WITHOUT_PAUSE, run_id=run_id)
-    play(query, replay)
-    return store.batches(VOTES).read_run(run_id)
+    once.start_single_votes(messages, store, workspace.checkpoint, UNTIL_CAUGHT_UP, run_id=run_id).awaitTermination()
+    return store.table(VOTES).read_run(run_id)
 
 
 def stream_live_standings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The leaderboard, overall and per state, after all votes have streamed in."""
     workspace = Workspace(spark, "standings", work_dir)
-    replay = _replayed(workspace, data_dir, "votes", "voter_id", "candidate_id")
-    voters, candidates = read_tables(spark, data_dir, "voters", "candidates")
+    votes, voters = _streamed(spark, data_dir, "votes"), _streamed(spark, data_dir, "voters", WHOLE_BACKLOG)
+    candidates = read_table(spark, data_dir, "candidates")
     board = standings.leaderboard_table(spark, workspace.path("board"))
-    query = standings.start_standings(replay.stream(), voters, candidates, board, workspace.checkpoint, WITHOUT_PAUSE)
-    play(query, replay)
+    query = standings.start_standings(votes, voters, lambda: candidates, board, workspace.checkpoint, UNTIL_CAUGHT_UP)
+    query.awaitTermination()
     return board.read()
 
 
 def stream_hourly_turnout(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The votes per hour and candidate after all votes, late ones too, have streamed in."""
-    counts = _span_counts(Workspace(spark, "hours", work_dir), data_dir, length="1 hour")
+    workspace = Workspace(spark, "hours", work_dir)
+    counts = _span_counts(_replayed(workspace, data_dir, "votes"), workspace, length="1 hour")
     return counts.withColumnsRenamed({"window_start": "hour_start", "window_end": "hour_end"})
 
 
 def stream_sliding_vote_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each candidate's votes, rate and share in the five minutes from every whole minute."""
-    counts = _span_counts(Workspace(spark, "rates", work_dir), data_dir, length="5 minutes", slide="1 minute")
-    return turnout.vote_rates(counts)
+    votes, workspace = _streamed(spark, data_dir, "votes"), Workspace(spark, "rates", work_dir)
+    return turnout.vote_rates(_span_counts(votes, workspace, length="5 minutes", slide="1 minute"))
 
 
 def stream_repeat_vote_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The alerts on voters with several different votes, after all votes have streamed in."""
     workspace = Workspace(spark, "alerts", work_dir)
-    replay = _replayed(workspace, data_dir, "votes", *VOTE.names)
-    table, evidence = alerts.alerts_table(spark, workspace.path("alerts")), workspace.path("evidence")
-    query = alerts.start_repeat_vote_alerts(replay.stream(), table, evidence, workspace.checkpoint, WITHOUT_PAUSE)
-    play(query, replay)
+    votes, table = _replayed(workspace, data_dir, "votes"), alerts.AlertsTable(spark, workspace.path("alerts"))
+    alerts.start_repeat_vote_alerts(votes, table, workspace.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     return table.read()
 
 
 def stream_late_message_cutoff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Set messages aside that are over ten minutes late; the punctual and late counts per partition and hour."""
-    workspace = Workspace(spark, "lateness", work_dir)
-    replay = Replay.in_offset_order(read_table(spark, data_dir, "voter_messages"), workspace.path("replay"))
+    workspace, topic = Workspace(spark, "lateness", work_dir), _topic(spark, data_dir)
     table, late = lateness.punctuality_table(spark, workspace.path("punctuality")), workspace.path("late")
-    query = lateness.start_lateness_cutoff(replay.stream(), table, late, workspace.checkpoint, WITHOUT_PAUSE)
-    play(query, replay)
+    lateness.start_lateness_cutoff(topic, table, late, workspace.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     return table.read().select(*lateness.PUNCTUALITY.names)
 
 
 def stream_producer_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The bursts of messages in each partition, with their length and volume."""
-    workspace = Workspace(spark, "sessions", work_dir)
-    replay = _replayed(workspace, data_dir, "voter_messages", "partition_id", "msg_time", "msg_value")
-    table = producer.sessions_table(spark, workspace.path("sessions"))
-    query = producer.start_sessions(replay.stream(), table, workspace.checkpoint, WITHOUT_PAUSE)
-    play(query, replay)
+    workspace, messages = Workspace(spark, "sessions", work_dir), _topic(spark, data_dir).stream()
+    table = producer.SessionsTable(spark, workspace.path("sessions"))
+    producer.start_sessions(messages, table, workspace.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     return table.read()
 
 
 def stream_match_receipts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream messages and receipts side by side; for each message, whether a receipt confirmed it within a minute."""
     workspace = Workspace(spark, "confirmations", work_dir)
-    messages = _replayed(workspace, data_dir, "voter_messages", *MESSAGE_MARKS)
-    log = _replayed(workspace, data_dir, "send_receipts", *MESSAGE_KEY, "logged_at")
+    messages, log = _topic(spark, data_dir).stream(), _streamed(spark, data_dir, "send_receipts")
     table = producer.confirmations_table(spark, workspace.path("confirmations"))
-    query = producer.start_confirmations(messages.stream(), log.stream(), table, workspace.checkpoint, WITHOUT_PAUSE)
-    play(query, messages, log)
+    producer.start_confirmations(messages, log, table, workspace.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     return table.read()
 
 
@@ -177,23 +166,19 @@ def _topic(spark: SparkSession, data_dir: str) -> MessageArchive:
     return MessageArchive(spark, table_path(data_dir, "voter_messages"))
 
 
-def _replayed_topic(workspace: Workspace, data_dir: str) -> Replay:
-    return Replay.in_offset_order(read_messages(workspace.spark, data_dir), workspace.path("replay"))
+def _streamed(spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = None) -> DataFrame:
+    return stream_files(spark, table_path(data_dir, table), TABLE_SCHEMAS[table], batch_bytes)
 
 
-def _replayed(workspace: Workspace, data_dir: str, table: str, *columns: str) -> Replay:
-    rows = read_table(workspace.spark, data_dir, table).select(*columns)
-    return Replay.in_stored_order(rows, workspace.path(f"replay/{table}"))
+def _replayed(workspace: Workspace, data_dir: str, table: str) -> DataFrame:
+    return replay(workspace.spark, table_path(data_dir, table), TABLE_SCHEMAS[table], workspace.checkpoint)
 
 
-def _vote_until_caught_up(topic: MessageArchive, store: Store, workspace: Workspace) -> None:
-    query = voting.start_voting(topic.stream(), store, workspace.quarantine, workspace.checkpoint, UNTIL_CAUGHT_UP)
-    query.awaitTermination()
+def _vote_until_caught_up(messages: DataFrame, store: Store, workspace: Workspace) -> None:
+    voting.start_voting(messages, store, workspace.quarantine, workspace.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
 
 
-def _span_counts(workspace: Workspace, data_dir: str, **spans: str) -> DataFrame:
-    replay = _replayed(workspace, data_dir, "votes", "candidate_id", "voting_time")
+def _span_counts(votes: DataFrame, workspace: Workspace, **spans: str) -> DataFrame:
     counts = turnout.span_counts_table(workspace.spark, workspace.path("counts"))
-    query = turnout.start_span_counts(replay.stream(), counts, workspace.checkpoint, WITHOUT_PAUSE, **spans)
-    play(query, replay)
+    turnout.start_span_counts(votes, counts, workspace.checkpoint, UNTIL_CAUGHT_UP, **spans).awaitTermination()
     return counts.read()

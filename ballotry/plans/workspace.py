@@ -11,6 +11,7 @@ from ballotry.session import is_single_process
 from ballotry.sources.topics import FolderTopic
 from ballotry.storage.database import DatabaseStore
 from ballotry.storage.folders import Folder
+from ballotry.storage.jdbc import Jdbc
 from ballotry.storage.scratch import scratch_folder, write_table
 from ballotry.storage.store import ParquetStore, Store
 from ballotry.storage.tables import Batch
@@ -30,7 +31,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, label: str, work_dir: str | None = None):
         self.spark = spark
         self._folder = scratch_folder(spark, label) if work_dir is None else Folder(spark, work_dir).absolute()
-        self._database = f"election_{uuid.uuid4().hex}"
+        self.database = f"election_{uuid.uuid4().hex}"
         self.checkpoint = self.path("checkpoint")
         self.quarantine = self.path("quarantine")
 
@@ -46,17 +47,17 @@ class Workspace:
 
     def store(self, **rows_by_table: DataFrame) -> ParquetStore:
         """A Parquet store that holds the given rows. It stays out of the catalog until it is created."""
-        store = ParquetStore(self.spark, self._database, self.path("store"))
+        store = ParquetStore(self.spark, self.database, self.path("store"))
         load_tables(store, rows_by_table)
         return store
 
-    def database_store(self, **rows_by_table: DataFrame) -> DatabaseStore:
-        """A store that holds the given rows, in a new schema of the database at ``spark.ballotry.jdbcUrl``.
+    def jdbc(self) -> Jdbc:
+        """The database at ``spark.ballotry.jdbcUrl``, or else an embedded one in memory that only this process sees."""
+        return Jdbc(self.spark, self.spark.conf.get(JDBC_URL, None) or self._embedded_database())
 
-        Without that setting it is an embedded database in memory, which only this process can see.
-        """
-        url = self.spark.conf.get(JDBC_URL, None) or self._embedded_database()
-        store = DatabaseStore(self.spark, url, self._database)
+    def database_store(self, **rows_by_table: DataFrame) -> DatabaseStore:
+        """A store that holds the given rows, in a new schema of the database."""
+        store = DatabaseStore(self.jdbc(), self.database)
         store.create()
         load_tables(store, rows_by_table)
         return store
@@ -67,7 +68,7 @@ class Workspace:
         settings = self.spark._jvm.System.getProperties()
         for key, value in _EMBEDDED_DATABASE.items():
             settings.putIfAbsent(key, value)
-        return f"jdbc:derby:memory:{self._database};create=true"
+        return f"jdbc:derby:memory:{self.database};create=true"
 
 
 def load_tables(store: Store, rows_by_table: dict[str, DataFrame]) -> None:

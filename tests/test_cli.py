@@ -42,9 +42,15 @@ def test_single_stages_and_the_daily_run_share_their_progress(spark, tmp_path, c
     main(["repair", *store])
     main(["compact", *store])
     main(["export", *store, *data])
-    main(["run", "candidate_tally", *data, "--output", f"{tmp_path}/tally"])
-    tally = spark.read.parquet(f"{tmp_path}/tally")
-    assert (column_of(tally, "candidate_id"), sum(column_of(tally, "vote_count"))) == (["p0", "p1", "p2"], 6)
+    main(["run", "candidate_tally", *data, "--output", f"{tmp_path}/of-export"])
+    main(["run", "candidate_tally", *store, "--output", f"{tmp_path}/in-place"])
+    main(["keep-archive", *store, *topic, *work, "--until-caught-up"])
+    main(["erase-minors", *store])
+    main(["refresh-dashboard", *store])
+    tallies = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("of-export", "in-place")]
+    for tally in [*tallies, spark.table("command_line.leaderboard")]:
+        assert (column_of(tally, "candidate_id"), sum(column_of(tally, "vote_count"))) == (["p0", "p1", "p2"], 6)
+    assert spark.table("command_line.archive").count() == 6
 
 
 def test_the_relay_publishes_each_landed_reply_once(spark, tmp_path):

@@ -113,7 +113,8 @@ def test_planted_frauds_come_first_with_their_reason(spark):
     }
     assert ranked[0].score > math.log2(len(voters)) and ranked[-1].score < 1
     most_flawed = max(ranked, key=lambda row: row.data_score)
-    assert (most_flawed.voter_id, most_flawed.data_signal, most_flawed.score) == ("too old", "age_against_birth_date", 0)
+    assert (most_flawed.voter_id, most_flawed.data_signal) == ("too old", "age_against_birth_date")
+    assert most_flawed.score == 0
 
 
 def test_the_ids_that_flood_the_votes_lead_the_list(spark, sample_dir):
