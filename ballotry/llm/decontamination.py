@@ -119,7 +119,8 @@ def _merged(scans: list[DataFrame]) -> DataFrame:
     key = F.struct("doc_id", "text_hash").alias("key")
     first = materialize(scans[0], "findings")
     hits = reduce(DataFrame.unionByName, [first, *scans[1:]]).where(F.size("spans") > 0)
-    united = [F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in ("item_ids", "spans")]
+    lists = {name: F.array_distinct(F.flatten(F.collect_set(name))) for name in ("item_ids", "spans")}
+    united = [F.array_sort(values).alias(name) for name, values in lists.items()]
     joined = first.select("doc_id", "text_hash", "n_words", key).join(hits.groupBy(key).agg(*united), "key", "left")
     no_spans = F.array().cast(_SPANS)
 

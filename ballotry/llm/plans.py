@@ -60,7 +60,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the probability that it is good, whether to ``keep`` it, and the evidence and priors behind that."""
+    """Per document: the probability that it is good, whether to ``keep`` it, and its evidence and priors."""
     scores = judge_quality(read_corpus_table(spark, data_dir, "documents"), data_dir)
     return scores.select("doc_id", "quality", "keep", "evidence", "host_rate", "path_rate")
 
@@ -76,7 +76,8 @@ def archive_index(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     path = work_dir or scratch_folder(spark, "archives").path
     write_archives(read_corpus_table(spark, data_dir, "pages"), path)
     captures = capture_index(spark, path)
-    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "timestamp")
+    records = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return captures.select(*records, "url_key", "timestamp")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,13 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, targets: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3, penalty: float = 1.0
+        cls,
+        rows: np.ndarray,
+        targets: np.ndarray,
+        trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
+        penalty: float = 1.0,
     ) -> BoostedTrees:
         """Each tree takes a Newton step on the log loss, with splits chosen from histograms of the gradients."""
         width, bins = rows.shape[1], int(rows.max()) + 1
@@ -40,7 +46,8 @@ class BoostedTrees:
                     np.bincount(places, values, first * width * bins).reshape(first, width, bins).cumsum(axis=2)
                     for values in per_cell
                 )
-                gain = slope**2 / (curve + penalty) + (slope[..., -1:] - slope) ** 2 / (curve[..., -1:] - curve + penalty)
+                other_slope, other_curve = slope[..., -1:] - slope, curve[..., -1:] - curve
+                gain = slope**2 / (curve + penalty) + other_slope**2 / (other_curve + penalty)
                 best = gain.reshape(first, -1).argmax(axis=1)
                 features[first : 2 * first], cuts[first : 2 * first] = np.divmod(best, bins)
                 nodes = 2 * nodes + (rows[everyone, features[nodes]] > cuts[nodes])

@@ -25,7 +25,13 @@ class ChainField:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, owners: np.ndarray, tags: np.ndarray, size: int, penalty: float = 0.3, steps: int = 60
+        cls,
+        features: np.ndarray,
+        owners: np.ndarray,
+        tags: np.ndarray,
+        size: int,
+        penalty: float = 0.3,
+        steps: int = 60,
     ) -> ChainField:
         """Maximise the ridge-penalised conditional likelihood of ``tags`` by RMSProp with momentum."""
         chains = _Chains(owners)

@@ -33,7 +33,9 @@ def personal_examples(count: int, seed: int) -> list[Example]:
     examples = []
     for _ in range(count):
         items = [inventor.pick(_personal, _harmless)(inventor) for _ in range(inventor.pick(1, 1, 1, 2))]
-        parts = [part for item in items for part in (inventor.prose(6), " ", *item, inventor.pick(" ", " ", ". ", ", "))]
+        parts = []
+        for item in items:
+            parts += [inventor.prose(6), " ", *item, inventor.pick(" ", " ", ". ", ", ")]
         examples.append(compose(*parts, inventor.prose(4)))
     return examples
 

@@ -20,7 +20,7 @@ _HARMLESS_NAMES = (
     "name user host title version timeout path region mode color license id request_id commit checksum sha256 "
     "etag uuid integrity digest build"
 )
-_STAND_INS = ("None", "null", "true", "required", "<your-key-here>", "${SECRET}", "os.environ['KEY']", "********", "TODO")
+_STAND_INS = "None null true required <your-key-here> ${SECRET} os.environ['KEY'] ******** TODO".split()
 
 
 def secret_examples(count: int, seed: int) -> tuple[list[Example], list[str | None]]:
@@ -29,7 +29,8 @@ def secret_examples(count: int, seed: int) -> tuple[list[Example], list[str | No
     examples, paths = [], []
     for _ in range(count):
         if inventor.random() < 0.5:
-            parts = [inventor.prose(8), " ", *_statement(inventor), inventor.pick(" ", " ", ". ", "\n"), inventor.prose(8)]
+            parts = [inventor.prose(8), " ", *_statement(inventor)]
+            parts += [inventor.pick(" ", " ", ". ", "\n"), inventor.prose(8)]
             endings = (".md", ".txt")
         elif inventor.random() < 0.1:
             parts = [f"{inventor.word()} {_digest(inventor)}\n" for _ in range(3)]

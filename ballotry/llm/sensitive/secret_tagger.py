@@ -101,7 +101,8 @@ def _attributes(tokens: Words, paths: Sequence[str | None]) -> dict[str, np.ndar
 
 def _file_traits(tokens: Words, paths: Sequence[str | None]) -> np.ndarray:
     """Per text: what its name says it is, and whether it is punctuated like code."""
-    named = [sum(1 + n for n, kind in enumerate(FILE_KINDS) if path.lower().endswith(kind)) if path else 0 for path in paths]
+    names = [(path or "").lower() for path in paths]
+    named = [sum(1 + n for n, endings in enumerate(FILE_KINDS) if name.endswith(endings)) for name in names]
     marks = np.diff(np.searchsorted(np.flatnonzero(tokens.translated(_CODE_MARKS).view(bool)), tokens.text_starts))
     return np.array(named, np.uint64) << 1 | (marks > 0.04 * np.diff(tokens.text_starts))
 

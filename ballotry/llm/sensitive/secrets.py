@@ -15,7 +15,7 @@ from ballotry.llm.sensitive.spans import Coverage, Rule, Span, apply_rules, find
 _KEYWORD = "(?i:password|passwd|secret|token|api_?key)"
 # A keyword that is given a long value, a cloud access key, and a long run of hex digits.
 RULES = (
-    Rule("assign", rf"""{_KEYWORD}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", _KEYWORD, lambda match: len(match[1]) >= 12),
+    Rule("assign", rf"""{_KEYWORD}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", _KEYWORD, lambda hit: len(hit[1]) >= 12),
     Rule("access", "AKIA[A-Z0-9]{14,}", "AKIA"),
     Rule("hex", "[0-9a-f]{16,}", "[0-9a-f]{16}"),
 )

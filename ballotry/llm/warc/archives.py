@@ -48,7 +48,8 @@ def write_archives(
     files = FileSet.create(pages.sparkSession, path)
     time = F.lit(None).cast("timestamp_ntz") if captured_at is None else captured_at
     date = F.concat(F.translate(F.substring(time.cast("string"), 1, 19), " ", "T"), F.lit("Z"))
-    page = F.struct(F.col("page_id").cast("long").alias("id"), F.coalesce(date, F.lit(UNKNOWN_DATE)).alias("date"), "url")
+    date = F.coalesce(date, F.lit(UNKNOWN_DATE))
+    page = F.struct(F.col("page_id").cast("long").alias("id"), date.alias("date"), "url")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     # SHA-1 names payloads in the records, but anyone can make two pages collide in it.
     identity = F.when(F.length(payload) >= min_revisit_bytes, F.unhex(F.sha2(payload, 256)))

@@ -64,7 +64,7 @@ def capture_index(spark: SparkSession, path: str, run_lines: int = 20_000, range
 def _sorted_runs(batches: Batches, files: FileSet, run_lines: int) -> Iterator[Columns]:
     for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
         with files.open(name) as stream:
-            records = (record for record in read_records(stream) if record.headers["warc-type"] in ("response", "revisit"))
+            records = (one for one in read_records(stream) if one.headers["warc-type"] in ("response", "revisit"))
             lines = (_index_line(record, name) for record in records)
             while run := sorted(islice(lines, run_lines)):
                 yield [[run]]

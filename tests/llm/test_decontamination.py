@@ -32,7 +32,8 @@ def brute_force(documents, items):
 
 
 def test_the_plan_equals_brute_force(spark, sample_dir):
-    found = brute_force(read_rows(sample_dir, "documents", "doc_id", "text"), read_rows(sample_dir, "benchmark", "item_id", "text"))
+    items = read_rows(sample_dir, "benchmark", "item_id", "text")
+    found = brute_force(read_rows(sample_dir, "documents", "doc_id", "text"), items)
     expected = [(doc_id, words, hit, len(ids), sha256(",".join(ids)), hit > 0) for doc_id, words, hit, ids in found]
     assert any(row[-1] for row in expected)
     assert bag(benchmark_contamination(spark, sample_dir).drop("spans")) == bag(expected)
@@ -43,8 +44,9 @@ def test_short_nested_and_odd_items_in_odd_documents(spark, max_bytes):
     items = [(n, prose(n, 1 + 2 * n, 3)) for n in range(2, 11)]
     items += [(2, "ONE"), (None, "a a"), (20, None), (21, "?!"), (100, prose("shared", 40)), (100, prose("shared", 40))]
     documents = [(n, prose(n, 5 * n, 3)) for n in range(30)] + odd_documents()
-    found = find_contamination(frame(spark, documents), frame(spark, items, ITEMS), max_automaton_bytes=max_bytes).collect()
-    assert bag((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids)) for row in found) == bag(brute_force(documents, items))
+    found = find_contamination(frame(spark, documents), frame(spark, items, ITEMS), max_automaton_bytes=max_bytes)
+    counts = [(row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids)) for row in found.collect()]
+    assert bag(counts) == bag(brute_force(documents, items))
 
 
 def test_spans_point_into_the_original_text(spark):
@@ -67,5 +69,5 @@ def test_the_automaton_finds_every_occurrence(patterns, rng):
     lengths = np.array([len(pattern) for pattern in patterns])
     automaton = Automaton(np.concatenate(patterns), np.cumsum(lengths) - lengths, lengths)
     ends, states = automaton.find(np.array(text))
-    expected = {(start + len(p) - 1, len(p)) for p in patterns for start in range(len(text)) if text[start : start + len(p)] == p}
+    expected = {(at + len(p) - 1, len(p)) for p in patterns for at in range(len(text)) if text[at : at + len(p)] == p}
     assert sorted(zip(ends.tolist(), automaton.depth[states].tolist())) == sorted(expected)

@@ -32,7 +32,8 @@ def test_clusters_copies_and_odd_vectors_across_many_tiles(strained):
     centres = rng.normal(size=(40, 24)) / np.arange(1, 25) ** 0.7
     vectors = (centres[rng.integers(40, size=300)] + rng.normal(size=(300, 24)) * 0.08).tolist()
     vectors += [vectors[0]] * 100 + [[math.cos(n / 3), math.sin(n / 3)] for n in range(12)]
-    vectors += [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e300, 1e299], [1e-320, 0.0]]
+    vectors += [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
+    vectors += [[1e300, 1e299], [1e-320, 0.0]]
     rows = [*enumerate(vectors), (5, vectors[5]), (None, vectors[6]), (None, None)]
     assert bag(embedding_groups(frame(strained, rows, SCHEMA), tile_rows=16)) == brute_force(rows)
 

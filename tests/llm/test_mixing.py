@@ -61,11 +61,12 @@ def test_the_order_follows_the_schedules_whatever_the_partitioning(spark):
     assert draws[0].document["size"] == "extra"
     with session_options(spark, {"spark.sql.shuffle.partitions": "3"}):
         again = mix_sources(frame(spark, rows[::-1], SCHEMA, 5), curriculum).draws.collect()
-    assert [(draw.document.doc_id, draw.epoch) for draw in again] == [(draw.document.doc_id, draw.epoch) for draw in draws]
+    assert [draw[:3] for draw in again] == [draw[:3] for draw in draws]
 
 
 def test_odd_rows_when_the_budget_exceeds_the_supply(spark):
-    rows = [(1, "a b", None), (1, "a b", None), (None, "c", "é"), (2, None, "Z"), (3, "", "a"), (4, "w " * 100_000, "a")]
+    rows = [(1, "a b", None), (1, "a b", None), (None, "c", "é"), (2, None, "Z"), (3, "", "a")]
+    rows.append((4, "w " * 100_000, "a"))
     mix = mix_sources(frame(spark, rows, SCHEMA), Curriculum(cycled_schedules((1, 2)), budget=9, max_epochs=2))
     assert {row.source: row.target for row in mix.targets.collect()} == {None: 8, "é": 2, "Z": 0, "a": 200_000}
     assert Counter(row[0] for row in mix.draws.select("document.doc_id").collect()) == {1: 4, None: 2, 4: 2}

@@ -21,7 +21,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
     groups = {row.component_id for row in simhash_groups(tables["quality"]).collect()}
     assert sorted(unique) == sorted(groups) and len(unique) < len(good)
     found = find_contamination(tables["near_duplicates"], spark.read.parquet(f"{sample_dir}/benchmark.parquet"))
-    assert sorted(clean) == sorted(row.doc_id for row in found.where("n_hit = 0").collect()) and len(clean) < len(unique)
+    assert sorted(clean) == sorted(row.doc_id for row in found.where("n_hit = 0").collect())
+    assert len(clean) < len(unique)
     assert set(mixed) <= set(clean) and len(mixed) > len(clean)
     assert [row.doc_id for row in places] == mixed
 

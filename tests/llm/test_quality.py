@@ -36,10 +36,12 @@ def test_neighbours_decide_a_doubtful_text_and_sparse_sites_are_shrunk(spark):
     for n in range(40):
         add("https://even.test/a/x", doubtful, n % 2)
     add("https://sparse.test/a/x", prose(0, 60).replace(" ", "### "))
-    probes = {site: add(f"https://{site}/y", doubtful) for site in [*shares, "good.test/new", "sparse.test/a", "new.test/a"]}
+    sites = [*shares, "good.test/new", "sparse.test/a", "new.test/a"]
+    probes = {site: add(f"https://{site}/y", doubtful) for site in sites}
 
     documents = frame(spark, rows, "doc_id long, text string, url string")
-    scores = {row.doc_id: row for row in score_quality(documents, frame(spark, labels, LABELS), url_host(), url_path()).collect()}
+    scored = score_quality(documents, frame(spark, labels, LABELS), url_host(), url_path())
+    scores = {row.doc_id: row for row in scored.collect()}
     at = {site: scores[doc_id] for site, doc_id in probes.items()}
     assert [at[site].keep for site in shares] == [True, False, True, False]
     assert at["bad.test/a"].path_rate < at["sparse.test/a"].path_rate < at["new.test/a"].path_rate

@@ -29,7 +29,10 @@ def luhn(numbers):
 
 
 SECRET_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        lambda m: len(m[2]) >= 12,
+    ),
     "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18),
     "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 16),
 }
@@ -39,11 +42,11 @@ PERSONAL_RULES = {
     "card": ("[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
 }
-FRAGMENTS = [*" .-@+(_=:\"é😀٣", "a@b.c", "1.2", "255", "256", "0000", "4242", "ToKen", "toKen", "apikey", "AKIA", "abcdef12"]
+FRAGMENTS = [*' .-@+(_=:"é😀٣', *"a@b.c 1.2 255 256 0000 4242 ToKen toKen apikey AKIA abcdef12".split()]
 
 
 def plain_spans(rules, text):
-    found = [(kind, *m.span()) for kind, (pattern, passes) in rules.items() for m in re.finditer(pattern, text) if passes(m)]
+    found = [(kind, *m.span()) for kind, (form, passes) in rules.items() for m in re.finditer(form, text) if passes(m)]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -85,7 +88,7 @@ def test_the_linear_time_rules_equal_the_plain_patterns(texts):
 @pytest.mark.parametrize(
     ("find", "text", "redacted"),
     [
-        (secrets.find_secrets, "😀 use postgres://app:Tr0ub4dor9@db.test now", "😀 use postgres://app:[SECRET]@db.test now"),
+        (secrets.find_secrets, "😀 postgres://app:Tr0ub4dor9@db.test now", "😀 postgres://app:[SECRET]@db.test now"),
         (personal.find_personal_data, "😀 ann@example.org, call 415-555-0142", "😀 [EMAIL], call [PHONE]"),
     ],
 )

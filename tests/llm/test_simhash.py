@@ -27,7 +27,8 @@ def brute_force(rows):
 
 
 def test_the_plan_equals_brute_force(spark, sample_dir):
-    assert bag(simhash_duplicates(spark, sample_dir)) == brute_force(read_rows(sample_dir, "documents", "doc_id", "text"))
+    rows = read_rows(sample_dir, "documents", "doc_id", "text")
+    assert bag(simhash_duplicates(spark, sample_dir)) == brute_force(rows)
 
 
 def test_chains_crowds_and_odd_rows_when_tries_and_graphs_must_be_split(strained):
@@ -53,4 +54,5 @@ def test_the_trie_walk_finds_each_close_pair_once(budget, members):
     tries = HammingTries(np.array(owners), np.array(keys, np.uint64))
     found = [tuple(sorted(pair)) for left, right in tries.close_pairs(budget) for pair in zip(left, right)]
     pairs = combinations(range(len(keys)), 2)
-    assert sorted(found) == [(a, b) for a, b in pairs if owners[a] == owners[b] and (keys[a] ^ keys[b]).bit_count() <= budget]
+    close = [(a, b) for a, b in pairs if owners[a] == owners[b] and (keys[a] ^ keys[b]).bit_count() <= budget]
+    assert sorted(found) == close

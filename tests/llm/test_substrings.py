@@ -26,7 +26,8 @@ def brute_force(rows, size):
 
 
 def test_the_plan_equals_brute_force(spark, sample_dir):
-    expected = [(*row[:3], sha256(row[3])) for row in brute_force(read_rows(sample_dir, "documents", "doc_id", "text"), 13)]
+    rows = read_rows(sample_dir, "documents", "doc_id", "text")
+    expected = [(*row[:3], sha256(row[3])) for row in brute_force(rows, 13)]
     assert any(0 < removed < words for _, words, removed, _ in expected)
     assert bag(repeated_passages(spark, sample_dir)) == bag(expected)
 
@@ -53,7 +54,8 @@ def test_equal_windows_get_equal_anchors_in_any_surroundings(seed, vocabulary, w
     sides = [rng.random(CLASSES) < 0.5 for _ in range(levels)]
     firsts, anchors = window_anchors(Words(pa.array(texts)), sides, window, max(window // 2, 1))
     words, seen = tuple(" ".join(texts).split()), {}
-    assert all(seen.setdefault(words[first : first + window], anchor) == anchor for first, anchor in zip(firsts, anchors))
+    for first, anchor in zip(firsts, anchors):
+        assert seen.setdefault(words[first : first + window], anchor) == anchor
 
 
 def test_a_level_pairs_a_quarter_of_the_neighbours_and_anchors_are_sparse():

@@ -18,7 +18,8 @@ from ballotry.llm.tokens.shards import read_token_files, write_token_files
 from ballotry.llm.tokens.tokenizing import TextEncoder
 from tests.llm.corpus import bag, frame, odd_documents, prose, read_rows
 
-BYTE_BPE, WORD_BPE = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json"))
+BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　 a7.é中😀\x00", "  ", "'s", "'", " the", "<|endoftext|>"]
 
 
@@ -36,9 +37,11 @@ def test_the_plan_equals_the_tokenizer(spark, sample_dir):
 
 
 def test_odd_rows_round_trip_through_many_files(spark, tmp_path):
-    rows = [(n - 9, prose(n, n)) for n in range(300)] + [row for row in odd_documents() if "other" not in (row[1] or "")]
+    rows = [(n - 9, prose(n, n)) for n in range(300)]
+    rows += [row for row in odd_documents() if "other" not in (row[1] or "")]
     path = str(tmp_path / "with space %20")
-    manifest = write_token_files(frame(spark, rows), path, BYTE_BPE, 2, max_code_bits=12, block_tokens=50, file_tokens=20_000)
+    sizes = {"max_code_bits": 12, "block_tokens": 50, "file_tokens": 20_000}
+    manifest = write_token_files(frame(spark, rows), path, BYTE_BPE, 2, **sizes)
     expected = list(expected_rows(rows))
     assert manifest.count() > 3 and bag(read_token_files(spark, path)) == bag(expected)
     assert bag(read_token_files(spark, path, from_token=expected[200][1] + 1)) == bag(expected[200:])

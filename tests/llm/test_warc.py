@@ -40,17 +40,20 @@ def test_odd_pages_and_a_hot_url_round_trip_in_global_order(spark, tmp_path):
     urls = [None, "", "http://a.test/\r\nWARC-Type: x", "https://bücher.test/a b", *["https://hot.test/"] * 3]
     start = datetime(2025, 1, 1)
     rows = [(n, urls[n % 7], bodies[n % 6], start + timedelta(hours=n * 37 % 101)) for n in range(420)]
-    rows += [rows[3], rows[417], (None, "http://b.test", bodies[3], None), (500, "http://c.test", prose(1, 300_000), start)]
+    rows += [rows[3], rows[417], (None, "http://b.test", bodies[3], None)]
+    rows.append((500, "http://c.test", prose(1, 300_000), start))
     manifest = write_archives(frame(spark, rows, SCHEMA), str(tmp_path), F.col("fetched"), file_bytes=20_000)
     index = capture_index(spark, str(tmp_path), run_lines=25, range_lines=40)
     captures = sorted(index.collect())
 
-    assert bag([row[name] for name in COLUMNS] for row in captures) == bag(brute_force([(row[0], row[2]) for row in rows]))
+    expected = brute_force([(row[0], row[2]) for row in rows])
+    assert bag([row[name] for name in COLUMNS] for row in captures) == bag(expected)
     keys = [(row.url_key, row.timestamp) for row in captures]
     assert keys == sorted(keys) and ("test,hot)/", "20250101010000") in keys
     assert max(Counter(row.shard for row in captures).values()) < 80
     names = [row.file for row in manifest.collect()]
-    assert len(names) > 3 and all(gzip.open(tmp_path / "files" / name).read().startswith(b"WARC/1.1\r\n") for name in names)
+    assert len(names) > 3
+    assert all(gzip.open(tmp_path / "files" / name).read().startswith(b"WARC/1.1\r\n") for name in names)
     (fetched,) = fetch_payloads(index.where("page_id = 418"), str(tmp_path)).collect()
     assert fetched.payload == bodies[4].encode()
 
