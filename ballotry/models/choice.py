@@ -87,7 +87,8 @@ def _best_guesses(cells: DataFrame, favourites: int) -> DataFrame:
     counts = materialize(ballots.groupBy("group", "choice").agg(F.sum("count").alias("chosen")), "choices")
     leading = top_rows(counts, ["group"], [F.desc("chosen"), "choice"], favourites)
     sizes = counts.groupBy("group").agg(F.sum("chosen").alias("size"))
-    groups = materialize(sizes.join(leading.groupBy("group").agg(F.collect_list("choice").alias("top")), "group"), "top")
+    top = leading.groupBy("group").agg(F.collect_list("choice").alias("top"))
+    groups = materialize(sizes.join(top, "group"), "groups")
 
     members = cells.select("groups").distinct().select("groups", F.posexplode("groups").alias("kind", "group"))
     contests = dimension_join(members, groups, ["group"]).groupBy("groups").agg(

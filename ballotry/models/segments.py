@@ -35,7 +35,7 @@ def _points(counts: DataFrame, min_ballots: int) -> DataFrame:
     cities = numbered.groupBy("state", "city").agg(
         F.sum("count").alias("ballots"), F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts")
     )
-    point = F.transform("counts", lambda own: F.struct(own["axis"], (own["count"] / F.col("ballots")).alias("fraction")))
+    point = F.expr("transform(counts, own -> named_struct('axis', own.axis, 'fraction', own.count / ballots))")
     points = cities.where(F.col("ballots") >= min_ballots).select("state", "city", "ballots", point.alias("point"))
     # No SQL function makes a sparse vector, but this is how Parquet stores one.
     stored = f"named_struct('type', 0Y, 'size', {dimensions}, 'indices', point.axis, 'values', point.fraction)"
