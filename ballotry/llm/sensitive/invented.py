@@ -34,7 +34,7 @@ class Inventor(random.Random):
         return "".join(self.string("bcdfghjklmnprstvwz", 1, 2) + self.choice(vowels) for _ in range(syllables))
 
     def prose(self, longest: int) -> str:
-        """Up to ``longest`` words, sometimes shouted or littered with symbols as web text can be."""
+        """Up to ``longest`` words, sometimes shouted, repeated or littered with symbols as web text can be."""
         words = [
             self.choice(_FUNCTION_WORDS.split()) if self.random() < 0.35 else self.word()
             for _ in range(self.randint(0, longest))
@@ -46,6 +46,8 @@ class Inventor(random.Random):
             return " ".join(word.upper() + self.pick("", "!", "!!") for word in words)
         if style < 0.16:
             return " ".join(word + self.choice("#$%&*~") * self.randint(1, 3) for word in words)
+        if style > 0.94:
+            return (self.word().capitalize() + self.pick(" ", ". ", ", ", "\n")) * len(words)
         return (" | " if style < 0.2 else " ").join(words)
 
 

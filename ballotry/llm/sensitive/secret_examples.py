@@ -24,11 +24,14 @@ _STAND_INS = "None null true required <your-key-here> ${SECRET} os.environ['KEY'
 
 
 def secret_examples(count: int, seed: int) -> tuple[list[Example], list[str | None]]:
-    """``count`` short texts, and the path of the file that each is from, if any."""
+    """``count`` texts, and the path of the file that each is from, if any."""
     inventor = Inventor(seed)
     examples, paths = [], []
     for _ in range(count):
-        if inventor.random() < 0.5:
+        if inventor.random() < 0.1:
+            # Only long harmless texts teach that ordinary words do not add up to a secret.
+            parts, endings = [inventor.prose(150)], (".md", ".txt")
+        elif inventor.random() < 0.5:
             parts = [inventor.prose(8), " ", *_statement(inventor)]
             parts += [inventor.pick(" ", " ", ". ", "\n"), inventor.prose(8)]
             endings = (".md", ".txt")

@@ -126,6 +126,7 @@ def test_the_judge_finds_held_out_personal_data():
         (secret_spans, "paste ghp_" + "aB3dE6gH9" * 4 + " into the box", ["ghp_" + "aB3dE6gH9" * 4]),
         (secret_spans, "DB_PWD=Winter2031\nDB_PORT=5432", ["Winter2031"]),
         (secret_spans, "The secret of a good password is length, and the token gesture is gone.", []),
+        pytest.param(secret_spans, "With. " * 500 + "And, " * 500, [], id="repeated words"),
         (secret_spans, "request_id: 3f2b8c1e-77aa-4c0d-8e21-5d9f0b6a4c33", []),
         (personal_spans, "write to jo.doe [at] example [dot] org today", ["jo.doe [at] example [dot] org"]),
         (personal_spans, "They were born on 12/03/1984 and their SSN is 078-05-1120.", ["078-05-1120", "12/03/1984"]),
