@@ -28,6 +28,7 @@ SIGNALS = (
     "symbol_endings",
     "line_endings",
     "commonest_word",
+    "doubled_words",
     "repeated_words",
     "repeated_triples",
     "brevity",
@@ -61,6 +62,7 @@ def signal_columns(batch: pa.RecordBatch) -> Columns:
         "symbol_endings": share(members["symbols"][words.ends - 1] > 0),
         "line_endings": share(words.data[words.ends] == ord("\n")),
         "commonest_word": commonest / count,
+        "doubled_words": share(~changes(hashes, words.owners)),
         "repeated_words": repeated_words / count,
         "repeated_triples": repeated_triples / count,
         "brevity": 1 / np.sqrt(count),
