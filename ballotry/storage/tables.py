@@ -125,22 +125,27 @@ class KeyedTable:
         self._batches.append(rows.select(*self._batches.schema.names), Batch(self._CHANGES, batch_id))
         if (batch_id + 1) % self._FEWEST_FOLDED:
             return
-        base, *changes = self._live_batches()
+        base, *changes = self._live_batches(batch_id)
         if len(changes) >= self._MOST_FOLDED or sum(map(self._batches.size, changes)) >= self._batches.size(base):
             snapshot = self._merge(self._batches.read_batches(base, *changes))
             self._batches.append(snapshot, Batch(self._SNAPSHOTS, batch_id))
 
     def read(self) -> DataFrame:
-        return self._merge(self._batches.read_batches(*self._live_batches()))
+        return self._merge(self._batches.read_batches(*self._live_batches(self.last_batch())))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         """One row per key, from its rows in several batches."""
         return top_rows(rows, self._key, [F.desc("batch_id")]).select(*self._batches.schema.names)
 
-    def _live_batches(self) -> list[Batch]:
-        folded = self._batches.last_batch(self._SNAPSHOTS)
-        changes = [Batch(self._CHANGES, batch_id) for batch_id in range(folded + 1, self.last_batch() + 1)]
-        return list(filter(self._batches.has, [Batch(self._SNAPSHOTS, folded), *changes]))
+    def _live_batches(self, last: int) -> list[Batch]:
+        """The newest snapshot, if any, and the changes after it up to the batch ``last``."""
+        changes = []
+        for batch_id in range(last, -1, -1):
+            if self._batches.has(snapshot := Batch(self._SNAPSHOTS, batch_id)):
+                return [snapshot, *changes]
+            if self._batches.has(change := Batch(self._CHANGES, batch_id)):
+                changes.insert(0, change)
+        return changes
 
 
 class VersionedTable:
