@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from importlib.util import find_spec
 from pathlib import Path
 
 import numpy as np
@@ -72,14 +73,10 @@ def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> I
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send this package to the Python workers, once per application, so that it need not be installed there."""
+    """Send this package to the Python workers, once per application, unless they can import it already."""
     context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
-    package = Path(ballotry.__file__).parent
-    # A package that was imported from an archive has been submitted as one.
-    if package.is_dir():
-        content = io.BytesIO()
+    if context.applicationId not in _shipped_to and not _workers_have_library(spark):
+        package, content = Path(ballotry.__file__).parent, io.BytesIO()
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
@@ -89,6 +86,13 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def _workers_have_library(spark: SparkSession) -> bool:
+    def passes_rows_if_so(batches):
+        yield from (batch for batch in batches if find_spec("ballotry"))
+
+    return bool(spark.range(1, numPartitions=1).mapInArrow(passes_rows_if_so, "id long").collect())
+
+
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
     ship_library(spark)
     struct = StructType.fromDDL(schema)
