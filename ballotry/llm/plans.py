@@ -22,7 +22,7 @@ from ballotry.llm.simhash import simhash_groups
 from ballotry.llm.substrings.removal import remove_repeats
 from ballotry.llm.tokens.shards import read_token_files, write_token_files
 from ballotry.llm.warc.archives import write_archives
-from ballotry.llm.warc.index import capture_index
+from ballotry.llm.warc.index import capture_histories, capture_index
 from ballotry.operators.lookup import dimension_join
 from ballotry.operators.numbering import number_rows
 from ballotry.sources.files import spread_over_cores
@@ -45,18 +45,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its size, its source's size and target, the words ``taken``, and its ``steps`` in training."""
+    """Per document: its size, its source's size and target, the words ``taken``, and its first step in training."""
     documents = read_corpus_table(spark, data_dir, "documents")
     sizes = documents.select("doc_id", F.col("source").cast("string"), word_count().alias("size"))
     sizes = materialize(sizes.withColumn("row", F.monotonically_increasing_id()), "sizes")
     mix = mix_sources(sizes, CURRICULUM, F.col("size"))
     draws, _ = number_rows(mix.draws.select("document.row", "size"), "step")
-    uses = draws.groupBy("row").agg(F.sum("size").alias("taken"), F.sort_array(F.collect_list("step")).alias("steps"))
+    uses = draws.groupBy("row").agg(F.sum("size").alias("taken"), F.min("step").alias("first_step"))
     origin = F.struct("source").alias("origin")
     targets = mix.targets.select(origin, "source_size", "target")
     rows = dimension_join(sizes.select("*", origin), targets, ["origin"]).join(uses, "row", "left")
-    taken, steps = F.coalesce("taken", F.lit(0)), F.coalesce("steps", F.array())
-    return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", steps.alias("steps"))
+    taken = F.coalesce("taken", F.lit(0)).alias("taken")
+    return rows.select("doc_id", "size", "source_size", "target", taken, "source", "first_step")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +72,12 @@ def judge_quality(documents: DataFrame, data_dir: str) -> DataFrame:
 
 
 def archive_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the pages to web archives, and return the merged index of what is read back from them."""
+    """Write the pages to web archives, and return the capture histories that are read back from them."""
     path = work_dir or scratch_folder(spark, "archives").path
     write_archives(read_corpus_table(spark, data_dir, "pages"), path)
-    captures = capture_index(spark, path)
+    captures = capture_histories(capture_index(spark, path))
     records = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    return captures.select(*records, "url_key", "timestamp")
+    return captures.select(*records, "position", "url_key", "timestamp", "visit", "changed")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +134,11 @@ def tokenize_and_verify(
     path = path or scratch_folder(spark, "token-files").path
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(documents, path, tokenizer, END_ID, order)
+    return token_checksums(spark, path)
+
+
+def token_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Each document's place in the token files at ``path``, and the CRC-32 of its ids."""
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

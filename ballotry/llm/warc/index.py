@@ -15,7 +15,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import accumulate, chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from ballotry.llm.warc.archives import PAGE_ID, REFERS_TO_PAGE_ID
 from ballotry.llm.warc.loser_tree import merge_runs
 from ballotry.llm.warc.records import Record, read_records
 from ballotry.llm.warc.urls import url_key
+from ballotry.operators.ordered import ordered_groups, position, previous
 from ballotry.session import shuffle_partitions
 from ballotry.storage.scratch import materialize
 
@@ -41,12 +42,13 @@ _SAMPLES_PER_RANGE = 16
 def capture_index(spark: SparkSession, path: str, run_lines: int = 20_000, range_lines: int = 200_000) -> DataFrame:
     """One row for each response and revisit in the archives at ``path``, read from the files themselves.
 
-    ``shard`` and ``ordinal`` give the global order: by ``url_key``, then ``timestamp`` (14 digits), then the
+    ``position`` counts from 0 in the global order: by ``url_key``, then ``timestamp`` (14 digits), then the
     rest of the line. So the history of a page is one stretch of the index. The other columns are ``page_id``,
     ``url``, ``record_type``, ``payload_bytes`` and ``payload_digest`` (hex SHA-1; for a revisit, of the payload
     it stands for), ``refers_to`` (the response's page), and the record's ``file``, ``offset`` and ``length``.
 
-    A task sorts at most ``run_lines`` lines at a time and merges about ``range_lines``. No archive, no row.
+    A task sorts at most ``run_lines`` lines at a time and merges a ``shard`` of about ``range_lines``.
+    Without archives there is no row.
     """
     files = FileSet.at(spark, path)
     manifest = files.manifest(spark)
@@ -55,10 +57,19 @@ def capture_index(spark: SparkSession, path: str, run_lines: int = 20_000, range
     captures = manifest.agg(F.sum("n_records")).first()[0] or 0
     cuts = spark.sparkContext.broadcast(_cuts(runs, min(range_lines, captures // shuffle_partitions(spark))))
     pieces = map_partitions(runs, lambda batches: _slice_runs(batches, cuts.value), "shard int, lines array<string>")
-    merged = map_groups(pieces, ["shard"], _merge_range, "shard int, ordinal long, line string")
+    sizes = dict(sorted(pieces.groupBy("shard").agg(F.sum(F.size("lines"))).collect()))
+    merge = partial(_merge_range, starts=dict(zip(sizes, accumulate(sizes.values(), initial=0))))
+    merged = map_groups(pieces, ["shard"], merge, "position long, shard int, line string")
     parts = F.split("line", " ", 3)
     details = F.inline(F.array(F.from_json(parts[2], _DETAILS)))
-    return merged.select("shard", "ordinal", parts[0].alias("url_key"), parts[1].alias("timestamp"), details)
+    return merged.select("position", "shard", parts[0].alias("url_key"), parts[1].alias("timestamp"), details)
+
+
+def capture_histories(index: DataFrame) -> DataFrame:
+    """A :func:`capture_index` with each capture's ``visit`` to its URL, from 1, and whether it ``changed``."""
+    histories = ordered_groups(materialize(index, "captures"), ["url_key"], ["position"])
+    rows = histories.scan(visit=position(), before=previous(F.col("payload_digest"))).rows()
+    return rows.withColumn("changed", ~F.col("payload_digest").eqNullSafe(F.col("before"))).drop("before")
 
 
 def _sorted_runs(batches: Batches, files: FileSet, run_lines: int) -> Iterator[Columns]:
@@ -106,6 +117,7 @@ def _slice_runs(batches: Batches, cuts: list[str]) -> Iterator[Columns]:
         yield list(pieces), list(pieces.values())
 
 
-def _merge_range(pieces: pa.Table) -> Columns:
+def _merge_range(pieces: pa.Table, starts: dict[int, int]) -> Columns:
     lines = list(merge_runs((line.as_py() for line in piece.values) for piece in pieces["lines"]))
-    return np.full(len(lines), pieces["shard"][0].as_py()), np.arange(len(lines)), lines
+    shard = pieces["shard"][0].as_py()
+    return starts[shard] + np.arange(len(lines)), np.full(len(lines), shard), lines

@@ -35,12 +35,13 @@ def test_the_plan_meets_each_target_within_half_a_document(spark, sample_dir):
     for doc_id, text, source in documents:
         row = rows[doc_id]
         assert (row.size, row.source_size) == (len(words_of(text)), sizes[source])
-        assert row.target == pytest.approx(targets[source]) and row.taken == len(row.steps) * row.size <= 2 * row.size
+        assert row.target == pytest.approx(targets[source]) and row.taken in (0, row.size, 2 * row.size)
         by_source[source].append(row)
     for source, own in by_source.items():
         assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own) / 2
-    steps = sorted(step for row in rows.values() for step in row.steps)
-    assert steps == list(range(len(steps)))
+    drawn = [row for row in rows.values() if row.taken]
+    steps = {row.first_step for row in drawn}
+    assert len(steps) == len(drawn) and steps <= set(range(sum(row.taken // row.size for row in drawn)))
 
 
 def test_the_order_follows_the_schedules_whatever_the_partitioning(spark):

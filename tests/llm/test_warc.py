@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ballotry.llm.plans import archive_index
 from ballotry.llm.warc.archives import fetch_payloads, write_archives
-from ballotry.llm.warc.index import capture_index
+from ballotry.llm.warc.index import capture_histories, capture_index
 from ballotry.llm.warc.loser_tree import merge_runs
 from ballotry.llm.warc.records import encode_record, read_records
 from ballotry.llm.warc.urls import url_key
@@ -50,6 +50,7 @@ def test_odd_pages_and_a_hot_url_round_trip_in_global_order(spark, tmp_path):
     assert bag([row[name] for name in COLUMNS] for row in captures) == bag(expected)
     keys = [(row.url_key, row.timestamp) for row in captures]
     assert keys == sorted(keys) and ("test,hot)/", "20250101010000") in keys
+    assert [row.position for row in captures] == list(range(len(rows)))
     assert max(Counter(row.shard for row in captures).values()) < 80
     names = [row.file for row in manifest.collect()]
     assert len(names) > 3
@@ -58,6 +59,14 @@ def test_odd_pages_and_a_hot_url_round_trip_in_global_order(spark, tmp_path):
     assert fetched.payload == bodies[4].encode()
 
 
+def test_a_history_numbers_the_visits_to_a_page_and_marks_changes(strained, tmp_path):
+    start = datetime(2025, 3, 9)
+    rows = [(-n, f"http://{'www.' * (n % 2)}a.test/#{n}", str(n // 10), start + timedelta(hours=n)) for n in range(40)]
+    write_archives(frame(strained, rows, SCHEMA), str(tmp_path), F.col("fetched"))
+    histories = capture_histories(capture_index(strained, str(tmp_path))).select("page_id", "visit", "changed")
+    assert bag(histories) == bag((-n, n + 1, n % 10 == 0) for n in range(40))
+
+
 def test_no_page_gives_no_archive_and_no_capture(spark, tmp_path):
     assert write_archives(frame(spark, [], SCHEMA), str(tmp_path)).collect() == []
     assert capture_index(spark, str(tmp_path)).collect() == []
