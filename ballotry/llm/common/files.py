@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotry.storage.folders import Folder
-from ballotry.storage.scratch import write_table
+from ballotry.storage.scratch import write_once
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class FileSet:
 
     def commit(self, manifest: DataFrame) -> DataFrame:
         """Run the tasks behind ``manifest``, which names each ``file`` that they write, and store it."""
-        return write_table(manifest, f"{self.uri}/manifest")
+        return write_once(manifest, Folder(manifest.sparkSession, self.uri) / "manifest")
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.uri}/manifest")

@@ -25,6 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
     assert len(clean) < len(unique)
     assert set(mixed) <= set(clean) and len(mixed) > len(clean)
     assert [row.doc_id for row in places] == mixed
+    assert corpus_pipeline.run(spark, sample_dir, str(tmp_path)).orderBy("start").collect() == places
 
 
 def staged(spark, sample_dir, rows):
