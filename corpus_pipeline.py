@@ -6,15 +6,18 @@ Every stage takes the session, the documents that the stage before it kept, and
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotry.llm.decontamination import find_contamination
 from ballotry.llm.mixing import mix_sources
-from ballotry.llm.plans import CURRICULUM, judge_quality, read_corpus_table, tokenize_and_verify
+from ballotry.llm.plans import CURRICULUM, judge_quality, read_corpus_table, token_checksums, tokenize_and_verify
 from ballotry.llm.selection import one_row_of, without
 from ballotry.llm.simhash import simhash_groups
+from ballotry.session import build_session
 from ballotry.sources.tables import table_path
 from ballotry.storage.folders import Folder
 from ballotry.storage.scratch import materialize, scratch_folder
@@ -71,6 +74,8 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
             with (work / name).written_atomically() as draft:
                 stage(spark, docs, sf_dir).write.parquet(draft.path)
         docs = spark.read.parquet((work / name).path)
+    if (work / last_name / "manifest").exists():
+        return token_checksums(spark, (work / last_name).path)
     return last_stage(spark, docs, sf_dir, (work / last_name).path)
 
 
@@ -82,3 +87,11 @@ def _stored_order(docs: DataFrame) -> Column:
         return F.monotonically_increasing_id()
     part = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("long")
     return F.shiftleft(F.coalesce(part, F.lit(0)), 36) + origin["row_index"]
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("--work", required=True, help="the folder for each stage's output and the token files")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data, args.work).show()
