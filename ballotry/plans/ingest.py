@@ -16,7 +16,7 @@ from ballotry.plans.workspace import Workspace, load_tables
 from ballotry.schemas import CANDIDATES, ORIGIN, STORE_TABLES, VOTE, VOTER, VOTERS, VOTES
 from ballotry.sources.landing import LandingArea
 from ballotry.sources.tables import read_messages, read_replies, read_spread, read_table
-from ballotry.storage.tables import Batch
+from ballotry.storage.tables import BATCH_COLUMNS, Batch
 from ballotry.workflow import DailyWorkflow
 
 
@@ -73,7 +73,7 @@ def backfill_from_landed_files(spark: SparkSession, data_dir: str, work_dir: str
     landing, store = LandingArea(spark, workspace.path("landing")), workspace.store()
     landing.land(read_table(spark, data_dir, "api_replies"))
     quarantined = backfill_voters(landing, store, workspace.quarantine).read().withColumn("storable", F.lit(False))
-    stored = store.table(VOTERS).read(REPLY_ORIGIN).withColumn("storable", F.lit(True))
+    stored = store.table(VOTERS).read(REPLY_ORIGIN, BATCH_COLUMNS).withColumn("storable", F.lit(True))
     return stored.unionByName(quarantined).select(*REPLY_ORIGIN.names, *VOTER.names, "storable")
 
 
