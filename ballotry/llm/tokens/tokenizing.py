@@ -18,15 +18,15 @@ from ballotry.llm.common.arrays import binary_array, flat_bytes, offsets_of
 
 # Printable ASCII, and the first bytes of UTF-8 sequences among which there is no white space.
 _BEGINS_VISIBLE = np.array([0x20 < byte < 0x7F or (byte > 0xC2 and not 0xE1 <= byte <= 0xE3) for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _PIECES_PER_CALL = 64
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for the tokenizer file at ``path``.
 
-    A plain byte-level BPE never joins anything to a space that is followed by a visible character. For such
-    a tokenizer, texts are cut there and the ids of the pieces are remembered, up to ``memory_bytes``. Any
-    other tokenizer is given whole texts.
+    For a plain byte-level BPE, texts are cut into words at places that no token can span, and the ids of the
+    pieces are remembered, up to ``memory_bytes``. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, path: str, memory_bytes: int = 64 << 20):
@@ -42,9 +42,7 @@ class TextEncoder:
         if not self._by_pieces:
             return self._ask(texts.to_pylist())
         data, text_starts = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = _BEGINS_VISIBLE[data[spaces + 1]]
+        is_cut = _safe_cuts(data)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
@@ -68,10 +66,9 @@ class TextEncoder:
     def _learn(self, pieces: pa.Array) -> pa.Array:
         """Encode many pieces to a call, and part their ids again by the bytes that each id stands for."""
         data, starts = flat_bytes(pieces)
-        padded, firsts = np.pad(data, (0, 1)), starts[:-1]
-        follows_safely = (padded[firsts] == ord(" ")) & _BEGINS_VISIBLE[padded[firsts + 1]] & (np.diff(starts) > 1)
+        follows_safely = _safe_cuts(data)[starts[:-1]]
         follows_safely[::_PIECES_PER_CALL] = False
-        joined, calls = data.tobytes(), [*firsts[~follows_safely].tolist(), len(data)]
+        joined, calls = data.tobytes(), [*starts[:-1][~follows_safely].tolist(), len(data)]
         ids, _ = self._ask([joined[start:end].decode() for start, end in pairwise(calls)])
         return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), starts))
 
@@ -94,6 +91,21 @@ class TextEncoder:
         return np.array([len(self._tokenizer.id_to_token(number) or "") for number in range(self.id_limit)])
 
 
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether the text on either side of each position gets the same ids when it is encoded alone.
+
+    The tokenizer's pattern ends a run of white space one character early if a visible character follows. A last
+    space then begins the next word, and a last line feed stands alone. A letter ends before a stop or comma.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces, feeds = np.flatnonzero(data[:-1] == ord(" ")), np.flatnonzero(data[:-1] == ord("\n"))
+    is_cut[spaces] = _BEGINS_VISIBLE[data[spaces + 1]]
+    feeds = feeds[_BEGINS_VISIBLE[data[feeds + 1]]]
+    marks = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[np.concatenate([feeds, feeds + 1, marks[_IS_LETTER[data[marks - 1]]]])] = True
+    return is_cut
+
+
 def _is_plain_byte_bpe(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     return (
@@ -105,7 +117,7 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(
-            all("!" <= letter <= "~" for letter in token["content"])
+            all("!" <= letter <= "~" and letter not in ".," for letter in token["content"])
             and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition["added_tokens"]
         )

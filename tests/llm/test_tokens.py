@@ -20,7 +20,7 @@ from tests.llm.corpus import bag, frame, odd_documents, prose, read_rows
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　 a7.é中😀\x00", "  ", "'s", "'", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000a7.,é中😀\x00", "  ", "'s", "'", " the", "<|endoftext|>"]
 
 
 def expected_rows(rows):
