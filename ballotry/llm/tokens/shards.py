@@ -21,7 +21,7 @@ from ballotry.llm.common.tasks import Batches, Columns, id_and_text, map_partiti
 from ballotry.llm.tokens.file_format import Frame, read_frames, read_header, write_frame, write_header
 from ballotry.llm.tokens.huffman import HuffmanCode, limited_code_lengths
 from ballotry.llm.tokens.tokenizing import TextEncoder
-from ballotry.session import cores
+from ballotry.session import shuffle_partitions
 from ballotry.storage.scratch import materialize
 
 _LAST_RANK = (1 << 63) - 1
@@ -65,8 +65,8 @@ def write_token_files(
 
     counts = _id_counts(tokenized, alphabet, dtype)
     code = HuffmanCode(limited_code_lengths(counts, max_code_bits), block_tokens)
-    per_core = max(int(counts.sum()) // (2 * cores(spark)), _MIN_FILE_TOKENS)
-    first_ranks = _first_ranks(tokenized, min(file_tokens, per_core))
+    per_partition = max(int(counts.sum()) // shuffle_partitions(spark), _MIN_FILE_TOKENS)
+    first_ranks = _first_ranks(tokenized, min(file_tokens, per_partition))
     coded = map_partitions(
         tokenized,
         partial(_encode, code=code, dtype=dtype, first_ranks=first_ranks),
