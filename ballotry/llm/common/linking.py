@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ballotry.llm.common.tasks import Batches, Columns, map_partitions
 from ballotry.operators.components import connected_components
-from ballotry.operators.lookup import lookup_join
+from ballotry.operators.lookup import balanced_join
 from ballotry.session import hot_group_rows
 
 # Edges are 16 bytes each, so a task takes many more of them than of ordinary rows.
@@ -50,7 +50,7 @@ def least_reachable_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links, _finish, remainder)
     labelled = nodes.select("node", "label").join(components, "node")
     least = labelled.groupBy("component").agg(F.min("label").alias("component_id"))
-    return lookup_join(components, least, ["component"]).select("node", "component_id")
+    return balanced_join(components, least, ["component"]).select("node", "component_id")
 
 
 def _finish(edges: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from ballotry.llm.common.linking import Forest, least_reachable_labels
 from ballotry.llm.common.tasks import Batches, Columns, id_and_text, map_partitions, map_texts
 from ballotry.llm.common.words import Words
 from ballotry.llm.hamming_trie import HammingTries
-from ballotry.operators.lookup import dimension_join, lookup_join
+from ballotry.operators.lookup import balanced_join, dimension_join
 from ballotry.storage.scratch import materialize
 
 _TRIE = ["mask", "prefix"]
@@ -59,7 +59,7 @@ def simhash_groups(
     links = map_partitions(dealt, partial(_join_tries, max_distance=max_distance), "a long, b long")
     linked = nodes.join(least_reachable_labels(nodes, links), "node", "left")
     groups = linked.select("node", F.coalesce("component_id", "label")).toDF("fingerprint", "component_id")
-    grouped = lookup_join(printed, groups, ["fingerprint"])
+    grouped = balanced_join(printed, groups, ["fingerprint"])
     return grouped.select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
