@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from ballotry.llm.common.linking import Forest, least_reachable_labels
 from ballotry.llm.common.tasks import Batches, Columns, map_groups, map_partitions
-from ballotry.operators.lookup import lookup_join
+from ballotry.operators.lookup import balanced_join
 from ballotry.operators.numbering import number_rows
+from ballotry.session import cores
 from ballotry.storage.scratch import materialize
 
 # The leading coordinates that bound a tile, and those of them that order the vectors.
@@ -29,7 +31,8 @@ _BOX = [f"c{axis}" for axis in range(8)]
 _ORDERING = 3
 # Far above the rounding errors of a rotation. Pairs this near the threshold are judged on the original vectors.
 _SLACK = 1e-9
-_PANEL_ROWS = 128
+_PANEL_ROWS, _PANEL_COLUMNS = 256, 1024
+_MAX_TILE_VALUES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -51,13 +54,13 @@ class Axes:
         return sorted({min(first << doublings, width) for doublings in range(width.bit_length() + 1)})
 
 
-def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, tile_rows: int = 4096) -> DataFrame:
+def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, tile_rows: int | None = None) -> DataFrame:
     """Link all ``embeddings`` (``vec_id``, ``embedding``) whose cosine in double precision reaches ``threshold``.
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id
     reachable) and ``kept`` (whether that is its own). No link is missed. A task holds two tiles of
-    ``tile_rows`` distinct vectors and returns counts and a spanning forest, never pairs. Where the vectors
-    have no leading directions, all tiles meet and the work is quadratic.
+    ``tile_rows`` distinct vectors, by default 16 MB each at most, and returns counts and a spanning forest, never
+    pairs. Where the vectors have no leading directions, all tiles meet and the work is quadratic.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing. Vectors of
     different lengths never link. Equal vectors, repeated rows too, always do. A null id is never kept.
@@ -71,7 +74,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, tile_rows: i
     distinct = materialize(counted.where("copies > 0").withColumn("width", F.size("vector")), "vectors")
 
     axes = _principal_axes(distinct)
-    nodes = _in_tiles(distinct, axes, threshold, tile_rows)
+    nodes = _in_tiles(distinct, axes, threshold, tile_rows or _tile_rows(distinct, len(axes.shares)))
     members = nodes.select("tile", "node", "copies", "vector").join(_meetings(nodes, threshold), "tile").drop("tile")
     compare = partial(_compare_tiles, axes=axes, threshold=threshold)
     found = materialize(map_groups(members, ["meeting"], compare, "node long, root long, links long"), "links")
@@ -82,7 +85,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, tile_rows: i
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     groups = groups.select("vector", n_links.alias("n_links"), F.coalesce("component_id", "label").alias("least"))
     component_id = F.coalesce("least", "vec_id")
-    return lookup_join(rows, groups, ["vector"]).select(
+    return balanced_join(rows, groups, ["vector"]).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -91,12 +94,12 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, tile_rows: i
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, axes: Axes, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """The rows of ``left`` and ``right`` whose cosine reaches ``threshold``, one panel of ``left`` at a time."""
+    """The rows of ``left`` and ``right`` whose cosine reaches ``threshold``, a cache-sized panel at a time."""
     stages = axes.stages(left.shape[1], threshold)
     ours, theirs = _by_stage(axes.rotate(left), stages), _by_stage(axes.rotate(right), stages, sign=-1)
-    for top in range(0, len(left), _PANEL_ROWS):
-        rows, columns = np.arange(top, min(top + _PANEL_ROWS, len(left))), np.arange(len(right))
-        bounds = ours[0][rows] @ theirs[0].T
+    for top, side in product(range(0, len(left), _PANEL_ROWS), range(0, len(right), _PANEL_COLUMNS)):
+        bounds = ours[0][top : top + _PANEL_ROWS] @ theirs[0][side : side + _PANEL_COLUMNS].T
+        rows, columns = top + np.arange(bounds.shape[0]), side + np.arange(bounds.shape[1])
         for our_part, their_part in zip(ours[1:], theirs[1:]):
             alive = bounds >= threshold - _SLACK
             in_rows, in_columns = alive.any(axis=1), alive.any(axis=0)
@@ -105,7 +108,8 @@ def close_pairs(left: np.ndarray, right: np.ndarray, axes: Axes, threshold: floa
         places = np.nonzero(bounds >= threshold - _SLACK)
         rows, columns, is_link = rows[places[0]], columns[places[1]], bounds[places] >= threshold + _SLACK
         is_link[~is_link] = _cosines(left[rows[~is_link]], right[columns[~is_link]]) >= threshold
-        yield rows[is_link], columns[is_link]
+        if is_link.any():
+            yield rows[is_link], columns[is_link]
 
 
 def _by_stage(units: np.ndarray, stages: list[int], sign: int = 1) -> list[np.ndarray]:
@@ -165,6 +169,12 @@ def _reach(threshold: float) -> float:
     return math.sqrt(2 - 2 * (threshold - _SLACK))
 
 
+def _tile_rows(distinct: DataFrame, width: int) -> int:
+    """A vector is sent to every meeting of its tile, so tiles are as large as leaves a few meetings for each core."""
+    tiles = math.ceil(math.sqrt(8 * cores(distinct.sparkSession)))
+    return max(min(math.ceil(distinct.count() / tiles), _MAX_TILE_VALUES // width), 1)
+
+
 def _in_tiles(distinct: DataFrame, axes: Axes, threshold: float, tile_rows: int) -> DataFrame:
     """Add the leading coordinates, a ``node`` number in their order, and the ``tile`` of consecutive nodes."""
 
