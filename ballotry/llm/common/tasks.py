@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,10 +29,14 @@ SLICE_BYTES = 1 << 20
 _shipped_to: set[str] = set()
 
 
-def id_and_text(documents: DataFrame, *more) -> DataFrame:
-    """``doc_id`` as a long, ``text`` as valid UTF-8 with null made empty, and the ``more`` columns."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return documents.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
+def usable_text() -> Column:
+    """The column ``text`` as valid UTF-8, with null made empty."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id`` as a long, the :func:`usable_text`, and the ``more`` columns."""
+    return documents.select(F.col("doc_id").cast("long"), usable_text().alias("text"), *more)
 
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:

@@ -8,12 +8,13 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotry.llm.automaton import Automaton
 from ballotry.llm.common.arrays import covered, ranges, stretches
-from ballotry.llm.common.tasks import Columns, id_and_text, map_texts, ship_library
+from ballotry.llm.common.tasks import Columns, id_and_text, map_texts, ship_library, slices, usable_text
 from ballotry.llm.common.words import Words
 from ballotry.storage.scratch import materialize
 
@@ -85,15 +86,32 @@ def find_contamination(
     Null texts and fields have no words. Rows with one ``item_id`` are one item; one with a null id hits
     words but is not listed. Repeated documents each get a row. An empty benchmark hits nothing.
     """
-    ship_library(documents.sparkSession)
     rows = id_and_text(documents, F.xxhash64("text").alias("text_hash"))
-    parts = _benchmark_parts(benchmark, fields, max_automaton_bytes)
-    scans = [_scan(rows, BenchmarkMatcher(item_ids, texts, window)) for item_ids, texts in parts]
+    scans = [_scan(rows, matcher) for matcher in _matchers(benchmark, fields, window, max_automaton_bytes)]
     found = scans[0] if len(scans) == 1 else _merged(scans)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end_word"] - span["first_word"])
     return found.select("doc_id", "text_hash", "n_words", n_hit.alias("n_hit"), "item_ids", "spans")
 
 
+def remove_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    fields: Sequence[str] = ("text",),
+    window: int = 10,
+    max_automaton_bytes: int = 8 << 20,
+) -> DataFrame:
+    """The rows of ``documents``, unchanged, in which :func:`find_contamination` hits no word. It is a plain filter."""
+    for matcher in _matchers(benchmark, fields, window, max_automaton_bytes):
+        documents = documents.where(_is_clean(matcher))
+    return documents
+
+
+def _matchers(benchmark: DataFrame, fields: Sequence[str], window: int, max_bytes: int) -> Iterator[Broadcast]:
+    ship_library(benchmark.sparkSession)
+    for item_ids, texts in _benchmark_parts(benchmark, fields, max_bytes):
+        yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkMatcher(item_ids, texts, window))
+
+
 def _benchmark_parts(benchmark: DataFrame, fields: Sequence[str], max_bytes: int) -> Iterator[tuple[list, list]]:
     """Item ids and their texts, in at least one portion."""
     text = F.explode(F.array(*(F.make_valid_utf8(F.col(field).cast("string")) for field in fields)))
@@ -109,9 +127,16 @@ def _benchmark_parts(benchmark: DataFrame, fields: Sequence[str], max_bytes: int
     yield item_ids, texts
 
 
-def _scan(rows: DataFrame, matcher: BenchmarkMatcher) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(matcher)
-    return map_texts(rows, lambda batch: shared.value.findings(batch["text"]), _FINDINGS)
+def _scan(rows: DataFrame, matcher: Broadcast) -> DataFrame:
+    return map_texts(rows, lambda batch: matcher.value.findings(batch["text"]), _FINDINGS)
+
+
+def _is_clean(matcher: Broadcast) -> Column:
+    def has_no_span(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})])
+        return pa.array([not spans for part in parts for spans in matcher.value.findings(part["text"])[2]], pa.bool_())
+
+    return F.arrow_udf(has_no_span, "boolean")(usable_text())
 
 
 def _merged(scans: list[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ballotry.llm.automaton import Automaton
-from ballotry.llm.decontamination import find_contamination
+from ballotry.llm.decontamination import find_contamination, remove_contaminated
 from ballotry.llm.plans import benchmark_contamination
 from tests.llm.corpus import bag, frame, lower_ascii, odd_documents, prose, read_rows, sha256
 
@@ -47,6 +47,9 @@ def test_short_nested_and_odd_items_in_odd_documents(spark, max_bytes):
     found = find_contamination(frame(spark, documents), frame(spark, items, ITEMS), max_automaton_bytes=max_bytes)
     counts = [(row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids)) for row in found.collect()]
     assert bag(counts) == bag(brute_force(documents, items))
+    clean = remove_contaminated(frame(spark, documents), frame(spark, items, ITEMS), max_automaton_bytes=max_bytes)
+    expected = [row for row, (_, _, hit, _) in zip(documents, brute_force(documents, items)) if not hit]
+    assert bag(clean.select("doc_id", "text")) == bag(expected)
 
 
 def test_spans_point_into_the_original_text(spark):
