@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotry.llm.decontamination import find_contamination
+from ballotry.llm.decontamination import remove_contaminated
 from ballotry.llm.mixing import mix_sources
 from ballotry.llm.plans import CURRICULUM, judge_quality, read_corpus_table, token_checksums, tokenize_and_verify
 from ballotry.llm.selection import one_row_of, without
@@ -37,8 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no passage of the benchmark."""
-    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return without(docs, find_contamination(docs, benchmark).where(F.col("n_hit") > 0))
+    return remove_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
