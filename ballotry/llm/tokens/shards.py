@@ -115,8 +115,8 @@ def _id_counts(tokenized: DataFrame, alphabet: int, dtype: np.dtype) -> np.ndarr
 def _first_ranks(tokenized: DataFrame, file_tokens: int) -> np.ndarray:
     """Where each file but the first begins, from a sample that weighs documents by their ids."""
     lot = F.pmod(F.xxhash64("rank"), F.lit(max(file_tokens // _SAMPLES_PER_FILE, 1)))
-    sample = tokenized.where(lot < F.col("n_tokens")).select("rank").toArrow()[0].to_numpy()
-    return np.unique(np.sort(sample)[_SAMPLES_PER_FILE::_SAMPLES_PER_FILE])
+    sample = tokenized.where(lot < F.col("n_tokens")).select("rank").distinct().toArrow()[0].to_numpy()
+    return np.sort(sample)[_SAMPLES_PER_FILE::_SAMPLES_PER_FILE]
 
 
 def _encode(batches: Batches, code: HuffmanCode, dtype: np.dtype, first_ranks: np.ndarray) -> Iterator[Columns]:
