@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ballotry.functions.json_text import as_integer, is_well_formed, parse_exactly, with_numbers_quoted
+from ballotry.functions.json_text import as_integer, is_well_formed, may_be_respelt, parse_exactly, with_numbers_quoted
 from ballotry.schemas import INFO, INT, PERSON, TEXT, leaves, pruned, record
 
 
@@ -24,12 +24,20 @@ def decode_document(text: Column, paths: Iterable[str], with_info: bool = False)
     """
     person = _with_untyped_integers(pruned(PERSON, paths))
     rest = _with_untyped_integers(record(info=INFO)) if with_info else record()
-    text_names = {path.rpartition(".")[2] for path, kind in (leaves(person) | leaves(rest)).items() if kind == TEXT}
-    text = with_numbers_quoted(text, sorted(text_names))
-    at_once = parse_exactly(text, record(rest, results=T.ArrayType(person)))
+    person_texts, other_texts = _text_paths(person), _text_paths(rest)
+
+    def has_respelt_number(document: Column) -> Column:
+        def among(struct: Column, text_paths: list[str]) -> Column:
+            return may_be_respelt([untyped_leaf(struct, path) for path in text_paths], text)
+
+        in_persons = F.exists(document["results"], lambda one: among(one, person_texts)).eqNullSafe(True)
+        return in_persons | among(document, other_texts)
+
+    at_once = parse_exactly(text, record(rest, results=T.ArrayType(person)), has_respelt_number)
+    quoted = with_numbers_quoted(text, sorted({path.rpartition(".")[2] for path in person_texts + other_texts}))
     piece_by_piece = F.struct(
-        *[F.from_json(text, rest)[name].alias(name) for name in rest.names],
-        _decode_each_person(text, person).alias("results"),
+        *[F.from_json(quoted, rest)[name].alias(name) for name in rest.names],
+        _decode_each_person(quoted, person).alias("results"),
     )
     return F.coalesce(at_once, F.when(is_well_formed(text), piece_by_piece))
 
@@ -47,6 +55,10 @@ def untyped_leaf(decoded: Column, path: str) -> Column:
     return decoded
 
 
+def _text_paths(schema: T.StructType) -> list[str]:
+    return [path for path, kind in leaves(schema).items() if kind == TEXT]
+
+
 def _with_untyped_integers(kind: T.DataType) -> T.DataType:
     """Integers are read as variants, which keep their JSON type and never make the parser throw."""
     if isinstance(kind, T.StructType):

@@ -8,7 +8,7 @@ the seal in second place. The seal is drawn at random in each process, so no tex
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ _NUMBER_TYPES = "BIGINT|DECIMAL|DOUBLE"
 
 # The numbers that the parser would spell in its own way when it reads them as text, as values of a field.
 _RESPELT_NUMBER = r"(?:-?+(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?+\d++)?+|-0)(?=[\s,}])"
+_PARSERS_SPELLING = r'\n(?=[-"\dI])(?:-?\d++\.[-+\dE]++|\d++E[-+\d]++|0|"?-?Infinity"?)(?:\n|\z)'
 _STRING_OR_DIGITS = r'(?s)("(?:[^"\\]++|\\.)*+"?+)|([1-9])\d*+'
 
 
@@ -43,8 +44,8 @@ def is_well_formed(text: Column) -> Column:
     return F.slice(items, 2, 2).eqNullSafe(F.array(F.lit(f'{{"{_SEAL}":true}}')))
 
 
-def parse_exactly(text: Column, schema: T.StructType) -> Column:
-    """``text`` as a ``schema`` struct; null unless it is well-formed and every declared field fits."""
+def parse_exactly(text: Column, schema: T.StructType, is_doubtful: Callable[[Column], Column]) -> Column:
+    """``text`` as a ``schema`` struct; null unless it is well-formed, every field fits, and it is not doubtful."""
     wrapper = record(**{_WRAPPER: T.ArrayType(record(schema, **{_SEAL: BOOLEAN}))}, misfit=TEXT)
     options = {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
     parsed = F.from_json(F.concat(F.lit(f'{{"{_WRAPPER}":'), _sealed(text), F.lit("}")), wrapper, options)
@@ -52,7 +53,7 @@ def parse_exactly(text: Column, schema: T.StructType) -> Column:
     def unwrap(outcome: Column) -> Column:
         items = outcome[_WRAPPER]
         fits = outcome["misfit"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL]
-        return F.when(fits, items[0].dropFields(_SEAL))
+        return F.when(F.when(fits, ~is_doubtful(items[0])), items[0].dropFields(_SEAL))
 
     return _evaluated_once(parsed, unwrap)
 
@@ -82,9 +83,13 @@ def with_numbers_quoted(text: Column, names: Iterable[str]) -> Column:
     and the result is well-formed exactly if ``text`` is.
     """
     name = "|".join(map(any_spelling, names))
-    quoted = F.regexp_replace(text, rf'("(?:{name})"\s*+:\s*+)({_RESPELT_NUMBER})', '$1"$2"')
-    # Hardly any document has such a number, and this search is several times faster than the replacement.
-    return F.when(text.rlike(rf":\s*+{_RESPELT_NUMBER}"), quoted).otherwise(text) if name else text
+    return F.regexp_replace(text, rf'("(?:{name})"\s*+:\s*+)({_RESPELT_NUMBER})', '$1"$2"')
+
+
+def may_be_respelt(values: Sequence[Column], text: Column) -> Column:
+    """Whether one of the text ``values`` that were parsed from ``text`` may be a number in the parser's spelling."""
+    # The values are much shorter than the text, and nearly always settle the question.
+    return F.concat_ws("\n", F.lit(""), *values).rlike(_PARSERS_SPELLING) & text.rlike(rf":\s*+{_RESPELT_NUMBER}")
 
 
 def json_type(value: Column) -> Column:

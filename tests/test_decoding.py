@@ -58,15 +58,18 @@ def test_a_document_cannot_seal_itself(spark):
 
 @pytest.mark.parametrize("neighbour", ["", ", 5"], ids=["regular", "misshapen"])
 def test_a_number_in_a_text_field_keeps_its_spelling(spark, neighbour):
-    values = ["-69.8240", "0.0001", "12345678.5", "1.10", "1e3", "2E+400", "-0", "-0.0", "7", "9" * 40, "true"]
+    values = ["-69.8240", "0.0001", "12345678.5", "1.10", "1e3", "1e0", "2E+400", "-0", "-0.0", "7", "9" * 40, "true"]
     values += [json.dumps(text) for text in ('"phone":1.50,', ":1.50,", "1.50")]
     form = '{"results":[{"ph\\u006fne" :\n%s ,"location":{"coordinates":{"latitude":%s}}}%s],"info":{"version":%s}}'
-    texts = [form % (value, value, neighbour, value) for value in values]
-    read = [json.loads(value, parse_float=str, parse_int=str) for value in values]
-    expected = [(offset, *["true" if value is True else value] * 3) for offset, value in enumerate(read)]
-    archive = flat_archive(messages_of(spark, *texts, *(form % (bad, 1, "", 1) for bad in ("01.5", "1.", "1.5.5"))))
-    archive = archive.where("person_index = 0")
-    assert rows_of(archive, "msg_offset", "phone", "location_coordinates_latitude", "info_version") == expected
+    # Each document has the value in one place only, so that nothing else in it draws attention.
+    cases = [[value if place == chosen else '"x"' for place in range(3)] for value in values for chosen in range(3)]
+    malformed = [[value, 1, 1] for value in ("01.5", "1.", "1.5.5")]
+    texts = [form % (phone, latitude, neighbour, version) for phone, latitude, version in cases + malformed]
+    as_written = {value: json.loads(value, parse_float=str, parse_int=str) for value in [*values, '"x"']}
+    as_written["true"] = "true"
+    archive = flat_archive(messages_of(spark, *texts)).where("person_index = 0")
+    found = rows_of(archive, "msg_offset", "phone", "location_coordinates_latitude", "info_version")
+    assert found == [(offset, *map(as_written.get, case)) for offset, case in enumerate(cases)]
 
 
 def test_a_misshapen_person_spoils_no_other(spark):
