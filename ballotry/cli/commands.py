@@ -17,7 +17,7 @@ from ballotry.maintenance.daily_tally import apply_load, daily_tally_table
 from ballotry.maintenance.erasure import Erasure
 from ballotry.maintenance.repair import cast_missing_votes
 from ballotry.plans.catalog import all_plans
-from ballotry.reports import dashboard
+from ballotry.reports import serving
 from ballotry.schemas import CANDIDATES, STORE_TABLES, VOTE, VOTERS, VOTES
 from ballotry.sources.landing import LandingArea
 from ballotry.sources.tables import table_path
@@ -117,7 +117,7 @@ def compact(args: Namespace) -> None:
 
 def refresh_dashboard(args: Namespace) -> None:
     """Bring the tables extract, leaderboard and turnout of a Parquet store up to date."""
-    dashboard.refresh_dashboard(resources.parquet_store(args))
+    print(f"Refreshed {len(serving.refresh_dashboard(resources.parquet_store(args)))} dates")
 
 
 def keep_archive(args: Namespace) -> None:

@@ -1,36 +1,31 @@
-"""The data behind the dashboard: its tables in the store, and the figures of its two pages."""
+"""The data behind the dashboard: a wide extract, and the figures of its two pages."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotry.functions.shares import share
-from ballotry.functions.times import HOUR, span_start
 from ballotry.operators.lookup import dimension_join
 from ballotry.reports.electorate import (
     TRAITS,
     age_band,
     candidate_cards,
     join_by_voter,
-    vote_counts,
     vote_counts_with_traits,
     vote_date,
     voter_profiles,
     votes_with_traits,
 )
-from ballotry.reports.results import tally
-from ballotry.schemas import BOOLEAN, CANDIDATES, INT, LONG, TEXT, TIME, VOTE, VOTERS, VOTES, record
+from ballotry.schemas import BOOLEAN, INT, TEXT, VOTE, VOTES, record
 from ballotry.storage.catalog import CatalogTable
 from ballotry.storage.store import ParquetStore
 
 EXTRACT = record(
     VOTE, candidate_name=TEXT, picture_url=TEXT, registered=BOOLEAN, gender=TEXT, age=INT, state=TEXT, city=TEXT
 )
-LEADERBOARD = record(candidate_id=TEXT, full_name=TEXT, vote_count=LONG, place=LONG)
-TURNOUT = record(hour_start=TIME, candidate_id=TEXT, vote_count=LONG)
 
 
 def extract_table(store: ParquetStore) -> CatalogTable:
@@ -38,31 +33,17 @@ def extract_table(store: ParquetStore) -> CatalogTable:
     return store.derived_table("extract", EXTRACT, VOTES.by_date)
 
 
-def refresh_dashboard(store: ParquetStore) -> None:
-    """Bring the tables ``extract``, ``leaderboard`` and ``turnout`` in the store's database up to date.
-
-    All three are worked out anew from the store as it is at the start, because a voter who arrives late changes
-    votes of any date. Until a table or a date of the extract is complete, SQL readers see its earlier figures.
-    """
-    store.create()
-    votes, voters, candidates = map(store.read, (VOTES, VOTERS, CANDIDATES))
-    refresh_extract(votes, voters, candidates, extract_table(store), everything=True)
-    store.derived_table("leaderboard", LEADERBOARD).replace(tally(votes, candidates))
-    hour_start = span_start(F.col("voting_time"), HOUR).alias("hour_start")
-    store.derived_table("turnout", TURNOUT).replace(vote_counts(votes, hour_start, "candidate_id"))
-
-
 def refresh_extract(
-    votes: DataFrame, voters: DataFrame, candidates: DataFrame, extract: CatalogTable, everything: bool = False
+    votes: DataFrame, voters: DataFrame, candidates: DataFrame, extract: CatalogTable, dates: Iterable[str] = ()
 ) -> None:
     """Write every vote with its candidate and its voter's traits, replacing the dates that ``votes`` cover.
 
-    With ``everything``, the other dates are emptied. Names and contact details of voters stay out of the extract.
+    Those of ``dates`` without a vote are emptied. Names and contact details of voters stay out of the extract.
     """
     cards = candidate_cards(candidates).withColumnRenamed("full_name", "candidate_name")
     rows = dimension_join(votes_with_traits(votes, voters, *TRAITS), cards, ["candidate_id"])
     # Rebalancing gathers each date into few files, yet splits a date that is too large for one task.
-    extract.replace(rows.withColumn("vote_date", vote_date()).hint("rebalance", "vote_date"), everything)
+    extract.replace(rows.withColumn("vote_date", vote_date()).hint("rebalance", "vote_date"), dates)
 
 
 def page_figures(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:

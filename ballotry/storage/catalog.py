@@ -23,6 +23,8 @@ from ballotry.storage.tables import BATCH_COLUMNS, Batch, check_run_id, read_fol
 WHOLE, UNDATED = "all", "undated"
 # The names of appended files begin with this; those of rewritten files do not.
 APPENDED = "batch-"
+# The name that Spark gives the folder of a null partition value.
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _PARTS_PER_JOB = 32
 
 
@@ -84,6 +86,12 @@ class CatalogTable:
         folders = [folder for folder in map(self.current, self.parts()) if folder.exists()]
         return read_folders(self.spark, folders, record(self.schema, *further_columns))
 
+    def read_with_files(self) -> DataFrame:
+        """The current rows with their ``part`` and ``file``. A filter on either skips the other files."""
+        rows = self.read()
+        path = F.col("_metadata.file_path") if self.parts() else F.lit("")
+        return rows.withColumns({"part": F.split_part(path, F.lit("/"), F.lit(-3)), "file": path})
+
     def read_run(self, run_id: str, *further_columns: StructType) -> DataFrame:
         rows = self.read(*further_columns, BATCH_COLUMNS)
         return rows.where(F.col("run_id") == run_id).drop(*BATCH_COLUMNS.names)
@@ -124,11 +132,10 @@ class CatalogTable:
         self._announce(parts)
         staged.move_to(done)
 
-    def replace(self, rows: DataFrame, everything: bool = False) -> None:
-        """Replace the parts that ``rows`` cover, and with ``everything`` empty the others."""
+    def replace(self, rows: DataFrame, parts: Iterable[str] = ()) -> None:
+        """Replace the parts that ``rows`` cover, and empty those of ``parts`` that they do not."""
         draft = self._draft(rows.select(*self.schema.names))
-        parts = {*_written_parts(draft), *(self.parts() if everything else ())}
-        self._install(draft, {part: self._version(part) for part in parts})
+        self._install(draft, {part: self._version(part) for part in (*_written_parts(draft), *parts)})
 
     def rewrite(self, parts: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``parts``, with all their stored columns, by ``change`` of them.
@@ -201,10 +208,6 @@ def properties_clause(properties: Mapping[str, str]) -> str:
     return f"TBLPROPERTIES ({pairs})" if pairs else ""
 
 
-# The name that Spark gives the folder of a null partition value.
-_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
-
 def _part_of(draft: Folder, part: str) -> Folder:
     return draft / f"part={_NULL_VALUE if part == UNDATED else part}"
 

@@ -21,8 +21,9 @@ from ballotry.maintenance.sorting import key_index, write_sorted
 from ballotry.plans.audits import validate_voter_schema
 from ballotry.plans.maintenance import sort_store_by_key
 from ballotry.plans.workspace import Workspace
-from ballotry.reports.dashboard import extract_table, refresh_dashboard, refresh_extract
-from ballotry.schemas import INT, VOTERS, VOTES, record
+from ballotry.reports.dashboard import extract_table, refresh_extract
+from ballotry.reports.serving import refresh_dashboard
+from ballotry.schemas import CANDIDATES, INT, VOTERS, VOTES, record
 from ballotry.storage.catalog import CatalogTable
 from ballotry.storage.folders import Folder
 from ballotry.storage.scratch import materialize
@@ -240,6 +241,22 @@ def test_the_dashboard_survives_a_failed_refresh_and_then_places_a_late_voter(sp
     assert rows_of(spark.sql(figures)) == [("Northmark", 1, 1)]
 
 
+def test_a_refresh_rewrites_only_the_dates_that_have_changed(spark):
+    votes = votes_of(spark, [vote("a", "x"), vote("b", "x", DAY), vote("minor", "y", 2 * DAY)])
+    voters = voters_of(spark, [voter("a"), voter("b"), voter("minor", age=17)])
+    store = Workspace(spark, "test").store(votes=votes, voters=voters, candidates=candidates_of(spark, "x"))
+    dates = ["2025-03-15", "2025-03-16", "2025-03-17", "2025-03-18"]
+    assert [refresh_dashboard(store), refresh_dashboard(store)] == [dates[:3], []]
+    store.append(VOTERS, voters_of(spark, [voter("a"), voter("b", age=31)]), Batch("run", 0))
+    store.append(VOTES, votes_of(spark, [vote("a", "y", 3 * DAY)]), Batch("run", 0))
+    assert refresh_dashboard(store) == [dates[1], dates[3]]
+    store.append(CANDIDATES, candidates_of(spark, "y"), Batch("run", 0))
+    Erasure(store).run()
+    assert refresh_dashboard(store) == dates
+    assert rows_of(spark.table(f"{store.database}.extract"), "voter_id", "age") == [("a", 30), ("a", 30), ("b", 31)]
+    assert rows_of(spark.table(f"{store.database}.leaderboard").drop("full_name")) == [("x", 2, 1), ("y", 1, 2)]
+
+
 def test_an_interrupted_erasure_is_finished_from_its_log_and_a_second_removes_nothing(spark, monkeypatch):
     voters = [voter("minor", age=17), voter("minor", age=None), voter("grew up", age=18), voter("no age", age=None)]
     votes = [vote("minor", "x"), vote("child", "x"), vote("grew up", "x", DAY)]
