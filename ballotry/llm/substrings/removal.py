@@ -5,6 +5,9 @@
 2. Every window is represented by high-level symbols from its interior. Where another document has the same
    ones, the window is a candidate; equal windows always are.
 3. Candidates are verified by a 128-bit digest of their words, and removed from all but the earliest document.
+
+Of whole texts that are equal, only the earliest goes through the last two phases: every window of the others is
+in that one.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +27,9 @@ from ballotry.llm.common.tasks import Batches, Columns, id_and_text, map_partiti
 from ballotry.llm.common.words import Words
 from ballotry.llm.substrings.recompression import CLASSES, choose_sides, neighbour_counts, window_anchors
 from ballotry.llm.substrings.sightings import Comparison
+from ballotry.operators.lookup import balanced_join
 from ballotry.session import shuffle_partitions
+from ballotry.storage.scratch import materialize
 
 _PLACE = [("doc", "<i8"), ("first", "<i4"), ("count", "<i4")]
 _ANCHORS = Comparison(np.dtype([("key", "<u8"), *_PLACE]), both_ways=True)
@@ -47,18 +53,29 @@ def remove_repeats(documents: DataFrame, window: int = 13, levels: int | None =
     rows = id_and_text(documents).withColumn("doc", F.coalesce("doc_id", F.lit(_LAST_DOC)))
     sides, words = _choose_levels(rows.select("text"), levels or max(window.bit_length() - 2, 1))
     buckets = max(words // _WORDS_PER_BUCKET, 4 * shuffle_partitions(documents.sparkSession))
-    sight = partial(_sight_anchors, sides=sides, window=window)
-    candidates = _ANCHORS.run(rows.select("doc", "text"), sight, buckets)
+    copies = _late_copies(rows).withColumnRenamed("variants", "copied").hint("shuffle_hash")
+    # All three passes read the same columns by the same key, so Spark shuffles the texts only once.
+    texts = rows.repartition("doc").join(copies, "doc", "left").withColumn("variant", F.hash("text"))
+    texts = texts.withColumn("copied", F.coalesce(F.array_contains("copied", F.col("variant")), F.lit(False)))
 
     def with_stretches(stretches: DataFrame) -> DataFrame:
-        # Both joins read the same columns by the same key, so Spark shuffles the texts only once.
-        return rows.join(stretches.hint("shuffle_hash"), "doc", "left").withColumn("variant", F.hash("text"))
+        return texts.join(stretches.hint("shuffle_hash"), "doc", "left")
 
+    candidates = _ANCHORS.run(texts, partial(_sight_anchors, sides=sides, window=window), buckets)
     repeats = _WINDOWS.run(with_stretches(candidates), partial(_sight_windows, window=window), buckets)
     schema = "doc_id long, n_words long, n_removed long, text string"
     return map_partitions(with_stretches(repeats), partial(_cut, window=window), schema)
 
 
+def _late_copies(rows: DataFrame) -> DataFrame:
+    """For each ``doc`` with a text that an earlier one has too: the ``variants`` of which that is true."""
+    digests = rows.select("doc", F.hash("text").alias("variant"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    digests = materialize(digests, "text-digests")
+    groups = digests.groupBy("digest").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"))
+    late = balanced_join(digests, groups.where("earliest < latest"), ["digest"]).where("doc > earliest")
+    return materialize(late.groupBy("doc").agg(F.collect_set("variant").alias("variants")), "late-copies")
+
+
 def _choose_levels(texts: DataFrame, levels: int) -> tuple[list[np.ndarray], int]:
     """The left classes of each level, and about how many words there are."""
     sides, symbols = [], []
@@ -80,6 +97,7 @@ def _count_neighbours(batches: Batches, sides: Sequence[np.ndarray]) -> Iterator
 
 
 def _sight_anchors(rows: pa.RecordBatch, sides: Sequence[np.ndarray], window: int) -> np.ndarray:
+    rows = rows.filter(pc.invert(rows["copied"]))
     words = Words(rows["text"])
     firsts, anchors = window_anchors(words, sides, window, span=max(window // 2, 1))
     return _sightings(_ANCHORS.dtype, rows, words, firsts, key=anchors)
@@ -124,6 +142,7 @@ def _cut(batches: Batches, window: int) -> Iterator[Columns]:
         applies = variant == rows["variant"].to_numpy()[owners]
         starts = (words.bounds[owners] + first)[applies]
         is_kept = ~covered(len(words), starts, starts + count[applies] + window - 1)
+        is_kept &= ~(rows["copied"].to_numpy(zero_copy_only=False) & (words.counts >= window))[words.owners]
         kept = words.spaced[0][np.repeat(is_kept, words.lengths + 1)].tobytes()
         ends = offsets_of((words.lengths + 1) * is_kept)[words.bounds].tolist()
         texts = [kept[start:end][:-1] for start, end in zip(ends, ends[1:])]
