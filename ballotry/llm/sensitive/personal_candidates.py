@@ -36,7 +36,7 @@ CUES = {
     "iban": "iban bank transfer",
     "birth_date": "born birth birthday dob",
     "address": "lives live home address resides",
-    "reference": "order invoice tracking isbn serial ticket ref sku part item id",
+    "paperwork": "order invoice tracking isbn serial ticket ref sku part item id",
     "software": "version release build firmware section timestamp",
     "amount": "total price population revenue distance views score",
     "event": "published updated released meeting deadline posted",

@@ -20,7 +20,7 @@ _PHONES = (
 )
 # Harmless numbers, by the cues that go with them.
 _LOOK_ALIKES = {
-    "reference": ("N" + "9" * 15, "N99999999", "N999999999", "999-9999999-9999999", "978-9-99-999999-9", "N99-9999"),
+    "paperwork": ("N" + "9" * 15, "N99999999", "N999999999", "999-9999999-9999999", "978-9-99-999999-9", "N99-9999"),
     "software": ("9.9.9.9", "19.9.N99.99", "9.9.99", "1999999999", "1999999999999", "19:09:09"),
     "amount": ("N 999 999", "N9.999.999", "N.999.999.999", "N99999999", "9.99999999", "N9 99 99 9 999 99 9 99"),
     "event": (*_DATES, "1999-2009", "2019-09-19 19:09:09"),
