@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def triage(messages: DataFrame) -> DataFrame:
     no credential gets past this step.
     """
     text, results = message_text(), F.col("results")
-    decoded = messages.withColumn("results", decode_document(text, voter_paths(VOTER.names))["results"])
+    decoded = messages.withColumn("results", _decoded_persons(messages.sparkSession.sparkContext))
     message_reason = (
         F.when(text.isNull() | text.rlike(r"^\s*+\z"), "empty")
         .when(~is_well_formed(text), "malformed")
@@ -94,6 +96,12 @@ def triage(messages: DataFrame) -> DataFrame:
     ).select(*REJECT.names, *VOTER.names)
 
 
+@lru_cache(maxsize=1)
+def _decoded_persons(_context: SparkContext) -> Column:
+    """Built once per application, as it takes thousands of calls into the JVM and every batch needs it."""
+    return decode_document(message_text(), voter_paths(VOTER.names))["results"]
+
+
 def is_accepted() -> Column:
     """Whether a triaged row is an eligible person. Minors are neither accepted nor rejected."""
     return F.col("reason").isNull() & is_of_voting_age(F.col("age"))

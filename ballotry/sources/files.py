@@ -61,6 +61,14 @@ def spread_over_cores(rows: DataFrame, source: Folder, key: Sequence[str] = ())
     return rows.repartition(wanted, *key)
 
 
+def spread_batch(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like :func:`spread_over_cores` for one micro-batch, going by that batch's own size and tasks."""
+    execution = batch._jdf.queryExecution()
+    size = int(str(execution.optimizedPlan().stats().sizeInBytes()))
+    wanted = min(cores(batch.sparkSession), size // _MIN_TASK_BYTES)
+    return batch.repartition(wanted, *key) if 0 < execution.toRdd().getNumPartitions() <= wanted // 2 else batch
+
+
 def _tasks_with_rows(source: Folder, schema: StructType) -> int:
     """Reads the files' footers only."""
     scan = source.spark.read.schema(schema).parquet(source.path, recursiveFileLookup=True)

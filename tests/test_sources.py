@@ -63,6 +63,19 @@ def test_a_stream_begun_on_a_small_topic_uses_all_cores_for_a_large_batch(spark,
     assert tasks >= cores(spark)
 
 
+def test_each_batch_is_spread_by_its_own_size(spark, tmp_path, monkeypatch):
+    def tasks(batch):
+        return files.spread_batch(batch, MESSAGE_KEY).select(F.spark_partition_id()).distinct().count()
+
+    monkeypatch.setattr(files, "cores", lambda _: 4)
+    chance, topic, seen = random.Random(7), Inbox(spark, tmp_path / "topic", MESSAGE), []
+    stream = topic.stream()
+    for size in (1200, 10, 3000):
+        topic.add(*[message(offset, chance.randbytes(1000)) for offset in range(size)])
+        seen += batches_of(stream, tmp_path / "checkpoint", tasks)
+    assert seen == [2, 1, 4]
+
+
 @pytest.mark.parametrize(("file_count", "share", "batches"), [(1, 1, 3), (1, 0.21, 5), (12, 1, 3), (12, 0.17, 6)])
 def test_a_replay_has_more_batches_for_more_bytes_and_copies_no_row(spark, tmp_path, file_count, share, batches):
     topic = Inbox(spark, tmp_path / "topic", MESSAGE)
