@@ -32,7 +32,11 @@ class TextEncoder:
     def __init__(self, path: str, memory_bytes: int = 64 << 20):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._memory_bytes = memory_bytes
-        self._by_pieces = _is_plain_byte_bpe(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._by_pieces = _is_plain_byte_bpe(definition)
+        # An added token is taken out first, so white space before it is treated as at the end of a text.
+        self._begins_word = _BEGINS_VISIBLE.copy()
+        self._begins_word[[token["content"].encode()[0] for token in definition["added_tokens"]]] = False
         self.id_limit = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.id_limit <= 1 << 16 else "<u4")
         self._pieces = self._ids = pa.array([], pa.large_binary())
@@ -42,7 +46,7 @@ class TextEncoder:
         if not self._by_pieces:
             return self._ask(texts.to_pylist())
         data, text_starts = flat_bytes(texts)
-        is_cut = _safe_cuts(data)
+        is_cut = _safe_cuts(data, text_starts, self._begins_word)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
@@ -66,7 +70,7 @@ class TextEncoder:
     def _learn(self, pieces: pa.Array) -> pa.Array:
         """Encode many pieces to a call, and part their ids again by the bytes that each id stands for."""
         data, starts = flat_bytes(pieces)
-        follows_safely = _safe_cuts(data)[starts[:-1]]
+        follows_safely = _safe_cuts(data, starts, self._begins_word)[starts[:-1]]
         follows_safely[::_PIECES_PER_CALL] = False
         joined, calls = data.tobytes(), [*starts[:-1][~follows_safely].tolist(), len(data)]
         ids, _ = self._ask([joined[start:end].decode() for start, end in pairwise(calls)])
@@ -91,18 +95,18 @@ class TextEncoder:
         return np.array([len(self._tokenizer.id_to_token(number) or "") for number in range(self.id_limit)])
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Whether the text on either side of each position gets the same ids when it is encoded alone.
+def _safe_cuts(data: np.ndarray, starts: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
+    """For texts that begin at ``starts``: whether either side of a position gets the same ids when encoded alone.
 
-    The tokenizer's pattern ends a run of white space one character early if a visible character follows. A last
-    space then begins the next word, and a last line feed stands alone. A letter ends before a stop or comma.
+    The tokenizer's pattern ends a run of white space one character early if a word follows in the same text. A
+    last space then begins that word, and a last line feed stands alone. A letter ends before a stop or comma.
     """
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces, feeds = np.flatnonzero(data[:-1] == ord(" ")), np.flatnonzero(data[:-1] == ord("\n"))
-    is_cut[spaces] = _BEGINS_VISIBLE[data[spaces + 1]]
-    feeds = feeds[_BEGINS_VISIBLE[data[feeds + 1]]]
+    is_cut, is_start = np.zeros((2, len(data) + 1), bool)
+    is_start[starts] = True
+    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    gaps = gaps[begins_word[data[gaps + 1]] & ~is_start[gaps + 1]]
     marks = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    is_cut[np.concatenate([feeds, feeds + 1, marks[_IS_LETTER[data[marks - 1]]]])] = True
+    is_cut[np.concatenate([gaps, gaps[data[gaps] == ord("\n")] + 1, marks[_IS_LETTER[data[marks - 1]]]])] = True
     return is_cut
 
 

@@ -1,6 +1,6 @@
 import os
 import zlib
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 from pathlib import Path
 
 import numpy as np
@@ -81,6 +81,13 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(path):
     check()
 
 
+def test_no_short_sequence_of_awkward_fragments_is_cut_wrongly():
+    texts, tokenizer = ["".join(parts) for parts in product(FRAGMENTS, repeat=3)], Tokenizer.from_file(BYTE_BPE)
+    ids, offsets = TextEncoder(BYTE_BPE).encode(pa.array(texts))
+    for text, part in zip(texts, np.split(ids, offsets[1:-1])):
+        assert part.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 1000), min_size=1, max_size=8), st.integers(3, 7))
 def test_code_lengths_are_the_best_within_the_limit(counts, limit):
