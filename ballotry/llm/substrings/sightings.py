@@ -39,7 +39,10 @@ class Comparison:
             for portion in _portions(map(sight, slices(batches))):
                 yield from self._pack(portion, buckets)
 
-        packs = map_partitions(rows, send, "bucket int, settled boolean, pack binary")
+        # Where a sighting is sent depends on its portion. A task that is run again must form the same portions,
+        # or the buckets that have read its first output and those that read its second would not add up.
+        in_fixed_order = rows.sortWithinPartitions("doc", "variant")
+        packs = map_partitions(in_fixed_order, send, "bucket int, settled boolean, pack binary")
         reported = map_groups(packs, ["bucket"], self._decide, "doc long, variant int, first int, count int")
         stretch = F.struct("variant", "first", "count")
         return reported.repartition("doc").groupBy("doc").agg(F.collect_list(stretch).alias("stretches"))

@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,9 @@ from ballotry.llm.common.words import Words
 from ballotry.llm.plans import repeated_passages
 from ballotry.llm.substrings.recompression import CLASSES, choose_sides, neighbour_counts, window_anchors
 from ballotry.llm.substrings.removal import remove_repeats
+from ballotry.session import session_options
 from tests.llm.corpus import bag, frame, odd_documents, prose, read_rows, sha256, words_of
+from tests.support import plan_of
 
 
 def brute_force(rows, size):
@@ -40,6 +43,13 @@ def test_runs_periods_shared_passages_and_odd_rows(spark, window, levels):
     assert bag(remove_repeats(frame(spark, rows), window, levels)) == bag(brute_force(rows, window))
 
 
+def test_texts_are_shuffled_once_and_reach_each_task_in_a_repeatable_order(spark, sample_dir):
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(repeated_passages(spark, sample_dir), "simple")
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text", plan)) == 1
+    assert len(re.findall(r"Sort \[doc#\w+ ASC NULLS FIRST, variant", plan)) == 2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]])
 def test_tables_without_a_window(spark, rows):
     assert bag(remove_repeats(frame(spark, rows))) == bag(brute_force(rows, 13))
