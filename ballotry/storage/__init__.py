@@ -1,5 +1,5 @@
 """Where results are kept.
 
-Folders are written once, under a hidden name, and appear by one rename. Nothing stored is ever
+Files are written once, under a hidden name, and appear by a rename. Nothing stored is ever
 overwritten, so a job can be killed at any moment and simply be run again.
 """
