@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotry.llm.common.arrays import changes, covered, offsets_of
@@ -27,13 +27,13 @@ from ballotry.llm.common.tasks import Batches, Columns, id_and_text, map_partiti
 from ballotry.llm.common.words import Words
 from ballotry.llm.substrings.recompression import CLASSES, choose_sides, neighbour_counts, window_anchors
 from ballotry.llm.substrings.sightings import Comparison
-from ballotry.operators.lookup import balanced_join
-from ballotry.session import shuffle_partitions
+from ballotry.operators.lookup import anti_join, balanced_join, semi_join
+from ballotry.session import hot_group_rows, shuffle_partitions
 from ballotry.storage.scratch import materialize
 
-_PLACE = [("doc", "<i8"), ("first", "<i4"), ("count", "<i4")]
+_PLACE = [("doc", "<i8"), ("variant", "<i8"), ("first", "<i4"), ("count", "<i4")]
 _ANCHORS = Comparison(np.dtype([("key", "<u8"), *_PLACE]), both_ways=True)
-_WINDOWS = Comparison(np.dtype([("key", "<u8"), ("check", "<u8"), *_PLACE, ("variant", "<i4")]), both_ways=False)
+_WINDOWS = Comparison(np.dtype([("key", "<u8"), ("check", "<u8"), *_PLACE]), both_ways=False)
 _WORDS_PER_BUCKET = 1 << 21
 _LAST_DOC = (1 << 63) - 1
 
@@ -50,30 +50,50 @@ def remove_repeats(documents: DataFrame, window: int = 13, levels: int | None =
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    rows = id_and_text(documents).withColumn("doc", F.coalesce("doc_id", F.lit(_LAST_DOC)))
+    rows = _told_apart(id_and_text(documents))
     sides, words = _choose_levels(rows.select("text"), levels or max(window.bit_length() - 2, 1))
     buckets = max(words // _WORDS_PER_BUCKET, 4 * shuffle_partitions(documents.sparkSession))
-    copies = _late_copies(rows).withColumnRenamed("variants", "copied").hint("shuffle_hash")
     # All three passes read the same columns by the same key, so Spark shuffles the texts only once.
-    texts = rows.repartition("doc").join(copies, "doc", "left").withColumn("variant", F.hash("text"))
-    texts = texts.withColumn("copied", F.coalesce(F.array_contains("copied", F.col("variant")), F.lit(False)))
+    texts = rows.repartition("owner").join(_late_copies(rows).hint("shuffle_hash"), "owner", "left")
+    texts = texts.fillna({"copied": False})
 
     def with_stretches(stretches: DataFrame) -> DataFrame:
-        return texts.join(stretches.hint("shuffle_hash"), "doc", "left")
+        return texts.join(stretches.hint("shuffle_hash"), "owner", "left")
 
     candidates = _ANCHORS.run(texts, partial(_sight_anchors, sides=sides, window=window), buckets)
     repeats = _WINDOWS.run(with_stretches(candidates), partial(_sight_windows, window=window), buckets)
-    schema = "doc_id long, n_words long, n_removed long, text string"
-    return map_partitions(with_stretches(repeats), partial(_cut, window=window), schema)
+    schema = "doc_id long, n_words long, n_removed long, text string, times int"
+    cut = map_partitions(with_stretches(repeats), partial(_cut, window=window), schema)
+    return cut.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).drop("times")
+
+
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with a unique ``owner`` (``doc``, ``variant``), each standing for ``times`` equal rows.
+
+    Only rows that share their id are numbered. The variant of all others is 0, which costs no room in a shuffle.
+    """
+
+    def owned(part: DataFrame, variant: Column, times: Column) -> DataFrame:
+        owner = F.struct("doc", variant.cast("long").alias("variant"))
+        return part.select("doc_id", "text", owner.alias("owner"), times.cast("int").alias("times"))
+
+    rows = rows.withColumn("doc", F.coalesce("doc_id", F.lit(_LAST_DOC)))
+    shared = materialize(rows.groupBy("doc").count().where("count > 1").select("doc"), "shared-ids")
+    if shared.isEmpty():
+        return owned(rows, F.lit(0), F.lit(1))
+    most = F.lit(hot_group_rows(rows.sparkSession))
+    counted = semi_join(rows, shared).groupBy(*rows.columns).count()
+    bundles = counted.withColumn("left", F.explode(F.sequence("count", F.lit(1), -most)))
+    numbered = materialize(owned(bundles, F.monotonically_increasing_id(), F.least("left", most)), "variants")
+    return owned(anti_join(rows, shared), F.lit(0), F.lit(1)).unionByName(numbered)
 
 
 def _late_copies(rows: DataFrame) -> DataFrame:
-    """For each ``doc`` with a text that an earlier one has too: the ``variants`` of which that is true."""
-    digests = rows.select("doc", F.hash("text").alias("variant"), F.unhex(F.sha2("text", 256)).alias("digest"))
-    digests = materialize(digests, "text-digests")
-    groups = digests.groupBy("digest").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"))
-    late = balanced_join(digests, groups.where("earliest < latest"), ["digest"]).where("doc > earliest")
-    return materialize(late.groupBy("doc").agg(F.collect_set("variant").alias("variants")), "late-copies")
+    """Each ``owner`` of a text that an earlier document has too, marked as ``copied``."""
+    digests = materialize(rows.select("owner", F.unhex(F.sha2("text", 256)).alias("digest")), "text-digests")
+    groups = digests.groupBy("digest").agg(F.min("owner.doc").alias("earliest"), F.max("owner.doc").alias("latest"))
+    late = balanced_join(digests, groups.where("earliest < latest"), ["digest"]).where("owner.doc > earliest")
+    return materialize(late.select("owner", F.lit(True).alias("copied")), "late-copies")
 
 
 def _choose_levels(texts: DataFrame, levels: int) -> tuple[list[np.ndarray], int]:
@@ -106,11 +126,7 @@ def _sight_anchors(rows: pa.RecordBatch, sides: Sequence[np.ndarray], window: in
 def _sight_windows(rows: pa.RecordBatch, window: int) -> np.ndarray:
     rows = rows.filter(rows["stretches"].is_valid())
     words = Words(rows["text"])
-    owners, _, first, count = _stretches(rows)
-    # The candidates of a doc_id apply to each of its texts, and may reach beyond a shorter one.
-    limits = np.maximum(words.counts - window + 1, 0)[owners]
-    starts, ends = words.bounds[owners] + np.minimum([first, first + count], limits)
-    firsts = np.flatnonzero(covered(len(words), starts, ends))
+    firsts = np.flatnonzero(covered(len(words), *_stretches(rows, words)))
     digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.phrases(firsts, firsts + window))), "<u8")
     return _sightings(_WINDOWS.dtype, rows, words, firsts, key=digests[0::2], check=digests[1::2])
 
@@ -124,26 +140,25 @@ def _sightings(dtype: np.dtype, rows: pa.RecordBatch, words: Words, firsts: np.n
     fields |= {"first": firsts[opens] - words.bounds[owners], "count": np.diff(opens, append=len(firsts))}
     sightings = np.empty(len(opens), dtype)
     for name in dtype.names:
-        sightings[name] = fields[name] if name in fields else rows[name].to_numpy()[owners]
+        sightings[name] = fields[name] if name in fields else rows["owner"].field(name).to_numpy()[owners]
     return sightings
 
 
-def _stretches(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """The row, variant, first window and number of windows of all ``stretches``."""
+def _stretches(rows: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of the ``stretches`` of windows begins and ends, counted by the windows' first ``words``."""
     lists = rows["stretches"]
-    owners = np.repeat(np.arange(len(rows)), lists.value_lengths().fill_null(0).to_numpy())
-    return owners, *(field.to_numpy() for field in lists.flatten().flatten())
+    first, count = (field.to_numpy() for field in lists.flatten().flatten())
+    starts = np.repeat(words.bounds[:-1], lists.value_lengths().fill_null(0).to_numpy()) + first
+    return starts, starts + count
 
 
 def _cut(batches: Batches, window: int) -> Iterator[Columns]:
     for rows in slices(batches):
         words = Words(rows["text"])
-        owners, variant, first, count = _stretches(rows)
-        applies = variant == rows["variant"].to_numpy()[owners]
-        starts = (words.bounds[owners] + first)[applies]
-        is_kept = ~covered(len(words), starts, starts + count[applies] + window - 1)
+        starts, ends = _stretches(rows, words)
+        is_kept = ~covered(len(words), starts, ends + window - 1)
         is_kept &= ~(rows["copied"].to_numpy(zero_copy_only=False) & (words.counts >= window))[words.owners]
         kept = words.spaced[0][np.repeat(is_kept, words.lengths + 1)].tobytes()
         ends = offsets_of((words.lengths + 1) * is_kept)[words.bounds].tolist()
         texts = [kept[start:end][:-1] for start, end in zip(ends, ends[1:])]
-        yield rows["doc_id"], words.counts, np.diff(offsets_of(~is_kept)[words.bounds]), texts
+        yield rows["doc_id"], words.counts, np.diff(offsets_of(~is_kept)[words.bounds]), texts, rows["times"]

@@ -23,9 +23,9 @@ _SIGHTINGS_PER_PORTION = 1 << 20
 
 @dataclass(frozen=True)
 class Comparison:
-    """Sightings with the fields ``key``, ``doc``, ``first`` and ``count``, and maybe ``check`` and ``variant``.
+    """Sightings with the fields ``key``, ``doc``, ``variant``, ``first`` and ``count``, and maybe ``check``.
 
-    ``check`` extends the key, and ``variant`` tells apart different texts with one ``doc``. A sighting is
+    ``check`` extends the key, and ``variant`` tells apart the rows that share a ``doc``. A sighting is
     reported if an earlier document has its key or, with ``both_ways``, if any other document has.
     """
 
@@ -33,7 +33,7 @@ class Comparison:
     both_ways: bool
 
     def run(self, rows: DataFrame, sight: Callable[[pa.RecordBatch], np.ndarray], buckets: int) -> DataFrame:
-        """Per ``doc``: the reported ``stretches`` (``variant``, ``first``, ``count``) of what ``sight`` finds."""
+        """Per ``owner`` (``doc``, ``variant``): the reported ``stretches`` (``first``, ``count``) of its sightings."""
 
         def send(batches: Batches) -> Iterator[Columns]:
             for portion in _portions(map(sight, slices(batches))):
@@ -41,11 +41,11 @@ class Comparison:
 
         # Where a sighting is sent depends on its portion. A task that is run again must form the same portions,
         # or the buckets that have read its first output and those that read its second would not add up.
-        in_fixed_order = rows.sortWithinPartitions("doc", "variant")
+        in_fixed_order = rows.sortWithinPartitions("owner")
         packs = map_partitions(in_fixed_order, send, "bucket int, settled boolean, pack binary")
-        reported = map_groups(packs, ["bucket"], self._decide, "doc long, variant int, first int, count int")
-        stretch = F.struct("variant", "first", "count")
-        return reported.repartition("doc").groupBy("doc").agg(F.collect_list(stretch).alias("stretches"))
+        reported = map_groups(packs, ["bucket"], self._decide, "doc long, variant long, first int, count int")
+        by_owner = reported.select(F.struct("doc", "variant").alias("owner"), "first", "count").repartition("owner")
+        return by_owner.groupBy("owner").agg(F.collect_list(F.struct("first", "count")).alias("stretches"))
 
     def _pack(self, sightings: np.ndarray, buckets: int) -> Iterator[Columns]:
         is_late, is_reported = self._compare(sightings)
@@ -65,8 +65,7 @@ class Comparison:
         sightings = self._unpack(packs["pack"].filter(~settled))
         _, is_reported = self._compare(sightings)
         reported = np.concatenate([sightings[is_reported], self._unpack(packs["pack"].filter(settled))])
-        variant = reported["variant"] if "variant" in self.dtype.names else np.zeros(len(reported), np.int32)
-        return [np.ascontiguousarray(part) for part in (reported["doc"], variant, reported["first"], reported["count"])]
+        return [np.ascontiguousarray(reported[name]) for name in ("doc", "variant", "first", "count")]
 
     def _unpack(self, packs: pa.ChunkedArray) -> np.ndarray:
         width = self.dtype.itemsize

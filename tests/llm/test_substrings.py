@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ballotry.llm.common.words import Words
 from ballotry.llm.plans import repeated_passages
@@ -43,11 +44,31 @@ def test_runs_periods_shared_passages_and_odd_rows(spark, window, levels):
     assert bag(remove_repeats(frame(spark, rows), window, levels)) == bag(brute_force(rows, window))
 
 
+def test_texts_with_one_id_and_one_hash_are_told_apart(spark):
+    def texts(start):
+        text = F.concat(F.lit(f"{start} "), F.md5(F.col("id").cast("string")))
+        return spark.range(200_000).select(F.hash(text).alias("hash"), text)
+
+    passage = prose("passage", 13)
+    _, repeating, original = texts(passage).join(texts(prose("original", 13)), "hash").first()
+    rows = [(1, passage), (None, repeating), (None, original)]
+    assert bag(remove_repeats(frame(spark, rows))) == bag(brute_force(rows, 13))
+
+
+@pytest.mark.parametrize("texts", [1, 200], ids=["equal rows", "different texts"])
+def test_the_rows_of_a_hot_id_spread_over_the_tasks(strained, texts):
+    rows = [(1, prose("passage", 20))] + [(7, f"{prose('passage', 15)} {prose(n % texts, 20)}") for n in range(202)]
+    with session_options(strained, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cut = remove_repeats(frame(strained, rows)).withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in cut) == bag(brute_force(rows, 13))
+    assert max(bag([row.task] for row in cut).values()) < len(rows) / 3
+
+
 def test_texts_are_shuffled_once_and_reach_each_task_in_a_repeatable_order(spark, sample_dir):
     with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
         plan = plan_of(repeated_passages(spark, sample_dir), "simple")
     assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text", plan)) == 1
-    assert len(re.findall(r"Sort \[doc#\w+ ASC NULLS FIRST, variant", plan)) == 2
+    assert len(re.findall(r"Sort \[owner#\w+ ASC NULLS FIRST", plan)) == 2
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]])
