@@ -15,8 +15,9 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotry.operators.lookup import broadcast_if_small
+from ballotry.operators.lookup import anti_join, broadcast_if_small, semi_join
 from ballotry.operators.numbering import number_rows
+from ballotry.operators.ordered import ordered_groups, position
 from ballotry.session import shuffle_partitions
 from ballotry.storage.scratch import materialize
 
@@ -88,18 +89,18 @@ def mix_sources(documents: DataFrame, curriculum: Curriculum, size: Column | Non
     weight. A source's draws miss its target by at most half a document, and depend on no partitioning.
 
     A null source is a source like any other. Documents of size 0 or null are never drawn, nor are those of
-    a source without weight. Repeated rows queue up one after the other. An empty table gives an empty mix.
+    a source without weight. Rows with a repeated or null id each get a place of their own in the queue. An empty
+    table gives an empty mix.
     """
-    lot = F.xxhash64(F.lit(curriculum.seed), "doc_id")
-    # Consecutive stretches of a source's queue, so that no task holds the whole of a large source.
-    stretch_bits = (8 * shuffle_partitions(documents.sparkSession)).bit_length()
     queued = documents.select(
         F.struct("*").alias("document"),
         F.struct(F.col("source").cast("string").alias("source")).alias("origin"),
         F.greatest(word_count() if size is None else size, F.lit(0)).cast("long").alias("size"),
-        lot.alias("lot"),
-        F.shiftright(lot, 64 - stretch_bits).alias("stretch"),
+        F.xxhash64(F.lit(curriculum.seed), "doc_id").alias("lot"),
     )
+    # Consecutive stretches of a source's queue, so that no task holds the whole of a large source.
+    stretch_bits = (8 * shuffle_partitions(documents.sparkSession)).bit_length()
+    queued = _with_distinct_lots(queued).withColumn("stretch", F.shiftright("lot", 64 - stretch_bits))
     totals = materialize(queued.groupBy("origin", "stretch").agg(F.sum("size").alias("words")), "stretches")
     sources = totals.groupBy("origin.source").agg(F.sum("words").alias("source_size"))
     targets = _targets(sources, curriculum)
@@ -108,6 +109,23 @@ def mix_sources(documents: DataFrame, curriculum: Curriculum, size: Column | Non
     return Mix(targets.select("source", "source_size", "target"), ordered)
 
 
+def _with_distinct_lots(queued: DataFrame) -> DataFrame:
+    """Rows that share a ``lot`` draw again by their number among these rows, which follows from their content."""
+    shared = materialize(queued.groupBy("lot").count().where("count > 1").select("lot"), "shared-lots")
+    if shared.isEmpty():
+        return queued
+    order = {
+        "source_hash": F.xxhash64("origin"),
+        "size": F.col("size"),
+        "content_hash": F.xxhash64(F.col("document").cast("string")),
+        "row": F.monotonically_increasing_id(),
+    }
+    tied = materialize(semi_join(queued, shared).withColumns(order), "tied")
+    numbered = ordered_groups(tied, ["lot"], list(order)).scan(number=position()).rows()
+    redrawn = numbered.withColumn("lot", F.xxhash64("lot", F.col("number").cast("long")))
+    return anti_join(queued, shared).unionByName(redrawn.select(*queued.columns))
+
+
 def _targets(sources: DataFrame, curriculum: Curriculum) -> DataFrame:
     """Each source's ``target``, and as ``rates`` its weights scaled so that they integrate to it."""
     weights = F.col("weights")

@@ -73,6 +73,20 @@ def test_odd_rows_when_the_budget_exceeds_the_supply(spark):
     assert Counter(row[0] for row in mix.draws.select("document.doc_id").collect()) == {1: 4, None: 2, 4: 2}
 
 
+def test_rows_of_a_hot_id_are_drawn_like_any_others_and_alike_in_every_run(strained):
+    rows = [(None, f"null {n}", "web") for n in range(200)] + [(7, "equal row", "web")] * 200
+    rows += [(100 + n, f"own {n}", "web") for n in range(200)]
+
+    def drawn(documents):
+        draws = mix_sources(documents, Curriculum(cycled_schedules((1, 1)), budget=0.3)).draws
+        return [row.text for row in draws.select("document.text").collect()]
+
+    texts = drawn(frame(strained, rows, SCHEMA))
+    kinds = Counter(text.split()[0] for text in texts[:90])
+    assert len(texts) == 180 and all(15 < kinds[kind] < 45 for kind in ("null", "equal", "own"))
+    assert drawn(frame(strained, rows[::-1], SCHEMA, 5)) == texts
+
+
 def test_sources_take_turns_by_code_point_with_null_last(spark):
     sources = frame(spark, [("é",), (None,), ("a",), ("Z",), ("😀",), ("￿",)], "source string")
     turns = cycled_schedules((0,), (1,), (2,), (3,))(sources).select("source", F.col("weights")[0])
