@@ -25,6 +25,8 @@ from ballotry.session import shuffle_partitions
 from ballotry.storage.scratch import materialize
 
 _LAST_RANK = (1 << 63) - 1
+# No two rows tie in all of these, so even equal rows can be cut into files.
+_ORDER = ["rank", "doc_id", "text_hash", "row"]
 # Large slices repeat more of their words.
 _TOKENIZED_BYTES = 6 << 20
 _SAMPLES_PER_FILE = 32
@@ -47,7 +49,8 @@ def write_token_files(
     ``file_tokens`` ids. Returns the manifest: ``file``, ``n_documents``, ``n_tokens`` and ``n_bytes``.
 
     A null or empty text is just the end id. Rows that tie in the order, repeated ones too, are all written,
-    by ``doc_id`` and then by content; a null order comes last. An empty table gives no file.
+    by ``doc_id`` and then by a hash of the text, in as many files as they need; a null order comes last. An empty
+    table gives no file.
     """
     spark = documents.sparkSession
     encoder = TextEncoder(tokenizer_file)
@@ -57,22 +60,22 @@ def write_token_files(
     rank = F.coalesce((F.col("doc_id") if order is None else order).cast("long"), F.lit(_LAST_RANK))
     shared = spark.sparkContext.broadcast(encoder)
     tokenized = map_partitions(
-        id_and_text(documents, rank.alias("rank")),
+        id_and_text(documents, rank.alias("rank")).withColumn("text_hash", F.xxhash64("text")),
         lambda batches: _tokenize(batches, shared.value, end_id, dtype),
-        "rank long, doc_id long, n_tokens long, ids binary",
+        "rank long, doc_id long, text_hash long, n_tokens long, ids binary",
     )
-    tokenized = materialize(tokenized, "tokens", compression="zstd")
+    tokenized = materialize(tokenized.withColumn("row", F.monotonically_increasing_id()), "tokens", compression="zstd")
 
     counts = _id_counts(tokenized, alphabet, dtype)
     code = HuffmanCode(limited_code_lengths(counts, max_code_bits), block_tokens)
     per_partition = max(int(counts.sum()) // shuffle_partitions(spark), _MIN_FILE_TOKENS)
-    first_ranks = _first_ranks(tokenized, min(file_tokens, per_partition))
+    first_keys = _first_keys(tokenized, min(file_tokens, per_partition))
     coded = map_partitions(
         tokenized,
-        partial(_encode, code=code, dtype=dtype, first_ranks=first_ranks),
-        "shard int, rank long, doc_id long, n_tokens long, checkpoints binary, data binary",
+        partial(_encode, code=code, dtype=dtype, first_keys=first_keys),
+        "shard int, rank long, doc_id long, text_hash long, row long, n_tokens long, checkpoints binary, data binary",
     )
-    ordered = coded.repartitionById(len(first_ranks) + 1, "shard").sortWithinPartitions("rank", "doc_id", "data")
+    ordered = coded.repartitionById(len(first_keys) + 1, "shard").sortWithinPartitions(*_ORDER)
     schema = "file string, n_documents long, n_tokens long, n_bytes long"
     return files.commit(map_partitions(ordered, partial(_write, files=files, code=code), schema))
 
@@ -96,7 +99,7 @@ def _tokenize(batches: Batches, encoder: TextEncoder, end_id: int, dtype: np.dty
         ids, offsets = encoder.encode(part["text"])
         closed = np.insert(ids.astype(dtype, copy=False), offsets[1:], end_id)
         offsets = offsets + np.arange(len(offsets))
-        yield part["rank"], part["doc_id"], np.diff(offsets), binary_array(closed, offsets)
+        yield part["rank"], part["doc_id"], part["text_hash"], np.diff(offsets), binary_array(closed, offsets)
 
 
 def _id_counts(tokenized: DataFrame, alphabet: int, dtype: np.dtype) -> np.ndarray:
@@ -112,20 +115,25 @@ def _id_counts(tokenized: DataFrame, alphabet: int, dtype: np.dtype) -> np.ndarr
     return counts
 
 
-def _first_ranks(tokenized: DataFrame, file_tokens: int) -> np.ndarray:
+def _first_keys(tokenized: DataFrame, file_tokens: int) -> np.ndarray:
     """Where each file but the first begins, from a sample that weighs documents by their ids."""
-    lot = F.pmod(F.xxhash64("rank"), F.lit(max(file_tokens // _SAMPLES_PER_FILE, 1)))
-    sample = tokenized.where(lot < F.col("n_tokens")).select("rank").distinct().toArrow()[0].to_numpy()
-    return np.sort(sample)[_SAMPLES_PER_FILE::_SAMPLES_PER_FILE]
+    lot = F.pmod(F.xxhash64(*_ORDER), F.lit(max(file_tokens // _SAMPLES_PER_FILE, 1)))
+    sample = tokenized.where(lot < F.col("n_tokens")).select(*_ORDER).toArrow()
+    return np.sort(_sort_keys(sample))[_SAMPLES_PER_FILE::_SAMPLES_PER_FILE]
 
 
-def _encode(batches: Batches, code: HuffmanCode, dtype: np.dtype, first_ranks: np.ndarray) -> Iterator[Columns]:
+def _sort_keys(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Records that NumPy orders as Spark orders the ``rows``, with a null id first."""
+    return np.rec.fromarrays([rows[name].fill_null(-_LAST_RANK - 1).to_numpy() for name in _ORDER])
+
+
+def _encode(batches: Batches, code: HuffmanCode, dtype: np.dtype, first_keys: np.ndarray) -> Iterator[Columns]:
     for part in slices(batches, "ids", 1 << 18):
         token_counts = part["n_tokens"].to_numpy()
         data, byte_counts, checkpoints = code.encode(flat_bytes(part["ids"])[0].view(dtype), token_counts)
         yield (
-            np.searchsorted(first_ranks, part["rank"].to_numpy(), side="right"),
-            *part.select(["rank", "doc_id", "n_tokens"]).columns,
+            np.searchsorted(first_keys, _sort_keys(part), side="right"),
+            *part.select([*_ORDER, "n_tokens"]).columns,
             binary_array(checkpoints, offsets_of(code.blocks(token_counts))),
             binary_array(data, offsets_of(byte_counts)),
         )

@@ -109,3 +109,11 @@ def test_any_block_decodes_from_its_checkpoint_alone():
     data, _, checkpoints = code.encode(ids, np.array([1000]))
     byte, bit = divmod(int(checkpoints[7]), 8)
     assert code.decode_blocks(data[byte:], np.array([bit]), np.array([64])).tolist() == ids[448:512].tolist()
+
+
+def test_the_rows_of_a_hot_id_are_cut_into_files_like_any_others(spark, tmp_path):
+    rows = [(7, "equal row")] * 600 + [(None, f"text {n}") for n in range(600)] + [(n, "own") for n in range(600)]
+    manifest = write_token_files(frame(spark, rows), str(tmp_path), BYTE_BPE, 2, file_tokens=400)
+    assert max(row.n_tokens for row in manifest.collect()) < 1000
+    written = [row.doc_id for row in read_token_files(spark, str(tmp_path)).orderBy("start").collect()]
+    assert written == sorted([7] * 600 + list(range(600))) + [None] * 600
