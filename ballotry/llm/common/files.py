@@ -57,7 +57,8 @@ class FileSet:
         return system.open_input_file(path)
 
     def _locate(self, name: str) -> tuple[FileSystem, str]:
-        uri = quote(f"{self.uri}/files/{name}", safe="/:@")
+        """A file that lies outside the set is named by its whole URI."""
+        uri = quote(name if ":/" in name else f"{self.uri}/files/{name}", safe="/:@")
         return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 

@@ -1,4 +1,4 @@
-"""Writing pages to archives that store each large payload once, and fetching payloads by their place."""
+"""Sets of archives: writing them with each large payload once, taking over a crawler's, and fetching payloads."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import ballotry
@@ -17,7 +17,7 @@ from ballotry.llm.common.files import FileSet
 from ballotry.llm.common.tasks import Batches, Columns, map_partitions, slices
 from ballotry.llm.warc.records import encode_record, read_records
 from ballotry.llm.warc.urls import target_uri
-from ballotry.operators.lookup import dimension_join
+from ballotry.operators.lookup import balanced_join, dimension_join
 from ballotry.storage.scratch import materialize
 
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -61,6 +61,31 @@ def write_archives(
     return files.commit(map_partitions(records, write, "file string, n_records long, n_bytes long"))
 
 
+def register_archives(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """Make a set in the new folder ``path`` of the ``*.warc.gz`` files at any depth below ``source``.
+
+    The files stay where they are. Each record must be a gzip member of its own, as crawlers write them.
+    Returns the manifest: ``file`` and ``n_bytes``.
+    """
+    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.warc.gz").load(source)
+    return FileSet.create(spark, path).commit(found.select("path", "length").toDF("file", "n_bytes"))
+
+
+def with_payloads(captures: DataFrame, index: DataFrame, path: str) -> DataFrame:
+    """Some ``captures`` of the ``index`` of the archives at ``path``, each with its whole ``payload``.
+
+    A revisit gets the payload of its response, or null if that is not in the index. A payload is read once,
+    however many captures have it.
+    """
+    content = F.struct("payload_digest", F.coalesce("refers_to", "page_id").alias("page_id")).alias("_content")
+    wanted = materialize(captures.select("*", content), "wanted-captures")
+    responses = index.where(F.col("record_type") == "response").groupBy(content)
+    places = responses.agg(F.min(F.struct("file", "offset")).alias("place")).select("_content", "place.*")
+    places = materialize(places.join(wanted.select("_content").distinct(), "_content"), "places")
+    payloads = fetch_payloads(places, path).join(places, ["file", "offset"]).select("_content", "payload")
+    return balanced_join(wanted.drop("payload"), payloads, ["_content"]).drop("_content")
+
+
 def fetch_payloads(captures: DataFrame, path: str) -> DataFrame:
     """``file``, ``offset`` and ``payload`` of the records that rows of the index point to; empty for revisits."""
     places = captures.select("file", "offset").repartition("file").sortWithinPartitions("file", "offset")

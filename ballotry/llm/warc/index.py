@@ -37,6 +37,7 @@ _DETAILS = (
     "file string, offset long, length long"
 )
 _SAMPLES_PER_RANGE = 16
+_SHA1 = re.compile("sha-?1:(?:(?P<base32>[a-z2-7]{32})|(?P<hex>[0-9a-f]{40}))", re.ASCII | re.IGNORECASE)
 
 
 def capture_index(spark: SparkSession, path: str, run_lines: int = 20_000, range_lines: int = 200_000) -> DataFrame:
@@ -48,13 +49,13 @@ def capture_index(spark: SparkSession, path: str, run_lines: int = 20_000, range
     it stands for), ``refers_to`` (the response's page), and the record's ``file``, ``offset`` and ``length``.
 
     A task sorts at most ``run_lines`` lines at a time and merges a ``shard`` of about ``range_lines``.
-    Without archives there is no row.
+    A revisit that does not state its payload's size or SHA-1 has null there. Without archives there is no row.
     """
     files = FileSet.at(spark, path)
-    manifest = files.manifest(spark)
+    archives = task_per_file(files.manifest(spark))
     sort = partial(_sorted_runs, files=files, run_lines=run_lines)
-    runs = materialize(map_partitions(task_per_file(manifest), sort, "lines array<string>"), "capture-runs")
-    captures = manifest.agg(F.sum("n_records")).first()[0] or 0
+    runs = materialize(map_partitions(archives, sort, "lines array<string>"), "capture-runs")
+    captures = runs.agg(F.sum(F.size("lines"))).first()[0] or 0
     cuts = spark.sparkContext.broadcast(_cuts(runs, min(range_lines, captures // shuffle_partitions(spark))))
     pieces = map_partitions(runs, lambda batches: _slice_runs(batches, cuts.value), "shard int, lines array<string>")
     sizes = dict(sorted(pieces.groupBy("shard").agg(F.sum(F.size("lines"))).collect()))
@@ -83,18 +84,15 @@ def _sorted_runs(batches: Batches, files: FileSet, run_lines: int) -> Iterator[C
 
 def _index_line(record: Record, file: str) -> str:
     headers = record.headers
-    if headers["warc-type"] == "response":
-        size, digest = len(record.payload), hashlib.sha1(record.payload).digest()
-    else:
-        size = int(record.http_headers["content-length"])
-        digest = base64.b32decode(headers["warc-payload-digest"].removeprefix("sha1:"))
+    size, digest = _size_and_digest(record)
     page_id, refers_to = (headers.get(name.lower()) for name in (PAGE_ID, REFERS_TO_PAGE_ID))
     details = {
         "page_id": page_id and int(page_id),
-        "url": headers["warc-target-uri"],
+        # Version 1.0 of the format put angle brackets around it.
+        "url": re.sub(r"^<(\w+://.*)>$", r"\1", headers["warc-target-uri"]),
         "record_type": headers["warc-type"],
         "payload_bytes": size,
-        "payload_digest": digest.hex(),
+        "payload_digest": digest,
         "refers_to": refers_to and int(refers_to),
         "file": file,
         "offset": record.offset,
@@ -104,6 +102,16 @@ def _index_line(record: Record, file: str) -> str:
     return f"{url_key(details['url'])} {timestamp} {json.dumps(details)}"
 
 
+def _size_and_digest(record: Record) -> tuple[int | None, str | None]:
+    """Those of a response's own payload, or what a revisit says of the payload that it stands for."""
+    if record.headers["warc-type"] == "response":
+        return len(record.payload), hashlib.sha1(record.payload).hexdigest()
+    size = record.http_headers.get("content-length", "")
+    stated = _SHA1.fullmatch(record.headers.get("warc-payload-digest", ""))
+    digest = stated and (stated["hex"] or base64.b32decode(stated["base32"], casefold=True).hex()).lower()
+    return int(size) if size.isdecimal() else None, digest
+
+
 def _cuts(runs: DataFrame, range_lines: int) -> list[str]:
     """The first lines of all ranges but the first. The sample has a fixed number of lines per range."""
     stride = max(range_lines // _SAMPLES_PER_RANGE, 1)

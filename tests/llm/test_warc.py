@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ballotry.llm.plans import archive_index
-from ballotry.llm.warc.archives import fetch_payloads, write_archives
+from ballotry.llm.warc.archives import fetch_payloads, register_archives, with_payloads, write_archives
 from ballotry.llm.warc.index import capture_histories, capture_index
 from ballotry.llm.warc.loser_tree import merge_runs
 from ballotry.llm.warc.records import encode_record, read_records
@@ -57,6 +57,33 @@ def test_odd_pages_and_a_hot_url_round_trip_in_global_order(spark, tmp_path):
     assert all(gzip.open(tmp_path / "files" / name).read().startswith(b"WARC/1.1\r\n") for name in names)
     (fetched,) = fetch_payloads(index.where("page_id = 418"), str(tmp_path)).collect()
     assert fetched.payload == bodies[4].encode()
+    restored = with_payloads(index, index, str(tmp_path)).select("page_id", F.col("payload").cast("string"))
+    assert bag(restored) == bag((row[0], row[2] or "") for row in rows)
+
+
+def test_the_archives_of_several_crawls_merge_into_one_history(spark, tmp_path):
+    # Made-up crawls, in the dialects of other writers.
+    def crawl(folder, day, kind, block=b"", digest=None):
+        headers = {
+            "WARC-Type": kind,
+            "WARC-Date": f"2025-01-0{day}T00:00:00.5Z",
+            "WARC-Target-URI": "<http://a.test/>",
+            "WARC-Payload-Digest": digest,
+            "Content-Type": "application/http",
+        }
+        (folder := tmp_path / "crawls" / folder).mkdir(parents=True)
+        request = encode_record(headers | {"WARC-Type": "request"}, b"GET / HTTP/1.1\r\n\r\n", 1)
+        (folder / "0.warc.gz").write_bytes(request + encode_record(headers, block, 1))
+
+    sha1 = hashlib.sha1(b"page").hexdigest()
+    crawl("z 100%", 1, "response", b"HTTP/1.1 200 OK\r\n\r\npage")
+    crawl("y/deep", 2, "revisit", digest=f"SHA1:{sha1.upper()}")
+    crawl("x", 3, "revisit", b"HTTP/1.1 304 Not Modified\r\n\r\n")
+    path = str(tmp_path / "set")
+    register_archives(spark, str(tmp_path / "crawls"), path)
+    index = capture_index(spark, path)
+    rows = with_payloads(index, index, path).select("position", "url_key", "payload_digest", "payload").collect()
+    assert sorted(rows) == [(0, "test,a)/", sha1, b"page"), (1, "test,a)/", sha1, b"page"), (2, "test,a)/", None, None)]
 
 
 def test_a_history_numbers_the_visits_to_a_page_and_marks_changes(strained, tmp_path):
