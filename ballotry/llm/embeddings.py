@@ -1,57 +1,37 @@
 """Near-duplicate vectors by an exact, tiled comparison along the principal axes.
 
-Unit vectors are rotated so that their leading coordinates carry most of the variance, and cut into tiles
-of neighbours. Two tiles meet only if their bounding boxes are close enough. Inside such a pair, products
-are accumulated over the leading coordinates first. By Cauchy-Schwarz the rest adds at most the product of
-the suffix norms, so a vector is dropped as soon as none of its cosines can reach the threshold.
+Unit vectors are rotated so that their leading coordinates carry most of the variance, and cut into tiles of
+neighbours. Two tiles meet only if their bounding boxes are close enough. Each tile is stored once in the scratch
+space, where the tasks of its meetings read it: shuffle and disk stay linear however many meetings there are.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotry.llm.common.files import FileSet
 from ballotry.llm.common.linking import Forest, least_reachable_labels
 from ballotry.llm.common.tasks import Batches, Columns, map_groups, map_partitions
+from ballotry.llm.cosine_bounds import Axes, close_pairs, unit_vectors
 from ballotry.operators.lookup import balanced_join
 from ballotry.operators.numbering import number_rows
 from ballotry.session import cores
-from ballotry.storage.scratch import materialize
+from ballotry.storage.scratch import materialize, materialize_and_count, scratch_folder
 
-# The leading coordinates that bound a tile, and those of them that order the vectors.
-_BOX = [f"c{axis}" for axis in range(8)]
-_ORDERING = 3
-# Far above the rounding errors of a rotation. Pairs this near the threshold are judged on the original vectors.
+# How many leading coordinates bound a tile, and those that order the vectors.
+_BOX_AXES = 8
+_ORDERING = [f"c{axis}" for axis in range(4)]
+# Far above the rounding errors of a rotation.
 _SLACK = 1e-9
-_PANEL_ROWS, _PANEL_COLUMNS = 256, 1024
 _MAX_TILE_VALUES = 1 << 21
-
-
-@dataclass(frozen=True)
-class Axes:
-    """The principal axes of the vectors of one width as columns, and each one's share of the variance."""
-
-    rotation: np.ndarray
-    shares: np.ndarray
-
-    def rotate(self, vectors: np.ndarray) -> np.ndarray:
-        """Unit vectors along these axes. Those of another width keep their own, which costs only time."""
-        units = _units(vectors)
-        return units @ self.rotation if vectors.shape[1] == len(self.rotation) else units
-
-    def stages(self, width: int, threshold: float) -> list[int]:
-        """After how many coordinates to prune: first where unrelated vectors have drifted well apart."""
-        shares = self.shares if width == len(self.shares) else np.full(width, 1 / width)
-        first = int(np.searchsorted(np.cumsum(shares), 4 * (1 - threshold))) + 1
-        return sorted({min(first << doublings, width) for doublings in range(width.bit_length() + 1)})
+_MEETINGS_PER_TASK = 64
 
 
 def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, tile_rows: int | None = None) -> DataFrame:
@@ -60,7 +40,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, tile_rows: i
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id
     reachable) and ``kept`` (whether that is its own). No link is missed. A task holds two tiles of
     ``tile_rows`` distinct vectors, by default 16 MB each at most, and returns counts and a spanning forest, never
-    pairs. Where the vectors have no leading directions, all tiles meet and the work is quadratic.
+    pairs. Where the vectors have no leading directions, all tiles meet and the time is quadratic.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing. Vectors of
     different lengths never link. Equal vectors, repeated rows too, always do. A null id is never kept.
@@ -70,22 +50,20 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, tile_rows: i
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.when(is_finite & F.exists("embedding", lambda x: x != 0), F.col("embedding"))
     rows = embeddings.select(F.col("vec_id").cast("long"), usable.alias("vector"))
+    # Rows find their distinct vector again by 128 bits, so that the vectors need not be shuffled for it.
+    digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
     counted = rows.groupBy("vector").agg(F.min("vec_id").alias("label"), F.count("vector").alias("copies"))
-    distinct = materialize(counted.where("copies > 0").withColumn("width", F.size("vector")), "vectors")
+    traits = {"node": F.monotonically_increasing_id(), "width": F.size("vector"), "digest": digest}
+    nodes = materialize(counted.where("copies > 0").withColumns(traits), "vectors")
 
-    axes = _principal_axes(distinct)
-    nodes = _in_tiles(distinct, axes, threshold, tile_rows or _tile_rows(distinct, len(axes.shares)))
-    members = nodes.select("tile", "node", "copies", "vector").join(_meetings(nodes, threshold), "tile").drop("tile")
-    compare = partial(_compare_tiles, axes=axes, threshold=threshold)
-    found = materialize(map_groups(members, ["meeting"], compare, "node long, root long, links long"), "links")
-
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    components = least_reachable_labels(nodes, found.select("node", "root"))
+    links = _links(nodes, threshold, tile_rows)
+    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
+    components = least_reachable_labels(nodes, links.select("node", "root"))
     groups = nodes.join(degrees, "node", "left").join(components, "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    groups = groups.select("vector", n_links.alias("n_links"), F.coalesce("component_id", "label").alias("least"))
+    groups = groups.select("digest", n_links.alias("n_links"), F.coalesce("component_id", "label").alias("least"))
     component_id = F.coalesce("least", "vec_id")
-    return balanced_join(rows, groups, ["vector"]).select(
+    return balanced_join(rows.select("vec_id", digest.alias("digest")), groups, ["digest"]).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -93,72 +71,38 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, tile_rows: i
     )
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, axes: Axes, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """The rows of ``left`` and ``right`` whose cosine reaches ``threshold``, a cache-sized panel at a time."""
-    stages = axes.stages(left.shape[1], threshold)
-    ours, theirs = _by_stage(axes.rotate(left), stages), _by_stage(axes.rotate(right), stages, sign=-1)
-    for top, side in product(range(0, len(left), _PANEL_ROWS), range(0, len(right), _PANEL_COLUMNS)):
-        bounds = ours[0][top : top + _PANEL_ROWS] @ theirs[0][side : side + _PANEL_COLUMNS].T
-        rows, columns = top + np.arange(bounds.shape[0]), side + np.arange(bounds.shape[1])
-        for our_part, their_part in zip(ours[1:], theirs[1:]):
-            alive = bounds >= threshold - _SLACK
-            in_rows, in_columns = alive.any(axis=1), alive.any(axis=0)
-            rows, columns = rows[in_rows], columns[in_columns]
-            bounds = bounds[np.ix_(in_rows, in_columns)] + our_part[rows] @ their_part[columns].T
-        places = np.nonzero(bounds >= threshold - _SLACK)
-        rows, columns, is_link = rows[places[0]], columns[places[1]], bounds[places] >= threshold + _SLACK
-        is_link[~is_link] = _cosines(left[rows[~is_link]], right[columns[~is_link]]) >= threshold
-        if is_link.any():
-            yield rows[is_link], columns[is_link]
-
-
-def _by_stage(units: np.ndarray, stages: list[int], sign: int = 1) -> list[np.ndarray]:
-    """Factors whose products add up, stage by stage, to the partial cosine plus the product of the suffix norms.
-
-    A stage has its coordinates, the norm of those after it, and the norm that the stage before has counted.
-    One side gives the latter the opposite ``sign``, which takes it out of the sum again.
-    """
-    parts, counted = [], np.zeros(len(units))
-    for start, stop in zip([0, *stages], stages):
-        rest = np.linalg.norm(units[:, stop:], axis=1)
-        parts.append(np.column_stack([units[:, start:stop], rest, sign * counted]))
-        counted = rest
-    return parts
-
-
-def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Scaled exactly, by powers of two, so that squares neither overflow nor vanish."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _units(vectors: np.ndarray) -> np.ndarray:
-    scaled = _scaled(vectors)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    left, right = _scaled(left), _scaled(right)
-    return (left * right).sum(axis=1) / np.sqrt((left * left).sum(axis=1) * (right * right).sum(axis=1))
+def _links(nodes: DataFrame, threshold: float, tile_rows: int | None) -> DataFrame:
+    """For each ``node`` and meeting in which it has a link: the ``root`` of its tree, and its ``links`` there."""
+    spark = nodes.sparkSession
+    axes = _principal_axes(nodes)
+    tiles = FileSet.create(spark, scratch_folder(spark, "tiles").path)
+    members = nodes.select("node", "copies", "vector").join(_tile_numbers(nodes, axes, threshold, tile_rows), "node")
+    schema = "file string, width int, low array<double>, high array<double>"
+    boxes = tiles.commit(map_groups(members, ["width", "tile"], partial(_store_tile, tiles=tiles, axes=axes), schema))
+    meetings, count = materialize_and_count(_meetings(boxes, threshold), "meetings")
+    dealt = meetings.repartition(max(cores(spark), count // _MEETINGS_PER_TASK))
+    compare = partial(_compare_tiles, tiles=tiles, axes=axes, threshold=threshold)
+    return materialize(map_partitions(dealt, compare, "node long, root long, links long"), "links")
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _principal_axes(distinct: DataFrame) -> Axes:
+def _principal_axes(nodes: DataFrame) -> Axes:
     """From the second moments of all vectors of the commonest width."""
-    width = distinct.agg(F.mode("width", deterministic=True)).first()[0]
+    width = nodes.agg(F.mode("width", deterministic=True)).first()[0]
     if width is None:
         return Axes(np.eye(1), np.ones(1))
 
     def moments(batches: Batches) -> Iterator[Columns]:
         total = np.zeros((width, width))
         for batch in batches:
-            units = _units(_matrix(batch["vector"]))
+            units = unit_vectors(_matrix(batch["vector"]))
             total += units.T @ units
         yield np.arange(total.size), total.ravel()
 
-    common = distinct.where(F.col("width") == width).select("vector")
+    common = nodes.where(F.col("width") == width).select("vector")
     cells = map_partitions(common, moments, "cell long, value double").groupBy("cell").sum("value").toArrow()
     variances, rotation = np.linalg.eigh(cells.sort_by("cell")[1].to_numpy().reshape(width, width))
     return Axes(rotation[:, ::-1].copy(), variances[::-1] / variances.sum())
@@ -169,69 +113,83 @@ def _reach(threshold: float) -> float:
     return math.sqrt(2 - 2 * (threshold - _SLACK))
 
 
-def _tile_rows(distinct: DataFrame, width: int) -> int:
-    """A vector is sent to every meeting of its tile, so tiles are as large as leaves a few meetings for each core."""
-    tiles = math.ceil(math.sqrt(8 * cores(distinct.sparkSession)))
-    return max(min(math.ceil(distinct.count() / tiles), _MAX_TILE_VALUES // width), 1)
+def _tile_rows(count: int, task_slots: int) -> Column:
+    """A tile is read for each of its meetings, so tiles are as large as leaves a few meetings for each core."""
+    even_share = math.ceil(count / math.ceil(math.sqrt(8 * task_slots)))
+    return F.greatest(F.least(F.lit(even_share), F.floor(_MAX_TILE_VALUES / F.col("width"))), F.lit(1))
 
 
-def _in_tiles(distinct: DataFrame, axes: Axes, threshold: float, tile_rows: int) -> DataFrame:
-    """Add the leading coordinates, a ``node`` number in their order, and the ``tile`` of consecutive nodes."""
+def _tile_numbers(nodes: DataFrame, axes: Axes, threshold: float, tile_rows: int | None) -> DataFrame:
+    """The ``width`` and ``tile`` of each ``node``. A tile is a stretch of the order by leading coordinates."""
 
     def project(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             widths = batch["width"].to_numpy()
             for width in np.unique(widths):
                 part = batch.filter(widths == width)
-                leading = axes.rotate(_matrix(part["vector"]))[:, : len(_BOX)]
-                yield [*part.columns, *np.pad(leading.T, ((0, len(_BOX) - leading.shape[1]), (0, 0)))]
+                leading = axes.rotate(_matrix(part["vector"]))[:, : len(_ORDERING)].T.astype(np.float32)
+                yield part["node"], part["width"], *np.pad(leading, ((0, len(_ORDERING) - len(leading)), (0, 0)))
+
+    schema = ", ".join(["node long, width int", *(f"{name} float" for name in _ORDERING)])
+    projected = materialize(map_partitions(nodes.select("node", "width", "vector"), project, schema), "projected")
+    cells = [F.floor(F.col(name) / _reach(threshold)) for name in _ORDERING[:-1]]
+    placed, count = number_rows(projected.orderBy("width", *cells, _ORDERING[-1]).select("node", "width"), "place")
+    size = tile_rows or _tile_rows(count, cores(nodes.sparkSession))
+    return placed.select("node", "width", F.floor(F.col("place") / size).alias("tile"))
+
 
-    schema = ", ".join([distinct.schema.toDDL(), *(f"{name} double" for name in _BOX)])
-    projected = materialize(map_partitions(distinct, project, schema), "projected")
-    cells = [F.floor(F.col(name) / _reach(threshold)) for name in _BOX[:_ORDERING]]
-    nodes, _ = number_rows(projected.orderBy("width", *cells, _BOX[_ORDERING]), "node")
-    return nodes.withColumn("tile", F.struct("width", F.floor(F.col("node") / tile_rows).alias("number")))
+def _store_tile(members: pa.Table, tiles: FileSet, axes: Axes) -> Columns:
+    """Write one tile; returns its file, its width and the corners of its bounding box."""
+    tile = members.select(["node", "copies", "vector"])
+    name, stream = tiles.new_file(tile["node"][0].as_py(), ".arrow")
+    with stream, pa.ipc.new_file(stream, tile.schema) as writer:
+        writer.write_table(tile)
+    units = axes.rotate(_matrix(tile["vector"].combine_chunks()))
+    leading = np.pad(units[:, :_BOX_AXES], ((0, 0), (0, max(_BOX_AXES - units.shape[1], 0))))
+    return [name], [units.shape[1]], [leading.min(axis=0)], [leading.max(axis=0)]
 
 
-def _meetings(nodes: DataFrame, threshold: float) -> DataFrame:
-    """A row for each ``tile`` of each ``meeting`` of two tiles, or of one with itself, that can hold a link."""
-    reach = _reach(threshold)
-    corners = [F.array(*map(extreme, _BOX)).alias(name) for name, extreme in (("low", F.min), ("high", F.max))]
-    boxes = nodes.groupBy("tile").agg(*corners)
+def _read_tile(tiles: FileSet, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of a tile, how many rows each stands for, and their vectors."""
+    with tiles.open(name) as stream:
+        nodes, copies, vectors = pa.ipc.open_file(stream).read_all().columns
+    return nodes.to_numpy(), copies.to_numpy(), _matrix(vectors.combine_chunks())
+
+
+def _meetings(boxes: DataFrame, threshold: float) -> DataFrame:
+    """The ``files`` of every tile by itself, and of every two tiles between which there can be a link."""
+    reach, lanes = _reach(threshold), cores(boxes.sparkSession)
 
     def slab(coordinate):
         return F.floor(coordinate / max(reach, 0.01))
 
     def in_slabs(side: str, margin: float) -> DataFrame:
         first, last = slab(F.col("low")[0] - margin), slab(F.col("high")[0] + margin)
-        box = F.struct("tile", "low", "high", first.alias("first")).alias(side)
-        return boxes.select(box, "tile.width", F.explode(F.sequence(first, last)).alias("slab"))
+        box = F.struct("file", "low", "high", first.alias("first")).alias(side)
+        return boxes.select(box, "width", F.explode(F.sequence(first, last)).alias("slab"))
 
     a, b = F.col("a"), F.col("b")
-    gaps = [F.greatest(a["low"][k] - b["high"][k], b["low"][k] - a["high"][k], F.lit(0.0)) for k in range(len(_BOX))]
-    pairs = (
-        in_slabs("a", reach)
-        .join(in_slabs("b", 0.0), ["width", "slab"])
-        .where((F.col("slab") == F.greatest(a["first"], b["first"])) & (a["tile"] <= b["tile"]))
+    gaps = [F.greatest(a["low"][k] - b["high"][k], b["low"][k] - a["high"][k], F.lit(0.0)) for k in range(_BOX_AXES)]
+    # There are only a few slabs, so each is salted.
+    ours = in_slabs("a", reach).withColumn("lane", F.pmod(F.hash(a["file"]), F.lit(lanes)))
+    theirs = in_slabs("b", 0.0).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return (
+        ours.join(theirs, ["width", "slab", "lane"])
+        .where((F.col("slab") == F.greatest(a["first"], b["first"])) & (a["file"] <= b["file"]))
         .where(sum(gap * gap for gap in gaps) <= reach**2)
+        .select(F.array_distinct(F.array(a["file"], b["file"])).alias("files"))
     )
-    tiles = F.array_distinct(F.array(a["tile"], b["tile"]))
-    meeting = F.concat_ws(" ", "width", a["tile"]["number"], b["tile"]["number"])
-    return pairs.select(meeting.alias("meeting"), F.posexplode(tiles).alias("side", "tile"))
-
-
-def _compare_tiles(members: pa.Table, axes: Axes, threshold: float) -> Columns:
-    """For each vector with a link here: the ``root`` of its tree, and how many rows it ``links`` to."""
-    nodes, copies, side = (members[name].to_numpy() for name in ("node", "copies", "side"))
-    vectors = _matrix(members["vector"].combine_chunks())
-    left = np.flatnonzero(side == 0)
-    right = np.flatnonzero(side == 1) if side.any() else left
-    forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-    for rows, columns in close_pairs(vectors[left], vectors[right], axes, threshold):
-        once = (rows < columns) | (right is not left)
-        ours, theirs = left[rows[once]], right[columns[once]]
-        np.add.at(links, ours, copies[theirs])
-        np.add.at(links, theirs, copies[ours])
-        forest.link(ours, theirs)
-    linked = np.flatnonzero(links)
-    return nodes[linked], nodes[forest.roots[linked]], links[linked]
+
+
+def _compare_tiles(meetings: Batches, tiles: FileSet, axes: Axes, threshold: float) -> Iterator[Columns]:
+    for files in (files for batch in meetings for files in batch["files"].to_pylist()):
+        nodes, copies, vectors = zip(*(_read_tile(tiles, name) for name in files))
+        nodes, copies = np.concatenate(nodes), np.concatenate(copies)
+        forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
+        for ours, columns in close_pairs(vectors[0], vectors[-1], axes, threshold):
+            theirs = columns + len(nodes) - len(vectors[-1])
+            np.add.at(links, ours, copies[theirs])
+            np.add.at(links, theirs, copies[ours])
+            forest.link(ours, theirs)
+        linked = np.flatnonzero(links)
+        yield nodes[linked], nodes[forest.roots[linked]], links[linked]

@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from ballotry.llm.embeddings import Axes, close_pairs, embedding_groups
+from ballotry.llm.cosine_bounds import Axes, close_pairs
+from ballotry.llm.embeddings import embedding_groups
 from ballotry.llm.plans import embedding_duplicates
 from tests.llm.corpus import bag, frame, least_reachable, read_rows
 
@@ -54,6 +55,17 @@ def test_pruning_by_suffix_norms_loses_no_pair(threshold):
     assert found and sorted(found) == list(zip(*np.nonzero(cosines >= threshold)))
 
 
+@pytest.mark.parametrize("width", [2, 64, 768])
+def test_pairs_closer_to_the_threshold_than_single_precision_sees_are_judged_rightly(width):
+    rng = np.random.default_rng(5)
+    frames = np.linalg.qr(rng.normal(size=(900, width, 2)))[0]
+    cosines = 0.9 + rng.choice([-1, 1], (900, 1)) * 10 ** rng.uniform(-12, -4, (900, 1))
+    vectors = np.vstack([frames[..., 0], cosines * frames[..., 0] + np.sqrt(1 - cosines**2) * frames[..., 1]])
+    axes = Axes(np.linalg.qr(rng.normal(size=(width, width)))[0], np.full(width, 1 / width))
+    found = [pair for rows, columns in close_pairs(vectors, vectors, axes, 0.9) for pair in zip(rows, columns)]
+    assert sorted(found) == list(zip(*np.nonzero(np.triu(vectors @ vectors.T >= 0.9, 1))))
+
+
 def test_a_cosine_at_the_threshold_links_and_one_just_below_does_not():
     axes = Axes(np.array([[0.6, 0.8], [-0.8, 0.6]]), np.array([0.5, 0.5]))
     ((_, columns),) = close_pairs(np.array([[1.0, 0.0]]), np.array([[4.0, 3.0 + 1e-12], [4.0, 3.0]]), axes, 0.8)
