@@ -48,7 +48,7 @@ def watch_topic(args: Namespace) -> None:
         table = lateness.punctuality_table(spark, f"{folder}/table")
         query = lateness.start_lateness_cutoff(topic, table, f"{folder}/late", checkpoint, interval)
     else:
-        table = producer.confirmations_table(spark, f"{folder}/table")
+        table = producer.ConfirmationsTable(spark, f"{folder}/table")
         receipts = resources.publisher(args).receipts.stream()
         query = producer.start_confirmations(topic.stream(), receipts, table, checkpoint, interval)
     _show_when_done(query, table)

@@ -157,7 +157,7 @@ def stream_match_receipts(spark: SparkSession, data_dir: str, work_dir: str | No
     """Stream messages and receipts side by side; for each message, whether a receipt confirmed it within a minute."""
     workspace = Workspace(spark, "confirmations", work_dir)
     messages, log = _topic(spark, data_dir).stream(), _streamed(spark, data_dir, "send_receipts")
-    table = producer.confirmations_table(spark, workspace.path("confirmations"))
+    table = producer.ConfirmationsTable(spark, workspace.path("confirmations"))
     producer.start_confirmations(messages, log, table, workspace.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     return table.read()
 

@@ -17,6 +17,9 @@ from ballotry.streaming.runner import DEFAULT_INTERVAL, large_state, small_state
 SESSION = record(partition_id=LONG, first_time=TIME, last_time=TIME, messages=LONG, value_bytes=LONG)
 CONFIRMATION = record(partition_id=LONG, msg_offset=LONG, msg_time=TIME, confirmed=BOOLEAN, confirmed_at=TIME)
 
+# By default a join of two streams keeps four state stores in each partition.
+_ONE_STORE_PER_JOIN = {"spark.sql.streaming.join.stateFormatVersion": "3"}
+
 
 class SessionsTable(KeyedTable):
     """One ``SESSION`` row per run of a partition's messages that are at most ``gap_seconds`` apart in message time.
@@ -38,9 +41,18 @@ class SessionsTable(KeyedTable):
         return _summed_up(numbered, "session").drop("session")
 
 
-def confirmations_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One ``CONFIRMATION`` row per message."""
-    return KeyedTable(spark, path, CONFIRMATION, key=MESSAGE_KEY)
+class ConfirmationsTable(KeyedTable):
+    """One ``CONFIRMATION`` row per message, with the earliest receipt that any batch has matched to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, CONFIRMATION, key=MESSAGE_KEY)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        super().upsert(self._merge(rows), batch_id)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        earliest = rows.groupBy(*MESSAGE_KEY).agg(*(F.min(name).alias(name) for name in ("msg_time", "confirmed_at")))
+        return earliest.withColumn("confirmed", F.col("confirmed_at").isNotNull()).select(*CONFIRMATION.names)
 
 
 def start_sessions(
@@ -67,7 +79,7 @@ def _summed_up(sessions: DataFrame, key: str) -> DataFrame:
 def start_confirmations(
     messages: DataFrame,
     receipts: DataFrame,
-    confirmations: KeyedTable,
+    confirmations: ConfirmationsTable,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     within_seconds: int = 60,
@@ -75,24 +87,22 @@ def start_confirmations(
     """Keep one row per message, with the earliest receipt logged from its time to ``within_seconds`` later.
 
     An outer join of two streams needs a watermark, which loses late rows and holds back the last ones.
-    So both streams meet in one aggregation, whichever comes first. Its key includes a span of time,
-    which spreads out an offset that is acknowledged without end: a state row holds only the distinct
-    receipt times of a few minutes.
+    So every message is written at once as unconfirmed, and an inner join adds its receipts, whichever side
+    comes first. The join's state has a small row for each message and receipt. Its key includes a span of
+    time, which spreads out an offset that is acknowledged without end.
     """
-    span, within = 5 * within_seconds, timedelta(seconds=within_seconds)
-    logged_at, msg_time = F.col("logged_at"), F.col("msg_time")
-    spans_it_can_confirm = F.sequence(span_number(logged_at - within, span), span_number(logged_at, span))
-    sent = messages.select(*MESSAGE_KEY, span_number(msg_time, span).alias("span"), msg_time)
-    acknowledged = receipts.dropna(subset=MESSAGE_KEY).select(
-        *MESSAGE_KEY, F.explode(spans_it_can_confirm).alias("span"), logged_at
-    )
-    met = (
-        sent.unionByName(acknowledged, allowMissingColumns=True)
-        .groupBy(*MESSAGE_KEY, "span")
-        .agg(F.min(msg_time).alias("msg_time"), F.collect_set(logged_at).alias("logged"))
+    span, within = max(5 * within_seconds, 1), timedelta(seconds=within_seconds)
+    msg_time, logged_at = F.col("msg_time"), F.col("logged_at")
+    sent = messages.select(*MESSAGE_KEY, msg_time)
+    spans_of_its_receipts = F.sequence(span_number(msg_time, span), span_number(msg_time + within, span))
+    acknowledged = receipts.select(*MESSAGE_KEY, span_number(logged_at, span).alias("span"), logged_at)
+    matches = (
+        sent.withColumn("span", F.explode(spans_of_its_receipts))
+        .join(acknowledged, [*MESSAGE_KEY, "span"])
+        .where(logged_at.between(msg_time, msg_time + within))
+        .select(*sent.columns, logged_at.alias("confirmed_at"))
     )
-    earliest = F.array_min(F.filter("logged", lambda at: at.between(msg_time, msg_time + within)))
-    rows = met.where(msg_time.isNotNull()).withColumn("confirmed_at", earliest)
-    rows = rows.withColumn("confirmed", F.col("confirmed_at").isNotNull()).select(*CONFIRMATION.names)
-    options = large_state(messages.sparkSession)
-    return start_stateful(rows, confirmations.upsert, checkpoint, interval, confirmations.last_batch(), options)
+    rows = sent.unionByName(matches, allowMissingColumns=True)
+    options = large_state(messages.sparkSession) | _ONE_STORE_PER_JOIN
+    stored_through = confirmations.last_batch()
+    return start_stateful(rows, confirmations.upsert, checkpoint, interval, stored_through, options, "append")

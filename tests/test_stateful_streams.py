@@ -219,7 +219,7 @@ def test_a_receipt_confirms_its_message_whichever_comes_first(spark, topic, run,
         return {"partition_id": 0, "msg_offset": offset, "logged_at": at(offset) + timedelta(seconds=seconds_later)}
 
     log = Inbox(spark, tmp_path / "log", RECEIPT)
-    table = producer.confirmations_table(spark, tmp_path / "confirmations")
+    table = producer.ConfirmationsTable(spark, tmp_path / "confirmations")
     job = producer.start_confirmations, topic.stream(), log.stream(), table
     topic.add(message(1, ""), message(2, ""))
     log.add(receipt(299, 60), receipt(2, -1), receipt(2, 60.000001))
