@@ -74,7 +74,8 @@ def _told_apart(rows: DataFrame) -> DataFrame:
     """
 
     def owned(part: DataFrame, variant: Column, times: Column) -> DataFrame:
-        owner = F.struct("doc", variant.cast("long").alias("variant"))
+        # The fields are made nullable like those of a stored table. A join would cast them, and shuffle anew for it.
+        owner = F.struct("doc", variant).cast("struct<doc: long, variant: long>")
         return part.select("doc_id", "text", owner.alias("owner"), times.cast("int").alias("times"))
 
     rows = rows.withColumn("doc", F.coalesce("doc_id", F.lit(_LAST_DOC)))

@@ -68,6 +68,8 @@ def test_texts_are_shuffled_once_and_reach_each_task_in_a_repeatable_order(spark
     with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
         plan = plan_of(repeated_passages(spark, sample_dir), "simple")
     assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text", plan)) == 1
+    # One each for the texts, the late copies and the stretches of the two comparisons.
+    assert len(re.findall(r"- Exchange hashpartitioning\S*owner#", plan)) == 4
     assert len(re.findall(r"Sort \[owner#\w+ ASC NULLS FIRST", plan)) == 2
 
 
