@@ -35,6 +35,17 @@ class Forest:
             while not np.array_equal(above := self.roots[self.roots], self.roots):
                 self.roots = above
 
+    def link_block(self, left: np.ndarray, right: np.ndarray, is_link: np.ndarray) -> None:
+        """Link the pairs that a matrix marks. In a dense one, the first link of each row and column leaves few more."""
+        rows, columns = is_link.any(axis=1), is_link.any(axis=0)
+        roots = self.roots[np.concatenate([left[rows], right[columns]])]
+        if (roots == roots[:1]).all():
+            return
+        self.link(left[rows], right[is_link.argmax(axis=1)[rows]])
+        self.link(left[is_link.argmax(axis=0)[columns]], right[columns])
+        rows, columns = np.nonzero(is_link & (self.roots[left][:, None] != self.roots[right]))
+        self.link(left[rows], right[columns])
+
     def edges(self) -> tuple[np.ndarray, np.ndarray]:
         """Every number that is not the least of its tree, and that least number."""
         members = np.flatnonzero(self.roots != np.arange(len(self.roots)))

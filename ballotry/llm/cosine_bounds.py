@@ -39,10 +39,11 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, axes: Axes, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """The rows of ``left`` and ``right`` whose cosine reaches ``threshold``, a cache-sized panel at a time.
+def close_blocks(left: np.ndarray, right: np.ndarray, axes: Axes, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some rows of ``left``, some of ``right``, and a matrix that says whose cosine reaches ``threshold``.
 
-    If both are the same array, each pair of different rows is given once.
+    Every close pair lies in exactly one of these cache-sized blocks, so a crowd of near copies is never listed
+    pair by pair. If both are the same array, only pairs whose left row comes first are marked.
     """
     stages = axes.stages(left.shape[1], threshold)
     ours, theirs = _by_stage(axes.rotate(left), stages), _by_stage(axes.rotate(right), stages, sign=-1)
@@ -51,17 +52,19 @@ def close_pairs(left: np.ndarray, right: np.ndarray, axes: Axes, threshold: floa
     for top in range(0, len(left), _PANEL_ROWS):
         for side in range(top if right is left else 0, len(right), _PANEL_COLUMNS):
             rows, columns, cosines = _survivors(ours, theirs, top, side, threshold - slack)
-            is_link = (rows < columns) | (right is not left)
+            is_link = cosines >= threshold - slack
+            if right is left and side < top + _PANEL_ROWS:
+                is_link &= rows[:, None] < columns
             doubtful = np.flatnonzero(is_link & (cosines < threshold + slack))
             for start in range(0, len(doubtful), _PANEL_COLUMNS):
-                pairs = doubtful[start : start + _PANEL_COLUMNS]
-                is_link[pairs] = _cosines(left[rows[pairs]], right[columns[pairs]]) >= threshold
+                row, column = np.divmod(doubtful[start : start + _PANEL_COLUMNS], len(columns))
+                is_link[row, column] = _cosines(left[rows[row]], right[columns[column]]) >= threshold
             if is_link.any():
-                yield rows[is_link], columns[is_link]
+                yield rows, columns, is_link
 
 
 def _survivors(ours: list[np.ndarray], theirs: list[np.ndarray], top: int, side: int, least: float) -> tuple:
-    """Row, column and rough cosine of the pairs in one panel whose bound never falls below ``least``."""
+    """The rows and columns of one panel whose best bound never falls below ``least``, and their rough cosines."""
     bounds = ours[0][top : top + _PANEL_ROWS] @ theirs[0][side : side + _PANEL_COLUMNS].T
     rows, columns = top + np.arange(bounds.shape[0]), side + np.arange(bounds.shape[1])
     for our_part, their_part in zip(ours[1:], theirs[1:]):
@@ -69,9 +72,9 @@ def _survivors(ours: list[np.ndarray], theirs: list[np.ndarray], top: int, side:
         rows, bounds = rows[alive], bounds[alive]
         alive = bounds.max(axis=0, initial=-1) >= least
         columns = columns[alive]
-        bounds = bounds[:, alive] + our_part[rows] @ their_part[columns].T
-    places = np.nonzero(bounds >= least)
-    return rows[places[0]], columns[places[1]], bounds[places]
+        bounds = bounds if alive.all() else bounds.compress(alive, axis=1)
+        bounds += our_part[rows] @ their_part[columns].T
+    return rows, columns, bounds
 
 
 def _by_stage(units: np.ndarray, stages: list[int], sign: int = 1) -> list[np.ndarray]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ballotry.llm.common.files import FileSet
 from ballotry.llm.common.linking import Forest, least_reachable_labels
 from ballotry.llm.common.tasks import Batches, Columns, map_groups, map_partitions
-from ballotry.llm.cosine_bounds import Axes, close_pairs, unit_vectors
+from ballotry.llm.cosine_bounds import Axes, close_blocks, unit_vectors
 from ballotry.operators.lookup import balanced_join
 from ballotry.operators.numbering import number_rows
 from ballotry.session import cores
@@ -186,10 +186,10 @@ def _compare_tiles(meetings: Batches, tiles: FileSet, axes: Axes, threshold: flo
         nodes, copies, vectors = zip(*(_read_tile(tiles, name) for name in files))
         nodes, copies = np.concatenate(nodes), np.concatenate(copies)
         forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-        for ours, columns in close_pairs(vectors[0], vectors[-1], axes, threshold):
+        for ours, columns, is_link in close_blocks(vectors[0], vectors[-1], axes, threshold):
             theirs = columns + len(nodes) - len(vectors[-1])
-            np.add.at(links, ours, copies[theirs])
-            np.add.at(links, theirs, copies[ours])
-            forest.link(ours, theirs)
+            links[ours] += np.einsum("ij,j", is_link, copies[theirs])
+            links[theirs] += np.einsum("ij,i", is_link, copies[ours])
+            forest.link_block(ours, theirs, is_link)
         linked = np.flatnonzero(links)
         yield nodes[linked], nodes[forest.roots[linked]], links[linked]

@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from ballotry.llm.cosine_bounds import Axes, close_pairs
+from ballotry.llm.common.linking import Forest
+from ballotry.llm.cosine_bounds import Axes, close_blocks
 from ballotry.llm.embeddings import embedding_groups
 from ballotry.llm.plans import embedding_duplicates
 from tests.llm.corpus import bag, frame, least_reachable, read_rows
@@ -23,6 +24,12 @@ def brute_force(rows, threshold=0.9):
     return bag((i, sum(row), group, i is not None and i == group) for i, row, group in zip(ids, links, groups))
 
 
+def close_pairs(*arguments):
+    for rows, columns, is_link in close_blocks(*arguments):
+        row, column = np.nonzero(is_link)
+        yield rows[row], columns[column]
+
+
 def test_the_plan_equals_brute_force(spark, sample_dir):
     rows = read_rows(sample_dir, "embeddings", "vec_id", "embedding")
     assert bag(embedding_duplicates(spark, sample_dir)) == brute_force(rows)
@@ -70,3 +77,21 @@ def test_a_cosine_at_the_threshold_links_and_one_just_below_does_not():
     axes = Axes(np.array([[0.6, 0.8], [-0.8, 0.6]]), np.array([0.5, 0.5]))
     ((_, columns),) = close_pairs(np.array([[1.0, 0.0]]), np.array([[4.0, 3.0 + 1e-12], [4.0, 3.0]]), axes, 0.8)
     assert columns.tolist() == [1]
+
+
+@pytest.mark.parametrize("density", [0, 0.004, 0.02, 0.9])
+def test_a_block_of_links_joins_the_same_trees_as_its_pairs(density):
+    rng, by_block, by_pair = np.random.default_rng(6), Forest(400), Forest(400)
+    for _ in range(4):
+        left, right, is_link = rng.permutation(400)[:90], rng.permutation(400)[:110], rng.random((90, 110)) < density
+        by_block.link_block(left, right, is_link)
+        by_pair.link(left[is_link.nonzero()[0]], right[is_link.nonzero()[1]])
+        assert np.array_equal(by_block.roots, by_pair.roots)
+
+
+def test_a_crowd_of_near_copies_over_several_panels_is_counted_exactly(spark):
+    rng = np.random.default_rng(7)
+    vectors = np.repeat(1 + 0.3 * rng.normal(size=(2500, 16)), rng.integers(1, 3, 2500), axis=0)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    groups = embedding_groups(frame(spark, list(enumerate(vectors.tolist())), SCHEMA), tile_rows=1300)
+    assert [row.n_links for row in groups.orderBy("vec_id").collect()] == ((units @ units.T >= 0.9).sum(1) - 1).tolist()
