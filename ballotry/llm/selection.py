@@ -15,17 +15,22 @@ from ballotry.storage.scratch import materialize
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The ``documents`` that no row of ``rejected`` names, with all their columns."""
-    names = materialize(rejected.select("doc_id", "text_hash"), "rejected")
+    names = materialize(rejected.select("doc_id", "text_hash").distinct(), "rejected")
     return documents.join(broadcast_if_small(names), _is_named(documents, names), "left_anti")
 
 
 def one_row_of(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``documents`` with a single row for each id and text that several of the ``verdicts`` name."""
+    """``documents`` with a single row for each id and text that several of the ``verdicts`` name.
+
+    Where such rows differ in other columns, their content decides which one stays, so reruns agree.
+    """
     names = materialize(verdicts.groupBy("doc_id", "text_hash").count().where("count > 1"), "repeated")
     if names.isEmpty():
         return documents
     repeated = documents.join(broadcast_if_small(names), _is_named(documents, names), "left_semi")
-    return without(documents, names).unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    rows = repeated.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    first = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    return without(documents, names).union(rows.groupBy("doc_id", "text_hash").agg(first).select("row.*"))
 
 
 def _is_named(documents: DataFrame, names: DataFrame) -> Column:

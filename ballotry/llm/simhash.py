@@ -22,6 +22,7 @@ from ballotry.llm.common.linking import Forest, least_reachable_labels
 from ballotry.llm.common.tasks import Batches, Columns, id_and_text, map_partitions, map_texts
 from ballotry.llm.common.words import Words
 from ballotry.llm.hamming_trie import HammingTries
+from ballotry.llm.selection import one_row_of, without
 from ballotry.operators.lookup import balanced_join, dimension_join
 from ballotry.storage.scratch import materialize
 
@@ -45,22 +46,32 @@ def simhash_groups(
 ) -> DataFrame:
     """:func:`fingerprints` and ``component_id``: the least ``doc_id`` reached over links within ``max_distance`` bits.
 
-    Every input row gives one row, repeated ones too. Texts without words form one group. A null ``doc_id``
-    links like any other but names no group. ``max_trie_size`` bounds a task's memory and changes no result.
+    ``kept`` marks one id and text of each group: the least id, and among the texts that share it the least hash.
+
+    Every input row gives one row, repeated ones too. Texts without words form one group. A null ``doc_id`` links
+    like any other, and is kept only in a group without any id. ``max_trie_size`` bounds a task's memory and
+    changes no result.
     """
     if not 0 <= max_distance < 16:
         raise ValueError("max_distance must be between 0 and 15 bits")
     printed = materialize(fingerprints(documents, shingle_words), "fingerprints")
-    nodes = printed.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("label"))
+    seniority = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
+    nodes = printed.groupBy(F.col("fingerprint").alias("node")).agg(F.min(seniority).alias("label"))
     nodes = materialize(nodes, "distinct-fingerprints")
     # Any larger trie has more free bits than there are sets, so that each split fixes at least one more.
     members = _trie_members(nodes.select("node"), max_distance + 1, max(max_trie_size, 2 << max_distance))
     dealt = members.repartition(*_TRIE).sortWithinPartitions(*_TRIE)
     links = map_partitions(dealt, partial(_join_tries, max_distance=max_distance), "a long, b long")
     linked = nodes.join(least_reachable_labels(nodes, links), "node", "left")
-    groups = linked.select("node", F.coalesce("component_id", "label")).toDF("fingerprint", "component_id")
-    grouped = balanced_join(printed, groups, ["fingerprint"])
-    return grouped.select("doc_id", "text_hash", "fingerprint", "component_id")
+    groups = linked.select("node", F.coalesce("component_id", "label")).toDF("fingerprint", "eldest")
+    verdict = F.col("eldest.doc_id").alias("component_id"), seniority.eqNullSafe(F.col("eldest")).alias("kept")
+    return balanced_join(printed, groups, ["fingerprint"]).select("doc_id", "text_hash", "fingerprint", *verdict)
+
+
+def remove_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """Exactly one unchanged row of ``documents`` for each of the :func:`simhash_groups`, even where ids repeat."""
+    groups = materialize(simhash_groups(documents, shingle_words, max_distance), "groups")
+    return one_row_of(without(documents, groups.where(~F.col("kept"))), groups.where("kept"))
 
 
 def _fingerprints(batch: pa.RecordBatch, shingle_words: int, seed: int) -> Columns:

@@ -14,7 +14,7 @@ from ballotry.session import local_frame
 # Names that the operators use for columns of their own.
 CLASHING = (
     "size lot origin stretch document epoch position site evidence keep text_hash fingerprint node component_id "
-    "spans path doc variant stretches rank ids vector label copies payload page identity original count key"
+    "spans path doc variant stretches rank ids vector label copies payload page identity original count key row kept"
 ).split()
 
 

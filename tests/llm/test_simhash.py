@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from ballotry.llm.hamming_trie import HammingTries
 from ballotry.llm.plans import simhash_duplicates
-from ballotry.llm.simhash import simhash_groups
+from ballotry.llm.simhash import remove_near_duplicates, simhash_groups
 from tests.llm.corpus import bag, frame, least_reachable, lower_ascii, odd_documents, prose, read_rows, words_of
 
 
@@ -41,6 +41,23 @@ def test_chains_crowds_and_odd_rows_when_tries_and_graphs_must_be_split(strained
     assert bag((row.doc_id, f"{row.fingerprint % 2**64:016x}", row.component_id) for row in groups) == brute_force(rows)
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_null(spark):
+    first, second, third = (prose(seed, 50) for seed in range(3))
+    rows = [(1, first), (1, first.upper()), (2, first), (None, first), (1, second), (1, second)]
+    rows += [(None, third), (None, third.upper()), (7, None), (7, "")]
+    documents = frame(spark, rows)
+    kept = remove_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    expected = [(1, first), (1, second), (None, third), (7, "")]
+    assert bag((row.doc_id, lower_ascii(row.text)) for row in kept.collect()) == bag(expected)
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order_of_the_input(spark):
+    rows, schema = [(1, prose(0, 50), source) for source in ("a", None, "b")], "doc_id long, text string, source string"
+    forward, backward = (remove_near_duplicates(frame(spark, rows[::step], schema).coalesce(1)) for step in (1, -1))
+    assert len(kept := forward.collect()) == 1 and backward.collect() == kept
+
+
 def test_an_empty_table_gives_no_group(spark):
     assert simhash_groups(frame(spark, [])).collect() == []
 
