@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from ballotry.llm.decontamination import remove_contaminated
 from ballotry.llm.mixing import mix_sources
 from ballotry.llm.plans import CURRICULUM, judge_quality, read_corpus_table, token_checksums, tokenize_and_verify
-from ballotry.llm.selection import one_row_of, without
-from ballotry.llm.simhash import simhash_groups
+from ballotry.llm.selection import without
+from ballotry.llm.simhash import remove_near_duplicates
 from ballotry.session import build_session
 from ballotry.sources.tables import table_path
 from ballotry.storage.folders import Folder
-from ballotry.storage.scratch import materialize, scratch_folder
+from ballotry.storage.scratch import scratch_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +30,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of SimHash near duplicates, one document with the smallest id."""
-    groups = materialize(simhash_groups(docs, shingle_words=3, max_distance=3), "groups")
-    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return one_row_of(without(docs, groups.where(~is_first)), groups.where(is_first))
+    return remove_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,8 +82,13 @@ def _stored_order(docs: DataFrame) -> Column:
         origin = docs.metadataColumn("_metadata")
     except AnalysisException:
         return F.monotonically_increasing_id()
-    part = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("long")
-    return F.shiftleft(F.coalesce(part, F.lit(0)), 36) + origin["row_index"]
+
+    def number(pattern: str) -> Column:
+        return F.coalesce(F.regexp_extract(origin["file_name"], pattern, 1).try_cast("long"), F.lit(0))
+
+    # With this limit set, a part is written as several numbered files.
+    rows_per_file = max(int(docs.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")), 0)
+    return F.shiftleft(number(r"^part-(\d+)"), 36) + number(r"-c(\d+)\.") * rows_per_file + origin["row_index"]
 
 
 if __name__ == "__main__":
