@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from ballotry.llm.decontamination import find_contamination
 from ballotry.llm.simhash import simhash_groups
+from ballotry.session import session_options
 from ballotry.storage.scratch import materialize
 from tests.llm.corpus import frame, odd_documents, read_rows
 
@@ -38,9 +39,17 @@ def staged(spark, sample_dir, rows):
 def test_odd_rows_pass_through_every_stage(spark, sample_dir):
     good, unique, clean, mixed, written = staged(spark, sample_dir, [(*row, None, None) for row in odd_documents()])
     assert good == [9003, 9004, 9005, 9006, 9050, 9050, 9050, None]
-    assert unique == clean == [9003, 9004, 9005, 9006, 9050, 9050]
+    # The two texts with the id 9050 are three bits apart, and so one group.
+    assert unique == clean == [9003, 9004, 9005, 9006, 9050]
     assert set(mixed) == set(clean) and written == mixed
 
 
 def test_an_empty_table_passes_through_every_stage(spark, sample_dir):
     assert list(staged(spark, sample_dir, [])) == [[]] * 5
+
+
+def test_the_training_order_survives_parts_that_are_split_into_files(spark, sample_dir):
+    falling = frame(spark, [(n, f"text {n}") for n in range(60)]).orderBy("doc_id", ascending=False)
+    with session_options(spark, {"spark.sql.files.maxRecordsPerFile": "7"}):
+        places = corpus_pipeline.write_tokens(spark, materialize(falling, "mixed"), sample_dir)
+        assert [row.doc_id for row in places.orderBy("start").collect()] == list(range(59, -1, -1))
