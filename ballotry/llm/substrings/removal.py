@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotry.llm.common.arrays import changes, covered, offsets_of
+from ballotry.llm.common.arrays import changes, covered, offsets_of, stretches
 from ballotry.llm.common.tasks import Batches, Columns, id_and_text, map_partitions, slices
 from ballotry.llm.common.words import Words
 from ballotry.llm.substrings.recompression import CLASSES, choose_sides, neighbour_counts, window_anchors
@@ -38,13 +38,18 @@ _WORDS_PER_BUCKET = 1 << 21
 _LAST_DOC = (1 << 63) - 1
 
 
-def remove_repeats(documents: DataFrame, window: int = 13, levels: int | None = None) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, window: int = 13, levels: int | None = None, keep_layout: bool = False
+) -> DataFrame:
     """Remove each word in a run of ``window`` words that a document with a smaller ``doc_id`` has too.
 
     Words lie between ASCII white space and compare exactly. Returns per row ``doc_id``, ``n_words``,
     ``n_removed`` and ``text``: the remaining words, joined by one space. Windows are judged on the input, and
     repeats within one document stay. The number of ``levels`` changes the cost but never the result.
 
+    With ``keep_layout``, ``text`` is the original instead, less each passage from its first removed word through
+    its last. Lines and indentation then stay, and a document without a repeat is unchanged.
+
     A null text has no words, and one shorter than a window loses none. Rows with the same ``doc_id`` take
     nothing from each other, and a null id counts as the largest. An empty table gives no row.
     """
@@ -57,13 +62,13 @@ def remove_repeats(documents: DataFrame, window: int = 13, levels: int | None =
     texts = rows.repartition("owner").join(_late_copies(rows).hint("shuffle_hash"), "owner", "left")
     texts = texts.fillna({"copied": False})
 
-    def with_stretches(stretches: DataFrame) -> DataFrame:
-        return texts.join(stretches.hint("shuffle_hash"), "owner", "left")
+    def with_stretches(reported: DataFrame) -> DataFrame:
+        return texts.join(reported.hint("shuffle_hash"), "owner", "left")
 
     candidates = _ANCHORS.run(texts, partial(_sight_anchors, sides=sides, window=window), buckets)
     repeats = _WINDOWS.run(with_stretches(candidates), partial(_sight_windows, window=window), buckets)
     schema = "doc_id long, n_words long, n_removed long, text string, times int"
-    cut = map_partitions(with_stretches(repeats), partial(_cut, window=window), schema)
+    cut = map_partitions(with_stretches(repeats), partial(_cut, window=window, keep_layout=keep_layout), schema)
     return cut.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).drop("times")
 
 
@@ -153,13 +158,24 @@ def _stretches(rows: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarr
     return starts, starts + count
 
 
-def _cut(batches: Batches, window: int) -> Iterator[Columns]:
+def _cut(batches: Batches, window: int, keep_layout: bool) -> Iterator[Columns]:
     for rows in slices(batches):
         words = Words(rows["text"])
         starts, ends = _stretches(rows, words)
         is_kept = ~covered(len(words), starts, ends + window - 1)
         is_kept &= ~(rows["copied"].to_numpy(zero_copy_only=False) & (words.counts >= window))[words.owners]
-        kept = words.spaced[0][np.repeat(is_kept, words.lengths + 1)].tobytes()
-        ends = offsets_of((words.lengths + 1) * is_kept)[words.bounds].tolist()
-        texts = [kept[start:end][:-1] for start, end in zip(ends, ends[1:])]
+        texts = _in_layout(words, is_kept) if keep_layout else _joined(words, is_kept)
         yield rows["doc_id"], words.counts, np.diff(offsets_of(~is_kept)[words.bounds]), texts, rows["times"]
+
+
+def _joined(words: Words, is_kept: np.ndarray) -> list[bytes]:
+    kept = words.spaced[0][np.repeat(is_kept, words.lengths + 1)].tobytes()
+    ends = offsets_of((words.lengths + 1) * is_kept)[words.bounds].tolist()
+    return [kept[start:end][:-1] for start, end in zip(ends, ends[1:])]
+
+
+def _in_layout(words: Words, is_kept: np.ndarray) -> list[bytes]:
+    first, stop = stretches(~is_kept, words.owners)
+    stays = ~covered(len(words.data), words.starts[first], words.ends[stop - 1])
+    spans = map(slice, words.text_starts[:-1], words.text_starts[1:] - 1)
+    return [words.data[span][stays[span]].tobytes() for span in spans]

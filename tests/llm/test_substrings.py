@@ -44,6 +44,15 @@ def test_runs_periods_shared_passages_and_odd_rows(spark, window, levels):
     assert bag(remove_repeats(frame(spark, rows), window, levels)) == bag(brute_force(rows, window))
 
 
+def test_the_layout_around_removed_passages_can_be_kept(spark):
+    passage = prose("passage", 14)
+    rows = [(1, f" {passage}\n"), (2, f"Tïtle\n\n{passage}\n\tcode  here {passage}"), (3, passage), *odd_documents()]
+    cut = remove_repeats(frame(spark, rows), keep_layout=True).collect()
+    assert bag((*row[:3], " ".join(words_of(row.text))) for row in cut) == bag(brute_force(rows, 13))
+    assert {(row.doc_id, row.text) for row in cut if not row.n_removed} <= {(n, text or "") for n, text in rows}
+    assert {row.doc_id: row.text for row in cut if row.doc_id in (2, 3)} == {2: "Tïtle\n\n\n\tcode  here ", 3: ""}
+
+
 def test_texts_with_one_id_and_one_hash_are_told_apart(spark):
     def texts(start):
         text = F.concat(F.lit(f"{start} "), F.md5(F.col("id").cast("string")))
