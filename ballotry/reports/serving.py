serve_dashboard_from_store: pick stale dates from the file listing

Symptom: A dashboard refresh read the store several times just to decide which dates to rewrite.
Evidence: Of 19.7M rows read at ten times sf0.1, 2.0M were read only for their file names and 4.5M to compare voter traits on dates that had new votes anyway; every scan of the votes also split each row's path to find its date.
Fix: List the files of votes and voters without opening them, compare traits only on dates that the listing leaves undecided, and read stale dates by their folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 651 -> 377 s, shuffle 3.84 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.91 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2482 -> 1286 s, shuffle 22.98 -> 16.96 GB, spill 0.00 -> 0.00 GB, read 31.77 -> 23.13 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 639 -> 360 s, shuffle 3.82 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.91 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -35,13 +35,13 @@ def refresh_dashboard(store: ParquetStore) -> list[str]:
     extract, leaderboard = extract_table(store), store.derived_table("leaderboard", LEADERBOARD)
     turnout = store.derived_table("turnout", TURNOUT, by_date=("vote_date", "hour_start"))
     done = VersionedTable(store.spark, (store.folder / "_dashboard").path, _SOURCE_FILE)
-    sources = {table.name: store.table(table).read_with_files() for table in (VOTES, VOTERS, CANDIDATES)}
-    listed = [rows.select(F.lit(name).alias("table_name"), "part", "file") for name, rows in sources.items()]
-    files = materialize(reduce(DataFrame.union, listed).distinct(), "store-files")
+    # Listed before any rows are read, so a file that arrives meanwhile is still new to the next refresh.
+    files = materialize(_source_files(store), "store-files")
+    sources = {table.name: store.table(table).read_with_files() for table in (VOTERS, CANDIDATES)}
 
     dates = _stale_dates(files, done.read(), sources["voters"], extract)
     if dates:
-        votes = sources["votes"].where(F.col("part").isin(dates)).select(*VOTES.schema.names)
+        votes = store.table(VOTES).read_parts(dates)
         voters = semi_join(sources["voters"], votes.select(F.col("voter_id").alias("id")).distinct())
         refresh_extract(votes, voters, sources["candidates"], extract, dates)
         hour_start = span_start(F.col("voting_time"), HOUR).alias("hour_start")
@@ -53,6 +53,14 @@ def refresh_dashboard(store: ParquetStore) -> list[str]:
     return dates
 
 
+def _source_files(store: ParquetStore) -> DataFrame:
+    files = {table.name: store.table(table).files() for table in (VOTES, VOTERS)}
+    # A new file of candidates makes every date stale, so only those with rows count.
+    files[CANDIDATES.name] = store.table(CANDIDATES).read_with_files()
+    listed = [rows.select(F.lit(name).alias("table_name"), "part", "file") for name, rows in files.items()]
+    return reduce(DataFrame.union, listed).distinct()
+
+
 def _stale_dates(files: DataFrame, done: DataFrame, voters: DataFrame, extract: CatalogTable) -> list[str]:
     both = files.withColumn("is_new", F.lit(True)).union(done.withColumn("is_new", F.lit(False)))
     changed = both.groupBy(*_SOURCE_FILE.names).agg(F.max("is_new").alias("is_new"), F.count("*").alias("sides"))
@@ -61,17 +69,18 @@ def _stale_dates(files: DataFrame, done: DataFrame, voters: DataFrame, extract:
     changes = changed.select("table_name", "is_new", "part").distinct().collect()
     dates = {change.part for change in changes if change.table_name == "votes"}
     others = {change[:2] for change in changes if change.table_name != "votes"}
-    if others == {("voters", True)}:
+    undecided = set(extract.parts()) - dates
+    if undecided and others == {("voters", True)}:
         new_files = changed.where("table_name = 'voters'").select("file")
         ids = materialize(semi_join(voters.select("id", "file"), new_files).select("id").distinct(), "new-voters")
-        dates |= _dates_with_other_traits(extract, voter_profiles(semi_join(voters, ids), *TRAITS))
+        dates |= _dates_with_other_traits(extract, undecided, voter_profiles(semi_join(voters, ids), *TRAITS))
     elif others:
-        dates |= set(extract.parts())
+        dates |= undecided
     return sorted(dates)
 
 
-def _dates_with_other_traits(extract: CatalogTable, profiles: DataFrame) -> set[str]:
+def _dates_with_other_traits(extract: CatalogTable, dates: set[str], profiles: DataFrame) -> set[str]:
     current = materialize(profiles.select("voter_id", F.struct(*TRAITS).alias("current")), "profiles")
-    compared = dimension_join(extract.read(), current, ["voter_id"]).where(F.col("current").isNotNull())
+    compared = dimension_join(extract.read_parts(dates), current, ["voter_id"]).where(F.col("current").isNotNull())
     stale = compared.where(~F.col("registered") | (F.struct(*TRAITS) != F.col("current")))
     return {date for (date,) in stale.select(extract.part_of_row()).distinct().collect()}

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ballotry.schemas import record
+from ballotry.schemas import TEXT, record
+from ballotry.session import local_frame
 from ballotry.sources.files import stream_files
 from ballotry.storage.folders import Folder
 from ballotry.storage.tables import BATCH_COLUMNS, Batch, check_run_id, read_folders
@@ -86,11 +87,21 @@ class CatalogTable:
         folders = [folder for folder in map(self.current, self.parts()) if folder.exists()]
         return read_folders(self.spark, folders, record(self.schema, *further_columns))
 
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        """The current rows of some parts, without listing the rest of the table."""
+        return read_folders(self.spark, self._current_folders(parts), self.schema)
+
     def read_with_files(self) -> DataFrame:
         """The current rows with their ``part`` and ``file``. A filter on either skips the other files."""
-        rows = self.read()
-        path = F.col("_metadata.file_path") if self.parts() else F.lit("")
-        return rows.withColumns({"part": F.split_part(path, F.lit("/"), F.lit(-3)), "file": path})
+        return self.read().withColumns(_part_and_file(F.col("_metadata.file_path") if self.parts() else F.lit("")))
+
+    def files(self) -> DataFrame:
+        """The ``part`` and ``file`` of each current file, also of one without rows. No file is opened."""
+        paths = [folder.path for folder in self._current_folders(self.parts())]
+        if not paths:
+            return local_frame(self.spark, [], record(part=TEXT, file=TEXT))
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return listing.withColumns(_part_and_file(F.col("_metadata.file_path"))).select("part", "file")
 
     def read_run(self, run_id: str, *further_columns: StructType) -> DataFrame:
         rows = self.read(*further_columns, BATCH_COLUMNS)
@@ -165,6 +176,9 @@ class CatalogTable:
     def _version(self, part: str) -> int:
         return (self.folder / part).highest_number()
 
+    def _current_folders(self, parts: Iterable[str]) -> list[Folder]:
+        return [folder for folder in map(self.current, parts) if folder.exists()]
+
     def _draft(self, rows: DataFrame) -> Folder:
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
         if self.by_date:
@@ -208,6 +222,10 @@ def properties_clause(properties: Mapping[str, str]) -> str:
     return f"TBLPROPERTIES ({pairs})" if pairs else ""
 
 
+def _part_and_file(path: Column) -> dict[str, Column]:
+    return {"part": F.split_part(path, F.lit("/"), F.lit(-3)), "file": path}
+
+
 def _part_of(draft: Folder, part: str) -> Folder:
     return draft / f"part={_NULL_VALUE if part == UNDATED else part}"
 

@@ -257,6 +257,64 @@ def test_a_refresh_rewrites_only_the_dates_that_have_changed(spark):
     assert rows_of(spark.table(f"{store.database}.leaderboard").drop("full_name")) == [("x", 2, 1), ("y", 1, 2)]
 
 
+def spoil(folder):
+    """Make any job fail that opens a Parquet file below ``folder``."""
+    paths = list(folder.rglob("*.parquet"))
+    assert paths
+    for path in paths:
+        # This damage is made up for the test.
+        path.write_bytes(b"not a Parquet file")
+
+
+def test_a_refresh_opens_no_file_just_to_learn_that_it_is_unchanged(spark, tmp_path):
+    votes, voters = votes_of(spark, [vote("a", "x")]), voters_of(spark, [voter("a")])
+    workspace = Workspace(spark, "test", str(tmp_path / "a folder"))
+    store = workspace.store(votes=votes, voters=voters, candidates=candidates_of(spark, "x"))
+    refresh_dashboard(store)
+    spoil(tmp_path / "a folder/store/votes")
+    store.append(VOTES, votes_of(spark, [vote("a", "x", DAY)]), Batch("run", 0))
+    assert refresh_dashboard(store) == ["2025-03-16"]
+    spoil(tmp_path / "a folder/store/voters")
+    assert refresh_dashboard(store) == []
+    assert column_of(spark.table(f"{store.database}.leaderboard"), "vote_count") == [2]
+
+
+def test_a_refresh_compares_no_traits_on_a_date_that_it_rewrites_anyway(spark, tmp_path):
+    votes = votes_of(spark, [vote("a", "x"), vote("b", "x", DAY)])
+    store, dates = Workspace(spark, "test", str(tmp_path)).store(votes=votes), ["2025-03-15", "2025-03-16"]
+    refresh_dashboard(store)
+    for days in (1, 2):
+        for day in dates[:days]:
+            spoil(tmp_path / "store/extract" / day)
+        store.append(VOTERS, voters_of(spark, [voter("b", age=30 + days)]), Batch("run", days))
+        store.append(VOTES, votes_of(spark, [vote("a", "x", n * DAY) for n in range(days)]), Batch("run", days))
+        assert refresh_dashboard(store) == dates
+        assert column_of(spark.table(f"{store.database}.extract").where("voter_id = 'b'"), "age") == [30 + days]
+
+
+def test_a_refresh_keeps_odd_votes_and_passes_over_empty_batches(spark):
+    undated = {**vote("a", "x"), "voting_time": None}
+    votes = votes_of(spark, [vote("a", "x"), vote("a", "x"), vote(None, "x"), vote("", None), undated])
+    voters = voters_of(spark, [voter("a"), voter("a"), voter("", age=None, state=None)])
+    store, loads = Workspace(spark, "test").store(), ((VOTES, votes), (VOTERS, voters))
+    assert refresh_dashboard(store) == []
+    for table, rows in loads:
+        store.append(table, rows, Batch("run", 0))
+    assert refresh_dashboard(store) == ["2025-03-15", "undated"]
+    for table, rows in (*loads, (CANDIDATES, candidates_of(spark, "x"))):
+        store.append(table, rows.limit(0), Batch("run", 1))
+    assert refresh_dashboard(store) == []
+    extract = rows_of(spark.table(f"{store.database}.extract"), "voter_id", "registered", "state")
+    assert extract == [(None, False, None), ("", True, None), *[("a", True, "Northmark")] * 3]
+    turnout = rows_of(spark.table(f"{store.database}.turnout").drop("vote_date"))
+    assert turnout == [(None, "x", 1), (at(0), None, 1), (at(0), "x", 3)]
+
+
+def test_files_are_listed_by_the_names_that_their_rows_give(small_batches):
+    table = small_batches.table(VOTES)
+    assert rows_of(table.files()) == rows_of(table.read_with_files().select("part", "file").distinct())
+
+
 def test_an_interrupted_erasure_is_finished_from_its_log_and_a_second_removes_nothing(spark, monkeypatch):
     voters = [voter("minor", age=17), voter("minor", age=None), voter("grew up", age=18), voter("no age", age=None)]
     votes = [vote("minor", "x"), vote("child", "x"), vote("grew up", "x", DAY)]
