@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotry.functions.persons import MIN_VOTER_AGE
 from ballotry.ingest.archive import archive_table
-from ballotry.operators.lookup import anti_join, semi_join
+from ballotry.operators.lookup import anti_join, is_small, semi_join
 from ballotry.schemas import LONG, TEXT, VOTERS, VOTES, record
 from ballotry.session import local_frame
+from ballotry.storage.folders import Folder
 from ballotry.storage.scratch import materialize
 from ballotry.storage.store import ParquetStore
 from ballotry.storage.tables import Batch, read_folders
@@ -19,6 +20,8 @@ from ballotry.storage.tables import Batch, read_folders
 REMOVAL = record(voter_id=TEXT, table_name=TEXT, part=TEXT, removed_rows=LONG)
 RESIDUE = record(table_name=TEXT, file_path=TEXT, erased_rows=LONG)
 
+_FOLDER = record(table_name=TEXT, part=TEXT, uri=TEXT)
+_AGE_COLUMNS = {"voters": "age", "archive": "dob_age"}
 _RUN_ID = "underage"
 
 
@@ -46,9 +49,13 @@ class Erasure:
         if last > self._finished.highest_number():
             self._carry_out(Batch(_RUN_ID, last))
         batch = Batch(_RUN_ID, last + 1)
-        self._log.append(self._removals(), batch)
+        current = {name: table.current_folders(table.parts()) for name, (table, _) in self._tables.items()}
+        # Taken before the search, so a folder that is appended to meanwhile shows as changed.
+        searched = {folder.path: folder.usage() for folders in current.values() for folder in folders}
+        found = self._search(current)
+        self._log.append(self._removals(found), batch)
         self._carry_out(batch)
-        self._residue.replace(self._superseded_files())
+        self._residue.replace(self._superseded_files(found, searched))
 
     def log(self) -> DataFrame:
         """``REMOVAL`` rows: how many rows each id lost in each table and part of it. It holds no other detail."""
@@ -69,34 +76,57 @@ class Erasure:
         ids = reduce(DataFrame.union, entries).where(F.col("voter_id").isNotNull()).groupBy("voter_id").agg(*sums)
         return ids.select("voter_id", (F.col("removed_rows") > 0).alias("erased"), *names)
 
-    def _removals(self) -> DataFrame:
-        voters, archive = (self._tables[name][0].read() for name in ("voters", "archive"))
-        ages = voters.select(F.col("id").alias("voter_id"), "age").union(archive.select("login_uuid", "dob_age"))
-        oldest = ages.dropna().groupBy("voter_id").agg(F.max("age").alias("age"))
-        minors = materialize(oldest.where(F.col("age") < MIN_VOTER_AGE).select("voter_id"), "minors")
-        places = [
-            table.read().select(key, F.lit(name), table.part_of_row()).toDF(*REMOVAL.names[:-1])
-            for name, (table, key) in self._tables.items()
-        ]
-        removed = semi_join(reduce(DataFrame.union, places), minors)
-        return removed.groupBy(*removed.columns).agg(F.count("*").alias("removed_rows"))
+    def _search(self, folders: dict[str, list[Folder]]) -> DataFrame:
+        """Per file, the ``row_count`` and highest ``age`` of each id that has a minor's age or was erased before."""
+        places = []
+        for name, (table, key) in self._tables.items():
+            if folders[name]:
+                rows = read_folders(table.spark, folders[name], table.schema)
+                age = _AGE_COLUMNS.get(name, F.lit(None).cast("int"))
+                rows = rows.select(key, F.lit(name), table.part_of_row(), "_metadata.file_name", age)
+                places.append(rows.toDF("voter_id", "table_name", "part", "file_name", "age"))
+        young = reduce(DataFrame.union, places).where(F.col("age") < MIN_VOTER_AGE).select("voter_id")
+        ids = materialize(young.union(self.log().select("voter_id")).distinct(), "possible-minors")
+        small = is_small(ids)
+        found = reduce(DataFrame.union, [semi_join(rows, ids, small) for rows in places])
+        per_file = found.groupBy("voter_id", "table_name", "part", "file_name")
+        return materialize(per_file.agg(F.count("*").alias("row_count"), F.max("age").alias("age")), "found")
+
+    def _removals(self, found: DataFrame) -> DataFrame:
+        totals = F.sum("row_count").alias("removed_rows"), F.max("age").alias("age")
+        per_part = found.groupBy("voter_id", "table_name", "part").agg(*totals)
+        oldest = per_part.withColumn("age", F.max("age").over(Window.partitionBy("voter_id")))
+        return oldest.where(F.col("age") < MIN_VOTER_AGE).select(*REMOVAL.names)
 
     def _carry_out(self, batch: Batch) -> None:
         removals = self._log.read_batch(batch)
         # One name for each date at most.
         parts = dict(removals.groupBy("table_name").agg(F.collect_set("part")).collect())
+        ids = materialize(removals.select("voter_id").distinct(), "minors")
+        small = is_small(ids)
         for name, (table, key) in self._tables.items():
-            ids = removals.select(F.col("voter_id").alias(key)).distinct()
             table.finish_rewrites()
-            table.rewrite(sorted(parts.get(name, [])), partial(anti_join, unwanted=ids))
+            table.rewrite(sorted(parts.get(name, [])), partial(anti_join, unwanted=ids.toDF(key), small=small))
         (self._finished / batch.batch_id).create()
 
-    def _superseded_files(self) -> DataFrame:
+    def _superseded_files(self, found: DataFrame, searched: dict[str, tuple[int, int]]) -> DataFrame:
+        """``RESIDUE`` rows. A folder whose usage is still as ``searched`` is not read again: ``found`` has its rows."""
         erased = self.log().select("voter_id").distinct()
-        found = [local_frame(self._log.spark, [], RESIDUE)]
+        small = is_small(erased)
+        unchanged, counts = [], []
         for name, (table, key) in self._tables.items():
-            if folders := table.superseded():
-                rows = read_folders(table.spark, folders, table.schema)
-                files = semi_join(rows.select(F.col(key).alias("voter_id"), "_metadata.file_path"), erased)
-                found.append(files.groupBy(F.lit(name), "file_path").count())
-        return reduce(DataFrame.union, found)
+            others = []
+            for folder in table.superseded():
+                if searched.get(folder.path) == folder.usage():
+                    unchanged.append({"table_name": name, "part": folder.path.split("/")[-2], "uri": folder.uri()})
+                else:
+                    others.append(folder)
+            if others:
+                rows = read_folders(table.spark, others, table.schema)
+                files = semi_join(rows.select(F.col(key).alias("voter_id"), "_metadata.file_path"), erased, small)
+                counts.append(files.groupBy(F.lit(name), "file_path").count())
+        # One row for each table and date at most.
+        folders = F.broadcast(local_frame(self._log.spark, unchanged, _FOLDER))
+        files = semi_join(found, erased, small).join(folders, ["table_name", "part"])
+        counts.append(files.groupBy("table_name", F.concat_ws("/", "uri", "file_name")).sum("row_count"))
+        return reduce(DataFrame.union, counts).toDF(*RESIDUE.names)

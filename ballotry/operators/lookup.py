@@ -27,22 +27,27 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def dimension_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`lookup_join` for a table that is expected to be small, and is broadcast whole if it proves so."""
-    if is_small(dimension):
+def dimension_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], small: bool | None = None) -> DataFrame:
+    """:func:`lookup_join` for a table that is expected to be small, and is broadcast whole if it proves so.
+
+    A caller that joins one table several times can ask :func:`is_small` once, and pass the answer as ``small``.
+    """
+    if small is None:
+        small = is_small(dimension)
+    if small:
         return facts.join(F.broadcast(dimension), list(keys), "left")
     return lookup_join(facts, dimension, keys)
 
 
-def semi_join(facts: DataFrame, wanted: DataFrame) -> DataFrame:
+def semi_join(facts: DataFrame, wanted: DataFrame, small: bool | None = None) -> DataFrame:
     """The ``facts`` that agree with one of the distinct rows of ``wanted`` in all of its columns."""
-    marked = dimension_join(facts, wanted.withColumn("_wanted", F.lit(True)), wanted.columns)
+    marked = dimension_join(facts, wanted.withColumn("_wanted", F.lit(True)), wanted.columns, small)
     return marked.where("_wanted").select(*facts.columns)
 
 
-def anti_join(facts: DataFrame, unwanted: DataFrame) -> DataFrame:
+def anti_join(facts: DataFrame, unwanted: DataFrame, small: bool | None = None) -> DataFrame:
     """The ``facts`` that :func:`semi_join` leaves out."""
-    marked = dimension_join(facts, unwanted.withColumn("_unwanted", F.lit(True)), unwanted.columns)
+    marked = dimension_join(facts, unwanted.withColumn("_unwanted", F.lit(True)), unwanted.columns, small)
     return marked.where(F.col("_unwanted").isNull()).select(*facts.columns)
 
 

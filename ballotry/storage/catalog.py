@@ -78,6 +78,10 @@ class CatalogTable:
         """The folder with the files of a part."""
         return self.folder / part / max(self._version(part), 0)
 
+    def current_folders(self, parts: Iterable[str]) -> list[Folder]:
+        """The folders with the files of those ``parts`` that are stored."""
+        return [folder for folder in map(self.current, parts) if folder.exists()]
+
     def superseded(self) -> list[Folder]:
         """The folders that the table no longer reads."""
         return [self.folder / part / version for part in self.parts() for version in range(self._version(part))]
@@ -89,7 +93,7 @@ class CatalogTable:
 
     def read_parts(self, parts: Iterable[str]) -> DataFrame:
         """The current rows of some parts, without listing the rest of the table."""
-        return read_folders(self.spark, self._current_folders(parts), self.schema)
+        return read_folders(self.spark, self.current_folders(parts), self.schema)
 
     def read_with_files(self) -> DataFrame:
         """The current rows with their ``part`` and ``file``. A filter on either skips the other files."""
@@ -97,7 +101,7 @@ class CatalogTable:
 
     def files(self) -> DataFrame:
         """The ``part`` and ``file`` of each current file, also of one without rows. No file is opened."""
-        paths = [folder.path for folder in self._current_folders(self.parts())]
+        paths = [folder.path for folder in self.current_folders(self.parts())]
         if not paths:
             return local_frame(self.spark, [], record(part=TEXT, file=TEXT))
         listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
@@ -176,9 +180,6 @@ class CatalogTable:
     def _version(self, part: str) -> int:
         return (self.folder / part).highest_number()
 
-    def _current_folders(self, parts: Iterable[str]) -> list[Folder]:
-        return [folder for folder in map(self.current, parts) if folder.exists()]
-
     def _draft(self, rows: DataFrame) -> Folder:
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
         if self.by_date:

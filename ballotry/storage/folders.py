@@ -35,6 +35,10 @@ class Folder:
         """The same folder, named with its file system and from the root."""
         return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
 
+    def uri(self) -> str:
+        """The path with its special characters escaped, as Spark's ``_metadata.file_path`` has them."""
+        return self._hadoop_path.toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

@@ -18,6 +18,7 @@ from ballotry.maintenance.daily_tally import apply_load, daily_tally_table
 from ballotry.maintenance.erasure import Erasure
 from ballotry.maintenance.repair import cast_missing_votes
 from ballotry.maintenance.sorting import key_index, write_sorted
+from ballotry.operators import lookup
 from ballotry.plans.audits import validate_voter_schema
 from ballotry.plans.maintenance import sort_store_by_key
 from ballotry.plans.workspace import Workspace
@@ -28,7 +29,7 @@ from ballotry.storage.catalog import CatalogTable
 from ballotry.storage.folders import Folder
 from ballotry.storage.scratch import materialize
 from ballotry.storage.store import ParquetStore
-from ballotry.storage.tables import Batch
+from ballotry.storage.tables import Batch, read_folders
 from tests.support import (
     at,
     candidates_of,
@@ -258,12 +259,12 @@ def test_a_refresh_rewrites_only_the_dates_that_have_changed(spark):
 
 
 def spoil(folder):
-    """Make any job fail that opens a Parquet file below ``folder``."""
+    """Make any job fail that opens a Parquet file below ``folder``; names and sizes stay."""
     paths = list(folder.rglob("*.parquet"))
     assert paths
     for path in paths:
         # This damage is made up for the test.
-        path.write_bytes(b"not a Parquet file")
+        path.write_bytes(bytes(path.stat().st_size))
 
 
 def test_a_refresh_opens_no_file_just_to_learn_that_it_is_unchanged(spark, tmp_path):
@@ -345,6 +346,79 @@ def test_an_interrupted_erasure_is_finished_from_its_log_and_a_second_removes_no
     assert rows_of(erasure.residue(), "table_name", "erased_rows") == [("archive", 1), ("voters", 2), ("votes", 2)]
 
 
+@pytest.fixture
+def with_minors(spark, tmp_path):
+    """A store with repeated, empty and null ids, in a folder whose name has to be escaped."""
+    voters = [voter("minor", age=17)] * 2 + [voter("", age=3), voter("grew up", age=18), voter("no age", age=None)]
+    votes = [vote("minor", "x")] * 2 + [vote(None, "x"), vote("grew up", "x"), {**vote("", "x"), "voting_time": None}]
+    tables = {"voters": voters_of(spark, voters).coalesce(1), "votes": votes_of(spark, votes).coalesce(1)}
+    store = Workspace(spark, "test", str(tmp_path / "100% ü")).store(**tables)
+    store.create()
+    persons = messages_of(spark, document(person("minor", None), person("grew up", 19), person(None, 5)))
+    archive_table(store).append(flat_archive(persons), Batch("run", 0))
+    return store
+
+
+def superseded_files_with(store, *ids):
+    """What the residue should say, from a scan of every superseded file."""
+    tables = {"id": store.table(VOTERS), "voter_id": store.table(VOTES), "login_uuid": archive_table(store)}
+    files = []
+    for name, (key, table) in zip(("voters", "votes", "archive"), tables.items()):
+        rows = read_folders(store.spark, table.superseded(), table.schema).where(F.col(key).isin(*ids))
+        files += rows_of(rows.groupBy(F.lit(name), "_metadata.file_path").count())
+    return sorted(files)
+
+
+def test_an_erasure_does_not_read_again_what_it_has_superseded(with_minors, tmp_path, monkeypatch):
+    rewrite, is_small, counted = CatalogTable.rewrite, lookup.is_small, []
+
+    def rewrite_and_spoil(table, parts, change):
+        rewrite(table, parts, change)
+        for folder in table.superseded():
+            spoil(tmp_path / folder.path.partition(f"{tmp_path}/")[2])
+
+    monkeypatch.setattr(CatalogTable, "rewrite", rewrite_and_spoil)
+    monkeypatch.setattr(lookup, "is_small", lambda rows: counted.append(rows) or is_small(rows))
+    erasure = Erasure(with_minors)
+    erasure.run()
+    residue = rows_of(erasure.residue(), "table_name", "erased_rows")
+    assert residue == [("archive", 1), ("voters", 3), ("votes", 1), ("votes", 2)]
+    assert not counted, "a join counted the ids anew"
+
+
+@pytest.mark.parametrize("broadcast_rows", [lookup.MAX_BROADCAST_ROWS, 1])
+def test_the_residue_covers_late_files_and_earlier_erasures(strained, with_minors, monkeypatch, broadcast_rows):
+    spark, store, erasure, rewrite = strained, with_minors, Erasure(with_minors), CatalogTable.rewrite
+
+    def append_and_rewrite(*arguments):
+        store.append(VOTES, votes_of(spark, [vote("minor", "late")]), Batch("run", 0))
+        rewrite(*arguments)
+
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(CatalogTable, "rewrite", append_and_rewrite)
+    erasure.run()
+    assert rows_of(erasure.residue()) == superseded_files_with(store, "minor", "")
+
+    # An erased id that comes back as an adult stays, and shares its file with a new minor.
+    store.append(VOTERS, voters_of(spark, [voter("minor")] * 5 + [voter("child", age=9)]).coalesce(1), Batch("run", 0))
+    erasure.run()
+    assert rows_of(erasure.residue()) == superseded_files_with(store, "minor", "", "child")
+    assert rows_of(erasure.account()) == [
+        ("", True, 2, 0, 0, 0),
+        ("child", True, 1, 0, 0, 0),
+        ("grew up", False, 0, 1, 1, 1),
+        ("minor", True, 5, 5, 0, 0),
+        ("no age", False, 0, 1, 0, 0),
+    ]
+    assert column_of(store.read(VOTES), "voter_id") == [None, "grew up"]
+
+
+def test_an_empty_store_has_nothing_to_erase(spark):
+    erasure = Erasure(Workspace(spark, "test").store())
+    erasure.run()
+    assert rows_of(erasure.log()) == rows_of(erasure.residue()) == rows_of(erasure.account()) == []
+
+
 def test_counted_and_rejected_votes_are_written_apart(spark, tmp_path):
     votes = [
         vote("a", "gone", 0),
