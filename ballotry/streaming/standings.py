stream_live_standings: give votes their state in one shuffle

Symptom: The live standings shuffled 143 MB for 54 MB of input.
Evidence: At ten times sf0.1 every voter id crossed three shuffles: 49 MB into the state store, 47 MB to count by voter and candidate, and 47 MB for a window that attached the voter's state.
Fix: Count each known candidate in a column of its own, so one aggregation by voter replaces the last two shuffles and still combines a flooding voter's rows before it shuffles; with no candidates or more than 16 the former plan runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 320 -> 327 s, shuffle 1.49 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 802 -> 725 s, shuffle 8.70 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 318 -> 279 s, shuffle 1.49 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -18,6 +18,9 @@ from ballotry.streaming.runner import DEFAULT_INTERVAL, large_state, start_state
 
 STANDING = record(grain=TEXT, state=TEXT, candidate_id=TEXT, vote_count=LONG, place=LONG)
 
+# Bounds the candidate ids that are collected, and the width of a row with a count for each of them.
+_MAX_COUNT_COLUMNS = 16
+
 
 def leaderboard_table(spark: SparkSession, path: str) -> VersionedTable:
     """``STANDING`` rows at the grains ``total`` and ``state``."""
@@ -51,19 +54,35 @@ def start_standings(
     rows = rows.unionByName(votes.select("voter_id", "candidate_id"), allowMissingColumns=True)
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        before = leaderboard.current()
-        per_voter = batch.groupBy("voter_id", "candidate_id", "state").agg(F.count("*").alias("vote_count"))
-        located = per_voter.withColumn("state", F.max("state").over(Window.partitionBy("voter_id")))
+        before, known = leaderboard.current(), candidate_ids(candidates())
+        located = _located_votes(batch, known)
         # The state moves on only if the batch is computed, which a plan without candidates would not do.
         with cached(summed_votes(located, "state", "candidate_id")) as new:
             new.count()
             counts = new.unionByName(before.read().where(F.col("grain") == "state"), allowMissingColumns=True)
-            leaderboard.write(_standings(counts, candidate_ids(candidates())), based_on=before)
+            leaderboard.write(_standings(counts, known), based_on=before)
 
     options = large_state(votes.sparkSession)
     return start_stateful(rows, write_batch, checkpoint, interval, leaderboard.current().version, options)
 
 
+def _located_votes(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``vote_count`` per voter and ``candidate_id``, with the ``state`` that the batch has in a row of its own.
+
+    With a column of counts for each ``known`` candidate, one shuffle brings a voter's rows together; with too many
+    candidates for that it takes two. Either way every task counts first, so a flooding voter sends few rows.
+    """
+    ids = [row.candidate_id for row in known.dropna().orderBy("candidate_id").head(_MAX_COUNT_COLUMNS + 1)]
+    if not 0 < len(ids) <= _MAX_COUNT_COLUMNS:
+        per_voter = batch.groupBy("voter_id", "candidate_id", "state").agg(F.count("*").alias("vote_count"))
+        return per_voter.withColumn("state", F.max("state").over(Window.partitionBy("voter_id")))
+    columns = {f"votes_{number}": F.lit(candidate) for number, candidate in enumerate(ids)}
+    counts = [F.count_if(F.col("candidate_id") == candidate).alias(name) for name, candidate in columns.items()]
+    per_voter = batch.groupBy("voter_id").agg(F.max("state").alias("state"), *counts)
+    pairs = [value for name, candidate in columns.items() for value in (candidate, name)]
+    return per_voter.select("state", F.stack(F.lit(len(ids)), *pairs).alias("candidate_id", "vote_count"))
+
+
 def _standings(counts: DataFrame, known: DataFrame) -> DataFrame:
     no_votes = known.withColumn("vote_count", F.lit(0))
     grains = {"state": ["state", "candidate_id"], "total": ["candidate_id"]}

@@ -22,6 +22,7 @@ from tests.support import (
     forget_last_commit,
     message,
     person,
+    plan_of,
     rows_of,
     sql_rows,
     vote,
@@ -137,6 +138,41 @@ def test_a_running_leaderboard_places_voters_and_candidates_that_come_after_its_
     assert rows_of(board.read(), "state", "vote_count") == [(None, 2), ("Northmark", 1), ("Southmark", 1)]
 
 
+def test_a_batch_is_counted_before_its_only_shuffle_by_voter(spark, ballots, run, tmp_path, monkeypatch):
+    board, register = standings.leaderboard_table(spark, tmp_path / "board"), Inbox(spark, tmp_path / "register", VOTER)
+    cached, plans = standings.cached, []
+    monkeypatch.setattr(standings, "cached", lambda rows: plans.append(plan_of(rows, "simple")) or cached(rows))
+    register.add(voter("a"))
+    ballots.add(vote("a", "x"))
+    run(standings.start_standings, ballots.stream(), register.stream(), lambda: candidates_of(spark, *"xy"), board)
+    _, *below_shuffles = plans[0].split("Exchange hashpartitioning(voter_id")
+    assert len(below_shuffles) == 1 and "partial_count" in below_shuffles[0]
+
+
+@pytest.mark.parametrize("also_rans", [0, 14, 15])
+def test_the_leaderboard_takes_odd_rows_however_many_candidates_stand(spark, ballots, run, tmp_path, also_rans):
+    board, register = standings.leaderboard_table(spark, tmp_path / "board"), Inbox(spark, tmp_path / "register", VOTER)
+    others = [f"other {number:02}" for number in range(also_rans)]
+    nominated = candidates_of(spark, "x'`.", "x'`.", "", None, *others)
+    job = standings.start_standings, ballots.stream(), register.stream(), lambda: nominated, board
+    register.add(voter("a"), voter("a"), voter("b"), voter("b", age=31, state=None), voter(None, state=""))
+    ballots.add(*[vote("a", "x'`.")] * 3, vote("a", ""), vote("a", None), vote("a", "X'`."), vote("b", ""))
+    run(*job)
+    register.add(voter("a", age=31, state="Southmark"))
+    ballots.add(vote("a", "x'`."), vote(None, ""))
+    run(*job)
+    assert rows_of(board.read()) == [
+        ("state", None, "", 1, 1),
+        ("state", "", "", 1, 1),
+        ("state", "Northmark", "", 1, 2),
+        ("state", "Northmark", "x'`.", 3, 1),
+        ("state", "Southmark", "x'`.", 1, 1),
+        ("total", None, "", 3, 2),
+        *[("total", None, other, 0, 3) for other in others],
+        ("total", None, "x'`.", 4, 1),
+    ]
+
+
 def test_a_vote_corrects_its_hour_however_late_it_is(spark, ballots, run, tmp_path):
     counts = turnout.span_counts_table(spark, tmp_path / "counts")
     ballots.add(vote("a", "x", 0), vote("b", "x", YEAR))
